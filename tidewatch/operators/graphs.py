@@ -11,13 +11,19 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.operators.joins import join_lookup
+from tidewatch.operators.joins import join_lookup, same_key
 from tidewatch.session import stored
 
 # Steps planned as one Spark job, which shuffles the edges once for all of them.
 WALK_STEPS_PER_PASS = 12
 HOPS_PER_PASS = 5
 
+# The id of an extra node through which the random walker leaves a dead end.
+JUMP = -1
+
+# Relative changes this small are rounding errors, which no further step would remove.
+FLOAT_NOISE = 1e-12
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` with its ``component``: the smallest node it is connected to, ignoring directions.
@@ -35,7 +41,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return _nodes(edges).join(roots, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
-def random_walk_scores(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
+def random_walk_scores(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
     """PageRank: each ``node`` with the long-run probability ``score`` that a random walker is there.
 
     With probability ``damping`` the walker leaves along an edge chosen by ``weight``; otherwise, and
@@ -45,46 +51,45 @@ def random_walk_scores(edges: DataFrame, damping: float = 0.85, tolerance: float
     needs no global sum between steps.
     """
     edges = stored(edges.select("src", "dst", "weight"), "edges")
-    leaving = edges.groupBy("src").agg(F.sum("weight").alias("leaving"))
-    flow = (damping * F.col("weight") / F.col("leaving")).alias("flow")
-    flows = stored(join_lookup(edges, leaving, ["src"]).select(F.col("src").alias("node"), "dst", flow), "flows")
-    ones = stored(_nodes(edges).withColumn("x", F.lit(1.0)), "nodes")
-
-    def advance(values: DataFrame, steps: int) -> DataFrame:
-        for _ in range(steps):
-            inflow = join_lookup(flows, values, ["node"]).select("dst", F.col("flow") * F.col("x"))
-            values = ones.union(inflow).groupBy("node").agg(F.sum("x").alias("x"))
+    nodes = stored(_nodes(edges).withColumn("id", F.monotonically_increasing_id()), "nodes")
+    flows = stored(_walk_probabilities(edges, nodes), "flows")
+    x, follows = F.col("x"), same_key("src", "id")
+    target, inflow = F.col("dst").alias("id"), damping * F.col("p") * x
+    updated = (1 + F.sum(inflow)).alias("x")
+
+    def advance(values: DataFrame) -> DataFrame:
+        for _ in range(WALK_STEPS_PER_PASS):
+            values = values.join(flows, follows).groupBy(target).agg(updated)
         return values
 
+    def is_settled(values: DataFrame) -> bool:
+        """If one more step moves no value by more than e, each is within a factor 1 +- e of its limit."""
+        changes = values.select("id", (1 - x).alias("x")).union(values.join(flows, follows).select(target, inflow))
+        moved = F.abs(F.sum(x)) > tolerance / 2 + FLOAT_NOISE * F.max(F.abs(x))
+        return not changes.groupBy("id").agg(moved.alias("moved")).where("moved").count()
+
     # Loops that the walker cannot leave fill up slowest, at the known rate `damping`. Extrapolating once
     # settles them (Haveliwala et al., "Computing PageRank using Power Extrapolation", 2003).
-    unsettled = damping**WALK_STEPS_PER_PASS
-    values = advance(ones, WALK_STEPS_PER_PASS).withColumn("x", (F.col("x") - unsettled) / (1 - unsettled))
-    while True:
-        values = stored(values, "walk")
-        # If one more step moves no value by more than e, each is within a factor 1 +- e of its limit.
-        change = advance(values, 1).withColumnRenamed("x", "next").join(values, "node")
-        total, moved = change.agg(F.sum("x"), F.max(F.abs(F.col("next") - F.col("x")))).first()
-        if total is None or moved <= max(tolerance / 2, total * 1e-15):
-            return values.select("node", (F.col("x") / F.lit(total)).alias("score"))
-        values = advance(values, WALK_STEPS_PER_PASS)
+    mean = 1 / (1 - damping)
+    values = advance(flows.where(F.col("src") == JUMP).select(target, F.lit(mean).alias("x")))
+    values = stored(values.withColumn("x", mean + (x - mean) / (1 - damping**WALK_STEPS_PER_PASS)), "walk")
+    while not is_settled(values):
+        values = stored(advance(values), "walk")
+    total = values.where(F.col("id") != JUMP).agg(F.sum(x)).first()[0]
+    return nodes.join(values, "id").select("node", (x / F.lit(total)).alias("score"))
 
 
 def hop_counts(edges: DataFrame, start: object) -> DataFrame:
     """Each ``node`` with its ``depth``: the fewest edges that lead to it from ``start``, or null if none do."""
     edges = stored(edges.select("src", "dst"), "edges")
-    nodes, outgoing, depth = _nodes(edges), edges.withColumnRenamed("src", "_from"), F.col("depth")
+    nodes, depth, follows = _nodes(edges), F.col("depth"), same_key("node", "src")
+    here, there = F.struct("node", depth), F.struct(F.col("dst").alias("node"), (depth + 1).alias("depth"))
+    stay_or_step, fewest = F.inline(F.array(here, there)), F.min(depth).alias("depth")
+
     reached = nodes.where(F.col("node") == start).withColumn("depth", F.lit(0))
     for hops in count(1):
-        frontier = reached.withColumn("_from", F.col("node")).withColumn("_open", depth == hops - 1)
-        stepped = join_lookup(outgoing.withColumn("_open", F.lit(True)), frontier, ["_from", "_open"], "right")
-        here, there = F.struct("node", depth), F.struct(F.col("dst").alias("node"), (depth + 1).alias("depth"))
-        reached = (
-            stepped.select(F.inline(F.array(here, there)))
-            .where(F.isnotnull("node"))
-            .groupBy("node")
-            .agg(F.min(depth).alias("depth"))
-        )
+        stepped = reached.join(edges, follows & (depth == hops - 1), "left").select(stay_or_step)
+        reached = stepped.where(F.isnotnull("node")).groupBy("node").agg(fewest)
         if hops % HOPS_PER_PASS == 0:
             reached = stored(reached, "reached")
             if reached.where(depth == hops).isEmpty():
@@ -95,6 +100,22 @@ def _nodes(edges: DataFrame) -> DataFrame:
     return edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
 
 
+def _walk_probabilities(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The probability ``p`` of each step between ids. Dead ends lead to ``JUMP``, which leads everywhere."""
+    arriving = join_lookup(edges, nodes.select(F.col("node").alias("dst"), F.col("id").alias("dst_id")), ["dst"])
+    real = join_lookup(arriving, nodes.withColumnRenamed("node", "src"), ["src"]).select("id", "dst_id", "weight")
+    dead_ends = nodes.join(edges.select(F.col("src").alias("node")).distinct(), "node", "left_anti")
+    jump, one = F.lit(JUMP).cast("bigint"), F.lit(1)
+    steps = (
+        real.union(dead_ends.select("id", jump, one))
+        .union(nodes.select(jump, "id", one))
+        .union(nodes.sparkSession.range(1).select(jump, jump, one))
+    )
+    leaving = steps.groupBy("id").agg(F.sum("weight").alias("leaving"))
+    p = F.col("weight") / F.col("leaving")
+    return join_lookup(steps, leaving, ["id"]).select("id", "dst_id", p).toDF("src", "dst", "p")
+
+
 def _downward(rows: DataFrame, one: Column, other: Column) -> DataFrame:
     """The distinct links between two node columns, each from the larger node to the smaller."""
     return rows.where(one != other).select(F.greatest(one, other).alias("src"), F.least(one, other).alias("dst")).distinct()

@@ -4,19 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.functions.times import period, shifted
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a ``lookup`` that has one row per key, letting Spark split the hot keys of ``rows``.
+def same_key(left: str, right: str) -> Column:
+    """An equality condition under which Spark can split a join's hot keys.
 
     Adaptive execution splits a skewed partition only if both sides come straight from a shuffle, which
     is not so for a side that was just grouped by the join key. Joining on the key's hash as well gives
     both sides a shuffle of their own. A side that Spark measures to be small is still broadcast.
+    The two columns must have the same type.
     """
+    return (F.col(left) == F.col(right)) & (F.xxhash64(left) == F.xxhash64(right))
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a ``lookup`` with one row per key, in the manner of :func:`same_key`."""
     left, right = (side.withColumn("_join_hash", F.xxhash64(*on)) for side in (rows, lookup))
     return left.join(right, [*on, "_join_hash"], how).drop("_join_hash")
 

@@ -36,15 +36,17 @@ def fit_probability(examples: DataFrame, features: Sequence[Column], label: Colu
 
 
 def fit_clusters(points: DataFrame, features: Sequence[Column], weight: Column, k: int, starts: int = 3) -> Column:
-    """Fit k-means from several ``starts``, and return the number of the best fit's nearest centre.
+    """Fit k-means to distinct, weighted ``points``, and return the number of a row's nearest centre.
 
-    Clusters are numbered from 0 by the sum of their centre's coordinates.
+    The best of several ``starts`` is kept. Clusters are numbered from 0 by the sum of their centre's coordinates.
     """
     training = points.select(_vector(features), weight.alias("weight"))
     with cached(training):
-        if not training.count():
+        k = min(k, training.count())
+        if k < 2:
             return F.lit(0)
-        fits = [KMeans(k=k, weightCol="weight", seed=seed, maxIter=100, tol=5e-3).fit(training) for seed in range(starts)]
+        k_means = KMeans(k=k, weightCol="weight", initSteps=k, maxIter=100, tol=0.01)
+        fits = [k_means.setSeed(seed).fit(training) for seed in range(starts)]
     centres = sorted(min(fits, key=lambda fit: fit.summary.trainingCost).clusterCenters(), key=sum)
     distances = [sum((feature - float(at)) ** 2 for feature, at in zip(features, centre)) for centre in centres]
     choices = (F.struct(distance.alias("distance"), F.lit(i).alias("number")) for i, distance in enumerate(distances))

@@ -86,3 +86,10 @@ SELECT order_id,
        creates, pays, last_event_type, last_event_time
 FROM totals LEFT JOIN latest USING (order_id)
 """
+
+# The exact values behind the estimated quantiles.
+WAITS_BY_HOUR = f"""
+WITH {CREATIONS}
+SELECT make_timestamp(create_time // 3600 * 3600 * 1000000) AS hour_start, list(waited) AS waits
+FROM creations WHERE waited IS NOT NULL GROUP BY hour_start
+"""

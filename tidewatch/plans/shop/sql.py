@@ -199,3 +199,18 @@ FROM {_top_items("all_views")} AS restated
 LEFT JOIN {_top_items("item_views")} AS published USING (window_end, rnk)
 WHERE published.item_id IS DISTINCT FROM restated.item_id OR published.cnt IS DISTINCT FROM restated.cnt
 """
+
+# The exact values behind the estimates.
+ITEMS_WITH_ONE_PERCENT = f"""
+SELECT window_end, item_id, (sum(cnt) OVER (PARTITION BY window_end))::BIGINT AS window_views, cnt
+FROM ({ITEM_WINDOW_COUNTS}) QUALIFY 100 * cnt >= window_views
+"""
+
+EXACT_CATEGORY_REACH = f"""
+WITH {VIEWS}
+SELECT category_id, DATE '1970-01-01' + (sec // 86400 + age)::INTEGER AS view_day,
+       count(*) FILTER (age = 0) AS views, count(DISTINCT user_id) AS reach
+FROM (SELECT *, unnest(range(7)) AS age FROM clicks)
+WHERE behavior = 'pv' AND user_id IS NOT NULL AND category_id IS NOT NULL
+GROUP BY category_id, view_day HAVING views > 0
+"""

@@ -88,3 +88,11 @@ SELECT ip, make_timestamp(min(sec) * 1000000) AS started_at, make_timestamp(max(
        count(*) AS requests, first(url ORDER BY sec, url) AS entry_url, last(url ORDER BY sec, url) AS exit_url
 FROM numbered GROUP BY ip, visit
 """
+
+# The exact values behind the estimate.
+EXACT_WINDOW_VISITORS = f"""
+WITH {REQUESTS}
+SELECT make_timestamp(end_sec * 1000000) AS window_end, count(*) AS requests, count(DISTINCT ip) AS visitors
+FROM (SELECT ip, (sec // 5 + unnest(range(1, 121))) * 5 AS end_sec FROM timed WHERE ip IS NOT NULL)
+GROUP BY end_sec
+"""

@@ -8,6 +8,13 @@ from typing import TextIO
 from pyspark.sql import DataFrame
 
 
+def print_rows(rows: DataFrame, title: str, count: int) -> None:
+    """Print the first ``count`` rows as a table under a title, or nothing if ``count`` is 0."""
+    if count:
+        print(title)
+        rows.show(count, truncate=False)
+
+
 def print_reports(reports: DataFrame, out: TextIO | None = None) -> None:
     """Print text reports, oldest window first. There is one per window, however many events it held."""
     out = out or sys.stdout

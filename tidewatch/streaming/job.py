@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from tidewatch.functions.times import LAST_SECOND
 from tidewatch.locations import Location
 from tidewatch.session import cached, is_local, temporary_settings
+from tidewatch.sinks.console import print_rows
 from tidewatch.sinks.tables import Table
 from tidewatch.sources.feeds import Feed, with_ts
 from tidewatch.sources.files import file_stream
@@ -62,6 +63,8 @@ class StreamSettings:
     ``release_every``: the seconds of event time whose results are released together. By default every
     window is released on its own; a backfill is cheaper with a wide step. Fixed for a checkpoint.
     ``bytes_per_batch``: the most input to take into one micro-batch, in whole files; by default all.
+    ``trigger_seconds``: how often a job that runs until stopped looks for new input.
+    ``show_rows``: how many rows of each micro-batch to print as well.
     """
 
     checkpoint: str
@@ -70,6 +73,7 @@ class StreamSettings:
     release_every: int | None = None
     bytes_per_batch: int | None = None
     trigger_seconds: int = 5
+    show_rows: int = 0
 
     def __post_init__(self) -> None:
         if not 0 <= self.lateness <= LAST_SECOND:
@@ -82,6 +86,7 @@ class StreamSettings:
 class _Output:
     name: str
     stream: DataFrame
+    finish: Callable[[DataFrame], DataFrame]
     sink: Sink
 
 
@@ -144,10 +149,9 @@ class StreamJob:
     def for_each_batch(self, name: str, results: Rows, sink: Sink) -> None:
         """Hand every micro-batch that released something to ``sink``, which must tolerate a replay."""
         if isinstance(results, HeldStream):
-            held = results.hold(self.settings.release_every or results.finest_step)
-            output = _Output(name, held, lambda released, load: sink(results.finish(released), load))
+            output = _Output(name, results.hold(self.settings.release_every or results.finest_step), results.finish, sink)
         else:
-            output = _Output(name, results, sink)
+            output = _Output(name, results, lambda batch: batch, sink)
         self._stages[-1].append(output)
 
     def append(self, name: str, results: Rows, path: str) -> Table:
@@ -201,7 +205,9 @@ class StreamJob:
             # Counting runs the whole batch once, which commits its state even if the sink has nothing to do.
             with cached(batch), temporary_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": adaptive}):
                 if batch.count():
-                    output.sink(batch, f"{self._id}-{output.name}-{batch_id}")
+                    results = output.finish(batch)
+                    output.sink(results, f"{self._id}-{output.name}-{batch_id}")
+                    print_rows(results, f"{output.name}, batch {batch_id}", self.settings.show_rows)
 
         # Spark turns adaptive execution off for stateful queries, but sinks run table jobs that rely on it.
         adaptive = self.spark.conf.get("spark.sql.adaptive.enabled")
