@@ -29,7 +29,8 @@ def data_dir(request, tmp_path_factory, awkward_data):
     ]
     requests = [(f"host{rng.randrange(30_000)}", "-", rng.randrange(300), "GET", "/") for _ in range(50_000)]
     waits = [int(rng.expovariate(1 / 3000)) for _ in range(40_000)]
-    orders = [(2 * n, n, "create", 0) for n in range(len(waits))] + [(2 * n + 1, n, "pay", w) for n, w in enumerate(waits)]
+    orders = [(2 * order, order, "create", 0) for order in range(len(waits))]
+    orders += [(2 * order + 1, order, "pay", wait) for order, wait in enumerate(waits)]
     return write_feeds(tmp_path_factory.mktemp("crowded"), clickstream=clicks, access_log=requests, order_events=orders)
 
 

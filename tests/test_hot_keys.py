@@ -41,7 +41,8 @@ def test_nearest_match_reaches_across_pieces_without_one(events, tiny_pieces, ti
     earlier = timeline.window().rowsBetween(Window.unboundedPreceding, -1)
     expected = (F.last(F.when(condition, F.col("seq")), True).over(earlier) for condition in targets.values())
     matched = nearest_earlier(events, timeline, F.lit(True), targets)
-    assert_rows(matched.select("seq", F.col("rare.seq").alias("a"), F.col("common.seq").alias("b")), events.select("seq", *expected))
+    found = matched.select("seq", *(F.col(f"{name}.seq").alias(name) for name in targets))
+    assert_rows(found, events.select("seq", *expected))
 
 
 def test_running_max_over_a_whole_table(events, tiny_pieces):
@@ -56,7 +57,7 @@ def test_rank_all(events, tiny_pieces):
 
 def test_key_with_a_third_of_the_rows_in_one_second_is_spread(spark):
     key = F.when(F.col("id") < 100_000, -1).otherwise(F.col("id"))
-    skewed = spark.range(300_000).select(key.alias("key"), F.timestamp_seconds(key + 1).alias("ts"), F.col("id").alias("seq"))
+    skewed = spark.range(300_000).select(key, F.timestamp_seconds(key + 1), "id").toDF("key", "ts", "seq")
     with temporary_settings(spark, {PIECE_ROWS_SETTING: "1000"}):
         sizes = with_context(skewed, TIMELINE, F.lit(True)).groupBy("key", PIECE).count()
     largest, total = sizes.agg(F.max("count"), F.sum("count")).first()

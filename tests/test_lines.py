@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from tests.support import assert_rows, frame
 from tidewatch.functions.urls import page_of
-from tidewatch.sources.lines import REQUEST_LINE, SHOP_LINE, accepted, rejected
+from tidewatch.sources.lines import REQUEST_LINE, SHOP_LINE
 
 
-def parse(spark, layout, lines):
-    return layout.parse(frame(spark, "line string", [(line,) for line in lines]))
+def lines_of(spark, lines):
+    return frame(spark, "line string", [(line,) for line in lines])
 
 
 def test_valid_shop_lines(spark):
@@ -17,7 +17,7 @@ def test_valid_shop_lines(spark):
         "+1,007,-3,,0,extra,": (1, 7, -3, "", 0),
         "-9223372036854775808,2,2147483647, PV,4102444799": (-(2**63), 2, 2**31 - 1, " PV", 4102444799),
     }
-    assert_rows(accepted(parse(spark, SHOP_LINE, events)), events.values())
+    assert_rows(SHOP_LINE.accepted(lines_of(spark, events)), events.values())
 
 
 def test_invalid_shop_lines_get_the_first_reason(spark):
@@ -35,16 +35,16 @@ def test_invalid_shop_lines_get_the_first_reason(spark):
         "1,2,3,pv,1558430842000": "bad_time",
         "1,2,3,pv,99999999999999999999": "bad_time",
     }
-    assert_rows(rejected(parse(spark, SHOP_LINE, reasons)), reasons.items())
+    assert_rows(SHOP_LINE.rejected(lines_of(spark, reasons)), reasons.items())
 
 
 def test_valid_log_lines_keep_their_text_and_ignore_the_zone(spark):
     requests = {
-        "10.0.0.1 - - 21/05/2019:09:27:22 +0800 GET /a?q=%20 HTTP/1.1": ("10.0.0.1", "-", 1558430842, "GET", "/a?q=%20"),
+        "10.0.0.1 - - 21/05/2019:09:27:22 +0800 GET /a?q=%20 200": ("10.0.0.1", "-", 1558430842, "GET", "/a?q=%20"),
         "::1 - u7 1/1/1970:0:0:5 z get /A ": ("::1", "u7", 5, "get", "/A"),
         " -  29/2/1972:0:0:0    x": ("", "", 68169600, "", ""),
     }
-    assert_rows(accepted(parse(spark, REQUEST_LINE, requests)), requests.values())
+    assert_rows(REQUEST_LINE.accepted(lines_of(spark, requests)), requests.values())
 
 
 def test_invalid_log_lines_get_the_first_reason(spark):
@@ -52,9 +52,10 @@ def test_invalid_log_lines_get_the_first_reason(spark):
     times += ["1/1/2020:0:60:0", "1/1/2020:0:0:60", "1/1/2020:0:0", "001/1/2020:0:0:0", "1/1/2100:0:0:0", "-"]
     reasons = {f"ip - - {time} +0000 GET /": "bad_time" for time in times}
     reasons |= {"": "empty", "  ": "too_few_fields", "ip - - 1/1/2020:0:0:0 +0000 GET  ": "too_few_fields"}
-    assert_rows(rejected(parse(spark, REQUEST_LINE, reasons)), reasons.items())
+    assert_rows(REQUEST_LINE.rejected(lines_of(spark, reasons)), reasons.items())
 
 
 def test_pages(spark):
-    pages = {"/a?x=.js": "/a", "/A/?x?y": "/A/", "/a.json": "/a.json", "/a.js\n": "/a.js\n", "/a.JS?v=1": None, "?x": None}
+    pages = {"/a?x=.js": "/a", "/A/?x?y": "/A/", "/a.json": "/a.json", "/a.js\n": "/a.js\n"}
+    pages |= {"/a.JS?v=1": None, "?x": None}
     assert_rows(frame(spark, "url string", [(url,) for url in pages]).select("url", page_of("url")), pages.items())

@@ -14,7 +14,7 @@ from tidewatch.cli import JOBS, QUERIES, main
 from tidewatch.plans.feeds import jobs, sql
 from tidewatch.plans.shop.jobs import CONSUMER_GROUP, TOPIC, print_live_hot_items, publish_lines
 from tidewatch.sources.feeds import ACCESS_LOG_LINES, BEHAVIOR_LINES, LOGINS, SchemaMismatch
-from tidewatch.sources.lines import REQUEST_LINE, SHOP_LINE, accepted, rejected
+from tidewatch.sources.lines import REQUEST_LINE, SHOP_LINE
 from tidewatch.sources.topics import open_topic
 from tidewatch.streaming.job import StreamSettings, Until
 
@@ -42,9 +42,9 @@ def test_every_line_is_loaded_or_quarantined_once(spark, tmp_path, places, quara
     for _ in range(2):
         deliver(tmp_path / "source", None, lines)
         load(*places)
-    parsed = layout.parse(frame(spark, "line string", [(line,) for line in lines * 2]))
-    assert_rows(load(*places).read(), accepted(parsed))
-    assert_rows(quarantine().select("line", "reason"), rejected(parsed))
+    delivered = frame(spark, "line string", [(line,) for line in lines * 2])
+    assert_rows(load(*places).read(), layout.accepted(delivered))
+    assert_rows(quarantine().select("line", "reason"), layout.rejected(delivered))
 
 
 def test_strict_load_fails_before_writing(tmp_path, places):
@@ -65,7 +65,8 @@ def test_rows_without_key_or_time_are_quarantined(tmp_path, places, quarantine):
 
 def test_missing_and_mistyped_columns_fail_the_load(spark, tmp_path, places):
     frame(spark, "seq bigint, user_id int, ip string, event_type string", []).write.parquet(str(tmp_path / "source"))
-    with pytest.raises(SchemaMismatch, match="user_id must be bigint but is int; event_time must be bigint but is missing"):
+    problems = "user_id must be bigint but is int; event_time must be bigint but is missing"
+    with pytest.raises(SchemaMismatch, match=problems):
         jobs.load_logins(*places)
 
 
@@ -83,7 +84,7 @@ def test_load_in_several_runs_equals_one(tmp_path, places, quarantine, load, fee
         deliver(tmp_path / "source", feed, part)
         table = load(*places)
     whole = write_feeds(tmp_path / "whole", **{feed.name: rows})
-    assert_rows(table.read().drop("event_day"), run_sql(whole, expected))
+    assert_rows(table.read(), run_sql(whole, expected))
     invalid = run_sql(whole, f"SELECT reason, line FROM ({sql.REJECTED_LINES}) WHERE feed = '{name}'")
     assert_rows(quarantine().select("reason", "line"), invalid)
 

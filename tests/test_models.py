@@ -46,7 +46,8 @@ def test_abuse_model_ignores_held_out_verdicts(spark, small):
 
 def test_abuse_model_scores_accounts_of_either_table(spark, awkward_data):
     rows = plain_rows(account_abuse_model(spark, awkward_data))
-    assert sorted(row[:2] for row in rows) == [(user, user == 10) for user in (-3, 0, 7, 10, 11, 12, *range(100, 114), 999, 2**63 - 1)]
+    accounts = [-3, 0, 7, 10, 11, 12, *range(100, 114), 999, 2**63 - 1]
+    assert sorted(row[:2] for row in rows) == [(user, user == 10) for user in accounts]
     assert all(0 <= score <= 1 for _, _, score in rows)
 
 
@@ -57,7 +58,8 @@ def test_propensity_ranks_the_next_days_buyers(spark, large):
 
 
 def test_propensity_covers_exactly_the_users_seen_before(spark):
-    clicks = [(1, None, 0), (2, "buy", 99 * DAY), (1, "buy", 100 * DAY), (3, "buy", 100 * DAY), (None, "pv", 5), (4, "pv", None)]
+    clicks = [(1, None, 0), (2, "buy", 99 * DAY), (1, "buy", 100 * DAY), (3, "buy", 100 * DAY)]
+    clicks += [(None, "pv", 5), (4, "pv", None)]
     rows = [(seq, user, None, None, behavior, at) for seq, (user, behavior, at) in enumerate(clicks)]
     scored = models.purchase_propensity(frame(spark, CLICKSTREAM, rows), day=100)
     assert_rows(scored.select("user_id", F.col("score").between(0, 1), "bought"), [(1, True, True), (2, True, False)])
@@ -66,8 +68,8 @@ def test_propensity_covers_exactly_the_users_seen_before(spark):
 def test_forecast_beats_a_flat_one(spark, large):
     clicks = CLICKSTREAM.read(spark, large)
     cutoff = models.latest_day(clicks) * DAY
-    past = f"SELECT category_id, epoch(ts) FROM clickstream WHERE behavior = 'pv' AND category_id NOT NULL AND epoch(ts) < {cutoff}"
-    categories, times = zip(*plain_rows(run_sql(large, past)))
+    past = f"SELECT category_id, epoch(ts) FROM clickstream WHERE behavior = 'pv' AND epoch(ts) < {cutoff}"
+    categories, times = zip(*plain_rows(run_sql(large, past).drop_null()))
     totals, hours = Counter(categories), cutoff // HOUR - min(times) // HOUR
     rows = plain_rows(queries.category_views_forecast(spark, large))
     assert Counter(row[0] for row in rows) == dict.fromkeys(totals, 24)
@@ -80,7 +82,8 @@ def test_forecast_beats_a_flat_one(spark, large):
 def test_forecast_repeats_a_steady_pattern(spark):
     times = [day * DAY + hour * HOUR for day in range(4) for hour in (9, 20, 20)][1:]
     rows = [(seq, None, None, 1, "pv", at) for seq, at in enumerate(times)] + [(99, 1, 1, None, "pv", 0)]
-    expected = [(1, 3 * DAY + hour * HOUR, views, views) for hour in range(24) for views in [{9: 1, 20: 2}.get(hour, 0)]]
+    views = Counter([9, 20, 20])
+    expected = [(1, 3 * DAY + hour * HOUR, views[hour], views[hour]) for hour in range(24)]
     assert_rows(models.category_views_forecast(frame(spark, CLICKSTREAM, rows), day=3), expected)
 
 

@@ -48,6 +48,7 @@ SQL = {
     shop.hot_items_by_viewers: shop_sql.HOT_ITEMS_BY_VIEWERS,
     shop.hot_items_job: shop_sql.HOT_ITEM_REPORTS_FROM_MESSAGES,
     shop.hot_items_per_category: shop_sql.HOT_ITEMS_PER_CATEGORY,
+    shop.hot_items_report: shop_sql.HOT_ITEM_REPORTS,
     shop.hot_items_restatement: shop_sql.RESTATED_HOT_ITEMS,
     shop.item_view_counts_upsert: shop_sql.MERGED_HOURLY_VIEW_COUNTS,
     shop.item_window_counts: shop_sql.ITEM_WINDOW_COUNTS,
@@ -62,6 +63,7 @@ SQL = {
     shop.views_and_visitors: shop_sql.VIEWS_AND_VISITORS,
     web.hot_pages: web_sql.HOT_PAGES,
     web.hot_urls: web_sql.HOT_URLS,
+    web.hot_urls_report: web_sql.HOT_URL_REPORTS,
     web.ip_request_floods: web_sql.REQUEST_FLOODS,
     web.page_click_depth: web_sql.PAGE_CLICK_DEPTH,
     web.page_transitions: web_sql.PAGE_TRANSITIONS,

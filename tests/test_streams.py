@@ -48,7 +48,8 @@ def run(spark, tmp_path):
 def job_of(analysis, feed):
     def job(spark, source, output, settings):
         stream_job = StreamJob(spark, settings)
-        results = stream_job.append("results", analysis(stream_job.watermarked(stream_job.read_feed(feed, source))), output)
+        events = stream_job.watermarked(stream_job.read_feed(feed, source))
+        results = stream_job.append("results", analysis(events), output)
         stream_job.run()
         return results
 
@@ -158,7 +159,7 @@ def test_late_view_misses_closed_windows_but_counts_in_open_ones(spark, tmp_path
 
     def counts(lines, settings):
         deliver(tmp_path / "source", None, lines)
-        reports = shop_jobs.report_hot_items(spark, str(tmp_path / "source"), str(tmp_path / "out"), settings, text=True)
+        reports = shop_jobs.report_hot_items(spark, f"{tmp_path}/source", f"{tmp_path}/out", settings, text=True)
         return reports.read().selectExpr("window_end", "int(regexp_extract(report, '游览量=([0-9]+)'))")
 
     assert_rows(counts(["1,7,1,pv,10", "not a message", "1,7,1,buy,600"], settings), [(300, 1), (600, 1)])
@@ -205,7 +206,7 @@ def test_checkpoint_refuses_settings_that_would_lose_results(spark, run, tmp_pat
 
 def test_live_job_picks_up_files_until_stopped(spark, run, tmp_path):
     deliver(tmp_path / "source", LOGINS, [(1, 1, "a", "fail", 10)])
-    live = threading.Thread(target=run, args=(login_jobs.alert_on_fail_pairs, Until.STOPPED), kwargs={"trigger_seconds": 1})
+    live = threading.Thread(target=lambda: run(login_jobs.alert_on_fail_pairs, Until.STOPPED, trigger_seconds=1))
     live.start()
     alerts = Table(spark, str(tmp_path / "output"), "first_ip string, second_ip string")
     deliver(tmp_path / "source", LOGINS, [(2, 1, "b", "fail", 11), (3, 2, "c", "success", 12)])

@@ -42,12 +42,16 @@ def test_load_name_cannot_leave_the_table(spark, tmp_path):
         Table(spark, str(tmp_path), SCHEMA).write(frame(spark, SCHEMA, []), "../other")
 
 
-def test_upsert_keeps_the_newest_row_of_each_key(spark, tmp_path):
+def test_upsert_keeps_the_newest_row_of_each_key_across_snapshots(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "snapshot_every", 9)
     table = KeyedTable(spark, str(tmp_path), SCHEMA, key=["id"])
-    for number in range(11):
+    table.write(frame(spark, SCHEMA, [(2, "never changed")]), "first")
+    for number in range(10):
         table.write(frame(spark, SCHEMA, [(number % 2, f"v{number}")]), f"load{number}")
-    assert_rows(table.read(), [(0, "v10"), (1, "v9")])
+    table.write(frame(spark, SCHEMA, [(2, "repeated")]), "first")
+    assert_rows(table.read(), [(0, "v8"), (1, "v9"), (2, "never changed")])
     assert_rows(table.lookup(frame(spark, "id int", [(1,), (5,)])), [(1, "v9")])
+    assert_rows(table.stored_rows().select("version").distinct(), [(9,), (10,), (11,), (12,)])
 
 
 def test_view_counts_merge_once_even_if_interrupted(spark, tmp_path, monkeypatch):

@@ -56,7 +56,8 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
         show_rows=arguments.show_rows,
     )
     job = JOBS[arguments.name]
-    job(spark, arguments.source, arguments.output, settings, **{name: getattr(arguments, name) for name in _options(job)})
+    options = {name: getattr(arguments, name) for name in _options(job)}
+    job(spark, arguments.source, arguments.output, settings, **options)
 
 
 def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> None:

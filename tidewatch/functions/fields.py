@@ -9,8 +9,9 @@ from tidewatch.functions.times import instant
 
 INTEGER = r"\A[+-]?[0-9]+\z"
 
-# d/M/yyyy:H:m:s. The seconds are bounded here because Spark would accept a 60th as a leap second.
-LOG_TIME = r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}:[0-9]{1,2}:[0-9]{1,2}:[0-5]?[0-9]\z"
+# A log time as Spark parses it, and the only spellings of it that are accepted.
+LOG_TIME_FORMAT = "d/M/yyyy:H:m:s"
+LOG_TIME = r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}(?::[0-9]{1,2}){3}\z"
 
 
 def split_fields(line: Column, separator: str) -> Column:
@@ -25,7 +26,5 @@ def integer(text: Column, sql_type: str) -> Column:
 
 def log_time(text: Column) -> Column:
     """A web server's ``d/M/yyyy:H:m:s`` time, read as UTC, if it is a real time in 1970-2099."""
-    parts = F.split(F.replace(text, F.lit("/"), F.lit(":")), ":")
-    day, month, year, hour, minute, second = (F.get(parts, index).try_cast("int") for index in range(6))
-    parsed = F.try_make_timestamp(year, month, day, hour, minute, second, F.lit("UTC"))
+    parsed = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(f"{LOG_TIME_FORMAT}X"))
     return F.when(text.rlike(LOG_TIME), instant(F.unix_seconds(parsed)))

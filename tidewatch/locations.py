@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -43,9 +45,11 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
-        """Create a small file; fails if it exists."""
-        stream = self._files.create(self._hadoop_path, False)
+        """Create a small file, which appears with all of its text at once; fails if it exists."""
+        draft = Location(self.spark, self._hadoop_path.getParent().toString()) / f"_draft-{uuid.uuid4().hex}"
+        stream = self._files.create(draft._hadoop_path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        draft.rename_to(self)

@@ -118,7 +118,8 @@ def _walk_probabilities(edges: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def _downward(rows: DataFrame, one: Column, other: Column) -> DataFrame:
     """The distinct links between two node columns, each from the larger node to the smaller."""
-    return rows.where(one != other).select(F.greatest(one, other).alias("src"), F.least(one, other).alias("dst")).distinct()
+    larger, smaller = F.greatest(one, other), F.least(one, other)
+    return rows.where(one != other).select(larger.alias("src"), smaller.alias("dst")).distinct()
 
 
 def _with_lowest(links: DataFrame) -> DataFrame:

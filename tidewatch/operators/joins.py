@@ -33,11 +33,11 @@ def near_any(events: DataFrame, marks: DataFrame, key: Sequence[str], seconds: i
     Time is divided into cells of that width. Only the first and last mark of a cell can matter to it or
     its neighbours, so an event meets one summary row rather than every mark around it.
     """
-    cells = marks.groupBy(*key, period("ts", seconds).alias("_cell")).agg(
-        F.struct(shifted(F.min("ts"), -seconds).alias("since"), shifted(F.max("ts"), seconds).alias("until")).alias("_span")
-    )
+    since, until = shifted(F.min("ts"), -seconds), shifted(F.max("ts"), seconds)
     around = (
-        cells.withColumn("_cell", F.explode(F.sequence(F.col("_cell") - 1, F.col("_cell") + 1)))
+        marks.groupBy(*key, period("ts", seconds).alias("_cell"))
+        .agg(F.struct(since.alias("since"), until.alias("until")).alias("_span"))
+        .withColumn("_cell", F.explode(F.sequence(F.col("_cell") - 1, F.col("_cell") + 1)))
         .groupBy(*key, "_cell")
         .agg(F.collect_list("_span").alias("_spans"))
     )

@@ -37,16 +37,23 @@ def rank_all(rows: DataFrame, group: Sequence[str], key: str, score: str) -> Dat
 
 
 def most_frequent(
-    events: DataFrame, key: str, windows: Windows, n: int, *, distinct: str | None = None, clock: str | None = None
+    events: DataFrame,
+    key: str,
+    windows: Windows,
+    n: int,
+    *,
+    distinct: str | None = None,
+    weight: str | None = None,
+    clock: str | None = None,
 ) -> Rows:
     """The ``n`` keys with the most events in each window, in a table or stream.
 
     Returns ``window_end``, ``rnk``, the key and ``cnt``. With ``distinct``, ``cnt`` counts the different
-    values of that column instead of events. For ``clock`` see :func:`count_runs`.
+    values of that column instead of events. For ``weight`` and ``clock`` see :func:`count_runs`.
     """
     score = "distinct_cnt" if distinct else "cnt"
     return (
-        count_runs(events, [key], windows, distinct=distinct, clock=clock)
+        count_runs(events, [key], windows, distinct=distinct, weight=weight, clock=clock)
         .transform(top_runs, key, score, windows, n)
         .select("window_end", "rnk", key, F.col(score).alias("cnt"))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions.times import shifted
-from tidewatch.operators.timeline import OWN, PIECE, Timeline, with_context
+from tidewatch.operators.timeline import OWN, PIECE, Timeline, with_context, without_heavy_copies
 from tidewatch.streaming.slices import Reach, Rows, by_slice
 
 
@@ -44,10 +44,15 @@ def consecutive(
     return by_slice(events, match, Reach(before=within), anchor=f"{last}.ts")
 
 
-def moves(events: DataFrame, timeline: Timeline, value: str, gap: int) -> Rows:
-    """Changes of ``value`` between adjacent events at most ``gap`` seconds apart, as the key, ``src`` and ``dst``."""
+def moves(events: DataFrame, timeline: Timeline, value: str, gap: int) -> DataFrame:
+    """Changes of ``value`` between adjacent events of a table that are at most ``gap`` seconds apart.
+
+    Returns the key, and the old and new value as ``src`` and ``dst``. Repeating a row changes nothing.
+    """
+    needed = events.select(*dict.fromkeys([*timeline.key, *timeline.order, value]))
+    any_two = {"before": F.lit(True), "after": F.lit(True)}
     return (
-        consecutive(events, timeline, {"before": F.lit(True), "after": F.lit(True)}, gap, inclusive=True)
+        consecutive(without_heavy_copies(needed), timeline, any_two, gap, inclusive=True)
         .select(*timeline.key, F.col(f"before.{value}").alias("src"), F.col(f"after.{value}").alias("dst"))
         .where(F.col("src") != F.col("dst"))
     )
@@ -65,12 +70,13 @@ def followed_by(
 
     def match(rows: DataFrame) -> DataFrame:
         return (
-            nearest_later(rows.distinct() if merge_copies else rows, timeline, start, {"match": end})
+            nearest_later(rows, timeline, start, {"match": end})
             .withColumn("deadline", shifted("ts", within))
             .withColumn("match", F.when(F.col("match.ts") < F.col("deadline"), F.col("match")))
         )
 
-    return by_slice(events.where(start | end), match, Reach(after=within), anchor="ts", context=end)
+    relevant = events.where(start | end)
+    return by_slice(relevant, match, Reach(after=within), anchor="ts", context=end, merge_copies=merge_copies)
 
 
 def nearest_earlier(events: DataFrame, timeline: Timeline, subject: Column, targets: Mapping[str, Column]) -> DataFrame:

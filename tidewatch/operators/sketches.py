@@ -40,19 +40,19 @@ def heavy_hitters(events: DataFrame, key: str, windows: Windows, share: float, e
     Returns ``window_end``, the key, the window's exact ``total`` and the key's ``estimate``, which is off
     by at most ``error * total``. No such key is missed, and none below ``share - 2 * error`` is listed.
     """
-    if not 0 < error < share <= 1:
-        raise ValueError("The error must be positive and below the share.")
-    tracked, listed = math.ceil(2 / error), math.ceil(1 / (share - error))
-    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
+    if not 0 < 3 * error <= share <= 1:
+        raise ValueError("The error must be positive and at most a third of the share.")
+    # A sketch that tracks m keys errs by less than 3.5 * 0.75 / m of its total.
+    tracked, listed = F.lit(math.ceil(3 / error)), F.lit(math.ceil(1 / (share - 2 * error)))
+    of_keys = F.call_function("approx_top_k_accumulate", F.col(key), tracked)
+    of_sketches = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    most_frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), listed)
     return (
         events.groupBy(windows.pane("ts").alias("pane"))
-        .agg(
-            F.count("*").alias("total"),
-            F.call_function("approx_top_k_accumulate", F.col(key), F.lit(tracked)).alias("sketch"),
-        )
+        .agg(F.count("*").alias("total"), of_keys.alias("sketch"))
         .groupBy(windows.holding("pane"))
-        .agg(F.sum("total").alias("total"), merged.alias("sketch"))
-        .select("window", "total", F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * listed))))
+        .agg(F.sum("total").alias("total"), of_sketches.alias("sketch"))
+        .select(F.col("window.end").alias("window_end"), "total", F.inline(most_frequent))
         .where(F.col("count") >= (share - error) * F.col("total"))
-        .select(F.col("window.end").alias("window_end"), F.col("item").alias(key), "total", F.col("count").alias("estimate"))
+        .select("window_end", F.col("item").alias(key), "total", F.col("count").alias("estimate"))
     )

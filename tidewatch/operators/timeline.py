@@ -5,7 +5,8 @@ cut into pieces, and windows are partitioned by key and piece. The little that a
 about the others (their nearest rows, or a running total) is computed from the hot keys alone and handed
 to it. Results are exactly those of the uncut window, and the events are still shuffled only once.
 
-Choosing the cuts takes one narrow scan, which runs when an operator is called.
+Choosing the cuts takes one narrow scan, which runs when an operator is called. It decides only where the
+work is divided: every row takes part in the result.
 """
 
 from __future__ import annotations
@@ -27,6 +28,9 @@ DEFAULT_PIECE_ROWS = 20_000
 # There are never more cuts than this, which bounds everything broadcast here. Beyond it pieces grow.
 MAX_CUTS = 100_000
 
+# About one row per piece is drawn to find what is hot. Fewer draws than this may be chance.
+HOT_DRAWS = 3
+
 
 @dataclass(frozen=True)
 class Timeline:
@@ -48,6 +52,18 @@ class Timeline:
         return Window.partitionBy(*self.key, *also_by).orderBy(*map(direction, self.order))
 
 
+def without_heavy_copies(rows: DataFrame) -> DataFrame:
+    """Add ``copies``, the number of equal rows that a row stands for, merging them only if that is needed.
+
+    Equal rows cannot be cut apart. If any row is repeated often enough to fill several pieces, all equal
+    rows are merged; otherwise that shuffle is saved and every row stands for itself.
+    """
+    drawn = rows.sample(1 / _piece_rows(rows), seed=0).groupBy(*rows.columns).agg(F.count("*").alias("draws"))
+    if drawn.where(F.col("draws") >= HOT_DRAWS).count():
+        return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    return rows.withColumn("copies", F.lit(1).cast("bigint"))
+
+
 def with_context(events: DataFrame, timeline: Timeline, kind: Column, depth: int = 1) -> DataFrame:
     """Add ``PIECE``, and lend each piece the ``depth`` nearest earlier rows of every non-null ``kind``.
 
@@ -138,17 +154,19 @@ def _cut_points(keyed: DataFrame, timeline: Timeline) -> DataFrame:
     """Per hot key, the sorted positions at which a new piece starts; ``MAX_CUTS`` in all at most.
 
     A row is drawn if its hash is low, so cuts fall wherever rows are dense, even inside one second.
-    A key that is drawn only once or twice is not worth cutting.
     """
-    piece_rows = int(keyed.sparkSession.conf.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
     draw = F.xxhash64(*timeline.key, *timeline.order)
     candidate = F.struct(draw.alias("draw"), "_key_hash", F.struct(*timeline.order).alias("position"))
     return (
-        keyed.where(draw <= (2**64 - 1) // piece_rows - 2**63)
+        keyed.where(draw <= (2**64 - 1) // _piece_rows(keyed) - 2**63)
         .groupBy(F.pmod(draw, F.lit(MAX_CUTS)))
         .agg(F.min(candidate).alias("cut"))
         .groupBy("cut._key_hash")
         .agg(F.sort_array(F.collect_list("cut.position")).alias("_cuts"))
         .withColumn(LAST_PIECE, F.size("_cuts"))
-        .where(F.col(LAST_PIECE) > 2)
+        .where(F.col(LAST_PIECE) >= HOT_DRAWS)
     )
+
+
+def _piece_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))

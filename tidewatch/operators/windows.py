@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions.times import period
+from tidewatch.session import shuffle_width
 from tidewatch.streaming.slices import SLICE, HeldStream, Reach, Rows
 
 FIRST = "first_window"
@@ -77,11 +78,18 @@ def window_counts(events: DataFrame, key: Sequence[str], windows: Windows, *, di
 
 
 def count_runs(
-    events: DataFrame, key: Sequence[str], windows: Windows, *, distinct: str | None = None, clock: str | None = None
+    events: DataFrame,
+    key: Sequence[str],
+    windows: Windows,
+    *,
+    distinct: str | None = None,
+    weight: str | None = None,
+    clock: str | None = None,
 ) -> Rows:
     """Count events per key and window in a table or stream, as runs with a positive ``cnt``.
 
     With ``distinct``, ``distinct_cnt`` is the exact number of different values of that non-null column.
+    With ``weight``, a row stands for the positive number of events in that column.
     With ``clock``, an event counts only in the windows that end after the time in that column.
     """
     if distinct and clock:
@@ -90,24 +98,27 @@ def count_runs(
     first = windows.first_holding(F.greatest("ts", clock) if clock else "ts")
     last = windows.first_holding("ts") + (windows.overlap - 1)
 
+    def spans(rows: DataFrame, group_by: Sequence[str], first: Column, last: Column) -> DataFrame:
+        counted = rows.withColumns({FIRST: first, LAST: last}).where(F.col(FIRST) <= F.col(LAST))
+        return counted.groupBy(*group_by, FIRST, LAST).agg((F.sum(weight) if weight else F.count("*")).alias("cnt"))
+
     def to_runs(spans: DataFrame) -> DataFrame:
-        if not distinct:
-            return _runs(spans, key, [(F.col(FIRST), {"cnt": F.col("cnt")}), (F.col(LAST) + 1, {"cnt": -F.col("cnt")})])
-        changes = [
-            (F.col(FIRST), {"cnt": F.col("cnt"), "distinct_cnt": F.col("entering")}),
-            (F.col(LAST) + 1, {"cnt": -F.col("cnt"), "distinct_cnt": -F.col("leaving")}),
-        ]
-        return _runs(_turnover(spans, key, distinct), key, changes)
+        gained, lost = {"cnt": F.col("cnt")}, {"cnt": -F.col("cnt")}
+        if distinct:
+            spans = _turnover(spans, key, distinct)
+            gained["distinct_cnt"], lost["distinct_cnt"] = F.col("entering"), -F.col("leaving")
+        return _runs(spans, key, [(F.col(FIRST), gained), (F.col(LAST) + 1, lost)])
 
     if not events.isStreaming:
-        return to_runs(_spans(events, grouping, first, last))
+        return to_runs(spans(events, grouping, first, last))
 
     def hold(step: int) -> DataFrame:
         # A slice stands for the windows that end in it, and spans are clipped to those.
         per_slice = max(step // windows.slide, 1)
         sliced = events.withColumn(SLICE, Reach(before=windows.size - windows.slide).slices(per_slice * windows.slide))
         final = period(f"{SLICE}.end", windows.slide)
-        return _spans(sliced, [SLICE, *grouping], F.greatest(first, final - (per_slice - 1)), F.least(last, final))
+        clipped = F.greatest(first, final - (per_slice - 1)), F.least(last, final)
+        return spans(sliced, [SLICE, *grouping], *clipped).drop(SLICE)
 
     return HeldStream(hold, to_runs, finest_step=windows.slide)
 
@@ -132,15 +143,6 @@ def each_window(runs: DataFrame, windows: Windows) -> DataFrame:
     )
 
 
-def _spans(events: DataFrame, grouping: Sequence[str], first: Column, last: Column) -> DataFrame:
-    return (
-        events.withColumns({FIRST: first, LAST: last})
-        .where(F.col(FIRST) <= F.col(LAST))
-        .groupBy(*grouping, FIRST, LAST)
-        .agg(F.count("*").alias("cnt"))
-    )
-
-
 def _turnover(spans: DataFrame, key: Sequence[str], value: str) -> DataFrame:
     """Per key and span, how many values are new in its first window and how many are gone after its last."""
     same_value = Window.partitionBy(*key, value).orderBy(FIRST, LAST)
@@ -162,9 +164,10 @@ def _runs(spans: DataFrame, key: Sequence[str], changes: Sequence[tuple[Column,
     steps = [F.struct(at.alias(FIRST), *(by.alias(name) for name, by in deltas.items())) for at, deltas in changes]
     in_order = Window.partitionBy(*key).orderBy(FIRST)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = {name: F.sum(name).over(so_far) for name in changes[0][1]}
     return (
-        spans.repartition(*key)
+        spans.repartition(shuffle_width(spans.sparkSession), *key)
         .select(*key, F.inline(F.array(*steps)))
-        .withColumns({LAST: F.lead(FIRST).over(in_order) - 1, **{name: F.sum(name).over(so_far) for name in changes[0][1]}})
+        .withColumns({LAST: F.lead(FIRST).over(in_order) - 1, **totals})
         .where((F.col(FIRST) <= F.col(LAST)) & (F.col("cnt") > 0))
     )

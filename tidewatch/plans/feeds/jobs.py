@@ -1,4 +1,4 @@
-"""Jobs that land the feeds in typed tables.
+"""Jobs that land the feeds in typed tables, partitioned by the day of the event.
 
 The checkpoint remembers which files are loaded, so a rerun adds no rows and picks up only new files.
 Whatever cannot be loaded is kept, unchanged, in ``<output>/quarantine``.
@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.functions.nulls import present
-from tidewatch.functions.times import utc_day
-from tidewatch.sinks.tables import KeyedTable, Table
+from tidewatch.sinks.tables import KeyedTable, Table, days_of
 from tidewatch.sources.feeds import ACCESS_LOG_LINES, BEHAVIOR_LINES, LOGINS, ORDER_EVENTS, Feed
-from tidewatch.sources.lines import REQUEST_LINE, SHOP_LINE, LineLayout, accepted, rejected
+from tidewatch.sources.lines import REQUEST_LINE, SHOP_LINE, LineLayout
 from tidewatch.streaming.job import StreamJob, StreamSettings
 
+LEDGER_SCHEMA = """
+    file_name string, total_lines bigint, valid_lines bigint, first_bad_line bigint, min_ts timestamp, max_ts timestamp
+"""
+
 
 class InvalidLine(ValueError):
     """A strict load met a line that it cannot parse."""
@@ -42,12 +45,12 @@ def load_log_files(
 
 
 def load_logins(spark: SparkSession, source: str, output: str, settings: StreamSettings) -> Table:
-    """Load Parquet files of login attempts into ``<output>/events``, with real timestamps."""
+    """Check the schema of Parquet files of login attempts, and load them into ``<output>/events``."""
     return _load_events(StreamJob(spark, settings), LOGINS, "user_id", source, output)
 
 
 def load_order_events(spark: SparkSession, source: str, output: str, settings: StreamSettings) -> Table:
-    """Load Parquet files of order events into ``<output>/events``, with real timestamps."""
+    """Check the schema of Parquet files of order events, and load them into ``<output>/events``."""
     return _load_events(StreamJob(spark, settings), ORDER_EVENTS, "order_id", source, output)
 
 
@@ -55,23 +58,23 @@ def land_shop_messages(spark: SparkSession, source: str, output: str, settings:
     """Store each event of the shop's message stream once in ``<output>/events``, however often it is resent.
 
     A copy may come any time later, so a watermark cannot bound what has to be remembered. The table is
-    the memory instead: it is partitioned by ``event_day``, and a micro-batch is compared with its days only.
+    the memory instead, and a micro-batch is compared only with the days on which its own events fall.
     """
     job = StreamJob(spark, settings)
-    parsed = SHOP_LINE.parse(job.read_feed(BEHAVIOR_LINES, source)).withColumn("event_day", utc_day("event.ts"))
-    identity = accepted(parsed, "event_day").columns
-    events = Table(spark, f"{output}/events", accepted(parsed, "seq", "event_day").schema, partition_by=["event_day"])
-    quarantine = Table(spark, f"{output}/quarantine", rejected(parsed).drop("event_day").schema)
+    lines = job.read_feed(BEHAVIOR_LINES, source)
+    events = Table(spark, f"{output}/events", SHOP_LINE.accepted(lines, "seq").schema, daily_by="ts")
+    quarantine = Table(spark, f"{output}/quarantine", SHOP_LINE.rejected(lines).schema)
+    identity = [name for name in events.schema.names if name != "seq"]
 
     def land(batch: DataFrame, load: str) -> None:
-        new = accepted(batch, "seq", "event_day").groupBy(*identity).agg(F.min("seq").alias("seq"))
+        valid = SHOP_LINE.accepted(batch, "seq")
+        new = valid.groupBy(*identity).agg(F.min("seq").alias("seq"))
         if events.latest_version():
-            days = batch.agg(F.collect_set("event_day")).first()[0]
-            new = new.join(events.read().where(F.col("event_day").isin(days)), identity, "left_anti")
-        events.write(new, load)
-        quarantine.write(rejected(batch), load)
+            new = new.join(events.read(days_of(valid, "ts")), identity, "left_anti")
+        events.write(new, load, regroup=True)
+        quarantine.write(SHOP_LINE.rejected(batch), load)
 
-    job.for_each_batch("events", parsed, land)
+    job.for_each_input("events", lines, land)
     job.run()
     return events
 
@@ -80,37 +83,47 @@ def load_logs_with_ledger(spark: SparkSession, source: str, output: str, setting
     """Load shipped log lines into ``<output>/requests``, and keep what every file held in ``<output>/ledger``.
 
     ``source`` holds Parquet files of ``file_name``, ``line_no`` and ``line``. A log file's lines may be
-    spread over any number of them.
+    spread over any number of them. The ledger is counted from what was written, so the two always agree.
     """
     job = StreamJob(spark, settings)
-    parsed = REQUEST_LINE.parse(job.read_feed(ACCESS_LOG_LINES, source))
-    requests = Table(spark, f"{output}/requests", accepted(parsed, "file_name", "line_no").schema)
-    quarantine = Table(spark, f"{output}/quarantine", rejected(parsed).schema)
-    ledger = KeyedTable(spark, f"{output}/ledger", _per_file(_ledger_lines(parsed)).schema, key=["file_name"])
+    lines, place = job.read_feed(ACCESS_LOG_LINES, source), ("file_name", "line_no")
+    requests = Table(spark, f"{output}/requests", REQUEST_LINE.accepted(lines, *place).schema, daily_by="ts")
+    quarantine = Table(spark, f"{output}/quarantine", REQUEST_LINE.rejected(lines).schema)
+    ledger = KeyedTable(spark, f"{output}/ledger", LEDGER_SCHEMA, key=["file_name"])
 
     def land(batch: DataFrame, load: str) -> None:
-        requests.write(accepted(batch, "file_name", "line_no"), load)
-        quarantine.write(rejected(batch), load)
-        new = _per_file(_ledger_lines(batch))
-        ledger.write(_per_file(new.unionByName(ledger.lookup(new))), load)
-
-    job.for_each_batch("requests", parsed, land)
+        requests.write(REQUEST_LINE.accepted(batch, *place), load)
+        quarantine.write(REQUEST_LINE.rejected(batch), load)
+        written = requests.read_load(load).unionByName(quarantine.read_load(load), allowMissingColumns=True)
+        new = written.groupBy("file_name").agg(
+            F.count("*").alias("total_lines"),
+            F.count("ts").alias("valid_lines"),
+            F.min(F.when(F.isnull("ts"), F.col("line_no"))).alias("first_bad_line"),
+            F.min("ts").alias("min_ts"),
+            F.max("ts").alias("max_ts"),
+        )
+        merge = {"total_lines": F.sum, "valid_lines": F.sum, "first_bad_line": F.min, "min_ts": F.min, "max_ts": F.max}
+        both = new.unionByName(ledger.lookup(new)).groupBy("file_name")
+        ledger.write(both.agg(*(aggregate(name).alias(name) for name, aggregate in merge.items())), load)
+
+    job.for_each_input("requests", lines, land)
     job.run()
     return ledger
 
 
 def _load_text(job: StreamJob, layout: LineLayout, source: str, output: str, name: str, strict: bool) -> Table:
-    parsed = layout.parse(job.read_lines(source))
-    typed = Table(job.spark, f"{output}/{name}", accepted(parsed).schema)
-    quarantine = Table(job.spark, f"{output}/quarantine", rejected(parsed).schema)
+    lines = job.read_lines(source)
+    typed = Table(job.spark, f"{output}/{name}", layout.accepted(lines).schema, daily_by="ts")
+    quarantine = Table(job.spark, f"{output}/quarantine", layout.rejected(lines).schema)
 
     def land(batch: DataFrame, load: str) -> None:
-        if strict and (invalid := rejected(batch).first()):
-            raise InvalidLine(f"{invalid.reason} in {invalid.file_name}: {invalid.line!r}")
-        typed.write(accepted(batch), load)
-        quarantine.write(rejected(batch), load)
+        invalid = layout.rejected(batch)
+        if strict and (example := invalid.first()):
+            raise InvalidLine(f"{example.reason} in {example.file_name}: {example.line!r}")
+        typed.write(layout.accepted(batch), load)
+        quarantine.write(invalid, load)
 
-    job.for_each_batch(name, parsed, land)
+    job.for_each_input(name, lines, land)
     job.run()
     return typed
 
@@ -118,31 +131,13 @@ def _load_text(job: StreamJob, layout: LineLayout, source: str, output: str, nam
 def _load_events(job: StreamJob, feed: Feed, key: str, source: str, output: str) -> Table:
     feed.check(job.spark.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(source).schema)
     rows = job.read_feed(feed, source)
-    events = Table(job.spark, f"{output}/events", rows.drop("event_time").schema)
+    events = Table(job.spark, f"{output}/events", rows.drop("event_time").schema, daily_by="ts")
     quarantine = Table(job.spark, f"{output}/quarantine", feed.schema)
 
     def land(batch: DataFrame, load: str) -> None:
         events.write(batch.where(present(key, "ts")), load)
         quarantine.write(batch.where(~present(key, "ts")), load)
 
-    job.for_each_batch("events", rows, land)
+    job.for_each_input("events", rows, land)
     job.run()
     return events
-
-
-def _ledger_lines(parsed: DataFrame) -> DataFrame:
-    """Each line as the ledger entry of a file that holds nothing else."""
-    valid = F.isnull("reason")
-    return parsed.select(
-        "file_name",
-        F.lit(1).alias("total_lines"),
-        valid.cast("int").alias("valid_lines"),
-        F.when(~valid, F.col("line_no")).alias("first_bad_line"),
-        F.when(valid, F.col("event.ts")).alias("min_ts"),
-        F.when(valid, F.col("event.ts")).alias("max_ts"),
-    )
-
-
-def _per_file(entries: DataFrame) -> DataFrame:
-    merge = {"total_lines": F.sum, "valid_lines": F.sum, "first_bad_line": F.min, "min_ts": F.min, "max_ts": F.max}
-    return entries.groupBy("file_name").agg(*(aggregate(name).alias(name) for name, aggregate in merge.items()))

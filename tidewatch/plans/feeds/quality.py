@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.functions.times import HOUR, MINUTE, seconds_between
-from tidewatch.sources.lines import REQUEST_LINE, SHOP_LINE, rejected
+from tidewatch.sources.lines import REQUEST_LINE, SHOP_LINE
 from tidewatch.streaming.clock import counted_with_clock
 
 CANDIDATE_DELAYS = (0, 2, MINUTE, 15 * MINUTE, HOUR)
@@ -17,10 +17,10 @@ CANDIDATE_DELAYS = (0, 2, MINUTE, 15 * MINUTE, HOUR)
 
 def rejected_lines(shop_lines: DataFrame, web_lines: DataFrame) -> DataFrame:
     """Every line of the two raw feeds that cannot be parsed, with its place and the reason."""
-    shop = rejected(SHOP_LINE.parse(shop_lines)).select(
+    shop = SHOP_LINE.rejected(shop_lines).select(
         F.lit("shop").alias("feed"), F.lit("").alias("file_name"), F.col("seq").alias("line_pos"), "reason", "line"
     )
-    web = rejected(REQUEST_LINE.parse(web_lines)).select(
+    web = REQUEST_LINE.rejected(web_lines).select(
         F.lit("web").alias("feed"), "file_name", F.col("line_no").alias("line_pos"), "reason", "line"
     )
     return shop.unionByName(web)
@@ -32,13 +32,19 @@ def lateness_profile(feeds: Mapping[str, DataFrame], delays: Sequence[int] = CAN
     A row's lateness is how many seconds it lags behind the newest row that had arrived by then.
     """
     tagged = (rows.select(F.lit(name).alias("feed"), "seq", "ts") for name, rows in feeds.items())
-    lateness = seconds_between("ts", "clock")
-    late_rows = {delay: F.sum(F.when(lateness > delay, F.col("copies")).otherwise(0)) for delay in delays}
-    by_delay = [F.struct(F.lit(delay).alias("delay_seconds"), rows.alias("late_rows")) for delay, rows in late_rows.items()]
+    lateness, copies = seconds_between("ts", "clock"), F.col("copies")
+    by_delay = [
+        F.struct(F.lit(delay).alias("delay_seconds"), F.sum(copies * (lateness > delay).cast("int")).alias("late_rows"))
+        for delay in delays
+    ]
     return (
         counted_with_clock(reduce(DataFrame.union, tagged), "feed")
         .groupBy("feed")
-        .agg(F.sum("copies").alias("total_rows"), F.max(lateness).alias("max_lateness"), F.array(*by_delay).alias("delays"))
+        .agg(
+            F.sum(copies).alias("total_rows"),
+            F.max(lateness).alias("max_lateness"),
+            F.array(*by_delay).alias("delays"),
+        )
         .select("*", F.inline("delays"))
         .select("feed", "delay_seconds", "total_rows", "late_rows", "max_lateness")
     )

@@ -29,12 +29,13 @@ def event_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = replay_job(spark, jobs.load_order_events, ORDER_EVENTS.path(data_dir))
     logins = logins.withColumns({"feed": F.lit(LOGINS.name), "entity_id": F.col("user_id")})
     orders = orders.withColumns({"feed": F.lit(ORDER_EVENTS.name), "entity_id": F.col("order_id")})
-    return logins.unionByName(orders, allowMissingColumns=True).select("feed", "seq", "entity_id", "ip", "event_type", "ts")
+    both = logins.unionByName(orders, allowMissingColumns=True)
+    return both.select("feed", "seq", "entity_id", "ip", "event_type", "ts")
 
 
 def stream_clickstream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed table landed from the shop's message stream, with each event once."""
-    return replay_job(spark, jobs.land_shop_messages, BEHAVIOR_LINES.path(data_dir)).drop("event_day")
+    return replay_job(spark, jobs.land_shop_messages, BEHAVIOR_LINES.path(data_dir))
 
 
 def stream_access_log_file_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,7 +43,7 @@ def buys_after_alerts(logins: DataFrame, clicks: DataFrame, within: int = HOUR)
     is_buy, second = F.col("is_buy"), F.col("second")
 
     def match(rows: DataFrame) -> DataFrame:
-        buys = rows.where(is_buy).select("user_id", F.unix_seconds("ts").alias("second"), "seq", "item_id", "ts").distinct()
+        buys = rows.where(is_buy).withColumn("second", F.unix_seconds("ts"))
         # An alert raises the account's level in its second and lowers it when it expires. A running sum
         # over seconds then counts the live alerts without pairing each with each purchase.
         raised = F.struct(F.col("second_time").alias("second"), F.lit(1).alias("change"))
@@ -59,8 +59,10 @@ def buys_after_alerts(logins: DataFrame, clicks: DataFrame, within: int = HOUR)
             .withColumn("seconds_since_alert", second - F.max(F.when(F.col("raised"), second)).over(so_far))
             .where(F.col("alerts") > 0)
         )
-        return join_lookup(buys, levels, ["user_id", "second"]).select(
-            F.col("seq").alias("buy_seq"), "user_id", "item_id", F.col("ts").alias("bought_at"), "alerts", "seconds_since_alert"
+        return (
+            join_lookup(buys, levels, ["user_id", "second"])
+            .withColumnsRenamed({"seq": "buy_seq", "ts": "bought_at"})
+            .select("buy_seq", "user_id", "item_id", "bought_at", "alerts", "seconds_since_alert")
         )
 
     purchases = clicks.where(did(BUY) & present("user_id", "ts")).select("user_id", "ts", "seq", "item_id")
@@ -69,7 +71,8 @@ def buys_after_alerts(logins: DataFrame, clicks: DataFrame, within: int = HOUR)
         .withColumn("is_buy", F.lit(False))
         .unionByName(purchases.withColumn("is_buy", F.lit(True)), allowMissingColumns=True)
     )
-    return by_slice(both, match, Reach(before=within + TOO_QUICK), anchor="bought_at", context=~is_buy)
+    reach = Reach(before=within + TOO_QUICK)
+    return by_slice(both, match, reach, anchor="bought_at", context=~is_buy, merge_copies=True)
 
 
 def alerted_address_traffic(logins: DataFrame, requests: DataFrame, around: int = 10 * MINUTE) -> DataFrame:

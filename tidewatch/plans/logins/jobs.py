@@ -34,7 +34,8 @@ def alert_on_fail_pairs(spark: SparkSession, source: str, output: str, settings:
     """Report both addresses whenever an account fails twice in a row within two seconds."""
     job = StreamJob(spark, settings)
     pairs = fail_pairs(job.watermarked(job.read_feed(LOGINS, source)))
-    alerts = job.append("alerts", pairs.select("user_id", "first_ip", "second_ip", F.lit(FAIL).alias("event_type")), output)
+    addresses = pairs.select("user_id", "first_ip", "second_ip", F.lit(FAIL).alias("event_type"))
+    alerts = job.append("alerts", addresses, output)
     job.run()
     return alerts
 

@@ -24,7 +24,8 @@ def account_abuse_scores(logins: DataFrame, reviews: DataFrame) -> DataFrame:
     histories = _account_histories(logins)
     names = [name for name in histories.columns if name != "user_id"]
     verdicts = reviews.withColumn("held_out", F.col("user_id") % HOLD_OUT_EVERY == 0)
-    accounts = stored(histories.join(verdicts, "user_id", "full").fillna(0, names).fillna(False, "held_out"), "accounts")
+    joined = histories.join(verdicts, "user_id", "full")
+    accounts = stored(joined.fillna(0, names).fillna(False, "held_out"), "accounts")
     examples = accounts.where(~F.col("held_out") & F.col("abused").isin(0, 1))
     score = fit_probability(examples, [*map(F.log1p, names)], F.col("abused") == 1)
     return accounts.select("user_id", "held_out", score.alias("score"))
@@ -38,13 +39,15 @@ def address_anomaly_scores(requests: DataFrame, logins: DataFrame) -> DataFrame:
     addresses = stored(_address_activity(requests, logins), "addresses")
     names = [name for name in addresses.columns if name != "ip"]
     normal = fit_normal_profile(addresses, {name: F.log1p(name) for name in names})
-    return addresses.select("ip", normal.distance().alias("score"), normal.most_unusual_feature().alias("reason"), *names)
+    score, reason = normal.distance(), normal.most_unusual_feature()
+    return addresses.select("ip", score.alias("score"), reason.alias("reason"), *names)
 
 
 def _account_histories(logins: DataFrame) -> DataFrame:
     """Counts per account. A stranger is an address from which the account never logged in."""
     failures, is_stranger = F.col("failures"), F.col("successes") == 0
-    outcomes = {"failures": failed(), "successes": F.col("event_type") == SUCCESS, "locks": F.col("event_type") == "locked"}
+    kind = F.col("event_type")
+    outcomes = {"failures": failed(), "successes": kind == SUCCESS, "locks": kind == "locked"}
     totals = [F.sum(name).alias(name) for name in outcomes]
     return (
         logins.where(present("user_id"))

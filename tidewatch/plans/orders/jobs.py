@@ -48,7 +48,7 @@ def route_orders(spark: SparkSession, source: str, output: str, settings: Stream
         F.timestamp_seconds(F.col("create_time") + PAYMENT_LIMIT).alias("deadline"),
     )
     tables = OutcomeTables(*(Table(spark, f"{output}/{name}", OUTCOME_SCHEMA) for name in ("paid", "timed_out")))
-    job.for_each_batch("outcomes", outcomes, tables.write)
+    job.for_each_result("outcomes", outcomes, tables.write)
     job.run()
     return tables
 
@@ -57,7 +57,7 @@ def track_order_status(spark: SparkSession, source: str, output: str, settings:
     """Keep a table with each order's current payment status up to date. No event is too late for it."""
     job = StreamJob(spark, settings)
     statuses = OrderStatusTable(spark, output)
-    job.for_each_batch("statuses", job.read_feed(ORDER_EVENTS, source), statuses.apply)
+    job.for_each_input("statuses", job.read_feed(ORDER_EVENTS, source), statuses.apply)
     job.run()
     return statuses
 
@@ -68,7 +68,7 @@ def watch_timeout_rate(spark: SparkSession, source: str, output: str, settings:
     outcomes = order_outcomes(job.watermarked(job.read_feed(ORDER_EVENTS, source)))
     decided = job.inner_table("outcomes", "ts timestamp, outcome string, wait_seconds bigint")
     by_creation = outcomes.select(F.timestamp_seconds("create_time").alias("ts"), "outcome", "wait_seconds")
-    job.for_each_batch("outcomes", by_creation, decided.write)
+    job.for_each_result("outcomes", by_creation, decided.write)
     # Outcomes are released in order of creation, so the windows have no stragglers to wait for.
     rates = job.append("rates", timeout_rates(job.watermarked(job.follow(decided), in_order=True)), output)
     job.run()

@@ -40,10 +40,12 @@ class OrderStatusTable:
         if self.table.latest_version():
             before = self.table.read_latest_load().agg(F.max("as_of")).first()[0]
             now = max(now, before)
-            due = self.table.history().where((F.col("status") == OPEN) & self._deadline().between(before + 1, now))
+            was_open = self.table.stored_rows().where(F.col("status") == OPEN)
+            due = was_open.where(F.col("last_create.time").between(before + 1 - self.within, now - self.within))
             affected = steps.select("order_id").union(due.select("order_id")).distinct()
             parts = parts.unionByName(self.table.lookup(affected).select(*parts.columns))
-        self.table.write(self._merged(parts).withColumns({"status": self._status(now), "as_of": F.lit(now).cast("bigint")}), load)
+        decided = {"status": self._status(now), "as_of": F.lit(now).cast("bigint")}
+        self.table.write(self._merged(parts).withColumns(decided), load)
 
     def read(self) -> DataFrame:
         return self.table.read().select(

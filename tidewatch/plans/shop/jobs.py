@@ -6,11 +6,13 @@ from typing import TextIO
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewatch.plans.shop.rankings import hot_item_reports, hot_items
+from tidewatch.operators.ranking import most_frequent
+from tidewatch.plans.shop.events import views
+from tidewatch.plans.shop.rankings import SLIDING_HOUR, TOP_ITEMS, hot_item_reports
 from tidewatch.sinks.console import print_reports
 from tidewatch.sinks.tables import Table
 from tidewatch.sources.feeds import BEHAVIOR_LINES, CLICKSTREAM
-from tidewatch.sources.lines import SHOP_LINE, accepted, rejected
+from tidewatch.sources.lines import SHOP_LINE
 from tidewatch.sources.topics import open_topic
 from tidewatch.streaming.clock import with_clock
 from tidewatch.streaming.job import StreamJob, StreamSettings
@@ -29,9 +31,10 @@ def report_hot_items(
     to ``<output>/reports`` as their windows close, and invalid lines to ``<output>/quarantine``.
     """
     job = StreamJob(spark, settings)
-    parsed = SHOP_LINE.parse(job.read_lines(source) if text else job.read_feed(BEHAVIOR_LINES, source))
-    reports = job.append("reports", hot_item_reports(job.watermarked(accepted(parsed))), f"{output}/reports")
-    job.append("quarantine", rejected(parsed), f"{output}/quarantine")
+    lines = job.read_lines(source) if text else job.read_feed(BEHAVIOR_LINES, source)
+    clicks = job.watermarked(SHOP_LINE.accepted(lines))
+    reports = job.append("reports", hot_item_reports(clicks), f"{output}/reports")
+    job.append("quarantine", SHOP_LINE.rejected(lines), f"{output}/quarantine")
     job.run()
     return reports
 
@@ -44,7 +47,7 @@ def publish_lines(
     ``output`` is ``kafka://host:port`` or a folder of topics. A file is published by one run only.
     """
     job = StreamJob(spark, settings)
-    job.for_each_batch("messages", job.read_lines(source).select("line"), open_topic(output, topic).publish)
+    job.for_each_input("messages", job.read_lines(source).select("line"), open_topic(output, topic).publish)
     job.run()
 
 
@@ -64,16 +67,16 @@ def print_live_hot_items(
     Reports are also kept in ``<output>/reports``, and invalid lines in ``<output>/quarantine``.
     """
     job = StreamJob(spark, settings)
-    parsed = SHOP_LINE.parse(open_topic(source, topic).subscribe(job, group))
-    results = hot_item_reports(job.watermarked(accepted(parsed)))
+    lines = open_topic(source, topic).subscribe(job, group)
+    results = hot_item_reports(job.watermarked(SHOP_LINE.accepted(lines)))
     reports = Table(spark, f"{output}/reports", results.schema)
 
     def keep_and_print(batch: DataFrame, load: str) -> None:
         reports.write(batch, load)
         print_reports(reports.read_load(load), console)
 
-    job.for_each_batch("reports", results, keep_and_print)
-    job.append("quarantine", rejected(parsed), f"{output}/quarantine")
+    job.for_each_result("reports", results, keep_and_print)
+    job.append("quarantine", SHOP_LINE.rejected(lines), f"{output}/quarantine")
     job.run()
     return reports
 
@@ -86,6 +89,8 @@ def rank_items_as_they_arrive(spark: SparkSession, source: str, output: str, set
     """
     job = StreamJob(spark, settings)
     arrivals = with_clock(job, job.read_feed(CLICKSTREAM, source).select("seq", "item_id", "behavior", "ts"))
-    ranking = job.append("ranking", hot_items(job.watermarked(arrivals, in_order=True), clock="clock"), output)
+    viewed = views(job.watermarked(arrivals, in_order=True), "item_id")
+    top = most_frequent(viewed, "item_id", SLIDING_HOUR, TOP_ITEMS, weight="copies", clock="clock")
+    ranking = job.append("ranking", top, output)
     job.run()
     return ranking

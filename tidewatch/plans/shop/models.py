@@ -30,7 +30,8 @@ def purchase_propensity(clicks: DataFrame, day: int, training_days: int = 3) ->
     Each of the last ``training_days`` gives one example per user: their activity up to it, and whether
     they bought on it.
     """
-    daily = clicks.where(present("user_id", "ts")).groupBy("user_id", period("ts", DAY).alias("day")).agg(*_action_counts())
+    known = clicks.where(present("user_id", "ts"))
+    daily = known.groupBy("user_id", period("ts", DAY).alias("day")).agg(*_action_counts())
     age = F.col("target_day") - F.col("day")
     signals = {name: F.col(name) for name in ACTIONS} | {"active": F.lit(1), "buying": F.signum("buys")}
     # Weights by age in days: one for a user's habits, one for what they did just before.

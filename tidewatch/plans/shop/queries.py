@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewatch.plans.shop import categories, jobs, models, rankings, recommendations, shoppers, updates
 from tidewatch.session import stored, work_folder
 from tidewatch.sources.feeds import BEHAVIOR_LINES, CLICKSTREAM
-from tidewatch.sources.lines import SHOP_LINE, accepted
+from tidewatch.sources.lines import SHOP_LINE
 from tidewatch.streaming.replay import replay, replay_job
 
 
@@ -16,6 +16,11 @@ def hot_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.hot_items(CLICKSTREAM.read(spark, data_dir))
 
 
+def hot_items_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hot-item job's text reports for every sliding hour of stored history."""
+    return rankings.hot_item_reports(CLICKSTREAM.read(spark, data_dir))
+
+
 def item_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item's views in every sliding hour, stored as a table for rankings of any depth."""
     return stored(rankings.item_window_counts(CLICKSTREAM.read(spark, data_dir)), "item_window_counts")
@@ -141,4 +146,4 @@ def shopper_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _new_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return accepted(SHOP_LINE.parse(BEHAVIOR_LINES.read(spark, data_dir)))
+    return SHOP_LINE.accepted(BEHAVIOR_LINES.read(spark, data_dir))

@@ -25,12 +25,9 @@ HOT_ITEMS_LAYOUT = ReportLayout(
 )
 
 
-def hot_items(clicks: DataFrame, windows: Windows = SLIDING_HOUR, n: int = TOP_ITEMS, clock: str | None = None) -> Rows:
-    """The ``n`` most viewed items of each window, from a table or stream.
-
-    With ``clock``, a view misses the windows that had already ended by the time in that column.
-    """
-    return most_frequent(views(clicks, "item_id"), "item_id", windows, n, clock=clock)
+def hot_items(clicks: DataFrame, windows: Windows = SLIDING_HOUR, n: int = TOP_ITEMS) -> Rows:
+    """The ``n`` most viewed items of each window, from a table or stream."""
+    return most_frequent(views(clicks, "item_id"), "item_id", windows, n)
 
 
 def hot_item_reports(clicks: DataFrame, windows: Windows = SLIDING_HOUR, n: int = TOP_ITEMS) -> Rows:

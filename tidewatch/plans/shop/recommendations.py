@@ -25,9 +25,8 @@ def recommend_items(clicks: DataFrame, day: int, n: int = 10, neighbours: int =
     ``neighbours`` most closely related items, and the most popular items get a small vote as well. A list
     is shorter than ``n`` only if the user has seen nearly the whole catalogue.
     """
-    before = views(clicks, "user_id", "item_id").where(F.col("ts") < F.timestamp_seconds(F.lit(day * DAY)))
-    history = before.select("user_id", "item_id", "ts", "seq").distinct()
-    seen = stored(before.select("user_id", "item_id").distinct(), "seen")
+    history = views(clicks, "user_id", "item_id").where(F.col("ts") < F.timestamp_seconds(F.lit(day * DAY)))
+    seen = stored(history.select("user_id", "item_id").distinct(), "seen")
     items = stored(seen.groupBy("item_id").agg(F.count("*").alias("viewers")), "items")
 
     related = _related_items(history, items, neighbours)

@@ -10,7 +10,7 @@ from tidewatch.functions.times import DAY, HOUR, MINUTE, period_start, shifted,
 from tidewatch.operators.ranking import top_n
 from tidewatch.operators.sequences import followed_by, moves, nearest_earlier
 from tidewatch.operators.sessions import sessions
-from tidewatch.operators.timeline import Timeline
+from tidewatch.operators.timeline import Timeline, without_heavy_copies
 from tidewatch.plans.shop.events import BUY, CART, VIEW, did, views
 from tidewatch.session import stored
 from tidewatch.streaming.slices import Rows
@@ -81,9 +81,8 @@ def user_retention(clicks: DataFrame) -> DataFrame:
 
 def next_viewed_items(clicks: DataFrame, n: int = 5, gap: int = SESSION_GAP) -> DataFrame:
     """For each item, the ``n`` other items that users most often view next in the same session."""
-    viewed = views(clicks, "user_id", "item_id").select("user_id", "item_id", "ts", "seq").distinct()
     counts = (
-        moves(viewed, BY_USER, "item_id", gap)
+        moves(views(clicks, "user_id", "item_id"), BY_USER, "item_id", gap)
         .groupBy(F.col("src").alias("item_id"), F.col("dst").alias("next_item_id"))
         .agg(F.count("*").alias("moves"))
     )
@@ -95,7 +94,7 @@ def purchase_funnel(clicks: DataFrame, within: int = HOUR) -> DataFrame:
     steps = _item_events(clicks)
 
     def soon_after(earlier: DataFrame, behavior: str) -> DataFrame:
-        both = earlier.union(steps.where(did(behavior))).distinct()
+        both = without_heavy_copies(earlier.union(steps.where(did(behavior))))
         matched = nearest_earlier(both, BY_USER_AND_ITEM, did(behavior), {"cause": ~did(behavior)})
         return matched.where(F.col("ts") < shifted("cause.ts", within)).select(*steps.columns)
 

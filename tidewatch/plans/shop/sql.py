@@ -34,6 +34,8 @@ FROM {_top_items(rows)} GROUP BY window_end"""
 
 HOT_ITEMS = f"WITH {VIEWS} SELECT window_end, rnk, item_id, cnt FROM {_top_items('item_views')}"
 
+HOT_ITEM_REPORTS = f"WITH {VIEWS} {_reports('item_views')}"
+
 HOT_ITEM_REPORTS_FROM_MESSAGES = f"WITH {NEW_VIEWS} {_reports('new_views')}"
 
 HOT_ITEMS_ON_ARRIVAL = f"""

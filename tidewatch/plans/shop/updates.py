@@ -1,20 +1,20 @@
 """Stored counts and rankings that take in new loads of events, late ones included.
 
-Old events are never read again. Every load has a name, and applying a name twice changes nothing, so
-an update that was stopped midway can simply be run again.
+Old events are never read again, and of the stored counts only the days that a load touches. Every load
+has a name, and applying a name twice changes nothing, so an update that was stopped can be run again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.functions.times import HOUR, period_start, shifted
-from tidewatch.operators.ranking import top_n
-from tidewatch.operators.windows import Windows, window_measures
+from tidewatch.functions.times import HOUR, period, period_start
+from tidewatch.operators.ranking import most_frequent
+from tidewatch.operators.windows import Windows
 from tidewatch.plans.shop.events import views
 from tidewatch.plans.shop.rankings import SLIDING_HOUR, TOP_ITEMS
-from tidewatch.sinks.tables import LOAD, KeyedTable, Table
+from tidewatch.sinks.tables import LOAD, KeyedTable, Table, days_of
 
 
 class HourlyViewCounts:
@@ -22,19 +22,19 @@ class HourlyViewCounts:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = "item_id bigint, hour_start timestamp, cnt bigint, added bigint"
-        self.table = KeyedTable(spark, path, schema, key=["item_id", "hour_start"])
+        self.table = KeyedTable(spark, path, schema, key=["item_id", "hour_start"], daily_by="hour_start")
 
     def merge(self, clicks: DataFrame, load: str) -> None:
         """Add the views in ``clicks``: update the rows they touch and insert the new ones."""
         if self.table.has(load):
             return
-        new = views(clicks, "item_id").groupBy("item_id", period_start("ts", HOUR).alias("hour_start"))
-        changed = new.agg(F.count("*").alias("cnt"), F.count("*").alias("added"))
+        new = views(clicks, "item_id").select("item_id", period_start("ts", HOUR).alias("hour_start"))
+        changed = new.groupBy(*self.table.key).agg(F.count("*").alias("cnt"), F.count("*").alias("added"))
         if self.table.latest_version():
-            before = self.table.lookup(changed).withColumn("added", F.lit(0))
+            before = self.table.lookup(changed, days_of(new, "hour_start")).withColumn("added", F.lit(0))
             totals = (F.sum(name).alias(name) for name in ("cnt", "added"))
             changed = changed.unionByName(before).groupBy(*self.table.key).agg(*totals)
-        self.table.write(changed, load)
+        self.table.write(changed, load, regroup=True)
 
     def read(self, load: str) -> DataFrame:
         """All counts, with the views ``added`` by ``load`` in the rows that it was the last to change."""
@@ -47,8 +47,8 @@ class PublishedRanking:
 
     def __init__(self, spark: SparkSession, path: str, windows: Windows = SLIDING_HOUR, n: int = TOP_ITEMS) -> None:
         self.windows, self.n = windows, n
-        self.panes = Table(spark, f"{path}/pane_counts", "item_id bigint, ts timestamp, views bigint")
-        entry = "window_end timestamp, rnk int, item_id bigint, cnt bigint, old_item_id bigint, old_cnt bigint"
+        self.panes = Table(spark, f"{path}/pane_counts", "item_id bigint, ts timestamp, views bigint", daily_by="ts")
+        entry = "window_end timestamp, rnk int, old_item_id bigint, old_cnt bigint, item_id bigint, cnt bigint"
         self.entries = KeyedTable(spark, f"{path}/ranking", entry, key=["window_end", "rnk"])
 
     def apply(self, clicks: DataFrame, load: str) -> None:
@@ -56,16 +56,17 @@ class PublishedRanking:
         if self.entries.has(load):
             return
         by_pane = views(clicks, "item_id").groupBy("item_id", period_start("ts", self.windows.slide).alias("ts"))
-        self.panes.write(by_pane.agg(F.count("*").alias("views")), load)
-
-        since, until = self._window_ends_touched_by(load)
-        touched = F.col("window_end").between(since, until)
-        panes = self.panes.read().where((F.col("ts") >= shifted(since, -self.windows.size)) & (F.col("ts") < until))
-        counts = window_measures(panes, ["item_id"], self.windows, {"cnt": F.sum("views")}).where(touched)
-        published = self.read().where(touched).withColumnsRenamed({"item_id": "old_item_id", "cnt": "old_cnt"})
+        self.panes.write(by_pane.agg(F.count("*").alias("views")), load, regroup=True)
+
+        overlap = self.windows.overlap
+        touched = self._around_panes_of(load, 1, overlap).withColumnRenamed("ts", "window_end")
+        needed = self._around_panes_of(load, 1 - overlap, overlap - 1)
+        panes = self.panes.read(days_of(needed, "ts")).join(needed, "ts", "left_semi")
+        ranking = most_frequent(panes, "item_id", self.windows, self.n, weight="views")
+        published = self.read().withColumnsRenamed({"item_id": "old_item_id", "cnt": "old_cnt"})
         unchanged = F.col("item_id").eqNullSafe(F.col("old_item_id")) & F.col("cnt").eqNullSafe(F.col("old_cnt"))
-        ranking = top_n(counts, ["window_end"], "item_id", "cnt", self.n)
-        self.entries.write(ranking.join(published, self.entries.key, "left").where(~unchanged), load)
+        restated = ranking.join(touched, "window_end", "left_semi").join(published, self.entries.key, "left")
+        self.entries.write(restated.where(~unchanged), load)
 
     def read(self) -> DataFrame:
         """The ranking as it stands."""
@@ -73,12 +74,16 @@ class PublishedRanking:
 
     def changes(self, load: str) -> DataFrame:
         """The entries that ``load`` changed, each with what was published before."""
-        return self.entries.read_load(load).select(
-            "window_end", "rnk", "old_item_id", "old_cnt", F.col("item_id").alias("new_item_id"), F.col("cnt").alias("new_cnt")
+        return self.entries.read_load(load).withColumnsRenamed({"item_id": "new_item_id", "cnt": "new_cnt"})
+
+    def _around_panes_of(self, load: str, first: int, last: int) -> DataFrame:
+        """Each ``ts`` that lies ``first`` to ``last`` slides after the start of one of the load's panes."""
+        pane = F.col("pane")
+        return (
+            self.panes.read_load(load)
+            .select(period("ts", self.windows.slide).alias("pane"))
+            .distinct()
+            .select(F.explode(F.sequence(pane + first, pane + last)).alias("pane"))
+            .select(self.windows.end_of(pane).alias("ts"))
+            .distinct()
         )
-
-    def _window_ends_touched_by(self, load: str) -> tuple[Column, Column]:
-        seconds = F.unix_seconds("ts")
-        ends = self.panes.read_load(load).agg(F.min(seconds) + self.windows.slide, F.max(seconds) + self.windows.size)
-        first, last = (F.timestamp_seconds(F.lit(end).cast("bigint")) for end in ends.first())
-        return first, last

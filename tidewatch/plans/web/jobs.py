@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from tidewatch.plans.web.traffic import hot_url_reports
 from tidewatch.sinks.tables import Table
-from tidewatch.sources.lines import REQUEST_LINE, accepted, rejected
+from tidewatch.sources.lines import REQUEST_LINE
 from tidewatch.streaming.job import StreamJob, StreamSettings
 
 
@@ -16,8 +16,9 @@ def report_hot_urls(spark: SparkSession, source: str, output: str, settings: Str
     Reports go to ``<output>/reports`` as their windows close, and invalid lines to ``<output>/quarantine``.
     """
     job = StreamJob(spark, settings)
-    parsed = REQUEST_LINE.parse(job.read_lines(source))
-    reports = job.append("reports", hot_url_reports(job.watermarked(accepted(parsed))), f"{output}/reports")
-    job.append("quarantine", rejected(parsed), f"{output}/quarantine")
+    lines = job.read_lines(source)
+    requests = job.watermarked(REQUEST_LINE.accepted(lines))
+    reports = job.append("reports", hot_url_reports(requests), f"{output}/reports")
+    job.append("quarantine", REQUEST_LINE.rejected(lines), f"{output}/quarantine")
     job.run()
     return reports

@@ -23,7 +23,7 @@ BY_ADDRESS = Timeline(("ip",), order=("ts", "page"))
 def page_moves(requests: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
     """One row per step that an ``ip`` took from the page ``src`` to another page ``dst`` within a visit."""
     pages = requests.select("ip", "ts", page_of("url").alias("page")).where(present("ip", "ts", "page"))
-    return moves(pages.distinct(), BY_ADDRESS, "page", gap)
+    return moves(pages, BY_ADDRESS, "page", gap)
 
 
 def page_transitions(requests: DataFrame) -> DataFrame:

@@ -14,6 +14,11 @@ def hot_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.hot_urls(ACCESS_LOG.read(spark, data_dir))
 
 
+def hot_urls_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hot-URL job's text reports for every sliding ten minutes of stored history."""
+    return traffic.hot_url_reports(ACCESS_LOG.read(spark, data_dir))
+
+
 def hot_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most requested pages of every sliding ten minutes, without assets or query strings."""
     return traffic.hot_pages(ACCESS_LOG.read(spark, data_dir))

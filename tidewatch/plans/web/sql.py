@@ -38,6 +38,8 @@ FROM ({top_five(rows, "url")}) GROUP BY window_end"""
 
 HOT_URLS = f"WITH {REQUESTS} {top_five('timed', 'url')}"
 
+HOT_URL_REPORTS = f"WITH {REQUESTS} {url_reports('timed')}"
+
 HOT_PAGES = f"WITH {REQUESTS} {top_five('page_requests', 'page')}"
 
 REQUEST_FLOODS = f"""

@@ -55,7 +55,8 @@ def url_spikes(requests: DataFrame, width: int = 10 * MINUTE, baseline: int = HO
         .select("url", "requests", F.col("pane.end").alias("pane_end"), both.holding("pane"))
         .groupBy("url", "window")
         .agg(F.sum(F.when(is_latest, F.col("requests"))).alias("cnt"), F.sum("requests").alias("total"))
-        .select("url", F.col("window.end").alias("window_end"), "cnt", (F.col("total") - F.col("cnt")).alias("prior_cnt"))
+        .withColumn("prior_cnt", F.col("total") - F.col("cnt"))
+        .select("url", F.col("window.end").alias("window_end"), "cnt", "prior_cnt")
         .where((F.col("cnt") >= min_count) & (F.col("cnt") > F.col("prior_cnt")))
     )
 

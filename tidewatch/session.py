@@ -29,6 +29,19 @@ def is_local(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions of a shuffle before Spark merges small ones.
+
+    A step that multiplies its rows should be repartitioned to this, since Spark goes by input size only.
+    Where a local session sets no number, it is one per core; Spark's 200 are too many for one machine.
+    """
+    for setting in ("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "spark.sql.shuffle.partitions"):
+        if width := spark.conf.get(setting, None):
+            return int(width)
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach: ``spark.checkpoint.dir``.
 

@@ -10,30 +10,39 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, StringType, StructType
 
+from tidewatch.functions.times import utc_day
 from tidewatch.locations import Location
 
 VERSION = "version"
 LOAD = "load"
+EVENT_DAY = "event_day"
+
+
+def days_of(rows: DataFrame, ts: Column | str) -> list[date]:
+    """The UTC days on which ``ts`` falls, for reading only those partitions. There are 47,482 at most."""
+    return rows.agg(F.collect_set(utc_day(ts))).first()[0]
 
 
 class Table:
-    """An append-only table. Any Parquet reader can read it, and sees ``version`` and ``load`` as extra columns."""
+    """An append-only table. Any Parquet reader can read it, and sees its folder levels as extra columns.
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, partition_by: Sequence[str] = ()
-    ) -> None:
+    With ``daily_by``, each load is partitioned by the ``event_day`` of that timestamp column.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, daily_by: str | None = None) -> None:
         self.spark = spark
         self.location = Location(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.partition_by = list(partition_by)
-        if {VERSION, LOAD} & set(self.schema.names):
-            raise ValueError(f"The column names {VERSION!r} and {LOAD!r} are reserved.")
+        self.daily_by = daily_by
+        if reserved := {VERSION, LOAD, EVENT_DAY} & set(self.schema.names):
+            raise ValueError(f"These column names are reserved: {sorted(reserved)}")
         self.location.make_folder()
 
     def latest_version(self) -> int:
@@ -45,64 +54,85 @@ class Table:
             raise ValueError(f"A load's name may hold letters, digits, '_', '.' and '-' only: {load!r}")
         return self.location.count(f"{VERSION}=*/{LOAD}={load}") > 0
 
-    def write(self, rows: DataFrame, load: str) -> None:
-        """Add ``rows`` under the name ``load``, unless a load of that name is already there."""
+    def write(self, rows: DataFrame, load: str, *, regroup: bool = False) -> None:
+        """Add ``rows`` under the name ``load``, unless a load of that name is already there.
+
+        ``regroup`` shuffles the rows by day first, so that rows in no time order do not make tiny files.
+        """
         if self.has(load):
             return
-        staged = self.location / "_staging" / uuid.uuid4().hex
         rows = rows.select(*self.schema.names)
-        if self.partition_by:
-            # Few, large files per partition; Spark splits a partition that is too large for one task.
-            rows = rows.hint("rebalance", *self.partition_by)
-        rows.write.partitionBy(*self.partition_by).parquet((staged / f"{LOAD}={load}").path)
+        writer = rows.write
+        if self.daily_by:
+            rows = rows.withColumn(EVENT_DAY, utc_day(self.daily_by))
+            writer = (rows.hint("rebalance", EVENT_DAY) if regroup else rows).write.partitionBy(EVENT_DAY)
+        staged = self.location / "_staging" / uuid.uuid4().hex
+        writer.parquet((staged / f"{LOAD}={load}").path)
         staged.rename_to(self.location / f"{VERSION}={self.latest_version() + 1}")
 
-    def history(self) -> DataFrame:
-        """Every row ever written, with its ``version`` and ``load``."""
-        origin = [StructField(VERSION, IntegerType()), StructField(LOAD, StringType())]
-        return self.spark.read.schema(StructType([*self.schema, *origin])).parquet(self.location.path)
-
-    def read(self, *, with_load: bool = False) -> DataFrame:
-        """The table's content, optionally with the ``load`` that wrote each row."""
-        return self._current().select(*self.schema.names, *([LOAD] if with_load else []))
+    def read(self, days: Collection[date] | None = None, *, with_load: bool = False) -> DataFrame:
+        """The table's content, optionally of some ``days`` only, or with the ``load`` that wrote each row."""
+        return self._current(self.stored_rows(days)).select(*self.schema.names, *([LOAD] if with_load else []))
 
     def read_load(self, load: str) -> DataFrame:
         """The rows that one load wrote."""
-        return self.spark.read.schema(self.schema).parquet(f"{self.location.path}/{VERSION}=*/{LOAD}={load}")
+        return self._read_files(f"{VERSION}=*/{LOAD}={load}")
 
     def read_latest_load(self) -> DataFrame:
         """The rows that the most recent load wrote."""
-        return self.spark.read.schema(self.schema).parquet(f"{self.location.path}/{VERSION}={self.latest_version()}/*")
+        return self._read_files(f"{VERSION}={self.latest_version()}")
+
+    def stored_rows(self, days: Collection[date] | None = None) -> DataFrame:
+        """The rows of all loads in use, with their ``version`` and ``load``."""
+        schema = StructType(list(self.schema)).add(VERSION, IntegerType()).add(LOAD, StringType())
+        reader = self.spark.read.schema(schema.add(EVENT_DAY, DateType()) if self.daily_by else schema)
+        rows = reader.option("basePath", self.location.path).parquet(*self._folders_in_use())
+        return rows if days is None else rows.where(F.col(EVENT_DAY).isin(list(days)))
+
+    def _read_files(self, pattern: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet((self.location / pattern).path, recursiveFileLookup=True)
 
-    def _current(self) -> DataFrame:
-        return self.history()
+    def _folders_in_use(self) -> list[str]:
+        return [self.location.path]
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        return rows
 
 
 class KeyedTable(Table):
     """A table with one row per key, on which :meth:`write` is an upsert.
 
-    Only changed rows are written, and reading takes each key's newest row. Filters on key columns reach
-    the files, so include the partition columns in the key.
+    Only changed rows are written, and reading takes each key's newest row. Every ``snapshot_every``-th
+    version is a copy of the whole table, so a reader never merges more versions than that.
     """
 
+    snapshot_every = 50
+
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        key: Sequence[str],
-        partition_by: Sequence[str] = (),
+        self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str], daily_by: str | None = None
     ) -> None:
-        super().__init__(spark, path, schema, partition_by)
+        super().__init__(spark, path, schema, daily_by)
         self.key = list(key)
 
-    def lookup(self, keys: DataFrame) -> DataFrame:
-        """The current rows of the given keys."""
-        return self._newest(self.history().join(keys, self.key, "left_semi")).select(*self.schema.names)
-
-    def _current(self) -> DataFrame:
-        return self._newest(self.history()) if self.latest_version() > 1 else self.history()
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
+    def write(self, rows: DataFrame, load: str, *, regroup: bool = False) -> None:
+        version = self.latest_version() + 1
+        if version % self.snapshot_every == 0 and not self.has(load):
+            super().write(self.read(), f"snapshot-{version}", regroup=True)
+        super().write(rows, load, regroup=regroup)
+
+    def lookup(self, keys: DataFrame, days: Collection[date] | None = None) -> DataFrame:
+        """The current rows of the given keys, looked for in some ``days`` only if those are known."""
+        return self._current(self.stored_rows(days).join(keys, self.key, "left_semi")).select(*self.schema.names)
+
+    def _folders_in_use(self) -> list[str]:
+        latest = self.latest_version()
+        if latest < self.snapshot_every:
+            return super()._folders_in_use()
+        versions = range(latest - latest % self.snapshot_every, latest + 1)
+        return [f"{self.location.path}/{VERSION}={version}" for version in versions]
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        if self.latest_version() < 2:
+            return rows
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(VERSION)))
         return rows.withColumn("_age", age).where(F.col("_age") == 1)

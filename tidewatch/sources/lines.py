@@ -14,45 +14,40 @@ from tidewatch.functions.times import instant
 
 @dataclass(frozen=True)
 class LineLayout:
-    """A headerless, unquoted line of at least ``field_count`` fields. Further fields are ignored."""
+    """A headerless, unquoted line of at least ``field_count`` fields. Further fields are ignored.
+
+    Both methods take a table or stream with the column ``line``, and every line is in exactly one result.
+    """
 
     separator: str
     field_count: int
     read_fields: Callable[[list[Column]], dict[str, Column]]
     numbers: tuple[str, ...] = ()
 
-    def parse(self, lines: DataFrame) -> DataFrame:
-        """Add two columns to a table or stream that has the column ``line``.
+    def accepted(self, lines: DataFrame, *keep: str) -> DataFrame:
+        """The typed fields of the valid lines, followed by the columns in ``keep``."""
+        return self._parsed(lines).where(F.isnull("reason")).select("_typed.*", *keep)
+
+    def rejected(self, lines: DataFrame) -> DataFrame:
+        """The rows of the invalid lines, unchanged, with a ``reason``.
 
-        ``event`` is a struct of the typed fields. ``reason`` is null for a valid line, and otherwise
-        the first that applies of ``empty``, ``too_few_fields``, ``bad_number`` and ``bad_time``.
+        That is the first that applies of ``empty``, ``too_few_fields``, ``bad_number`` and ``bad_time``.
         """
-        fields = F.col("_fields")
-        typed = self.read_fields([F.get(fields, index) for index in range(self.field_count)])
+        return self._parsed(lines).where(F.isnotnull("reason")).select(*lines.columns, "reason")
+
+    def _parsed(self, lines: DataFrame) -> DataFrame:
+        typed = self.read_fields([F.get("_fields", index) for index in range(self.field_count)])
         reason = F.when(F.coalesce("line", F.lit("")) == "", "empty")
-        reason = reason.when(F.size(fields) < self.field_count, "too_few_fields")
+        reason = reason.when(F.size("_fields") < self.field_count, "too_few_fields")
         for name in self.numbers:
-            reason = reason.when(F.isnull(f"event.{name}"), "bad_number")
-        reason = reason.when(F.isnull("event.ts"), "bad_time")
-        event = F.struct(*(value.alias(name) for name, value in typed.items()))
+            reason = reason.when(F.isnull(f"_typed.{name}"), "bad_number")
         return (
             lines.withColumn("_fields", _evaluated_once(split_fields(F.col("line"), self.separator)))
-            .withColumn("event", _evaluated_once(event))
-            .withColumn("reason", reason)
-            .drop("_fields")
+            .withColumn("_typed", _evaluated_once(F.struct(*(value.alias(name) for name, value in typed.items()))))
+            .withColumn("reason", reason.when(F.isnull("_typed.ts"), "bad_time"))
         )
 
 
-def accepted(parsed: DataFrame, *keep: str) -> DataFrame:
-    """The typed rows of the valid lines, followed by the columns in ``keep``."""
-    return parsed.where(F.isnull("reason")).select("event.*", *keep)
-
-
-def rejected(parsed: DataFrame) -> DataFrame:
-    """The invalid lines unchanged, each with its place and ``reason``."""
-    return parsed.where(F.isnotnull("reason")).drop("event")
-
-
 def _evaluated_once(value: Column) -> Column:
     """Keep later filters from inlining ``value``, which would parse each line once per condition."""
     return F.explode(F.array(value))

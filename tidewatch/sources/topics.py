@@ -19,7 +19,9 @@ MESSAGE_SCHEMA = "topic string, key binary, value binary"
 def keyless_messages(lines: DataFrame, topic: str) -> DataFrame:
     """One message per ``line``, unchanged and in UTF-8. Without a key, they spread over all partitions."""
     return lines.select(
-        F.lit(topic).alias("topic"), F.lit(None).cast("binary").alias("key"), F.col("line").cast("binary").alias("value")
+        F.lit(topic).alias("topic"),
+        F.lit(None).cast("binary").alias("key"),
+        F.col("line").cast("binary").alias("value"),
     )
 
 

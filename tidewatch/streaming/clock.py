@@ -11,21 +11,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
-from tidewatch.operators.timeline import Timeline, running_max
+from tidewatch.operators.timeline import Timeline, running_max, without_heavy_copies
 from tidewatch.streaming.job import StreamJob
 
 
 def counted_with_clock(events: DataFrame, *feed_columns: str) -> DataFrame:
-    """The distinct rows of a table that have a time, with their number of ``copies`` and their ``clock``.
+    """The rows of a table that have a time, each with its ``clock`` and the ``copies`` that it stands for.
 
     If the table holds several feeds, ``feed_columns`` tell them apart and each gets a clock of its own.
     """
-    distinct = events.where(F.isnotnull("ts")).groupBy(*events.columns).agg(F.count("*").alias("copies"))
-    return running_max(distinct, Timeline(feed_columns, order=("seq",)), F.col("ts"), "clock")
+    timed = without_heavy_copies(events.where(F.isnotnull("ts")))
+    return running_max(timed, Timeline(feed_columns, order=("seq",)), F.col("ts"), "clock")
 
 
 def with_clock(job: StreamJob, events: DataFrame) -> DataFrame:
-    """Add ``clock`` to a stream whose micro-batches come in ``seq`` order, dropping rows without a time.
+    """:func:`counted_with_clock` for a stream whose micro-batches come in ``seq`` order.
 
     One query stamps the rows into a table of the job, carrying the clock from load to load; the
     returned stream follows that table.
@@ -34,12 +34,13 @@ def with_clock(job: StreamJob, events: DataFrame) -> DataFrame:
     stamped = job.inner_table("arrivals", StructType([*events.schema, *added]))
 
     def stamp(batch: DataFrame, load: str) -> None:
+        if batch.isEmpty():
+            return
         rows = counted_with_clock(batch)
         if stamped.latest_version():
             carried = stamped.read_latest_load().agg(F.unix_micros(F.max("clock"))).first()[0]
             rows = rows.withColumn("clock", F.greatest("clock", F.timestamp_micros(F.lit(carried))))
         stamped.write(rows, load)
 
-    job.for_each_batch("arrivals", events.where(F.isnotnull("ts")), stamp)
-    each_copy = F.explode(F.sequence(F.lit(1), "copies"))
-    return job.follow(stamped).withColumn("copies", each_copy).drop("copies")
+    job.for_each_input("arrivals", events.where(F.isnotnull("ts")), stamp)
+    return job.follow(stamped)

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from tidewatch.functions.times import LAST_SECOND
 from tidewatch.locations import Location
-from tidewatch.session import cached, is_local, temporary_settings
+from tidewatch.session import cached, shuffle_width, temporary_settings
 from tidewatch.sinks.console import print_rows
 from tidewatch.sinks.tables import Table
 from tidewatch.sources.feeds import Feed, with_ts
@@ -86,7 +86,6 @@ class StreamSettings:
 class _Output:
     name: str
     stream: DataFrame
-    finish: Callable[[DataFrame], DataFrame]
     sink: Sink
 
 
@@ -100,8 +99,10 @@ class StreamJob:
         self._id = self.remembered("id", uuid.uuid4().hex[:12])
         if self.remembered("release_every", settings.release_every) != settings.release_every:
             raise ValueError("The release step cannot change once a checkpoint exists.")
-        self._end_marker = Table(spark, (self._home / "end_of_input").path, "ts timestamp")
-        self._ended = self._end_marker.latest_version() > 0
+        self._markers = self._home / "markers"
+        self._markers.make_folder()
+        self._end_marker = self._markers / "end_of_input.json"
+        self._ended = self._end_marker.exists()
         if self._ended and settings.until is not Until.END_OF_INPUT:
             raise ValueError("This job's input was declared complete. Use a new checkpoint for further input.")
         # The end marker must not overtake input that is still waiting for its turn.
@@ -113,9 +114,7 @@ class StreamJob:
         """The value that was given for ``name`` when this checkpoint first saw it."""
         stored = self._home / f"{name}.json"
         if not stored.exists():
-            draft = self._home / f"_{uuid.uuid4().hex}.json"
-            draft.write_text(json.dumps(first_value))
-            draft.rename_to(stored)
+            stored.write_text(json.dumps(first_value))
         return json.loads(stored.read_text())
 
     def read_files(self, path: str, file_format: str, schema: StructType | str) -> DataFrame:
@@ -137,7 +136,7 @@ class StreamJob:
         job's, or none if the stream is known to be ``in_order``.
         """
         self._watermarks += 1
-        marker = file_stream(self.spark, self._end_marker.location.path, "parquet", self._end_marker.schema)
+        marker = file_stream(self.spark, self._markers.path, "json", "ts timestamp")
         return (
             events.unionByName(marker, allowMissingColumns=True)
             .withWatermark("ts", f"{0 if in_order else self.settings.lateness} seconds")
@@ -146,18 +145,37 @@ class StreamJob:
             .where(F.unix_seconds("ts") < END_OF_TIME)
         )
 
-    def for_each_batch(self, name: str, results: Rows, sink: Sink) -> None:
-        """Hand every micro-batch that released something to ``sink``, which must tolerate a replay."""
-        if isinstance(results, HeldStream):
-            output = _Output(name, results.hold(self.settings.release_every or results.finest_step), results.finish, sink)
-        else:
-            output = _Output(name, results, lambda batch: batch, sink)
-        self._stages[-1].append(output)
+    def for_each_input(self, name: str, rows: DataFrame, sink: Sink) -> None:
+        """Hand every micro-batch of a stream without state to ``sink``, which must tolerate a replay."""
+
+        def deliver(batch: DataFrame, load: str) -> None:
+            sink(batch, load)
+            print_rows(batch, load, self.settings.show_rows)
+
+        self._stages[-1].append(_Output(name, rows, deliver))
+
+    def for_each_result(self, name: str, results: Rows, sink: Sink) -> None:
+        """Hand the results of every micro-batch that released something to ``sink``, which must tolerate a replay."""
+        is_held = isinstance(results, HeldStream)
+        stream = results.hold(self.settings.release_every or results.finest_step) if is_held else results
+        # Spark turns adaptive execution off for queries with state, but sinks run table jobs that rely on it.
+        adaptive = {"spark.sql.adaptive.enabled": self.spark.conf.get("spark.sql.adaptive.enabled")}
+
+        def deliver(released: DataFrame, load: str) -> None:
+            # Counting runs the whole batch once, which commits its state even if the sink has nothing to do.
+            with cached(released), temporary_settings(released.sparkSession, adaptive):
+                if released.count():
+                    finished = results.finish(released) if is_held else released
+                    sink(finished, load)
+                    print_rows(finished, load, self.settings.show_rows)
+
+        # This merges nothing, but hides how a batch is partitioned and sorted, which would defeat its cache.
+        self._stages[-1].append(_Output(name, stream.coalesce(2**31 - 1), deliver))
 
     def append(self, name: str, results: Rows, path: str) -> Table:
         """Append each result exactly once to the table at ``path``."""
         table = Table(self.spark, path, results.schema)
-        self.for_each_batch(name, results, table.write)
+        self.for_each_result(name, results, table.write)
         return table
 
     def inner_table(self, name: str, schema: StructType | str) -> Table:
@@ -174,11 +192,10 @@ class StreamJob:
         if self.settings.until is Until.STOPPED:
             self._run_together([output for stage in self._stages for output in stage])
             return
-        if self.settings.until is Until.END_OF_INPUT and self._watermarks:
+        if self.settings.until is Until.END_OF_INPUT and self._watermarks and not self._ended:
             if self._bytes_per_batch is not None:
                 self._catch_up()
-            end = self.spark.range(1, numPartitions=1).select(F.timestamp_seconds(F.lit(END_OF_TIME)).alias("ts"))
-            self._end_marker.write(end, "end")
+            self._end_marker.write_text(json.dumps({"ts": END_OF_TIME}))
         self._catch_up()
 
     def _catch_up(self) -> None:
@@ -201,31 +218,19 @@ class StreamJob:
             _warn_of_late_rows(query)
 
     def _start(self, output: _Output) -> StreamingQuery:
-        def deliver(batch: DataFrame, batch_id: int) -> None:
-            # Counting runs the whole batch once, which commits its state even if the sink has nothing to do.
-            with cached(batch), temporary_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": adaptive}):
-                if batch.count():
-                    results = output.finish(batch)
-                    output.sink(results, f"{self._id}-{output.name}-{batch_id}")
-                    print_rows(results, f"{output.name}, batch {batch_id}", self.settings.show_rows)
-
-        # Spark turns adaptive execution off for stateful queries, but sinks run table jobs that rely on it.
-        adaptive = self.spark.conf.get("spark.sql.adaptive.enabled")
+        name = f"{output.name}-{self._id}"
         live = self.settings.until is Until.STOPPED
         trigger = {"processingTime": f"{self.settings.trigger_seconds} seconds"} if live else {"availableNow": True}
         return (
-            output.stream.writeStream.queryName(f"{output.name}-{self._id}")
+            output.stream.writeStream.queryName(name)
             .option("checkpointLocation", (self._home / "queries" / output.name).path)
-            .foreachBatch(deliver)
+            .foreachBatch(lambda batch, number: output.sink(batch, f"{name}-{number}"))
             .trigger(**trigger)
             .start()
         )
 
     def _unset_defaults(self) -> dict[str, str]:
-        defaults = dict(STREAM_DEFAULTS)
-        if is_local(self.spark):
-            # Each shuffle partition is a state store of its own, and Spark's 200 are too many for one machine.
-            defaults["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+        defaults = STREAM_DEFAULTS | {"spark.sql.shuffle.partitions": str(shuffle_width(self.spark))}
         return {name: value for name, value in defaults.items() if self.spark.conf.get(name, None) is None}
 
 

@@ -77,37 +77,39 @@ def by_slice(
     analysis: Callable[[DataFrame], DataFrame],
     reach: Reach,
     anchor: str,
+    *,
     context: Column | None = None,
+    merge_copies: bool = False,
 ) -> Rows:
     """Apply a table ``analysis`` to a table, or slice by slice to a stream with a watermark on ``ts``.
 
     Each result must depend only on the events within ``reach`` of its timestamp column ``anchor``.
     ``context`` picks the events that can affect results anchored at other times than their own; only
-    those are copied to neighbouring slices. By default all are.
+    those are copied to neighbouring slices. By default all are. With ``merge_copies``, rows that are
+    equal in every column are one event.
     """
     if not events.isStreaming:
-        return analysis(events)
+        return analysis(events.distinct() if merge_copies else events)
 
     columns = events.columns
-    ts = F.col("ts")
-    start, end = shifted(f"{SLICE}.start", reach.before), shifted(f"{SLICE}.end", -reach.after)
+    ts, start, end = F.col("ts"), F.col("_start"), F.col("_end")
+    bounds = {"_start": shifted(f"{SLICE}.start", reach.before), "_end": shifted(f"{SLICE}.end", -reach.after)}
 
     def hold(step: int) -> DataFrame:
         sliced = events.withColumn(SLICE, reach.slices(step))
         if context is not None:
-            sliced = sliced.where(context | ((ts >= start) & (ts < end)))
+            sliced = sliced.where(context | ((ts >= bounds["_start"]) & (ts < bounds["_end"])))
         # The time is rebuilt so that the slice is the only grouping column with a watermark.
-        return sliced.withColumn("ts", shifted(ts, 0)).groupBy(SLICE, *columns).agg(F.count("*").alias("_copies"))
+        held = sliced.withColumn("ts", shifted(ts, 0)).groupBy(SLICE, *columns).agg(F.count("*").alias("_copies"))
+        return held.withColumns(bounds).drop(SLICE)
 
     def finish(released: DataFrame) -> DataFrame:
         # Slices released together form one stretch of time, so only its outer margins are needed.
-        bounds = released.agg(F.unix_seconds(F.min(start)), F.unix_seconds(F.max(end))).first()
-        since, until = (F.timestamp_seconds(F.lit(bound).cast("bigint")) for bound in bounds)
-        rows = (
-            released.where(((ts >= start) | (start == since)) & ((ts < end) | (end == until)))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-            .select(*columns)
-        )
-        return analysis(rows).where((F.col(anchor) >= since) & (F.col(anchor) < until))
+        stretch = released.agg(F.unix_seconds(F.min(start)), F.unix_seconds(F.max(end))).first()
+        since, until = (F.timestamp_seconds(F.lit(second).cast("bigint")) for second in stretch)
+        rows = released.where(((ts >= start) | (start == since)) & ((ts < end) | (end == until)))
+        if not merge_copies:
+            rows = rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+        return analysis(rows.select(*columns)).where((F.col(anchor) >= since) & (F.col(anchor) < until))
 
     return HeldStream(hold, finish, finest_step=max((reach.before + reach.after) // SLICES_PER_REACH, 1))
