@@ -72,6 +72,7 @@ def job_of(analysis, feed):
             (job_of(detectors.address_fail_bursts, LOGINS), LOGINS, login_sql.ADDRESS_FAIL_BURSTS, LATENESS),
             (job_of(detectors.success_after_failures, LOGINS), LOGINS, login_sql.SUCCESS_AFTER_FAILURES, LATENESS),
             (job_of(rankings.hot_items_by_viewers, CLICKSTREAM), CLICKSTREAM, shop_sql.HOT_ITEMS_BY_VIEWERS, LATENESS),
+            (job_of(rankings.trending_items, CLICKSTREAM), CLICKSTREAM, shop_sql.TRENDING_ITEMS, LATENESS),
             (job_of(shoppers.abandoned_carts, CLICKSTREAM), CLICKSTREAM, shop_sql.ABANDONED_CARTS, LATENESS),
             (job_of(traffic.visits, ACCESS_LOG), ACCESS_LOG, web_sql.VISITS, LATENESS),
             (job_of(traffic.url_spikes, ACCESS_LOG), ACCESS_LOG, web_sql.URL_SPIKES, LATENESS),
@@ -132,12 +133,14 @@ def test_burst_spans_a_restart_and_alerts_when_any_login_passes_its_deadline(run
         assert_rows(run(login_jobs.alert_on_fail_bursts).read().select("user_id", "event_time"), expected)
 
 
-def test_order_times_out_without_a_further_event(run, tmp_path):
-    deliver(tmp_path / "source", ORDER_EVENTS, [(1, 1, "create", 0), (2, 2, "create", 0)])
+def test_order_succeeds_soon_after_its_payment_and_times_out_without_a_further_event(run, tmp_path):
+    deliver(tmp_path / "source", ORDER_EVENTS, [(order, order, "create", 0) for order in (1, 2, 3)])
     assert_rows(run(order_jobs.route_orders).read(), [])
-    deliver(tmp_path / "source", ORDER_EVENTS, [(3, 2, "pay", 899), (4, 3, "modify", 1020)])
+    deliver(tmp_path / "source", ORDER_EVENTS, [(4, 3, "pay", 10), (5, 9, "modify", 130)])
+    assert_rows(run(order_jobs.route_orders).read(), [(3, 3, "success", 0, 900)])
+    deliver(tmp_path / "source", ORDER_EVENTS, [(6, 2, "pay", 899), (7, 3, "pay", 899), (8, 9, "modify", 1020)])
     outputs = run(order_jobs.route_orders)
-    assert_rows(outputs.paid.read(), [(2, 2, "success", 0, 900)])
+    assert_rows(outputs.paid.read(), [(2, 2, "success", 0, 900), (3, 3, "success", 0, 900)])
     assert_rows(outputs.timed_out.read(), [(1, 1, "timeout", 0, 900)])
 
 

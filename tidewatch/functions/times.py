@@ -39,6 +39,11 @@ def period_start(ts: Column | str, width: int) -> Column:
     return F.timestamp_seconds(period(ts, width) * width)
 
 
+def slices(ts: Column | str, width: int, look_back: int) -> Column:
+    """Spark windows, each a ``width``-second period together with the ``look_back`` seconds before it."""
+    return F.window(ts, f"{look_back + width} seconds", f"{width} seconds", f"{-look_back % width} seconds")
+
+
 def utc_day(ts: Column | str) -> Column:
     """The UTC date of an instant."""
     return F.date_from_unix_date(period(ts, DAY).cast("int"))

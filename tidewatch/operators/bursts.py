@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidewatch.functions.times import shifted
 from tidewatch.operators.sequences import nearest_later
 from tidewatch.operators.timeline import Timeline
-from tidewatch.streaming.slices import Reach, Rows, by_slice
+from tidewatch.streaming.slices import Rows, by_slice
 
 
 def bursts(
@@ -62,7 +62,7 @@ def bursts(
             .drop("_set_by")
         )
 
-    return by_slice(events, detect, Reach(before=2 * within), anchor="cleared_at")
+    return by_slice(events, detect, "cleared_at", look_back=2 * within)
 
 
 def _place(at: Column, ends_instant: Column, deadline: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.times import shifted
 from tidewatch.operators.timeline import OWN, PIECE, Timeline, with_context, without_heavy_copies
-from tidewatch.streaming.slices import Reach, Rows, by_slice
+from tidewatch.streaming.slices import Rows, by_slice
 
 
 def consecutive(
@@ -41,7 +41,7 @@ def consecutive(
             .select(*timeline.key, *steps)
         )
 
-    return by_slice(events, match, Reach(before=within), anchor=f"{last}.ts")
+    return by_slice(events, match, f"{last}.ts", look_back=within)
 
 
 def moves(events: DataFrame, timeline: Timeline, value: str, gap: int) -> DataFrame:
@@ -64,7 +64,8 @@ def followed_by(
     """Match every ``start`` event to the first later ``end`` event of its key, in a table or stream.
 
     Events in between are skipped, and one end completes every open start. Returns each start event with
-    its ``deadline`` and the struct ``match``, which is null unless the end came before the deadline.
+    its ``deadline``, the struct ``match``, which is null unless the end came before the deadline, and
+    ``decided_at``: the time of the match or else the deadline, after which a stream reports it.
     With ``merge_copies``, rows that are equal in every column are one event.
     """
 
@@ -73,10 +74,10 @@ def followed_by(
             nearest_later(rows, timeline, start, {"match": end})
             .withColumn("deadline", shifted("ts", within))
             .withColumn("match", F.when(F.col("match.ts") < F.col("deadline"), F.col("match")))
+            .withColumn("decided_at", F.coalesce("match.ts", "deadline"))
         )
 
-    relevant = events.where(start | end)
-    return by_slice(relevant, match, Reach(after=within), anchor="ts", context=end, merge_copies=merge_copies)
+    return by_slice(events.where(start | end), match, "decided_at", look_back=within, merge_copies=merge_copies)
 
 
 def nearest_earlier(events: DataFrame, timeline: Timeline, subject: Column, targets: Mapping[str, Column]) -> DataFrame:

@@ -18,13 +18,21 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewatch.functions.times import period
+from tidewatch.functions.times import period, period_start, shifted, slices
 from tidewatch.session import shuffle_width
-from tidewatch.streaming.slices import SLICE, HeldStream, Reach, Rows
+from tidewatch.streaming.slices import SLICE, HeldStream, Rows
 
+# A run's first and last window.
 FIRST = "first_window"
 LAST = "last_window"
 
+# A span's first window, and the first one after it.
+ENTERS = "_enters"
+LEAVES = "_leaves"
+
+# Trailing counts repeat one look-back at the start of each slice, which is this many look-backs long.
+LOOK_BACKS_PER_SLICE = 8
+
 
 @dataclass(frozen=True)
 class Windows:
@@ -94,44 +102,29 @@ def count_runs(
     """
     if distinct and clock:
         raise ValueError("Distinct counts cannot be combined with a clock.")
-    grouping = [*key, distinct] if distinct else list(key)
-    first = windows.first_holding(F.greatest("ts", clock) if clock else "ts")
-    last = windows.first_holding("ts") + (windows.overlap - 1)
-
-    def spans(rows: DataFrame, group_by: Sequence[str], first: Column, last: Column) -> DataFrame:
-        counted = rows.withColumns({FIRST: first, LAST: last}).where(F.col(FIRST) <= F.col(LAST))
-        return counted.groupBy(*group_by, FIRST, LAST).agg((F.sum(weight) if weight else F.count("*")).alias("cnt"))
-
-    def to_runs(spans: DataFrame) -> DataFrame:
-        gained, lost = {"cnt": F.col("cnt")}, {"cnt": -F.col("cnt")}
-        if distinct:
-            spans = _turnover(spans, key, distinct)
-            gained["distinct_cnt"], lost["distinct_cnt"] = F.col("entering"), -F.col("leaving")
-        return _runs(spans, key, [(F.col(FIRST), gained), (F.col(LAST) + 1, lost)])
-
-    if not events.isStreaming:
-        return to_runs(spans(events, grouping, first, last))
-
-    def hold(step: int) -> DataFrame:
-        # A slice stands for the windows that end in it, and spans are clipped to those.
-        per_slice = max(step // windows.slide, 1)
-        sliced = events.withColumn(SLICE, Reach(before=windows.size - windows.slide).slices(per_slice * windows.slide))
-        final = period(f"{SLICE}.end", windows.slide)
-        clipped = F.greatest(first, final - (per_slice - 1)), F.least(last, final)
-        return spans(sliced, [SLICE, *grouping], *clipped).drop(SLICE)
-
-    return HeldStream(hold, to_runs, finest_step=windows.slide)
-
-
-def growth_runs(events: DataFrame, key: Sequence[str], windows: Windows) -> DataFrame:
-    """Runs with a positive ``cnt``, and ``prior_cnt``: the count of the window that ends where this one starts."""
+    marks = {
+        ENTERS: windows.first_holding(F.greatest("ts", clock) if clock else "ts"),
+        LEAVES: windows.first_holding("ts") + windows.overlap,
+    }
+    changes = {ENTERS: {"cnt": F.col("cnt")}, LEAVES: {"cnt": -F.col("cnt")}}
+    spans = _spans(events, [*key, distinct] if distinct else key, windows, marks, windows.size, weight)
+    if distinct:
+        spans = spans.transform(_turnover, key, distinct)
+        changes[ENTERS]["distinct_cnt"], changes[LEAVES]["distinct_cnt"] = F.col("entering"), -F.col("leaving")
+    return spans.transform(_runs, key, changes)
+
+
+def growth_runs(events: DataFrame, key: Sequence[str], windows: Windows, baseline: int) -> Rows:
+    """Like :func:`count_runs`, with ``prior_cnt``: the count in the ``baseline`` seconds before the window."""
+    both = Windows(windows.size + baseline, windows.slide)
     first, cnt, none = windows.first_holding("ts"), F.col("cnt"), F.lit(0).cast("bigint")
-    changes = [
-        (F.col(FIRST), {"cnt": cnt, "prior_cnt": none}),
-        (F.col(FIRST) + windows.overlap, {"cnt": -cnt, "prior_cnt": cnt}),
-        (F.col(FIRST) + 2 * windows.overlap, {"cnt": none, "prior_cnt": -cnt}),
-    ]
-    return _runs(events.groupBy(*key, first.alias(FIRST)).agg(F.count("*").alias("cnt")), key, changes)
+    marks = {ENTERS: first, LEAVES: first + windows.overlap, "_forgotten": first + both.overlap}
+    changes = {
+        ENTERS: {"cnt": cnt, "prior_cnt": none},
+        LEAVES: {"cnt": -cnt, "prior_cnt": cnt},
+        "_forgotten": {"cnt": none, "prior_cnt": -cnt},
+    }
+    return _spans(events, key, windows, marks, both.size).transform(_runs, key, changes)
 
 
 def each_window(runs: DataFrame, windows: Windows) -> DataFrame:
@@ -143,14 +136,71 @@ def each_window(runs: DataFrame, windows: Windows) -> DataFrame:
     )
 
 
+def trailing_counts(events: DataFrame, key: Sequence[str], seconds: int, counted: Column | None = None) -> DataFrame:
+    """Look back from every second ``ts`` in which a key has an event, counting the events that are ``counted``.
+
+    ``cnt`` is their number in that second, ``recent`` their number in the ``seconds`` that end with
+    it, and ``latest`` the last of those seconds that has one. By default every event is counted.
+
+    Each event raises a running sum and lowers it again when it expires, so no event is paired with
+    another, and a key's seconds are summed in short slices of time that are independent of each other.
+    """
+    ts, cnt = F.col("ts"), F.col("cnt")
+    raised = F.struct(ts, cnt.alias("_change"), F.lit(True).alias("_is_event"))
+    lowered = F.struct(shifted(ts, seconds).alias("ts"), (-cnt).alias("_change"), F.lit(False).alias("_is_event"))
+    so_far = Window.partitionBy(*key, SLICE).orderBy(ts, "_is_event")
+    recent = F.sum("_change").over(so_far)
+    latest = F.when(recent > 0, F.max(F.when(F.col("_change") > 0, ts)).over(so_far))
+    return (
+        events.groupBy(*key, period_start(ts, 1).alias("ts"))
+        .agg((F.count("*") if counted is None else F.count_if(counted)).alias("cnt"))
+        .withColumn(SLICE, slices(ts, LOOK_BACKS_PER_SLICE * seconds, seconds))
+        .select(*key, SLICE, F.inline(F.array(raised, lowered)))
+        .withColumns({"cnt": F.col("_change"), "recent": recent, "latest": latest})
+        .where(F.col("_is_event") & (ts >= shifted(f"{SLICE}.start", seconds)))
+        .select(*key, ts, cnt, "recent", "latest")
+    )
+
+
+def _spans(
+    events: DataFrame,
+    grouping: Sequence[str],
+    windows: Windows,
+    marks: Mapping[str, Column],
+    lasting: int,
+    weight: str | None = None,
+) -> Rows:
+    """Count events by ``grouping`` and ``marks``: the numbers of the windows at which their effect changes.
+
+    No event has an effect on windows that end more than ``lasting`` seconds after it.
+    """
+
+    def counted(rows: DataFrame, *also_by: str) -> DataFrame:
+        return rows.groupBy(*also_by, *grouping, *marks).agg((F.sum(weight) if weight else F.count("*")).alias("cnt"))
+
+    marked = events.withColumns(dict(marks)).where(F.col(ENTERS) < F.col(LEAVES))
+    if not events.isStreaming:
+        return counted(marked)
+
+    def hold(step: int) -> DataFrame:
+        # A slice stands for the windows that end in it, and marks outside of those move to its edges.
+        per_slice = max(step // windows.slide, 1)
+        sliced = marked.withColumn(SLICE, slices("ts", per_slice * windows.slide, lasting - windows.slide))
+        beyond = windows.first_holding(f"{SLICE}.end")
+        clipped = {name: F.least(F.greatest(name, beyond - per_slice), beyond) for name in marks}
+        return counted(sliced.withColumns(clipped), SLICE).drop(SLICE)
+
+    return HeldStream(hold, lambda released: released, default_step=windows.slide)
+
+
 def _turnover(spans: DataFrame, key: Sequence[str], value: str) -> DataFrame:
     """Per key and span, how many values are new in its first window and how many are gone after its last."""
-    same_value = Window.partitionBy(*key, value).orderBy(FIRST, LAST)
-    was_there = F.lag(LAST).over(same_value) >= F.col(FIRST)
-    stays = F.lead(FIRST).over(same_value) <= F.col(LAST)
+    same_value = Window.partitionBy(*key, value).orderBy(ENTERS, LEAVES)
+    was_there = F.lag(LEAVES).over(same_value) > F.col(ENTERS)
+    stays = F.lead(ENTERS).over(same_value) < F.col(LEAVES)
     return (
         spans.withColumns({"_was_there": was_there, "_stays": stays})
-        .groupBy(*key, FIRST, LAST)
+        .groupBy(*key, ENTERS, LEAVES)
         .agg(
             F.sum("cnt").alias("cnt"),
             (F.count("*") - F.count_if("_was_there")).alias("entering"),
@@ -159,12 +209,15 @@ def _turnover(spans: DataFrame, key: Sequence[str], value: str) -> DataFrame:
     )
 
 
-def _runs(spans: DataFrame, key: Sequence[str], changes: Sequence[tuple[Column, Mapping[str, Column]]]) -> DataFrame:
-    """Sum up ``changes``, each a window number and what every span adds to the measures from there on."""
-    steps = [F.struct(at.alias(FIRST), *(by.alias(name) for name, by in deltas.items())) for at, deltas in changes]
+def _runs(spans: DataFrame, key: Sequence[str], changes: Mapping[str, Mapping[str, Column]]) -> DataFrame:
+    """Sum up ``changes``, which say for each mark what a span adds to each measure from that window on."""
+    steps = [
+        F.struct(F.col(mark).alias(FIRST), *(change.alias(name) for name, change in measures.items()))
+        for mark, measures in changes.items()
+    ]
     in_order = Window.partitionBy(*key).orderBy(FIRST)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = {name: F.sum(name).over(so_far) for name in changes[0][1]}
+    totals = {name: F.sum(name).over(so_far) for name in changes[ENTERS]}
     return (
         spans.repartition(shuffle_width(spans.sparkSession), *key)
         .select(*key, F.inline(F.array(*steps)))

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.functions.nulls import present
-from tidewatch.functions.times import HOUR, MINUTE, utc_day
+from tidewatch.functions.times import HOUR, MINUTE, period_start, seconds_between, utc_day
 from tidewatch.operators.graphs import connected_components
 from tidewatch.operators.joins import join_lookup, near_any
 from tidewatch.operators.ranking import rank_all
+from tidewatch.operators.windows import trailing_counts
 from tidewatch.plans.logins.detectors import TOO_QUICK, attempts, fail_bursts, fail_pairs, failed
 from tidewatch.plans.shop.events import BUY, did
 from tidewatch.session import stored
-from tidewatch.streaming.slices import Reach, Rows, by_slice
+from tidewatch.streaming.slices import Rows, by_slice
 
 
 def daily_alert_summary(logins: DataFrame) -> DataFrame:
@@ -40,29 +41,20 @@ def buys_after_alerts(logins: DataFrame, clicks: DataFrame, within: int = HOUR)
 
     Takes two tables or two streams. With streams, a purchase is reported once both have passed it.
     """
-    is_buy, second = F.col("is_buy"), F.col("second")
+    is_buy = F.col("is_buy")
 
     def match(rows: DataFrame) -> DataFrame:
-        buys = rows.where(is_buy).withColumn("second", F.unix_seconds("ts"))
-        # An alert raises the account's level in its second and lowers it when it expires. A running sum
-        # over seconds then counts the live alerts without pairing each with each purchase.
-        raised = F.struct(F.col("second_time").alias("second"), F.lit(1).alias("change"))
-        expired = F.struct((F.col("second_time") + within + 1).alias("second"), F.lit(-1).alias("change"))
-        so_far = Window.partitionBy("user_id").orderBy(second)
-        levels = (
-            fail_pairs(rows.where(~is_buy))
-            .select("user_id", F.inline(F.array(raised, expired)))
-            .union(buys.select("user_id", second, F.lit(0)))
-            .groupBy("user_id", second)
-            .agg(F.sum("change").alias("change"), F.bool_or(F.col("change") > 0).alias("raised"))
-            .withColumn("alerts", F.sum("change").over(so_far))
-            .withColumn("seconds_since_alert", second - F.max(F.when(F.col("raised"), second)).over(so_far))
-            .where(F.col("alerts") > 0)
-        )
-        return (
-            join_lookup(buys, levels, ["user_id", "second"])
-            .withColumnsRenamed({"seq": "buy_seq", "ts": "bought_at"})
-            .select("buy_seq", "user_id", "item_id", "bought_at", "alerts", "seconds_since_alert")
+        buys = rows.where(is_buy).withColumns({"bought_at": F.col("ts"), "ts": period_start("ts", 1)})
+        alerts = fail_pairs(rows.where(~is_buy)).select("user_id", F.timestamp_seconds("second_time"), F.lit(False))
+        moments = buys.select("user_id", "ts", is_buy).union(alerts)
+        on_alert = trailing_counts(moments, ["user_id"], within + 1, counted=~is_buy).where(F.col("recent") > 0)
+        return join_lookup(buys, on_alert, ["user_id", "ts"]).select(
+            F.col("seq").alias("buy_seq"),
+            "user_id",
+            "item_id",
+            "bought_at",
+            F.col("recent").alias("alerts"),
+            seconds_between("latest", "ts").alias("seconds_since_alert"),
         )
 
     purchases = clicks.where(did(BUY) & present("user_id", "ts")).select("user_id", "ts", "seq", "item_id")
@@ -71,8 +63,7 @@ def buys_after_alerts(logins: DataFrame, clicks: DataFrame, within: int = HOUR)
         .withColumn("is_buy", F.lit(False))
         .unionByName(purchases.withColumn("is_buy", F.lit(True)), allowMissingColumns=True)
     )
-    reach = Reach(before=within + TOO_QUICK)
-    return by_slice(both, match, reach, anchor="bought_at", context=~is_buy, merge_copies=True)
+    return by_slice(both, match, "bought_at", within + TOO_QUICK, looked_back_on=~is_buy, merge_copies=True)
 
 
 def alerted_address_traffic(logins: DataFrame, requests: DataFrame, around: int = 10 * MINUTE) -> DataFrame:

@@ -49,7 +49,7 @@ def alert_on_bursts_as_they_arrive(spark: SparkSession, source: str, output: str
     job = StreamJob(spark, settings)
     arrivals = with_clock(job, job.read_feed(LOGINS, source).drop("event_time"))
     placed_on_arrival = arrivals.withColumns({"happened": F.col("ts"), "ts": F.col("clock")})
-    first_failures = fail_bursts(job.watermarked(placed_on_arrival, in_order=True), happened="happened").select(
+    first_failures = fail_bursts(job.watermarked(placed_on_arrival, lateness=0), happened="happened").select(
         F.col("first_seq").alias("seq"),
         "user_id",
         F.col("first_ip").alias("ip"),

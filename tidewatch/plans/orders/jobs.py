@@ -69,8 +69,8 @@ def watch_timeout_rate(spark: SparkSession, source: str, output: str, settings:
     decided = job.inner_table("outcomes", "ts timestamp, outcome string, wait_seconds bigint")
     by_creation = outcomes.select(F.timestamp_seconds("create_time").alias("ts"), "outcome", "wait_seconds")
     job.for_each_result("outcomes", by_creation, decided.write)
-    # Outcomes are released in order of creation, so the windows have no stragglers to wait for.
-    rates = job.append("rates", timeout_rates(job.watermarked(job.follow(decided), in_order=True)), output)
+    # An outcome is known one payment limit after its creation at the latest.
+    rates = job.append("rates", timeout_rates(job.watermarked(job.follow(decided), lateness=PAYMENT_LIMIT)), output)
     job.run()
     return rates
 
@@ -83,7 +83,7 @@ def decide_orders_as_they_arrive(spark: SparkSession, source: str, output: str,
     """
     job = StreamJob(spark, settings)
     arrivals = with_clock(job, job.read_feed(ORDER_EVENTS, source).drop("event_time"))
-    punctual = job.watermarked(arrivals.where(F.col("ts") == F.col("clock")), in_order=True)
+    punctual = job.watermarked(arrivals.where(F.col("ts") == F.col("clock")), lateness=0)
     outcomes = job.append("outcomes", order_outcomes(punctual).select("create_seq", "order_id", "outcome"), output)
     job.run()
     return outcomes

@@ -90,7 +90,7 @@ def unmatched_payments(order_events: DataFrame, within: int = PAYMENT_LIMIT) ->
 def open_order_backlog(order_events: DataFrame, within: int = PAYMENT_LIMIT) -> DataFrame:
     """At the start of each minute, how many orders were waiting for payment and how long the oldest had."""
     first_minute = F.ceil(F.unix_micros("ts") / (MINUTE * MICROS))
-    last_minute = F.ceil(F.unix_micros(F.coalesce("match.ts", "deadline")) / (MINUTE * MICROS)) - 1
+    last_minute = F.ceil(F.unix_micros("decided_at") / (MINUTE * MICROS)) - 1
     return (
         followed_by(order_steps(order_events), BY_ORDER, is_create(), is_pay(), within)
         .where(first_minute <= last_minute)

@@ -89,7 +89,7 @@ def rank_items_as_they_arrive(spark: SparkSession, source: str, output: str, set
     """
     job = StreamJob(spark, settings)
     arrivals = with_clock(job, job.read_feed(CLICKSTREAM, source).select("seq", "item_id", "behavior", "ts"))
-    viewed = views(job.watermarked(arrivals, in_order=True), "item_id")
+    viewed = views(job.watermarked(arrivals, lateness=0), "item_id")
     top = most_frequent(viewed, "item_id", SLIDING_HOUR, TOP_ITEMS, weight="copies", clock="clock")
     ranking = job.append("ranking", top, output)
     job.run()

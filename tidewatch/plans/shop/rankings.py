@@ -54,14 +54,16 @@ def hot_items_per_category(clicks: DataFrame, windows: Windows = CLOCK_HOUR, n:
     return ranking.select("window_end", "category_id", "rnk", "item_id", "cnt")
 
 
-def trending_items(clicks: DataFrame, windows: Windows = SLIDING_HOUR, n: int = TOP_ITEMS) -> DataFrame:
+def trending_items(clicks: DataFrame, windows: Windows = SLIDING_HOUR, n: int = TOP_ITEMS) -> Rows:
     """The items whose views grew most against the window before, which steady best sellers would hide."""
-    growing = (
-        growth_runs(views(clicks, "item_id"), ["item_id"], windows)
-        .withColumn("growth", F.col("cnt") - F.col("prior_cnt"))
-        .where(F.col("growth") > 0)
+    growth = F.col("cnt") - F.col("prior_cnt")
+    return (
+        growth_runs(views(clicks, "item_id"), ["item_id"], windows, baseline=windows.size)
+        .where(growth > 0)
+        .select("*", growth.alias("growth"))
+        .transform(top_runs, "item_id", "growth", windows, n)
+        .select("window_end", "rnk", "item_id", "cnt", "prior_cnt")
     )
-    return top_runs(growing, "item_id", "growth", windows, n).select("window_end", "rnk", "item_id", "cnt", "prior_cnt")
 
 
 def dominant_items(

@@ -31,14 +31,13 @@ def recommend_items(clicks: DataFrame, day: int, n: int = 10, neighbours: int =
 
     related = _related_items(history, items, neighbours)
     votes = join_lookup(seen, related, ["item_id"]).select("user_id", F.inline("related"))
-    vetoes = seen.withColumn("score", F.lit(float("-inf")))
+    vetoes = seen.withColumn("score", F.lit(-1))
     scores = (
         votes.unionByName(_popular_items(seen, items, n))
         .unionByName(vetoes)
         .groupBy("user_id", "item_id")
-        # Cutting off the last digits makes ties independent of the order of summation.
-        .agg(F.round(F.sum("score"), 12).alias("score"))
-        .where(F.col("score") >= 0)
+        .agg(F.sum("score").alias("score"), F.min("score").alias("lowest"))
+        .where(F.col("lowest") >= 0)
     )
     return top_n(scores, ["user_id"], "item_id", "score", n).select("user_id", "rnk", "item_id")
 
@@ -55,7 +54,7 @@ def _related_items(history: DataFrame, items: DataFrame, neighbours: int) -> Dat
         .groupBy("item_id", "other")
         .agg(F.count_distinct("user_id").alias("movers"))
     )
-    vote = F.struct(F.col("other").alias("item_id"), (F.col("movers") / (F.col("viewers") + SHRINKAGE)).alias("score"))
+    vote = F.struct(F.col("other").alias("item_id"), _score(F.col("movers") / (F.col("viewers") + SHRINKAGE)))
     closest = top_n(links, ["item_id"], "other", "movers", neighbours).join(items, "item_id")
     return closest.groupBy("item_id").agg(F.collect_list(vote).alias("related"))
 
@@ -74,5 +73,10 @@ def _popular_items(seen: DataFrame, items: DataFrame, n: int) -> DataFrame:
         .repartition("user_id", "offset")
         .withColumn("rnk", F.explode(F.sequence(offset + 1, F.least(offset + RANKS_PER_ROW, depth)).cast("array<int>")))
     )
-    score = F.sqrt("seen") * F.col("viewers") / max(seen.count(), 1)
-    return join_lookup(wanted, popularity, ["rnk"]).select("user_id", "item_id", score.alias("score"))
+    weight = F.sqrt("seen") * F.col("viewers") / max(seen.count(), 1)
+    return join_lookup(wanted, popularity, ["rnk"]).select("user_id", "item_id", _score(weight))
+
+
+def _score(weight: Column) -> Column:
+    """A vote as a whole number, so that sums and ties do not depend on the order of summation."""
+    return (weight * 1e9).cast("bigint").alias("score")

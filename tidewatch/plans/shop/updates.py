@@ -14,6 +14,7 @@ from tidewatch.operators.ranking import most_frequent
 from tidewatch.operators.windows import Windows
 from tidewatch.plans.shop.events import views
 from tidewatch.plans.shop.rankings import SLIDING_HOUR, TOP_ITEMS
+from tidewatch.session import cached
 from tidewatch.sinks.tables import LOAD, KeyedTable, Table, days_of
 
 
@@ -28,13 +29,15 @@ class HourlyViewCounts:
         """Add the views in ``clicks``: update the rows they touch and insert the new ones."""
         if self.table.has(load):
             return
-        new = views(clicks, "item_id").select("item_id", period_start("ts", HOUR).alias("hour_start"))
-        changed = new.groupBy(*self.table.key).agg(F.count("*").alias("cnt"), F.count("*").alias("added"))
-        if self.table.latest_version():
-            before = self.table.lookup(changed, days_of(new, "hour_start")).withColumn("added", F.lit(0))
+        by_hour = views(clicks, "item_id").groupBy("item_id", period_start("ts", HOUR).alias("hour_start"))
+        new = by_hour.agg(F.count("*").alias("cnt"), F.count("*").alias("added"))
+        if not self.table.latest_version():
+            self.table.write(new, load, regroup=True)
+            return
+        with cached(new):
+            before = self.table.lookup(new, days_of(new, "hour_start")).withColumn("added", F.lit(0))
             totals = (F.sum(name).alias(name) for name in ("cnt", "added"))
-            changed = changed.unionByName(before).groupBy(*self.table.key).agg(*totals)
-        self.table.write(changed, load, regroup=True)
+            self.table.write(new.unionByName(before).groupBy(*self.table.key).agg(*totals), load, regroup=True)
 
     def read(self, load: str) -> DataFrame:
         """All counts, with the views ``added`` by ``load`` in the rows that it was the last to change."""

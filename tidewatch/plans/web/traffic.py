@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.functions.nulls import present
@@ -11,7 +11,7 @@ from tidewatch.functions.urls import page_of
 from tidewatch.operators.ranking import ReportLayout, most_frequent, ranking_reports
 from tidewatch.operators.sessions import sessions
 from tidewatch.operators.sketches import estimated_distinct
-from tidewatch.operators.windows import Windows
+from tidewatch.operators.windows import Windows, each_window, growth_runs, trailing_counts
 from tidewatch.streaming.slices import Rows
 
 SLIDING_TEN_MINUTES = Windows(size=10 * MINUTE, slide=5)
@@ -41,23 +41,17 @@ def hot_pages(requests: DataFrame, windows: Windows = SLIDING_TEN_MINUTES, n: in
     return most_frequent(requests.withColumn("page", page_of("url")).where(present("page", "ts")), "page", windows, n)
 
 
-def url_spikes(requests: DataFrame, width: int = 10 * MINUTE, baseline: int = HOUR, min_count: int = 10) -> DataFrame:
+def url_spikes(requests: DataFrame, width: int = 10 * MINUTE, baseline: int = HOUR, min_count: int = 10) -> Rows:
     """URLs with more requests in one period of ``width`` seconds than in the whole ``baseline`` before it.
 
     Works on a table or stream. Periods with fewer than ``min_count`` requests raise no alert.
     """
-    both = Windows(size=baseline + width, slide=width)
-    is_latest = F.col("pane_end") == F.col("window.end")
+    periods = Windows(size=width, slide=width)
     return (
-        requests.where(present("url", "ts"))
-        .groupBy("url", both.pane("ts").alias("pane"))
-        .agg(F.count("*").alias("requests"))
-        .select("url", "requests", F.col("pane.end").alias("pane_end"), both.holding("pane"))
-        .groupBy("url", "window")
-        .agg(F.sum(F.when(is_latest, F.col("requests"))).alias("cnt"), F.sum("requests").alias("total"))
-        .withColumn("prior_cnt", F.col("total") - F.col("cnt"))
-        .select("url", F.col("window.end").alias("window_end"), "cnt", "prior_cnt")
+        growth_runs(requests.where(present("url", "ts")), ["url"], periods, baseline)
         .where((F.col("cnt") >= min_count) & (F.col("cnt") > F.col("prior_cnt")))
+        .transform(each_window, periods)
+        .select("url", "window_end", "cnt", "prior_cnt")
     )
 
 
@@ -66,21 +60,16 @@ def request_floods(requests: DataFrame, span: int = MINUTE, allowed: int = 30) -
 
     A request's load is the number of requests from its address in the span that ends with its second.
     """
-    recent = Window.partitionBy("ip").orderBy("second").rangeBetween(1 - span, 0)
-    flooding = F.col("load") > allowed
-    flood_time = F.when(flooding, F.timestamp_seconds("second"))
+    flooding = F.col("recent") > allowed
     return (
-        requests.where(present("ip", "ts"))
-        .groupBy("ip", F.unix_seconds("ts").alias("second"))
-        .agg(F.count("*").alias("sent"))
-        .withColumn("load", F.sum("sent").over(recent))
+        trailing_counts(requests.where(present("ip", "ts")), ["ip"], span)
         .groupBy("ip")
         .agg(
-            F.sum("sent").alias("requests"),
-            F.sum(F.when(flooding, F.col("sent"))).alias("flood_requests"),
-            F.max("load").alias("peak_load"),
-            F.min(flood_time).alias("first_flood_at"),
-            F.max(flood_time).alias("last_flood_at"),
+            F.sum("cnt").alias("requests"),
+            F.sum(F.when(flooding, F.col("cnt"))).alias("flood_requests"),
+            F.max("recent").alias("peak_load"),
+            F.min(F.when(flooding, F.col("ts"))).alias("first_flood_at"),
+            F.max(F.when(flooding, F.col("ts"))).alias("last_flood_at"),
         )
         .where(F.col("peak_load") > allowed)
     )

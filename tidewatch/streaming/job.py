@@ -102,11 +102,11 @@ class StreamJob:
         self._markers = self._home / "markers"
         self._markers.make_folder()
         self._end_marker = self._markers / "end_of_input.json"
-        self._ended = self._end_marker.exists()
-        if self._ended and settings.until is not Until.END_OF_INPUT:
+        ended = self._end_marker.exists()
+        if ended and settings.until is not Until.END_OF_INPUT:
             raise ValueError("This job's input was declared complete. Use a new checkpoint for further input.")
         # The end marker must not overtake input that is still waiting for its turn.
-        self._bytes_per_batch = None if self._ended else settings.bytes_per_batch
+        self._bytes_per_batch = None if ended else settings.bytes_per_batch
         self._watermarks = 0
         self._stages: list[list[_Output]] = [[]]
 
@@ -129,17 +129,17 @@ class StreamJob:
         text = self.read_files(path, "text", "value string")
         return text.select(F.col("_metadata.file_name"), F.col("value").alias("line"))
 
-    def watermarked(self, events: DataFrame, *, in_order: bool = False) -> DataFrame:
+    def watermarked(self, events: DataFrame, lateness: int | None = None) -> DataFrame:
         """Let ``ts`` drive the job's clock, and drop rows without one.
 
-        Every row moves the clock, also one that is filtered out afterwards. The allowed lateness is the
-        job's, or none if the stream is known to be ``in_order``.
+        Every row moves the clock, also one that is filtered out afterwards. ``lateness`` replaces the
+        job's setting for a stream whose disorder is known.
         """
         self._watermarks += 1
         marker = file_stream(self.spark, self._markers.path, "json", "ts timestamp")
         return (
             events.unionByName(marker, allowMissingColumns=True)
-            .withWatermark("ts", f"{0 if in_order else self.settings.lateness} seconds")
+            .withWatermark("ts", f"{self.settings.lateness if lateness is None else lateness} seconds")
             # Spark moves no filter below an observation, so none can slip under the watermark.
             .observe(f"input_{self._watermarks}", F.count_if(F.isnull("ts")).alias("rows_without_time"))
             .where(F.unix_seconds("ts") < END_OF_TIME)
@@ -157,7 +157,7 @@ class StreamJob:
     def for_each_result(self, name: str, results: Rows, sink: Sink) -> None:
         """Hand the results of every micro-batch that released something to ``sink``, which must tolerate a replay."""
         is_held = isinstance(results, HeldStream)
-        stream = results.hold(self.settings.release_every or results.finest_step) if is_held else results
+        stream = results.hold(self.settings.release_every or results.default_step) if is_held else results
         # Spark turns adaptive execution off for queries with state, but sinks run table jobs that rely on it.
         adaptive = {"spark.sql.adaptive.enabled": self.spark.conf.get("spark.sql.adaptive.enabled")}
 
@@ -192,7 +192,7 @@ class StreamJob:
         if self.settings.until is Until.STOPPED:
             self._run_together([output for stage in self._stages for output in stage])
             return
-        if self.settings.until is Until.END_OF_INPUT and self._watermarks and not self._ended:
+        if self.settings.until is Until.END_OF_INPUT and self._watermarks and not self._end_marker.exists():
             if self._bytes_per_batch is not None:
                 self._catch_up()
             self._end_marker.write_text(json.dumps({"ts": END_OF_TIME}))

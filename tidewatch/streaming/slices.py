@@ -1,8 +1,9 @@
 """Ranking and pattern matching on streams, which Spark only offers for tables.
 
-Event time is divided into slices. A streaming aggregation keeps each slice's rows in the state store
-until the watermark has passed it, and then releases them all in one micro-batch. The released slices
-are complete, so the table operator gives their final result.
+Event time is divided into slices. A streaming aggregation keeps each slice's rows, and the earlier rows
+that it has to look back on, in the state store until the watermark has passed the slice. It then
+releases them in one micro-batch. Released slices are complete, so the table operator gives their final
+result.
 
 State is keyed by the row rather than by the account or item, so a hot key spreads over all state
 partitions and is never buffered in one place. No row passes through Python.
@@ -17,27 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidewatch.functions.times import shifted
+from tidewatch.functions.times import shifted, slices
 
 SLICE = "_slice"
 
-# Unless a job says otherwise, a pattern's reach is divided into this many slices. More slices give
-# results sooner after they are certain, and keep more copies of the rows that neighbours need.
-SLICES_PER_REACH = 8
-
-
-@dataclass(frozen=True)
-class Reach:
-    """How many seconds before and after a result's own time the events that decide it can lie."""
-
-    before: int = 0
-    after: int = 0
-
-    def slices(self, width: int) -> Column:
-        """Spark windows over ``ts``: each ``width`` seconds of event time, widened by the reach."""
-        return F.window(
-            "ts", f"{self.before + width + self.after} seconds", f"{width} seconds", f"{-self.before % width} seconds"
-        )
+# Unless a job says otherwise, a pattern's look-back is divided into this many slices. More slices give
+# results sooner after they are certain, and keep more copies of each row.
+SLICES_PER_LOOK_BACK = 8
 
 
 @dataclass(frozen=True)
@@ -45,12 +32,12 @@ class HeldStream:
     """A streaming result in two parts, which :class:`tidewatch.streaming.job.StreamJob` can write.
 
     ``hold`` builds the append-mode aggregation that releases complete slices of a given width, by
-    default ``finest_step`` seconds. ``finish`` turns one micro-batch of released slices into results.
+    default ``default_step`` seconds. ``finish`` turns one micro-batch of released slices into results.
     """
 
     hold: Callable[[int], DataFrame]
     finish: Callable[[DataFrame], DataFrame]
-    finest_step: int
+    default_step: int
 
     def transform(self, step: Callable[..., DataFrame], *args: object) -> HeldStream:
         """Add a step that works on single results or on the results of one window."""
@@ -59,12 +46,12 @@ class HeldStream:
     def select(self, *columns: Column | str) -> HeldStream:
         return self.transform(lambda results: results.select(*columns))
 
-    def where(self, condition: Column) -> HeldStream:
+    def where(self, condition: Column | str) -> HeldStream:
         return self.transform(lambda results: results.where(condition))
 
     @property
     def schema(self) -> StructType:
-        held = self.hold(self.finest_step)
+        held = self.hold(self.default_step)
         return self.finish(held.sparkSession.createDataFrame([], held.schema).limit(0)).schema
 
 
@@ -75,41 +62,40 @@ Rows = DataFrame | HeldStream
 def by_slice(
     events: DataFrame,
     analysis: Callable[[DataFrame], DataFrame],
-    reach: Reach,
-    anchor: str,
+    decided_at: str,
+    look_back: int,
     *,
-    context: Column | None = None,
+    looked_back_on: Column | None = None,
     merge_copies: bool = False,
 ) -> Rows:
     """Apply a table ``analysis`` to a table, or slice by slice to a stream with a watermark on ``ts``.
 
-    Each result must depend only on the events within ``reach`` of its timestamp column ``anchor``.
-    ``context`` picks the events that can affect results anchored at other times than their own; only
-    those are copied to neighbouring slices. By default all are. With ``merge_copies``, rows that are
-    equal in every column are one event.
+    Each result must follow from the events at its timestamp column ``decided_at`` and in the ``look_back``
+    seconds before. Only events that are ``looked_back_on`` are copied to later slices; by default all
+    are. With ``merge_copies``, rows that are equal in every column are one event.
     """
     if not events.isStreaming:
         return analysis(events.distinct() if merge_copies else events)
 
     columns = events.columns
-    ts, start, end = F.col("ts"), F.col("_start"), F.col("_end")
-    bounds = {"_start": shifted(f"{SLICE}.start", reach.before), "_end": shifted(f"{SLICE}.end", -reach.after)}
+    ts, start = F.col("ts"), F.col("_start")
 
     def hold(step: int) -> DataFrame:
-        sliced = events.withColumn(SLICE, reach.slices(step))
-        if context is not None:
-            sliced = sliced.where(context | ((ts >= bounds["_start"]) & (ts < bounds["_end"])))
+        own_start = shifted(f"{SLICE}.start", look_back)
+        sliced = events.withColumn(SLICE, slices(ts, step, look_back))
+        if looked_back_on is not None:
+            sliced = sliced.where(looked_back_on | (ts >= own_start))
         # The time is rebuilt so that the slice is the only grouping column with a watermark.
         held = sliced.withColumn("ts", shifted(ts, 0)).groupBy(SLICE, *columns).agg(F.count("*").alias("_copies"))
-        return held.withColumns(bounds).drop(SLICE)
+        return held.withColumns({"_start": own_start, "_end": F.col(f"{SLICE}.end")}).drop(SLICE)
 
     def finish(released: DataFrame) -> DataFrame:
-        # Slices released together form one stretch of time, so only its outer margins are needed.
-        stretch = released.agg(F.unix_seconds(F.min(start)), F.unix_seconds(F.max(end))).first()
+        # Slices released together form one stretch of time, so only the first one's look-back is needed.
+        stretch = released.agg(F.unix_seconds(F.min(start)), F.unix_seconds(F.max("_end"))).first()
         since, until = (F.timestamp_seconds(F.lit(second).cast("bigint")) for second in stretch)
-        rows = released.where(((ts >= start) | (start == since)) & ((ts < end) | (end == until)))
+        rows = released.where((ts >= start) | (start == since))
         if not merge_copies:
             rows = rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-        return analysis(rows.select(*columns)).where((F.col(anchor) >= since) & (F.col(anchor) < until))
+        return analysis(rows.select(*columns)).where((F.col(decided_at) >= since) & (F.col(decided_at) < until))
 
-    return HeldStream(hold, finish, finest_step=max((reach.before + reach.after) // SLICES_PER_REACH, 1))
+    return HeldStream(hold, finish, default_step=max(look_back // SLICES_PER_LOOK_BACK, 1))
