@@ -13,6 +13,7 @@ from tests.support import assert_rows, deliver, frame, run_sql, split, write_fee
 from tidewatch.cli import JOBS, QUERIES, main
 from tidewatch.plans.feeds import jobs, sql
 from tidewatch.plans.shop.jobs import CONSUMER_GROUP, TOPIC, print_live_hot_items, publish_lines
+from tidewatch.session import temporary_settings
 from tidewatch.sources.feeds import ACCESS_LOG_LINES, BEHAVIOR_LINES, LOGINS, SchemaMismatch
 from tidewatch.sources.lines import REQUEST_LINE, SHOP_LINE
 from tidewatch.sources.topics import open_topic
@@ -89,6 +90,18 @@ def test_load_in_several_runs_equals_one(tmp_path, places, quarantine, load, fee
     assert_rows(quarantine().select("reason", "line"), invalid)
 
 
+def test_lines_of_a_text_file_are_numbered_across_its_blocks(spark, tmp_path, places, quarantine, tiny_pieces):
+    lines = [f"ip - - 1/1/1970:0:0:{number % 60} +0000 GET /{number}" for number in range(1, 301)]
+    lines[41] = lines[249] = "cut short"
+    deliver(tmp_path / "source", None, lines)
+    deliver(tmp_path / "source", None, lines[:2])
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        ledger = jobs.load_logs_with_ledger(*places, text=True)
+    assert_rows(ledger.read().drop("file_name"), [(300, 298, 42, 0, 59), (2, 2, None, 1, 2)])
+    assert_rows(quarantine().select("line_no"), [(42,), (250,)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/output/requests").where("url <> concat('/', line_no)"), [])
+
+
 def test_published_messages_equal_the_lines(spark, tmp_path, places):
     lines = SHOP_TEXT * 2 + ["  spaced  ", "ünïcödé 😀"]
     deliver(tmp_path / "source", None, lines)

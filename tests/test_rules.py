@@ -139,6 +139,13 @@ def test_operators_take_the_callers_own_keys_and_aggregates(spark):
     assert_rows(most_frequent(shops, "shop", Windows(20, 10), 1), [(10, 1, "a", 2), (20, 1, "a", 2), (30, 1, "b", 1)])
 
 
+def test_a_step_may_be_the_callers_own_function(spark):
+    is_failure = F.pandas_udf(lambda kinds: kinds.str.strip().str.lower() == "fail", "boolean")("event_type")
+    logins = frame(spark, LOGINS, [(seq, 1, None, kind, 0) for seq, kind in enumerate(["FAIL", " fail", "locked"])])
+    matches = consecutive(logins, Timeline(("user_id",)), {"a": is_failure, "b": is_failure}, within=2)
+    assert_rows(matches.select("b.seq"), [(1,)])
+
+
 def test_patterns_respect_fractions_of_a_second(spark):
     events = frame(spark, "key int, seq int, ts timestamp", [(1, 1, 0.5), (1, 2, 2.25), (2, 3, 0.5), (2, 4, 2.5)])
     matches = consecutive(events, Timeline(("key",)), {"a": F.lit(True), "b": F.lit(True)}, within=2)

@@ -196,6 +196,20 @@ def test_crash_between_two_outputs_loses_and_repeats_nothing(run, tmp_path, monk
         assert_rows(run(order_jobs.route_orders, Until.END_OF_INPUT).read(), expected)
 
 
+def test_released_rows_are_recomputed_when_their_cache_is_lost(spark, run, tmp_path, monkeypatch):
+    write = Table.write
+
+    def write_after_losing_the_cache(table, rows, load):
+        spark.catalog.clearCache()
+        write(table, rows, load)
+
+    monkeypatch.setattr(Table, "write", write_after_losing_the_cache)
+    for part in split(FEEDS["logins"], 2):
+        deliver(tmp_path / "source", LOGINS, part)
+    alerts = run(login_jobs.alert_on_fail_pairs, Until.END_OF_INPUT, lateness=LATENESS, bytes_per_batch=1)
+    assert_rows(alerts.read(), run_sql(write_feeds(tmp_path / "whole", **FEEDS), login_sql.PAIR_ALERTS))
+
+
 def test_checkpoint_refuses_settings_that_would_lose_results(spark, run, tmp_path):
     deliver(tmp_path / "source", LOGINS, [])
     settings_before = spark.conf.getAll

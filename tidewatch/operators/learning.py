@@ -8,9 +8,9 @@ from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,12 +30,13 @@ def fit_probability(examples: DataFrame, features: Sequence[Column], label: Colu
         total, positive = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         if positive in (0, total):
             return F.lit((positive + 1) / (total + 2))
-        model = LogisticRegression(regParam=penalty).fit(training)
+        # With few features, this solver needs a tenth of the passes over the data that a gradient method does.
+        model = GeneralizedLinearRegression(family="binomial", regParam=penalty).fit(training)
     log_odds = _weighted_sum(features, model.coefficients) + round(model.intercept, DECIMALS)
-    return 1 / (1 + F.exp(-log_odds))
+    return F.round(1 / (1 + F.exp(-log_odds)), DECIMALS)
 
 
-def fit_clusters(points: DataFrame, features: Sequence[Column], weight: Column, k: int, starts: int = 3) -> Column:
+def fit_clusters(points: DataFrame, features: Sequence[Column], weight: Column, k: int, starts: int = 2) -> Column:
     """Fit k-means to distinct, weighted ``points``, and return the number of a row's nearest centre.
 
     The best of several ``starts`` is kept. Clusters are numbered from 0 by the sum of their centre's coordinates.
@@ -45,7 +46,8 @@ def fit_clusters(points: DataFrame, features: Sequence[Column], weight: Column,
         k = min(k, training.count())
         if k < 2:
             return F.lit(0)
-        k_means = KMeans(k=k, weightCol="weight", initSteps=k, maxIter=100, tol=0.01)
+        # The default seeding favours far-out points whatever their weight, and can spend a cluster on one outlier.
+        k_means = KMeans(k=k, weightCol="weight", initMode="random", maxIter=100, tol=0.01)
         fits = [k_means.setSeed(seed).fit(training) for seed in range(starts)]
     centres = sorted(min(fits, key=lambda fit: fit.summary.trainingCost).clusterCenters(), key=sum)
     distances = [sum((feature - float(at)) ** 2 for feature, at in zip(features, centre)) for centre in centres]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tidewatch.functions.nulls import present
 from tidewatch.sinks.tables import KeyedTable, Table, days_of
 from tidewatch.sources.feeds import ACCESS_LOG_LINES, BEHAVIOR_LINES, LOGINS, ORDER_EVENTS, Feed
+from tidewatch.sources.files import numbered_lines, with_places
 from tidewatch.sources.lines import REQUEST_LINE, SHOP_LINE, LineLayout
 from tidewatch.streaming.job import StreamJob, StreamSettings
 
@@ -79,21 +80,25 @@ def land_shop_messages(spark: SparkSession, source: str, output: str, settings:
     return events
 
 
-def load_logs_with_ledger(spark: SparkSession, source: str, output: str, settings: StreamSettings) -> Table:
-    """Load shipped log lines into ``<output>/requests``, and keep what every file held in ``<output>/ledger``.
+def load_logs_with_ledger(
+    spark: SparkSession, source: str, output: str, settings: StreamSettings, *, text: bool = False
+) -> Table:
+    """Load log lines into ``<output>/requests``, and keep what every file held in ``<output>/ledger``.
 
-    ``source`` holds Parquet files of ``file_name``, ``line_no`` and ``line``. A log file's lines may be
-    spread over any number of them. The ledger is counted from what was written, so the two always agree.
+    ``source`` holds Parquet files of ``file_name``, ``line_no`` and ``line``, and a log file's lines may be
+    spread over any number of them. With ``text`` it holds the log files themselves, which the ledger then
+    names by their paths. The ledger is counted from what was written, so the two always agree.
     """
     job = StreamJob(spark, settings)
-    lines, place = job.read_feed(ACCESS_LOG_LINES, source), ("file_name", "line_no")
-    requests = Table(spark, f"{output}/requests", REQUEST_LINE.accepted(lines, *place).schema, daily_by="ts")
-    quarantine = Table(spark, f"{output}/quarantine", REQUEST_LINE.rejected(lines).schema)
+    shape, place = spark.createDataFrame([], ACCESS_LOG_LINES.schema), ("file_name", "line_no")
+    requests = Table(spark, f"{output}/requests", REQUEST_LINE.accepted(shape, *place).schema, daily_by="ts")
+    quarantine = Table(spark, f"{output}/quarantine", REQUEST_LINE.rejected(shape).schema)
     ledger = KeyedTable(spark, f"{output}/ledger", LEDGER_SCHEMA, key=["file_name"])
 
     def land(batch: DataFrame, load: str) -> None:
-        requests.write(REQUEST_LINE.accepted(batch, *place), load)
-        quarantine.write(REQUEST_LINE.rejected(batch), load)
+        lines = numbered_lines(batch) if text else batch
+        requests.write(REQUEST_LINE.accepted(lines, *place), load)
+        quarantine.write(REQUEST_LINE.rejected(lines), load)
         written = requests.read_load(load).unionByName(quarantine.read_load(load), allowMissingColumns=True)
         new = written.groupBy("file_name").agg(
             F.count("*").alias("total_lines"),
@@ -106,7 +111,8 @@ def load_logs_with_ledger(spark: SparkSession, source: str, output: str, setting
         both = new.unionByName(ledger.lookup(new)).groupBy("file_name")
         ledger.write(both.agg(*(aggregate(name).alias(name) for name, aggregate in merge.items())), load)
 
-    job.for_each_input("requests", lines, land)
+    arriving = with_places(job.read_text(source)) if text else job.read_feed(ACCESS_LOG_LINES, source)
+    job.for_each_input("requests", arriving, land)
     job.run()
     return ledger
 

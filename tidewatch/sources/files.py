@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidewatch.locations import Location
+from tidewatch.operators.timeline import Timeline, running_sum
 
 # Spark would skip a file that is a week older than the newest one it has seen. A late file is still data.
 OLDEST_FILE = "36500d"
@@ -25,3 +27,15 @@ def file_stream(
         folder, slash, name = location.path.rpartition("/")
         return reader.load(f"{folder}{slash}{{{name}}}")
     return reader.load(location.path)
+
+
+def with_places(text: DataFrame) -> DataFrame:
+    """Each ``line`` of a text source with the path and block it was read from, for :func:`numbered_lines`."""
+    return text.select("_metadata.file_path", "_metadata.file_block_start", "value").toDF("file_name", "block", "line")
+
+
+def numbered_lines(placed: DataFrame) -> DataFrame:
+    """``file_name``, ``line_no`` and ``line`` for whole files that have been read but not yet shuffled."""
+    in_read_order = placed.withColumn("in_block", F.monotonically_increasing_id())
+    numbered = running_sum(in_read_order, Timeline(("file_name",), ("block", "in_block")), F.lit(1), "line_no")
+    return numbered.select("file_name", "line_no", "line")

@@ -124,10 +124,12 @@ class StreamJob:
         """Stream Parquet files with the feed's declared schema."""
         return with_ts(self.read_files(path, "parquet", feed.schema))
 
+    def read_text(self, path: str) -> DataFrame:
+        return self.read_files(path, "text", "value string")
+
     def read_lines(self, path: str) -> DataFrame:
         """Stream text files as ``file_name`` and ``line``."""
-        text = self.read_files(path, "text", "value string")
-        return text.select(F.col("_metadata.file_name"), F.col("value").alias("line"))
+        return self.read_text(path).select("_metadata.file_name", F.col("value").alias("line"))
 
     def watermarked(self, events: DataFrame, lateness: int | None = None) -> DataFrame:
         """Let ``ts`` drive the job's clock, and drop rows without one.
