@@ -8,6 +8,7 @@ from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter
 
 from tests import brute_force
 from tests.awkward import awkward_feeds
@@ -24,6 +25,7 @@ from tidewatch.plans.shop import sql as shop_sql
 from tidewatch.plans.web import jobs as web_jobs
 from tidewatch.plans.web import sql as web_sql
 from tidewatch.plans.web import traffic
+from tidewatch.session import temporary_settings
 from tidewatch.sinks.tables import Table
 from tidewatch.sources.feeds import ACCESS_LOG, CLICKSTREAM, LOGINS, ORDER_EVENTS
 from tidewatch.streaming.job import StreamJob, StreamSettings, Until
@@ -196,6 +198,32 @@ def test_crash_between_two_outputs_loses_and_repeats_nothing(run, tmp_path, monk
         assert_rows(run(order_jobs.route_orders, Until.END_OF_INPUT).read(), expected)
 
 
+def test_stop_between_reading_the_end_and_closing_the_windows(spark, run, tmp_path):
+    deliver(tmp_path / "source", LOGINS, [(1, 1, "a", "fail", 10), (2, 1, "b", "fail", 11)])
+    # Without its closing micro-batch, the first run leaves the checkpoint as such a stop would.
+    with temporary_settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+        assert_rows(run(login_jobs.alert_on_fail_pairs, Until.END_OF_INPUT).read(), [])
+    assert_rows(run(login_jobs.alert_on_fail_pairs, Until.END_OF_INPUT).read(), [(1, "a", "b", "fail")])
+
+
+def test_stop_before_all_input_is_read_does_not_declare_it_complete(spark, run, tmp_path, monkeypatch):
+    for user in range(4):
+        deliver(tmp_path / "source", LOGINS, [(2 * user + n, user, None, "fail", 100 * user) for n in range(2)])
+    start = DataStreamWriter.start
+
+    def start_and_stop(writer):
+        monkeypatch.undo()
+        query = start(writer)
+        query.stop()
+        return query
+
+    monkeypatch.setattr(DataStreamWriter, "start", start_and_stop)
+    with pytest.raises(RuntimeError, match="stopped before"):
+        run(login_jobs.alert_on_fail_pairs, Until.END_OF_INPUT, bytes_per_batch=1)
+    alerts = run(login_jobs.alert_on_fail_pairs, Until.END_OF_INPUT, bytes_per_batch=1)
+    assert_rows(alerts.read().select("user_id"), [(user,) for user in range(4)])
+
+
 def test_released_rows_are_recomputed_when_their_cache_is_lost(spark, run, tmp_path, monkeypatch):
     write = Table.write
 

@@ -5,10 +5,11 @@ Ranks count from 1 without gaps; a tie goes to the smaller key.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions.times import utc_text
@@ -93,16 +94,25 @@ def _contenders(runs: DataFrame, key: str, score: str, n: int, block_size: int)
 
 @dataclass(frozen=True)
 class ReportLayout:
-    """printf formats of a report: ``header`` takes the window's end, ``entry`` the rank, key and count."""
+    """The text of a report. The ``header`` may hold ``{end}``, and an ``entry`` any ranking column in braces."""
 
     header: str
     entry: str
     footer: str
 
 
-def ranking_reports(ranking: DataFrame, key: str, layout: ReportLayout) -> DataFrame:
+def ranking_reports(ranking: DataFrame, layout: ReportLayout) -> DataFrame:
     """One text ``report`` per ``window_end`` of a top-n ranking, with times in UTC."""
-    entry = F.struct("rnk", F.format_string(layout.entry, "rnk", key, "cnt").alias("text"))
-    entries = F.array_join(F.sort_array(F.collect_list(entry))["text"], "")
-    header = F.format_string(layout.header, utc_text("window_end"))
-    return ranking.groupBy("window_end").agg(F.concat(header, entries, F.lit(layout.footer)).alias("report"))
+    entry = F.struct("rnk", _filled(layout.entry).alias("text"))
+    return (
+        ranking.groupBy("window_end")
+        .agg(F.array_join(F.sort_array(F.collect_list(entry))["text"], "").alias("entries"))
+        .withColumn("end", utc_text("window_end"))
+        .select("window_end", F.concat(_filled(layout.header), "entries", F.lit(layout.footer)).alias("report"))
+    )
+
+
+def _filled(template: str) -> Column:
+    """The template with each ``{name}`` replaced by the value of that column."""
+    parts = re.split(r"\{(\w+)\}", template)
+    return F.concat(*(F.col(part).cast("string") if index % 2 else F.lit(part) for index, part in enumerate(parts)))

@@ -19,8 +19,8 @@ TOP_ITEMS = 3
 
 # The published report format. Its labels read "time", "item ID" and "views".
 HOT_ITEMS_LAYOUT = ReportLayout(
-    header="====================================\n时间: %s.0\n",
-    entry="No%d: 商品ID=%d 游览量=%d\n",
+    header="====================================\n时间: {end}.0\n",
+    entry="No{rnk}: 商品ID={item_id} 游览量={cnt}\n",
     footer="===================================\n\n",
 )
 
@@ -32,7 +32,7 @@ def hot_items(clicks: DataFrame, windows: Windows = SLIDING_HOUR, n: int = TOP_I
 
 def hot_item_reports(clicks: DataFrame, windows: Windows = SLIDING_HOUR, n: int = TOP_ITEMS) -> Rows:
     """:func:`hot_items` as one text report per window."""
-    return hot_items(clicks, windows, n).transform(ranking_reports, "item_id", HOT_ITEMS_LAYOUT)
+    return hot_items(clicks, windows, n).transform(ranking_reports, HOT_ITEMS_LAYOUT)
 
 
 def item_window_counts(clicks: DataFrame, windows: Windows = SLIDING_HOUR) -> Rows:

@@ -20,8 +20,8 @@ VISIT_GAP = 30 * MINUTE
 
 # The published report format. Its labels read "time" and "traffic".
 HOT_URLS_LAYOUT = ReportLayout(
-    header="====================================\n 时间: %s.0\n",
-    entry="No%d: URL=%s 流量=%d\n",
+    header="====================================\n 时间: {end}.0\n",
+    entry="No{rnk}: URL={url} 流量={cnt}\n",
     footer="====================================\n\n",
 )
 
@@ -33,7 +33,7 @@ def hot_urls(requests: DataFrame, windows: Windows = SLIDING_TEN_MINUTES, n: int
 
 def hot_url_reports(requests: DataFrame, windows: Windows = SLIDING_TEN_MINUTES, n: int = TOP_URLS) -> Rows:
     """:func:`hot_urls` as one text report per window."""
-    return hot_urls(requests, windows, n).transform(ranking_reports, "url", HOT_URLS_LAYOUT)
+    return hot_urls(requests, windows, n).transform(ranking_reports, HOT_URLS_LAYOUT)
 
 
 def hot_pages(requests: DataFrame, windows: Windows = SLIDING_TEN_MINUTES, n: int = TOP_URLS) -> Rows:

@@ -5,13 +5,14 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from enum import Enum
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tidewatch.functions.times import LAST_SECOND
@@ -99,10 +100,9 @@ class StreamJob:
         self._id = self.remembered("id", uuid.uuid4().hex[:12])
         if self.remembered("release_every", settings.release_every) != settings.release_every:
             raise ValueError("The release step cannot change once a checkpoint exists.")
-        self._markers = self._home / "markers"
-        self._markers.make_folder()
-        self._end_marker = self._markers / "end_of_input.json"
-        ended = self._end_marker.exists()
+        self._end_markers = self._home / "end_of_input"
+        self._end_markers.make_folder()
+        ended = self._end_markers.count("*.json") > 0
         if ended and settings.until is not Until.END_OF_INPUT:
             raise ValueError("This job's input was declared complete. Use a new checkpoint for further input.")
         # The end marker must not overtake input that is still waiting for its turn.
@@ -138,7 +138,7 @@ class StreamJob:
         job's setting for a stream whose disorder is known.
         """
         self._watermarks += 1
-        marker = file_stream(self.spark, self._markers.path, "json", "ts timestamp")
+        marker = file_stream(self.spark, self._end_markers.path, "json", "ts timestamp")
         return (
             events.unionByName(marker, allowMissingColumns=True)
             .withWatermark("ts", f"{self.settings.lateness if lateness is None else lateness} seconds")
@@ -192,43 +192,62 @@ class StreamJob:
     def run(self) -> None:
         """Run for as long as the settings say. If one query fails, the others stop and its error is raised."""
         if self.settings.until is Until.STOPPED:
-            self._run_together([output for stage in self._stages for output in stage])
-            return
-        if self.settings.until is Until.END_OF_INPUT and self._watermarks and not self._end_marker.exists():
-            if self._bytes_per_batch is not None:
-                self._catch_up()
-            self._end_marker.write_text(json.dumps({"ts": END_OF_TIME}))
-        self._catch_up()
-
-    def _catch_up(self) -> None:
-        for stage in self._stages:
-            self._run_together(stage)
-
-    def _run_together(self, outputs: Sequence[_Output]) -> None:
+            self._watch([output for stage in self._stages for output in stage])
+        elif self.settings.until is Until.END_OF_INPUT and self._watermarks:
+            self._close()
+        else:
+            for stage in self._stages:
+                self._catch_up(stage)
+
+    def _watch(self, outputs: Sequence[_Output]) -> None:
+        with self._running(outputs, processingTime=f"{self.settings.trigger_seconds} seconds") as queries:
+            while not any(query.awaitTermination(1) for query in queries):
+                pass
+
+    def _catch_up(self, outputs: Sequence[_Output]) -> None:
+        with self._running(outputs, availableNow=True) as queries:
+            while not all([query.awaitTermination(1) for query in queries]):
+                pass
+
+    def _close(self) -> None:
+        """Send a row from the end of time after the input, which moves the watermark past everything."""
+        *earlier, last = self._stages
+        if self._bytes_per_batch is not None:
+            for stage in self._stages:
+                self._drain(stage)
+        # Each attempt needs a marker of its own, as a resumed query releases nothing until it gets input.
+        (self._end_markers / f"{uuid.uuid4().hex}.json").write_text(json.dumps({"ts": END_OF_TIME}))
+        for stage in earlier:
+            self._drain(stage)
+        self._catch_up(last)
+
+    def _drain(self, outputs: Sequence[_Output]) -> None:
+        """Like :meth:`_catch_up`, but never mistakes a query that was stopped for one that is done."""
+        with self._running(outputs, processingTime="0 seconds") as queries:
+            for query in queries:
+                query.processAllAvailable()
+                if not query.isActive:
+                    raise RuntimeError(f"{query.name} was stopped before the end of its input. Run the job again.")
+
+    @contextmanager
+    def _running(self, outputs: Sequence[_Output], **trigger: str | bool) -> Iterator[list[StreamingQuery]]:
         queries: list[StreamingQuery] = []
-        finished = any if self.settings.until is Until.STOPPED else all
         try:
             with temporary_settings(self.spark, self._unset_defaults()):
                 for output in outputs:
-                    queries.append(self._start(output))
-            while not finished([query.awaitTermination(1) for query in queries]):
-                pass
+                    queries.append(self._writer(output).trigger(**trigger).start())
+            yield queries
         finally:
             for query in queries:
                 query.stop()
-        for query in queries:
-            _warn_of_late_rows(query)
+                _warn_of_late_rows(query)
 
-    def _start(self, output: _Output) -> StreamingQuery:
+    def _writer(self, output: _Output) -> DataStreamWriter:
         name = f"{output.name}-{self._id}"
-        live = self.settings.until is Until.STOPPED
-        trigger = {"processingTime": f"{self.settings.trigger_seconds} seconds"} if live else {"availableNow": True}
         return (
             output.stream.writeStream.queryName(name)
             .option("checkpointLocation", (self._home / "queries" / output.name).path)
             .foreachBatch(lambda batch, number: output.sink(batch, f"{name}-{number}"))
-            .trigger(**trigger)
-            .start()
         )
 
     def _unset_defaults(self) -> dict[str, str]:
