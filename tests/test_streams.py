@@ -99,6 +99,17 @@ def test_ranking_in_limited_batches_with_any_release_step(run, tmp_path, release
     assert_rows(ranking.read(), run_sql(write_feeds(tmp_path / "whole", **FEEDS), web_sql.HOT_URLS))
 
 
+@pytest.mark.parametrize("release_every", [None, 47])
+def test_visitor_estimates_in_limited_batches(run, tmp_path, release_every):
+    for part in split(FEEDS["access_log"], 3):
+        deliver(tmp_path / "source", ACCESS_LOG, part)
+    settings = {"lateness": LATENESS, "bytes_per_batch": 1, "release_every": release_every}
+    estimates = run(job_of(traffic.window_visitors, ACCESS_LOG), Until.END_OF_INPUT, **settings)
+    exact = run_sql(write_feeds(tmp_path / "whole", **FEEDS), web_sql.EXACT_WINDOW_VISITORS)
+    # A sketch of so few addresses is exact.
+    assert_rows(estimates.read().withColumnRenamed("est_visitors", "visitors"), exact)
+
+
 @pytest.mark.parametrize(("files", "release_every"), [(1, HOUR), (3, None)])
 def test_bursts_on_arrival_match_a_row_by_row_walk(run, tmp_path, files, release_every):
     for part in split(FEEDS["logins"], files):

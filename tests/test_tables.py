@@ -37,6 +37,25 @@ def test_repeated_load_is_ignored(spark, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / "table")).select("id", "name"), table.read())
 
 
+def test_interrupted_load_is_not_taken_for_the_one_that_got_its_version(spark, tmp_path, monkeypatch):
+    table = Table(spark, str(tmp_path / "table"), SCHEMA)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="outage"):
+        fail_to_publish(patch, "/table/")
+        table.write(frame(spark, SCHEMA, [(1, "a")]), "first")
+    table.write(frame(spark, SCHEMA, [(2, "b")]), "second")
+    assert not table.has("first")
+    table.write(frame(spark, SCHEMA, [(1, "a")]), "first")
+    assert_rows(table.read_load("first"), [(1, "a")])
+    assert_rows(table.read(), [(1, "a"), (2, "b")])
+
+
+def test_latest_version(spark, tmp_path):
+    table = Table(spark, str(tmp_path), SCHEMA)
+    for count in range(20):
+        assert table.latest_version() == count
+        (tmp_path / f"version={count + 1}").mkdir()
+
+
 def test_load_name_cannot_leave_the_table(spark, tmp_path):
     with pytest.raises(ValueError, match="name"):
         Table(spark, str(tmp_path), SCHEMA).write(frame(spark, SCHEMA, []), "../other")

@@ -13,7 +13,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._files = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
@@ -25,9 +25,10 @@ class Location:
     def is_file(self) -> bool:
         return self.exists() and self._files.getFileStatus(self._hadoop_path).isFile()
 
-    def count(self, pattern: str) -> int:
-        """The number of entries under this folder that match a glob pattern."""
-        return len(self._files.globStatus((self / pattern)._hadoop_path) or ())
+    def names(self) -> list[str]:
+        """The names of the entries in this folder; none if it does not exist."""
+        entries = self._files.listStatus(self._hadoop_path) if self.exists() else ()
+        return [entry.getPath().getName() for entry in entries]
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._hadoop_path)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.operators.windows import Windows
+from tidewatch.streaming.slices import Rows, by_slice
 
 # HyperLogLog sketches have 2**13 registers: 8 KB at most, and a standard error of about 1.2%.
 SKETCH_BITS = 13
@@ -23,15 +24,30 @@ def distinct_sketch(value: Column | str) -> Column:
     return F.hll_sketch_agg(F.when(F.isnotnull(value), F.xxhash64(value)), SKETCH_BITS)
 
 
-def estimated_distinct(events: DataFrame, value: str, windows: Windows) -> DataFrame:
+def estimated_distinct(events: DataFrame, value: str, windows: Windows) -> Rows:
     """Per ``window_end`` of a table or stream, the exact ``cnt`` of events and an ``estimate`` of their values."""
-    return (
+    number = F.col("_window")
+    short = max(size for size in range(1, math.isqrt(windows.overlap) + 1) if windows.overlap % size == 0)
+
+    def merge(panes: DataFrame) -> DataFrame:
+        # Panes are merged into short windows and those into full ones, which takes 10 + 12 merges for 120 panes.
+        merged = panes.withColumn("_window", windows.first_holding("ts"))
+        for part, whole in [(1, short), (short, windows.overlap)]:
+            merged = (
+                merged.withColumn("_window", F.explode(F.sequence(number, number + (whole - part), F.lit(part))))
+                .groupBy(number)
+                .agg(F.sum("cnt").alias("cnt"), F.hll_union_agg("sketch").alias("sketch"))
+            )
+        end = windows.end_of(number)
+        return merged.withColumns({"window_end": end, "ts": F.timestamp_micros(F.unix_micros(end) - 1)})
+
+    panes = (
         events.groupBy(windows.pane("ts").alias("pane"))
         .agg(F.count("*").alias("cnt"), distinct_sketch(value).alias("sketch"))
-        .groupBy(windows.holding("pane"))
-        .agg(F.sum("cnt").alias("cnt"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("estimate"))
-        .select(F.col("window.end").alias("window_end"), "cnt", "estimate")
+        .select(F.window_time("pane").alias("ts"), "cnt", "sketch")
     )
+    estimates = by_slice(panes, merge, "ts", windows.size - windows.slide, default_step=windows.slide)
+    return estimates.select("window_end", "cnt", F.hll_sketch_estimate("sketch").alias("estimate"))
 
 
 def heavy_hitters(events: DataFrame, key: str, windows: Windows, share: float, error: float) -> DataFrame:

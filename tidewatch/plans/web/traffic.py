@@ -82,7 +82,7 @@ def visits(requests: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
     return sessions(requests.where(present("ip", "ts", "url")), ["ip"], gap, measures)
 
 
-def window_visitors(requests: DataFrame, windows: Windows = SLIDING_TEN_MINUTES) -> DataFrame:
+def window_visitors(requests: DataFrame, windows: Windows = SLIDING_TEN_MINUTES) -> Rows:
     """The requests and the estimated number of different addresses in each window, from a table or stream."""
     estimates = estimated_distinct(requests.where(present("ip", "ts")), "ip", windows)
     return estimates.select("window_end", F.col("cnt").alias("requests"), F.col("estimate").alias("est_visitors"))

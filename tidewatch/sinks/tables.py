@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection, Sequence
 from datetime import date
 
@@ -46,13 +47,14 @@ class Table:
         self.location.make_folder()
 
     def latest_version(self) -> int:
-        """The number of loads so far."""
-        return self.location.count(f"{VERSION}=*")
+        """The number of loads so far. Versions have no gaps, so it is found without listing them."""
+        beyond = 1
+        while self._folder(beyond).exists():
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, beyond // 2, key=lambda version: not self._folder(version).exists())
 
     def has(self, load: str) -> bool:
-        if not re.fullmatch(r"[A-Za-z0-9_.-]+", load):
-            raise ValueError(f"A load's name may hold letters, digits, '_', '.' and '-' only: {load!r}")
-        return self.location.count(f"{VERSION}=*/{LOAD}={load}") > 0
+        return self._version_of(load) is not None
 
     def write(self, rows: DataFrame, load: str, *, regroup: bool = False) -> None:
         """Add ``rows`` under the name ``load``, unless a load of that name is already there.
@@ -66,9 +68,11 @@ class Table:
         if self.daily_by:
             rows = rows.withColumn(EVENT_DAY, utc_day(self.daily_by))
             writer = (rows.hint("rebalance", EVENT_DAY) if regroup else rows).write.partitionBy(EVENT_DAY)
-        staged = self.location / "_staging" / uuid.uuid4().hex
+        staged = self.location / f"_staging/{uuid.uuid4().hex}"
         writer.parquet((staged / f"{LOAD}={load}").path)
-        staged.rename_to(self.location / f"{VERSION}={self.latest_version() + 1}")
+        version = self.latest_version() + 1
+        (self._attempts(load) / str(version)).make_folder()
+        staged.rename_to(self._folder(version))
 
     def read(self, days: Collection[date] | None = None, *, with_load: bool = False) -> DataFrame:
         """The table's content, optionally of some ``days`` only, or with the ``load`` that wrote each row."""
@@ -76,11 +80,13 @@ class Table:
 
     def read_load(self, load: str) -> DataFrame:
         """The rows that one load wrote."""
-        return self._read_files(f"{VERSION}=*/{LOAD}={load}")
+        if (version := self._version_of(load)) is None:
+            raise KeyError(f"{self.location.path} has no load named {load!r}")
+        return self._read_version(version)
 
     def read_latest_load(self) -> DataFrame:
         """The rows that the most recent load wrote."""
-        return self._read_files(f"{VERSION}={self.latest_version()}")
+        return self._read_version(self.latest_version())
 
     def stored_rows(self, days: Collection[date] | None = None) -> DataFrame:
         """The rows of all loads in use, with their ``version`` and ``load``."""
@@ -89,8 +95,21 @@ class Table:
         rows = reader.option("basePath", self.location.path).parquet(*self._folders_in_use())
         return rows if days is None else rows.where(F.col(EVENT_DAY).isin(list(days)))
 
-    def _read_files(self, pattern: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet((self.location / pattern).path, recursiveFileLookup=True)
+    def _folder(self, version: int) -> Location:
+        return self.location / f"{VERSION}={version}"
+
+    def _attempts(self, load: str) -> Location:
+        """Where a load notes the version that it is about to take, so that it can be found again directly."""
+        if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", load):
+            raise ValueError(f"A load's name is letters and digits, with '_', '.' or '-' after the first: {load!r}")
+        return self.location / f"_loads/{load}"
+
+    def _version_of(self, load: str) -> int | None:
+        attempted = map(int, self._attempts(load).names())
+        return next((version for version in attempted if (self._folder(version) / f"{LOAD}={load}").exists()), None)
+
+    def _read_version(self, version: int) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self._folder(version).path, recursiveFileLookup=True)
 
     def _folders_in_use(self) -> list[str]:
         return [self.location.path]
@@ -129,7 +148,7 @@ class KeyedTable(Table):
         if latest < self.snapshot_every:
             return super()._folders_in_use()
         versions = range(latest - latest % self.snapshot_every, latest + 1)
-        return [f"{self.location.path}/{VERSION}={version}" for version in versions]
+        return [self._folder(version).path for version in versions]
 
     def _current(self, rows: DataFrame) -> DataFrame:
         if self.latest_version() < 2:

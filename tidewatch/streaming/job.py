@@ -102,7 +102,7 @@ class StreamJob:
             raise ValueError("The release step cannot change once a checkpoint exists.")
         self._end_markers = self._home / "end_of_input"
         self._end_markers.make_folder()
-        ended = self._end_markers.count("*.json") > 0
+        ended = bool(self._end_markers.names())
         if ended and settings.until is not Until.END_OF_INPUT:
             raise ValueError("This job's input was declared complete. Use a new checkpoint for further input.")
         # The end marker must not overtake input that is still waiting for its turn.

@@ -67,12 +67,14 @@ def by_slice(
     *,
     looked_back_on: Column | None = None,
     merge_copies: bool = False,
+    default_step: int | None = None,
 ) -> Rows:
     """Apply a table ``analysis`` to a table, or slice by slice to a stream with a watermark on ``ts``.
 
     Each result must follow from the events at its timestamp column ``decided_at`` and in the ``look_back``
     seconds before. Only events that are ``looked_back_on`` are copied to later slices; by default all
-    are. With ``merge_copies``, rows that are equal in every column are one event.
+    are. With ``merge_copies``, rows that are equal in every column are one event. ``default_step`` is
+    the width of a slice where the job names none.
     """
     if not events.isStreaming:
         return analysis(events.distinct() if merge_copies else events)
@@ -98,4 +100,4 @@ def by_slice(
             rows = rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
         return analysis(rows.select(*columns)).where((F.col(decided_at) >= since) & (F.col(decided_at) < until))
 
-    return HeldStream(hold, finish, default_step=max(look_back // SLICES_PER_LOOK_BACK, 1))
+    return HeldStream(hold, finish, default_step or max(look_back // SLICES_PER_LOOK_BACK, 1))
