@@ -25,6 +25,10 @@ class Location:
     def is_file(self) -> bool:
         return self.exists() and self._files.getFileStatus(self._hadoop_path).isFile()
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files under this folder."""
+        return self._files.getContentSummary(self._hadoop_path).getLength()
+
     def names(self) -> list[str]:
         """The names of the entries in this folder; none if it does not exist."""
         entries = self._files.listStatus(self._hadoop_path) if self.exists() else ()

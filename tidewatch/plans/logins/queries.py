@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewatch.plans.logins import detectors, incidents, jobs, models
 from tidewatch.sources.feeds import ACCESS_LOG, ACCOUNT_REVIEWS, CLICKSTREAM, LOGINS
-from tidewatch.streaming.replay import replay, replay_job
+from tidewatch.streaming.replay import Recording, replay, replay_job
 
 
 def login_fail_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,12 +46,12 @@ def login_attack_rings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def login_fail_bursts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that the burst job writes from the login stream."""
-    return replay_job(spark, jobs.alert_on_fail_bursts, LOGINS.path(data_dir))
+    return replay_job(spark, jobs.alert_on_fail_bursts, Recording(LOGINS.path(data_dir)))
 
 
 def login_fail_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that the job for back-to-back failures writes from the login stream."""
-    return replay_job(spark, jobs.alert_on_fail_pairs, LOGINS.path(data_dir))
+    return replay_job(spark, jobs.alert_on_fail_pairs, Recording(LOGINS.path(data_dir)))
 
 
 def stream_login_bursts_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewatch.plans.orders import jobs, payments
 from tidewatch.sources.feeds import ORDER_EVENTS
-from tidewatch.streaming.replay import replay_job
+from tidewatch.streaming.replay import Recording, replay_job
 
 
 def order_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def approx_pay_wait_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_timeout_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both outputs of the job that separates paid from timed-out orders on the order stream."""
-    return replay_job(spark, jobs.route_orders, ORDER_EVENTS.path(data_dir))
+    return replay_job(spark, jobs.route_orders, Recording(ORDER_EVENTS.path(data_dir)))
 
 
 def stream_order_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def stream_order_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_order_timeout_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed share of orders that time out, per sliding hour."""
-    return replay_job(spark, jobs.watch_timeout_rate, ORDER_EVENTS.path(data_dir))
+    return replay_job(spark, jobs.watch_timeout_rate, Recording(ORDER_EVENTS.path(data_dir)))
 
 
 def stream_order_outcomes_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:

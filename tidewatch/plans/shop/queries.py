@@ -8,7 +8,7 @@ from tidewatch.plans.shop import categories, jobs, models, rankings, recommendat
 from tidewatch.session import stored, work_folder
 from tidewatch.sources.feeds import BEHAVIOR_LINES, CLICKSTREAM
 from tidewatch.sources.lines import SHOP_LINE
-from tidewatch.streaming.replay import replay, replay_job
+from tidewatch.streaming.replay import Recording, replay, replay_job
 
 
 def hot_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +104,7 @@ def hot_items_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hot_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text reports that the hot-item job writes from the stream of raw shop messages."""
-    return replay_job(spark, jobs.report_hot_items, BEHAVIOR_LINES.path(data_dir))
+    return replay_job(spark, jobs.report_hot_items, Recording(BEHAVIOR_LINES.path(data_dir), SHOP_LINE))
 
 
 def stream_hot_items_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:

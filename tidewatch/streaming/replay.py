@@ -1,40 +1,81 @@
-"""Replaying stored tables through a streaming job, to backfill it or to try a rule on history."""
+"""Replaying stored files through a streaming job, to backfill it or to try a rule on history."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidewatch.functions.times import DAY, LAST_SECOND
-from tidewatch.session import work_folder
+from tidewatch.functions.times import HOUR, LAST_SECOND, seconds_between
+from tidewatch.locations import Location
+from tidewatch.operators.timeline import Timeline, running_max
+from tidewatch.session import shuffle_width, work_folder
 from tidewatch.sinks.tables import Table
-from tidewatch.sources.feeds import Feed
+from tidewatch.sources.feeds import Feed, with_ts
+from tidewatch.sources.lines import LineLayout
 from tidewatch.streaming.job import StreamJob, StreamSettings, Until
 from tidewatch.streaming.slices import Rows
 
+# Session setting: the bytes of input per micro-batch. By default it grows with the number of partitions.
+BATCH_BYTES_SETTING = "spark.tidewatch.replayBatchBytes"
+BATCH_BYTES_PER_PARTITION = 128 * 2**20
 
-def replay_run(spark: SparkSession, label: str) -> tuple[str, StreamSettings]:
-    """A new output folder, and settings for one pass over complete input.
+# Nobody waits for the single results of a replay, and wide slices need few copies of their rows.
+RELEASE_STEP = 12 * HOUR
 
-    Stored files may be in any order, so the lateness spans all event times and no row is lost. Nobody
-    waits for single results, so they are released a day at a time.
+
+@dataclass(frozen=True)
+class Recording:
+    """Stored input: Parquet files, or else ``text`` files. Raw lines need their ``layout``."""
+
+    path: str
+    layout: LineLayout | None = None
+    text: bool = False
+
+    def disorder(self, spark: SparkSession) -> int:
+        """The most seconds by which a row can lag when the files are streamed, wherever batches are cut."""
+        reader = spark.read.option("recursiveFileLookup", "true")
+        rows = reader.text(self.path) if self.text else reader.parquet(self.path)
+        rows = rows.withColumn("written", F.col("_metadata.file_modification_time")).withColumnRenamed("value", "line")
+        timed = self.layout.accepted(rows, "written") if self.layout else with_ts(rows)
+        files = timed.groupBy("written").agg(F.min("ts").alias("oldest"), F.max("ts").alias("newest"))
+        clocked = running_max(files, Timeline(key=(), order=("written",)), F.col("newest"), "clock")
+        return clocked.agg(F.max(seconds_between("oldest", "clock"))).first()[0] or 0
+
+
+def replay_run(spark: SparkSession, label: str, *recordings: Recording) -> tuple[str, StreamSettings]:
+    """A new output folder, and settings for one pass over complete input that lose no row.
+
+    Large ``recordings`` are taken in micro-batches, with just the lateness that their files need, so that
+    state is released along the way. Other input is one micro-batch, in which no row can be late.
     """
     folder = work_folder(spark, label)
-    settings = StreamSettings(f"{folder}/checkpoint", LAST_SECOND, Until.END_OF_INPUT, release_every=DAY)
+    settings = StreamSettings(f"{folder}/checkpoint", LAST_SECOND, Until.END_OF_INPUT, RELEASE_STEP)
+    batch_bytes = int(spark.conf.get(BATCH_BYTES_SETTING, str(BATCH_BYTES_PER_PARTITION * shuffle_width(spark))))
+    if any(Location(spark, recording.path).size() > batch_bytes for recording in recordings):
+        lateness = min(max(recording.disorder(spark) for recording in recordings) + 1, LAST_SECOND)
+        settings = replace(settings, lateness=lateness, bytes_per_batch=batch_bytes)
     return f"{folder}/output", settings
 
 
 def replay_job(
-    spark: SparkSession, job: Callable[[SparkSession, str, str, StreamSettings], Table], source: str
+    spark: SparkSession, job: Callable[[SparkSession, str, str, StreamSettings], Table], source: Recording | str
 ) -> DataFrame:
-    """Run ``job(spark, source, output, settings)`` to the end of ``source``, and read what it wrote."""
+    """Run ``job(spark, source, output, settings)`` to the end of ``source``, and read what it wrote.
+
+    A plain path is taken as one micro-batch. That suits jobs that keep no state, and jobs that go by
+    ``seq``, which the files of a stored table need not follow.
+    """
+    if isinstance(source, Recording):
+        return job(spark, source.path, *replay_run(spark, job.__name__, source)).read()
     return job(spark, source, *replay_run(spark, job.__name__)).read()
 
 
 def replay(spark: SparkSession, data_dir: str, analysis: Callable[..., Rows], *feeds: Feed) -> DataFrame:
     """Stream stored feeds through ``analysis``, which takes one stream per feed, and read its final result."""
-    output, settings = replay_run(spark, analysis.__name__)
+    output, settings = replay_run(spark, analysis.__name__, *(Recording(feed.path(data_dir)) for feed in feeds))
     job = StreamJob(spark, settings)
     streams = [job.watermarked(job.read_feed(feed, feed.path(data_dir))) for feed in feeds]
     results = job.append("results", analysis(*streams), output)
