@@ -47,6 +47,14 @@ def components(edges: Iterable[tuple]) -> list[set]:
     return found
 
 
+def depths(edges: Sequence[tuple], start: object) -> dict:
+    found, frontier, depth = {}, {start}, 0
+    while frontier:
+        found |= dict.fromkeys(frontier, depth)
+        frontier, depth = {dst for src, dst in edges if src in frontier and dst not in found}, depth + 1
+    return {node: found.get(node) for edge in edges for node in edge}
+
+
 def attack_rings(logins: Iterable[tuple]) -> list[tuple]:
     failures = Counter((user, ip) for _, user, ip, kind, _ in logins if kind == "fail" and user is not None and ip)
     rows = []

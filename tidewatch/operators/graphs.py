@@ -6,8 +6,6 @@ in the shared folder, so a lost executor costs one pass at most.
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +13,7 @@ from tidewatch.operators.joins import join_lookup, same_key
 from tidewatch.session import stored
 
 # Steps planned as one Spark job, which shuffles the edges once for all of them.
-WALK_STEPS_PER_PASS = 12
-HOPS_PER_PASS = 5
+STEPS_PER_PASS = 12
 
 # The id of an extra node through which the random walker leaves a dead end.
 JUMP = -1
@@ -58,7 +55,7 @@ def random_walk_scores(edges: DataFrame, damping: float = 0.85, tolerance: float
     updated = (1 + F.sum(inflow)).alias("x")
 
     def advance(values: DataFrame) -> DataFrame:
-        for _ in range(WALK_STEPS_PER_PASS):
+        for _ in range(STEPS_PER_PASS):
             values = values.join(flows, follows).groupBy(target).agg(updated)
         return values
 
@@ -72,7 +69,7 @@ def random_walk_scores(edges: DataFrame, damping: float = 0.85, tolerance: float
     # settles them (Haveliwala et al., "Computing PageRank using Power Extrapolation", 2003).
     mean = 1 / (1 - damping)
     values = advance(flows.where(F.col("src") == JUMP).select(target, F.lit(mean).alias("x")))
-    values = stored(values.withColumn("x", mean + (x - mean) / (1 - damping**WALK_STEPS_PER_PASS)), "walk")
+    values = stored(values.withColumn("x", mean + (x - mean) / (1 - damping**STEPS_PER_PASS)), "walk")
     while not is_settled(values):
         values = stored(advance(values), "walk")
     total = values.where(F.col("id") != JUMP).agg(F.sum(x)).first()[0]
@@ -80,20 +77,44 @@ def random_walk_scores(edges: DataFrame, damping: float = 0.85, tolerance: float
 
 
 def hop_counts(edges: DataFrame, start: object) -> DataFrame:
-    """Each ``node`` with its ``depth``: the fewest edges that lead to it from ``start``, or null if none do."""
-    edges = stored(edges.select("src", "dst"), "edges")
-    nodes, depth, follows = _nodes(edges), F.col("depth"), same_key("node", "src")
-    here, there = F.struct("node", depth), F.struct(F.col("dst").alias("node"), (depth + 1).alias("depth"))
-    stay_or_step, fewest = F.inline(F.array(here, there)), F.min(depth).alias("depth")
+    """Each ``node`` with its ``depth``: the fewest edges that lead to it from ``start``, or null if none do.
+
+    A crawler can leave a trail of a million pages. Such chains are halved after every pass, so they
+    cost a few passes rather than a step per node.
+    """
+    edges = stored(edges.select("src", "dst", F.lit(1).alias("hops")), "edges")
+    nodes = stored(_nodes(edges), "nodes")
+    staying = nodes.select("node", F.col("node").alias("dst"), F.lit(0))
+    depth, hops, follows, target = F.col("depth"), F.col("hops"), same_key("node", "src"), F.col("dst").alias("node")
+    fewest, before = F.min(depth + hops).alias("depth"), F.min(F.when(hops == 0, depth)).alias("before")
 
     reached = nodes.where(F.col("node") == start).withColumn("depth", F.lit(0))
-    for hops in count(1):
-        stepped = reached.join(edges, follows & (depth == hops - 1), "left").select(stay_or_step)
-        reached = stepped.where(F.isnotnull("node")).groupBy("node").agg(fewest)
-        if hops % HOPS_PER_PASS == 0:
-            reached = stored(reached, "reached")
-            if reached.where(depth == hops).isEmpty():
-                return nodes.join(reached, "node", "left")
+    while True:
+        steps = edges.union(staying)
+        for _ in range(STEPS_PER_PASS):
+            reached = reached.join(steps, follows).groupBy(target).agg(fewest, before)
+        reached = stored(reached, "reached")
+        if reached.where(~depth.eqNullSafe(F.col("before"))).isEmpty():
+            return nodes.join(reached, "node", "left").drop("before")
+        edges = stored(_halve_chains(edges, start), "edges")
+
+
+def _halve_chains(edges: DataFrame, start: object) -> DataFrame:
+    """Where a node has only one way in, let its edges leave from its predecessor instead. Depths stay the same."""
+    only_ways_in = (
+        edges.where(F.col("dst") != start)
+        .groupBy("dst")
+        .agg(F.count("*").alias("ways"), F.min("src").alias("predecessor"), F.min("hops").alias("hops_in"))
+        .where(F.col("ways") == 1)
+        .withColumnRenamed("dst", "src")
+    )
+    return (
+        join_lookup(edges, only_ways_in, ["src"], "left")
+        .groupBy(F.coalesce("predecessor", "src").alias("src"), "dst")
+        # Only the edges of a loop that nothing leads into keep doubling until they overflow.
+        .agg(F.min(F.try_add("hops", F.zeroifnull("hops_in"))).alias("hops"))
+        .where((F.col("src") != F.col("dst")) & F.isnotnull("hops"))
+    )
 
 
 def _nodes(edges: DataFrame) -> DataFrame:
