@@ -30,7 +30,7 @@ def fit_probability(examples: DataFrame, features: Sequence[Column], label: Colu
         total, positive = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         if positive in (0, total):
             return F.lit((positive + 1) / (total + 2))
-        # With few features, this solver needs a tenth of the passes over the data that a gradient method does.
+        # With few features, this solver needs far fewer passes over the data than a gradient method.
         model = GeneralizedLinearRegression(family="binomial", regParam=penalty).fit(training)
     log_odds = _weighted_sum(features, model.coefficients) + round(model.intercept, DECIMALS)
     return F.round(1 / (1 + F.exp(-log_odds)), DECIMALS)

@@ -76,7 +76,7 @@ def _address_activity(requests: DataFrame, logins: DataFrame) -> DataFrame:
         F.count("*").alias("requests"),
         F.count_distinct("url").alias("urls"),
         F.count_if(page_of("url").isNull()).alias("asset_requests"),
-        F.count_if(F.upper("method") != "GET").alias("non_get_requests"),
+        F.count_if(~F.col("method").isin("GET", "get")).alias("non_get_requests"),
     )
     pace = (
         requests.where(present("ts"))

@@ -101,7 +101,7 @@ def shopper_segments(clicks: DataFrame, segments: int = 5) -> DataFrame:
     """Group users by how much they view, favour, cart and buy. Segment 0 is the least active."""
     users = stored(clicks.where(present("user_id")).groupBy("user_id").agg(*_action_counts()), "users")
     # Most users share their counts with many others, so each distinct point is fitted once with a weight.
-    points = users.groupBy(*ACTIONS).agg(F.count("*").alias("users"))
+    points = stored(users.groupBy(*ACTIONS).agg(F.count("*").alias("users")), "points")
     return users.withColumn("segment", fit_clusters(points, [*map(F.log1p, ACTIONS)], F.col("users"), segments))
 
 
