@@ -157,6 +157,13 @@ def test_order_succeeds_soon_after_its_payment_and_times_out_without_a_further_e
     assert_rows(outputs.timed_out.read(), [(1, 1, "timeout", 0, 900)])
 
 
+def test_order_whose_payment_comes_beyond_the_lateness_still_gets_one_outcome(run, tmp_path):
+    deliver(tmp_path / "source", ORDER_EVENTS, [(1, 1, "create", 0), (2, 9, "modify", 500)])
+    run(order_jobs.route_orders)
+    deliver(tmp_path / "source", ORDER_EVENTS, [(3, 1, "pay", 10)])
+    assert_rows(run(order_jobs.route_orders, Until.END_OF_INPUT).read(), [(1, 1, "timeout", 0, 900)])
+
+
 def test_status_follows_the_clock_and_late_events(run, tmp_path):
     steps = [
         ([(1, "pay", 500), (1, "pay", 5000)], "no_create"),

@@ -182,8 +182,9 @@ def _spans(
     if not events.isStreaming:
         return counted(marked)
 
-    def hold(step: int) -> DataFrame:
+    def hold(step: int, _may_be_late: bool) -> DataFrame:
         # A slice stands for the windows that end in it, and marks outside of those move to its edges.
+        # Windows are independent, so a late event may count in the slices that are still open.
         per_slice = max(step // windows.slide, 1)
         sliced = marked.withColumn(SLICE, slices("ts", per_slice * windows.slide, lasting - windows.slide))
         beyond = windows.first_holding(f"{SLICE}.end")

@@ -26,6 +26,9 @@ from tidewatch.streaming.slices import HeldStream, Rows
 
 logger = logging.getLogger(__name__)
 
+# With this lateness no event is ever late, and nothing is released before the end of input.
+UNLIMITED_LATENESS = LAST_SECOND
+
 # The time of the row that marks the end of input: later than any event plus any allowed lateness.
 END_OF_TIME = 4 * LAST_SECOND
 
@@ -77,8 +80,8 @@ class StreamSettings:
     show_rows: int = 0
 
     def __post_init__(self) -> None:
-        if not 0 <= self.lateness <= LAST_SECOND:
-            raise ValueError(f"The lateness must be between 0 and {LAST_SECOND} seconds.")
+        if not 0 <= self.lateness <= UNLIMITED_LATENESS:
+            raise ValueError(f"The lateness must be between 0 and {UNLIMITED_LATENESS} seconds.")
         if self.release_every is not None and self.release_every < 1:
             raise ValueError("The release step must be at least one second.")
 
@@ -100,6 +103,9 @@ class StreamJob:
         self._id = self.remembered("id", uuid.uuid4().hex[:12])
         if self.remembered("release_every", settings.release_every) != settings.release_every:
             raise ValueError("The release step cannot change once a checkpoint exists.")
+        self._may_be_late = self.remembered("may_be_late", settings.lateness < UNLIMITED_LATENESS)
+        if settings.lateness < UNLIMITED_LATENESS and not self._may_be_late:
+            raise ValueError("A job that began with unlimited lateness has to keep it.")
         self._end_markers = self._home / "end_of_input"
         self._end_markers.make_folder()
         ended = bool(self._end_markers.names())
@@ -159,7 +165,9 @@ class StreamJob:
     def for_each_result(self, name: str, results: Rows, sink: Sink) -> None:
         """Hand the results of every micro-batch that released something to ``sink``, which must tolerate a replay."""
         is_held = isinstance(results, HeldStream)
-        stream = results.hold(self.settings.release_every or results.default_step) if is_held else results
+        stream = results
+        if is_held:
+            stream = results.hold(self.settings.release_every or results.default_step, self._may_be_late)
         # Spark turns adaptive execution off for queries with state, but sinks run table jobs that rely on it.
         adaptive = {"spark.sql.adaptive.enabled": self.spark.conf.get("spark.sql.adaptive.enabled")}
 

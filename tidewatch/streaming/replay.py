@@ -8,14 +8,14 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.functions.times import HOUR, LAST_SECOND, seconds_between
+from tidewatch.functions.times import HOUR, seconds_between
 from tidewatch.locations import Location
 from tidewatch.operators.timeline import Timeline, running_max
 from tidewatch.session import shuffle_width, work_folder
 from tidewatch.sinks.tables import Table
 from tidewatch.sources.feeds import Feed, with_ts
 from tidewatch.sources.lines import LineLayout
-from tidewatch.streaming.job import StreamJob, StreamSettings, Until
+from tidewatch.streaming.job import UNLIMITED_LATENESS, StreamJob, StreamSettings, Until
 from tidewatch.streaming.slices import Rows
 
 # Session setting: the bytes of input per micro-batch. By default it grows with the number of partitions.
@@ -52,10 +52,10 @@ def replay_run(spark: SparkSession, label: str, *recordings: Recording) -> tuple
     state is released along the way. Other input is one micro-batch, in which no row can be late.
     """
     folder = work_folder(spark, label)
-    settings = StreamSettings(f"{folder}/checkpoint", LAST_SECOND, Until.END_OF_INPUT, RELEASE_STEP)
+    settings = StreamSettings(f"{folder}/checkpoint", UNLIMITED_LATENESS, Until.END_OF_INPUT, RELEASE_STEP)
     batch_bytes = int(spark.conf.get(BATCH_BYTES_SETTING, str(BATCH_BYTES_PER_PARTITION * shuffle_width(spark))))
     if any(Location(spark, recording.path).size() > batch_bytes for recording in recordings):
-        lateness = min(max(recording.disorder(spark) for recording in recordings) + 1, LAST_SECOND)
+        lateness = min(max(recording.disorder(spark) for recording in recordings) + 1, UNLIMITED_LATENESS)
         settings = replace(settings, lateness=lateness, bytes_per_batch=batch_bytes)
     return f"{folder}/output", settings
 

@@ -31,11 +31,11 @@ SLICES_PER_LOOK_BACK = 8
 class HeldStream:
     """A streaming result in two parts, which :class:`tidewatch.streaming.job.StreamJob` can write.
 
-    ``hold`` builds the append-mode aggregation that releases complete slices of a given width, by
-    default ``default_step`` seconds. ``finish`` turns one micro-batch of released slices into results.
+    ``hold(step, may_be_late)`` builds the append-mode aggregation that releases complete slices of ``step``
+    seconds, by default ``default_step``. ``finish`` turns one micro-batch of released slices into results.
     """
 
-    hold: Callable[[int], DataFrame]
+    hold: Callable[[int, bool], DataFrame]
     finish: Callable[[DataFrame], DataFrame]
     default_step: int
 
@@ -51,7 +51,7 @@ class HeldStream:
 
     @property
     def schema(self) -> StructType:
-        held = self.hold(self.default_step)
+        held = self.hold(self.default_step, False)
         return self.finish(held.sparkSession.createDataFrame([], held.schema).limit(0)).schema
 
 
@@ -82,13 +82,19 @@ def by_slice(
     columns = events.columns
     ts, start = F.col("ts"), F.col("_start")
 
-    def hold(step: int) -> DataFrame:
+    def hold(step: int, may_be_late: bool) -> DataFrame:
+        # The time is rebuilt so that the slice is the only grouping column with a watermark.
+        rows = events.withColumns({"_when": ts, "ts": shifted(ts, 0), "_copies": F.lit(1)})
+        copies = F.sum("_copies").alias("_copies")
+        if may_be_late:
+            # A row first waits in its own slice alone. It is kept only once while the job waits for late rows,
+            # and if it is too late itself no slice sees it, so later results never contradict earlier ones.
+            rows = rows.groupBy(slices("_when", step, 0).alias("_when"), *columns).agg(copies)
         own_start = shifted(f"{SLICE}.start", look_back)
-        sliced = events.withColumn(SLICE, slices(ts, step, look_back))
+        sliced = rows.withColumn(SLICE, slices("_when", step, look_back)).where(ts >= F.col(f"{SLICE}.start"))
         if looked_back_on is not None:
             sliced = sliced.where(looked_back_on | (ts >= own_start))
-        # The time is rebuilt so that the slice is the only grouping column with a watermark.
-        held = sliced.withColumn("ts", shifted(ts, 0)).groupBy(SLICE, *columns).agg(F.count("*").alias("_copies"))
+        held = sliced.groupBy(SLICE, *columns).agg(copies)
         return held.withColumns({"_start": own_start, "_end": F.col(f"{SLICE}.end")}).drop(SLICE)
 
     def finish(released: DataFrame) -> DataFrame:
