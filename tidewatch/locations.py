@@ -50,11 +50,14 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
-        """Create a small file, which appears with all of its text at once; fails if it exists."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file, which appears with all of its content at once; fails if it exists."""
         draft = Location(self.spark, self._hadoop_path.getParent().toString()) / f"_draft-{uuid.uuid4().hex}"
         stream = self._files.create(draft._hadoop_path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.rename_to(self)

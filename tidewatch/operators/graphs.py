@@ -31,13 +31,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = stored(edges.select("src", "dst"), "edges")
     links = _downward(edges, F.col("src"), F.col("dst"))
     while True:
-        links = stored(_small_star(_large_star(links)), "links")
-        if _are_stars(links):
+        links = stored(towards_stars(links), "links")
+        if are_stars(links):
             break
     roots = links.select(F.col("src").alias("node"), F.col("dst").alias("component"))
     return _nodes(edges).join(roots, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
+def towards_stars(links: DataFrame) -> DataFrame:
+    """One large-star and one small-star step on links that lead from the larger node to the smaller."""
+    return _small_star(_large_star(links))
+
+
+def are_stars(links: DataFrame) -> bool:
+    """Whether each node that points to a lower one has no other link."""
+    ends = links.select(F.posexplode(F.array("src", "dst")).alias("end", "node"))
+    return ends.groupBy("node").agg(((F.min("end") == 0) & (F.count("*") > 1)).alias("inner")).where("inner").isEmpty()
+
+
 def random_walk_scores(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
     """PageRank: each ``node`` with the long-run probability ``score`` that a random walker is there.
 
@@ -158,9 +169,3 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Every node hands itself and its smaller neighbours over to the lowest of them."""
     handed_over = F.when(F.col("dst") == F.col("lowest"), F.col("src")).otherwise(F.col("dst"))
     return _downward(_with_lowest(links), handed_over, F.col("lowest"))
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """Whether each node that points to a lower one has no other link."""
-    ends = links.select(F.posexplode(F.array("src", "dst")).alias("end", "node"))
-    return ends.groupBy("node").agg(((F.min("end") == 0) & (F.count("*") > 1)).alias("inner")).where("inner").isEmpty()
