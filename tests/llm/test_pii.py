@@ -92,6 +92,12 @@ def test_terms_are_generalised_or_removed_by_how_much_they_reveal(spark):
     assert_rows(sanitise(texts_table(spark, texts), policy).select("doc_id", "sanitised"), enumerate(expected))
 
 
+def test_a_long_text_full_of_entities_and_revealing_terms(spark):
+    log = "".join(f"name{number} came from 10.0.{number // 250}.{number % 250}\n" for number in range(10_000))
+    found = sanitise(texts_table(spark, [log] + ["came from"] * 9)).where("doc_id = 0")
+    assert found.first().sanitised == "[REMOVED] came from [IP]\n" * 10_000
+
+
 def test_odd_rows_and_overlapping_entities(spark):
     rows = [(None, "😀 +378282246310005!"), (1, None), (1, ""), (2, "a@1.2.3.4 ."), (2, "a@1.2.3.4 .")]
     docs = with_clashing_columns(table(spark, "doc_id long, text string", rows))

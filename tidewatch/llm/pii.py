@@ -19,7 +19,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.llm.spans import between, let, letters_of, matches, replaced
+from tidewatch.llm.spans import as_set, between, is_in, let, letters_of, matches, replaced
 from tidewatch.llm.tasks import whole_text
 from tidewatch.operators.joins import join_lookup
 from tidewatch.session import stored
@@ -210,11 +210,12 @@ def _term_spans(terms: Column, policy: Policy) -> Column:
 
     def hide(known: Column) -> Column:
         def as_span(word: Column) -> Column:
-            is_removed = F.array_contains(known["removed"], F.lower(word["value"]))
+            is_removed = is_in(F.lower(word["value"]), known["removed"])
             return _span(word, len(KINDS), REVEALING, F.when(is_removed, "[REMOVED]").otherwise(general(word["value"])))
 
-        words = F.filter(matches(known["text"], TERM), lambda word: F.array_contains(known["all"], F.lower(word.value)))
+        words = F.filter(matches(known["text"], TERM), lambda word: is_in(F.lower(word["value"]), known["all"]))
         return F.transform(words, as_span)
 
     removed = F.filter(terms, lambda term: term["disclosure"] >= policy.remove_at)["term"]
-    return let(F.struct(_without_entities().alias("text"), terms["term"].alias("all"), removed.alias("removed")), hide)
+    sets = as_set(terms["term"]).alias("all"), as_set(removed).alias("removed")
+    return let(F.struct(_without_entities().alias("text"), *sets), hide)

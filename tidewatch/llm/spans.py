@@ -30,6 +30,21 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     return let(values, scan)
 
 
+def as_set(values: Column) -> Column:
+    """The values in hash buckets, as many as the square root of their number, for :func:`is_in`."""
+
+    def bucketed(items: Column) -> Column:
+        buckets = F.sqrt(F.size(items)).cast("int") + 1
+        numbers = F.sequence(F.lit(0), buckets - 1)
+        return F.transform(numbers, lambda number: F.filter(items, lambda x: F.pmod(F.hash(x), buckets) == number))
+
+    return let(values, bucketed)
+
+
+def is_in(value: Column, buckets: Column) -> Column:
+    return F.array_contains(buckets[F.pmod(F.hash(value), F.size(buckets))], value)
+
+
 def matches(text: Column, pattern: str) -> Column:
     """The leftmost matches of ``pattern`` that do not overlap, as spans with their ``value``."""
 
