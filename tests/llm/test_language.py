@@ -65,7 +65,7 @@ def test_odd_rows(spark, examples):
     assert_rows(model.identify(docs.where("doc_id < 4")), [(row, "und", 0.0) for row in (1, 2, 3)])
     accepted = model.accepted(docs)
     assert accepted.columns == docs.columns
-    assert_rows(accepted.select("doc_id", "lang", "score"), [(None, "north", "extra")] + [(4, "south", "extra")] * 2)
+    assert_rows(accepted.select("doc_id", "lang", "score"), [(None, "north", "extra")] + [(4, "north", "extra")] * 2)
     assert model.accepted(docs, wanted=["north"]).count() == 1
 
 

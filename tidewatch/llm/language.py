@@ -111,14 +111,15 @@ class LanguageModel:
         return map_texts(docs, analyse, "lang_pred string, score double", keep)
 
     def accepted(self, docs: DataFrame, wanted: Sequence[str] | None = None, min_score: float = 0.04) -> DataFrame:
-        """The rows in one of the ``wanted`` languages, by default any learned one, with that language as ``lang``.
+        """The rows in one of the ``wanted`` languages, by default any learned one. A null ``lang`` is filled in.
 
         The default ``min_score`` is just above what chance gives a text that has nothing in common with any.
         """
         packed = docs.select("text", F.struct("*").alias("doc"))
         is_wanted = F.col("lang_pred").isin(*(self.languages if wanted is None else wanted))
         kept = self.identify(packed, keep=["doc"]).where(is_wanted & (F.col("score") >= min_score))
-        return kept.select(F.col("doc").withField("lang", F.col("lang_pred")).alias("doc")).select("doc.*")
+        labelled = F.col("doc").withField("lang", F.coalesce("doc.lang", "lang_pred"))
+        return kept.select(labelled.alias("doc")).select("doc.*")
 
     def nearest(self, text: str) -> tuple[str, float]:
         """The language of one text, and its score."""
