@@ -10,9 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import records, table, with_clashing_columns
-from tidewatch.llm.mixing import Recipe, mix_sources, schedule_sources, tempered_recipe
+from tidewatch.llm.mixing import Recipe, mix_sources, schedule_sources, tempered_recipe, with_position
 from tidewatch.llm.queries import source_mix
-from tidewatch.session import temporary_settings
+from tidewatch.session import stored, temporary_settings
 
 
 def corpus(spark, sizes: dict[str | None, int]):
@@ -56,6 +56,14 @@ def test_order_does_not_depend_on_partitions(spark):
         assert records(mix_sources(docs.repartition(5), recipe)) == mix
 
 
+def test_a_stored_mix_gets_its_order_back(spark):
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        mix = mix_sources(with_clashing_columns(corpus(spark, {"a": 300, "b": 80})), Recipe({"a": 2, "b": 1}))
+        expected = dict(enumerate(row["doc_id"] for row in records(mix)))
+        for rows in (mix, stored(mix.withColumn("_metadata", F.lit(0)), "mix")):
+            assert {row["position"]: row["doc_id"] for row in records(with_position(rows))} == expected
+
+
 def test_weights_can_count_tokens(spark):
     docs = corpus(spark, {"long": 100, "short": 2000, "unknown": 2000})
     size = F.when(F.col("source") == "long", 10).when(F.col("source") == "short", 2)

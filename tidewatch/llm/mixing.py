@@ -16,6 +16,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import chain
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -145,6 +146,22 @@ def mix_sources(
     return scheduled.where("in_mix").orderBy("position").select("row.*")
 
 
+def with_position(mix: DataFrame) -> DataFrame:
+    """Add each row's ``position`` from 0 to a mix that was stored as Parquet, whose files Spark reads in any order.
+
+    Rows that do not come straight from files are stored first. Only the row counts of the files are sorted.
+    """
+    try:
+        place = mix.metadataColumn("_metadata")
+    except AnalysisException:
+        return with_position(stored(mix, "mix"))
+    rows = mix.select(F.struct("*").alias("doc"), place["file_path"].alias("file"), place["row_index"].alias("row"))
+    earlier = F.sum("count").over(Window.orderBy(F.length("file"), "file")) - F.col("count")
+    files = stored(rows.groupBy("file").count().select("file", earlier.alias("earlier")), "mix-files")
+    numbered = F.col("doc").withField("position", F.col("earlier") + F.col("row"))
+    return rows.join(files, "file").select(numbered.alias("doc")).select("doc.*")
+
+
 def _amount(size: Column | None) -> Column:
     one = F.lit(1).cast("long")
     return one if size is None else F.greatest(size.cast("long"), one)

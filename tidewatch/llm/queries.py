@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from collections.abc import Sequence
 from pathlib import Path
 
 import pyarrow as pa
@@ -97,10 +98,10 @@ def sentence_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     return piece_digests(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
 
 
-def piece_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Encode and decode ``docs``: ``doc_id``, ``n_tokens``, ``ids_sha256``, ``decoded_sha256`` and the ``ids``."""
-    return round_trip(docs, PieceModel.load(tokenizer_file(PIECE_MODEL, tokenizer_dir))).select(
-        "doc_id",
+def piece_digests(docs: DataFrame, tokenizer_dir: str | None = None, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Encode and decode ``docs``: the ``keep`` columns, ``n_tokens``, both digests and the ``ids``."""
+    return round_trip(docs, PieceModel.load(tokenizer_file(PIECE_MODEL, tokenizer_dir)), keep).select(
+        *keep,
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
