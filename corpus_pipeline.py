@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.llm.language import LanguageModel
-from tidewatch.llm.mixing import mix_sources, tempered_recipe
+from tidewatch.llm.mixing import mix_sources, tempered_recipe, with_position
 from tidewatch.llm.pii import sanitise
 from tidewatch.llm.queries import piece_digests, read_table
 from tidewatch.llm.simhash import drop_near_duplicates
@@ -20,7 +20,7 @@ from tidewatch.session import build_session, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, drop those that are in none, and relabel the others."""
+    """Learn the languages from the labelled documents, and drop the documents that are in none of them."""
     return LanguageModel.fit(docs).accepted(docs)
 
 
@@ -43,8 +43,8 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Each document's SentencePiece ``ids``, with their number and digests of them and of their decoding."""
-    return piece_digests(docs)
+    """Each document's ``position`` in the mix and its SentencePiece ``ids``, with their number and digests."""
+    return piece_digests(with_position(docs), keep=["doc_id", "position"])
 
 
 STAGES = [
