@@ -24,7 +24,7 @@ ODD_TEXTS = [
     "  two  spaces   and more" + " " * 70 + "end ",
     "İstanbul ΟΔΟΣ straße é ́ ﬁn non breaking wide \x1c\x85 \x00 nul",
     "😀😀 𝒳 \U0010fffd 漢字かな 한국어 ▁ a▁b ▁▁c �",
-    "<s> </s> <unk> <0x41> <|endoftext|> it's they'LL x<|startoftext|>y",
+    "<s> </s> <unk> <0x41> <|endoftext|> it's they'LL x<|startoftext|>y ^ x^2",
     "a" * 20_001,
     "long text, " * 30_000,
 ]

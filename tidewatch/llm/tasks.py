@@ -24,7 +24,7 @@ Batches = Iterator[pa.RecordBatch]
 
 # A chunk holds at most this many texts, and this many bytes besides its first text.
 CHUNK_ROWS = 1024
-CHUNK_BYTES = 2 * 2**20
+CHUNK_BYTES = 4 * 2**20
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 

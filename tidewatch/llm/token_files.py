@@ -7,10 +7,11 @@ Row groups and pages are kept small, and Parquet's page index records the ids an
 
 from __future__ import annotations
 
-from array import array
+import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 from typing import Literal
 
@@ -29,6 +30,7 @@ DOCUMENT_COLUMNS = "doc_id long, offset long, n_tokens long, ids array<int>"
 SHARD_COLUMNS = "shard int, shard_tokens long, shard_start long"
 
 WORDS_PER_CALL = 256
+DIVIDER = "^"
 
 
 @dataclass(frozen=True)
@@ -75,11 +77,12 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if self._drops_spacing:
             return self._words.ids(pc.ascii_split_whitespace(texts))
-        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
-        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
+        return pa.array(map(self._encode_text, texts.to_pylist()), pa.list_(pa.int32()))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -89,13 +92,21 @@ class TextEncoder:
     def _words(self) -> WordCache:
         return WordCache(self._encode_words)
 
+    def _encode_text(self, text: str) -> list[int]:
+        # Only the batch call can leave out the offsets, which take a third of the time.
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
     def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+        """Encode many words as one text with dividers, or one by one where a word looks like a divider."""
+        divider, *rest_of_divider = self._encode_text(DIVIDER) or [-1]
         for first in range(0, len(words), WORDS_PER_CALL):
             some = words[first : first + WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            packed = array("i", encoding.ids).tobytes()
-            bounds = (np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)) * ID_BYTES).tolist()
-            yield from (packed[start:end] for start, end in zip(bounds, bounds[1:]))
+            ids = np.array(self._encode_text(f" {DIVIDER} ".join(some)), np.int32)
+            packed, cuts = ids.tobytes(), (np.flatnonzero(ids == divider) * ID_BYTES).tolist()
+            if len(cuts) == len(some) - 1 and not rest_of_divider:
+                yield from [packed[a + ID_BYTES : b] for a, b in pairwise([-ID_BYTES, *cuts, len(packed)])]
+            else:
+                yield from (np.array(self._encode_text(word), np.int32).tobytes() for word in some)
 
 
 @dataclass(frozen=True)
