@@ -29,6 +29,9 @@ LAYOUTS = {
     "inside": f'<main><div id="cookieBox">{OTHER}</div>{BODY}<form><p>{OTHER}</form>{MENU}<footer>x</footer></main>',
     "wrapped": f'<form><div class="sidebar-layout"><article>{BODY}</article><div>{OTHER}</div></div></form>',
     "unseen": f'<title>x</title><script>"<p>x</p>"</script><!-- x --><p hidden>{OTHER}</p>{BODY}<style>p{{}}</style>',
+    "unnamed comments": f"<main><article>{BODY}<article><p>{OTHER}</article></article><article><p>{OTHER * 3}",
+    "title apart": "<main>" + BODY.replace("</h1>", "</h1><article>"),
+    "named header": "<article>" + BODY.replace("<h1>Title</h1>", '<div class="post-header"><h1>Title</h1>By us</div>'),
     "own header": "<article>" + BODY.replace("<h1>Title</h1>", "<header><h1>Title</h1><p>By us</p></header>"),
 }
 

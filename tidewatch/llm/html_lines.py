@@ -138,8 +138,9 @@ class _LineReader(HTMLParser):
         self._end_line()
         for block in self._blocks:
             outer = block.parent
-            if block.tag in HEADINGS and outer.tag == "header" and outer.article:
-                outer = outer.parent
+            # An article's own header is furniture, except for its title.
+            if outer.article and (block.tag == "h1" or (block.tag in HEADINGS and outer.tag == "header")):
+                outer = outer if outer is outer.article else outer.parent
             block.is_furniture |= outer.is_furniture
 
     def _begin_block(self, tag: str, attributes: dict[str, str]) -> Block:

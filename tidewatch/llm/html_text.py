@@ -50,7 +50,8 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     ``sigma`` is the width of the smoothing, in lines.
     """
     lines = read_lines(html)
-    amounts = _counted_letters(lines)
+    title = next((line for line in lines if _is_title(line.block)), None)
+    amounts = _counted_letters(lines, title.block.article if title else None)
     if not amounts.any():
         return ""
     ratios = smoothed(amounts / [max(line.tags, 1) for line in lines], sigma)
@@ -64,7 +65,7 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     return "\n\n".join(
         line.text
         for index, (line, dense) in enumerate(zip(lines, map(content.get, regions)))
-        if dense and (is_dense[index] or _belongs_to_text(line, is_enclosed=dense[0] < index < dense[-1]))
+        if line is title or (dense and (is_dense[index] or _belongs_to_text(line, dense[0] < index < dense[-1])))
     )
 
 
@@ -87,9 +88,17 @@ def cluster_threshold(ratios: np.ndarray) -> float:
     return ordered[separation.argmax() + 1]
 
 
-def _counted_letters(lines: list[Line]) -> np.ndarray:
+def _is_title(block: Block) -> bool:
+    return block.tag == "h1" and block.article is not None and not block.is_furniture
+
+
+def _counted_letters(lines: list[Line], titled: Block | None) -> np.ndarray:
+    """What each line's text counts. Other articles beside the ``titled`` one are teasers or readers' comments."""
     amounts = np.array([0 if line.block.is_furniture else len(line.text) * (1 - line.linked) for line in lines], float)
-    is_declared = np.array([line.block.article is not None for line in lines], bool)
+    if titled and titled.tag == "article":
+        is_declared = np.array([line.block.article is titled for line in lines], bool)
+    else:
+        is_declared = np.array([line.block.article is not None for line in lines], bool)
     return np.where(is_declared, amounts, OUTSIDE_WEIGHT * amounts) if amounts[is_declared].any() else amounts
 
 
