@@ -31,6 +31,26 @@ def bursts_on_arrival(logins: Iterable[tuple], within: int = 2) -> list[tuple]:
     return alerts
 
 
+def order_notices(order_events: Iterable[tuple], within: int = 900) -> list[tuple]:
+    """After every single event, judge all creations so far anew, and note each verdict that has changed."""
+    clock, verdicts, payments, notices = float("-inf"), {}, defaultdict(list), []
+    for trigger, order, event_type, second in sorted(order_events):
+        if order is None or second is None:
+            continue
+        clock = max(clock, second)
+        if event_type == "create":
+            verdicts[trigger, order, second] = None
+        elif event_type == "pay":
+            payments[order].append((second, trigger))
+        for (seq, created, at), before in verdicts.items():
+            is_paid = any((at, seq) < payment and payment[0] < at + within for payment in payments[created])
+            verdict = "success" if is_paid else "timeout" if clock >= at + within else None
+            if verdict != before:
+                verdicts[seq, created, at] = verdict
+                notices.append((seq, created, verdict, trigger, before is not None))
+    return notices + [(seq, order, "timeout", None, False) for (seq, order, _), known in verdicts.items() if not known]
+
+
 def components(edges: Iterable[tuple]) -> list[set]:
     neighbours = defaultdict(set)
     for one, other in edges:

@@ -15,11 +15,19 @@ from tidewatch.session import build_session, temporary_settings
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    """A session whose zone has a half-hour offset and summer time, so that any reliance on UTC shows."""
+    """A session whose zone has a half-hour offset and summer time, so that any reliance on UTC shows.
+
+    Generated code that does not compile is an error here, not a silent slowdown.
+    """
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.codegen.fallback": "false",
+        # Without Hadoop's native library, the default manager starts a shell process for every rename.
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        ),
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -61,6 +62,20 @@ def deliver(folder: Path, feed: Feed | None, rows: Sequence) -> None:
     draft.rename(folder / name)
 
 
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Deliberately corrupt files for the length of a ``with`` block, so that whatever reads one of them fails."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for file, content in contents.items():
+            file.write_bytes(content)
+
+
 def split(rows: Sequence, parts: int) -> list[Sequence]:
     return [rows[len(rows) * part // parts : len(rows) * (part + 1) // parts] for part in range(parts)]
 
@@ -73,6 +88,8 @@ def plain_rows(result: DataFrame | pa.Table) -> list[tuple]:
         if pa.types.is_timestamp(column.type):
             micros = column.cast(pa.int64()).to_pylist()
             columns.append([None if value is None else value / 1_000_000 for value in micros])
+        elif pa.types.is_list(column.type):
+            columns.append([None if values is None else tuple(values) for values in column.to_pylist()])
         else:
             columns.append(column.to_pylist())
     return list(zip(*columns))

@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame
+from tidewatch.operators.itemsets import frequent_sets
 from tidewatch.operators.joins import join_lookup
 from tidewatch.operators.ranking import rank_all
 from tidewatch.operators.sequences import nearest_earlier
@@ -79,3 +80,9 @@ def test_spark_splits_the_hot_key_of_a_lookup_join(spark):
         joined = join_lookup(rows, rows.groupBy("key").count(), ["key"])
         assert joined.toArrow().num_rows == 90_000
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_basket_with_thousands_of_frequent_items(spark):
+    contents = [(-1, item) for item in range(3000)] + [(item // 3, item) for item in range(3000)]
+    sets = frequent_sets(frame(spark, "basket int, item int", contents), min_baskets=2)
+    assert_rows(sets.groupBy(F.size("items"), "baskets").count(), [(1, 2, 3000), (2, 2, 3000), (3, 2, 1000)])

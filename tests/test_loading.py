@@ -9,15 +9,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward import LOG_LINES, SHOP_LINES, awkward_feeds
-from tests.support import assert_rows, deliver, frame, run_sql, split, write_feeds
+from tests.support import assert_rows, deliver, frame, run_sql, split, unreadable, write_feeds
 from tidewatch.cli import JOBS, QUERIES, main
 from tidewatch.plans.feeds import jobs, sql
 from tidewatch.plans.shop.jobs import CONSUMER_GROUP, TOPIC, print_live_hot_items, publish_lines
+from tidewatch.plans.web.jobs import report_hot_urls
 from tidewatch.session import temporary_settings
-from tidewatch.sources.feeds import ACCESS_LOG_LINES, BEHAVIOR_LINES, LOGINS, SchemaMismatch
+from tidewatch.sources.feeds import ACCESS_LOG_LINES, BEHAVIOR_LINES, LOGINS
 from tidewatch.sources.lines import REQUEST_LINE, SHOP_LINE
 from tidewatch.sources.topics import open_topic
-from tidewatch.streaming.job import StreamSettings, Until
+from tidewatch.streaming.job import StreamJob, StreamSettings, Until
 
 SHOP_TEXT = [line for line in SHOP_LINES if line is not None]
 
@@ -67,10 +68,41 @@ def test_rows_without_key_or_time_are_quarantined(tmp_path, places, quarantine):
 def test_missing_and_mistyped_columns_fail_the_load(spark, tmp_path, places):
     frame(spark, "seq bigint, user_id int, ip string, event_type string", []).write.parquet(str(tmp_path / "source"))
     problems = "user_id must be bigint but is int; event_time must be bigint but is missing"
-    with pytest.raises(SchemaMismatch, match=problems):
+    with pytest.raises(StreamingQueryException, match=problems):
         jobs.load_logins(*places)
 
 
+@pytest.mark.parametrize("arrives_later", [False, True], ids=["beside", "later"])
+@pytest.mark.parametrize(
+    ("schema", "row", "problem"),
+    [
+        ("seq long, user_id long, ip string, event_time long", (3, 5, "a", 9), "event_type must be string"),
+        ("seq long, user_id int, ip string, event_type string, event_time long", (3, 5, "a", "fail", 9), "MERGE"),
+    ],
+    ids=["missing", "mistyped"],
+)
+def test_a_good_file_does_not_hide_a_bad_one(spark, tmp_path, places, arrives_later, schema, row, problem):
+    (tmp_path / "source").mkdir()
+    events = jobs.load_logins(*places)
+    if arrives_later:
+        deliver(tmp_path / "source" / "odd [name] 100%", LOGINS, [(1, 5, "a", "fail", 9)])
+        jobs.load_logins(*places)
+    deliver(tmp_path / "source", LOGINS, [(2, 5, "a", "fail", 9)])
+    frame(spark, schema, [row]).write.parquet(str(tmp_path / "source" / "bad"))
+    with pytest.raises(StreamingQueryException, match=problem):
+        jobs.load_logins(*places)
+    assert_rows(events.read().select("seq"), [(1,)] if arrives_later else [])
+
+
+def test_a_message_is_compared_only_with_its_own_hour(tmp_path, places):
+    deliver(tmp_path / "source", BEHAVIOR_LINES, [(hour, f"1,2,3,pv,{3600 * hour}") for hour in range(4)])
+    events = jobs.land_shop_messages(*places)
+    deliver(tmp_path / "source", BEHAVIOR_LINES, [(8, "1,2,3,pv,7200"), (9, "1,2,3,pv,7201")])
+    with unreadable(file for file in tmp_path.glob("output/events/**/*.parquet") if "hour=2" not in str(file)):
+        jobs.land_shop_messages(*places)
+    assert_rows(events.read().select("seq"), [(0,), (1,), (2,), (3,), (9,)])
+
+
 @pytest.mark.parametrize(
     ("load", "feed", "expected", "name"),
     [
@@ -122,13 +154,24 @@ def test_consumer_starts_at_the_newest_message_and_resumes(spark, tmp_path, plac
     assert (printed.count("商品ID=222"), printed.count("商品ID=111")) == (12, 0)
 
 
-def test_kafka_consumer_options():
-    assert open_topic("kafka://one:9092,two:9092", TOPIC).consumer_options(CONSUMER_GROUP) == {
-        "kafka.bootstrap.servers": "one:9092,two:9092",
-        "subscribe": "hotitems",
-        "groupIdPrefix": "consumer-group",
-        "startingOffsets": "latest",
-    }
+def test_one_reader_feeds_printed_reports_and_quarantine(tmp_path, places, quarantine, capsys):
+    deliver(tmp_path / "source", None, ["ip - - 1/1/1970:0:0:1 +0000 GET /a", "cut", "ip - - 1/1/1970:0:0:5 + GET /b"])
+    (report,) = report_hot_urls(*places, echo=True).read().collect()
+    assert capsys.readouterr().out == report.report and "URL=/a 流量=1\n" in report.report
+    assert_rows(quarantine().select("line"), [("cut",)])
+    logs = tmp_path.glob("checkpoint/queries/*/sources/*/0")
+    assert sum(str(tmp_path / "source") in log.read_text() for log in logs) == 1
+
+
+def test_kafka_options_name_the_group_limit_a_batch_and_pass_client_settings(spark, places):
+    topic, settings = open_topic("kafka://one:9092,two:9092", TOPIC), places[3]
+    servers = {"kafka.bootstrap.servers": "one:9092,two:9092"}
+    consumer = servers | {"subscribe": "hotitems", "kafka.group.id": "consumer-group", "startingOffsets": "latest"}
+    assert topic.consumer_options(StreamJob(spark, settings), CONSUMER_GROUP) == consumer
+    with temporary_settings(spark, {"spark.tidewatch.kafka.security.protocol": "SSL"}):
+        limited, secured = StreamJob(spark, replace(settings, bytes_per_batch=6400)), {"kafka.security.protocol": "SSL"}
+        assert topic.consumer_options(limited, CONSUMER_GROUP) == consumer | secured | {"maxOffsetsPerTrigger": "100"}
+        assert topic.client_options(spark) == servers | secured
 
 
 def test_command_line_runs_a_job_and_prints_results(spark, tmp_path, capsys):

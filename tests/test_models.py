@@ -13,11 +13,13 @@ from tests.brute_force import area_under_roc
 from tests.support import assert_rows, frame, plain_rows, run_sql
 from tidewatch.functions.times import DAY, HOUR
 from tidewatch.plans.logins.models import account_abuse_scores, address_anomaly_scores
-from tidewatch.plans.logins.queries import account_abuse_model
+from tidewatch.plans.logins.queries import account_abuse_model, ip_anomaly_scores
 from tidewatch.plans.shop import models, queries
 from tidewatch.plans.shop.recommendations import recommend_items
 from tidewatch.sources.feeds import ACCESS_LOG, ACCOUNT_REVIEWS, CLICKSTREAM, LOGINS
 
+two_cutoffs = pytest.mark.parametrize("days_back", [0, 2])
+
 
 @pytest.fixture(scope="module")
 def large(stored_data):
@@ -65,13 +67,14 @@ def test_propensity_covers_exactly_the_users_seen_before(spark):
     assert_rows(scored.select("user_id", F.col("score").between(0, 1), "bought"), [(1, True, True), (2, True, False)])
 
 
-def test_forecast_beats_a_flat_one(spark, large):
+@two_cutoffs
+def test_forecast_beats_a_flat_one(spark, large, days_back):
     clicks = CLICKSTREAM.read(spark, large)
-    cutoff = models.latest_day(clicks) * DAY
+    cutoff = (models.latest_day(clicks) - days_back) * DAY
     past = f"SELECT category_id, epoch(ts) FROM clickstream WHERE behavior = 'pv' AND epoch(ts) < {cutoff}"
     categories, times = zip(*plain_rows(run_sql(large, past).drop_null()))
     totals, hours = Counter(categories), cutoff // HOUR - min(times) // HOUR
-    rows = plain_rows(queries.category_views_forecast(spark, large))
+    rows = plain_rows(models.category_views_forecast(clicks, cutoff // DAY))
     assert Counter(row[0] for row in rows) == dict.fromkeys(totals, 24)
     error = sum(abs(forecast - actual) for _, _, forecast, actual in rows)
     flat_error = sum(abs(totals[category] / hours - actual) for category, _, _, actual in rows)
@@ -87,16 +90,19 @@ def test_forecast_repeats_a_steady_pattern(spark):
     assert_rows(models.category_views_forecast(frame(spark, CLICKSTREAM, rows), day=3), expected)
 
 
-def test_recommendations_beat_the_most_viewed_items(spark, large):
-    cutoff = models.latest_day(CLICKSTREAM.read(spark, large)) * DAY
-    viewed = f"SELECT user_id, item_id, epoch(ts) < {cutoff} FROM clickstream WHERE behavior = 'pv'"
+@two_cutoffs
+def test_recommendations_beat_the_most_viewed_items(spark, large, days_back):
+    clicks = CLICKSTREAM.read(spark, large)
+    cutoff = (models.latest_day(clicks) - days_back) * DAY
+    viewed = f"SELECT user_id, item_id, epoch(ts) < {cutoff} FROM clickstream"
+    viewed += f" WHERE behavior = 'pv' AND epoch(ts) < {cutoff + DAY}"
     before, after = defaultdict(set), defaultdict(set)
     for user, item, is_past in plain_rows(run_sql(large, viewed).drop_null()):
         (before if is_past else after)[user].add(item)
     viewers = Counter(item for items in before.values() for item in items)
     popular = sorted(viewers, key=lambda item: (-viewers[item], item))
 
-    rows = plain_rows(queries.item_recommendations(spark, large))
+    rows = plain_rows(recommend_items(clicks, cutoff // DAY))
     assert sorted(row[:2] for row in rows) == [(user, rank) for user in sorted(before) for rank in range(1, 11)]
     assert len({(user, item) for user, _, item in rows if item in viewers and item not in before[user]}) == len(rows)
     hits = sum(item in after[user] for user, _, item in rows)
@@ -138,6 +144,14 @@ def test_segments_of_very_few_users(spark):
     assert_rows(models.shopper_segments(clicks), [(1, 0, 0, 0, 0, 0), (2, 0, 0, 0, 0, 0), (3, 1, 0, 0, 1, 1)])
 
 
+def test_anomaly_scores_rank_the_addresses_judged_harmful_first(spark, large):
+    reviews = spark.read.parquet(f"{large}/ip_reviews.parquet").dropna()
+    verdicts = reviews.groupBy("ip").agg((F.max_by("verdict", "review_id") != "harmless").alias("harmful"))
+    area = area_under_roc(plain_rows(ip_anomaly_scores(spark, large).join(verdicts, "ip").select("score", "harmful")))
+    print(f"area under ROC: {area:.3f}")
+    assert area >= 0.8
+
+
 def test_planted_scraper_and_sprayer_stand_out(spark):
     # Made-up traffic: ordinary addresses of varying activity, and two that misbehave.
     requests = [(f"home{n}", "-", 100 * k, "GET", f"/{k % 4}") for n in range(300) for k in range(2 + n % 9)]

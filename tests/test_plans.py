@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
+from pyspark.accumulators import AddingAccumulatorParam
+from pyspark.sql import functions as F
 
 from tidewatch.cli import QUERIES
+from tidewatch.sources.feeds import Feed, with_ts
 
 TABLE_QUERIES = [
     "hot_items",
@@ -51,3 +55,29 @@ def test_ranking_reads_little_and_limits_before_its_shuffle(plan_of):
 @pytest.mark.parametrize("name", ["login_fail_pairs", "order_outcomes"])
 def test_patterns_shuffle_once_without_hot_keys(plan_of, name):
     assert len(re.findall(r"^\(\d+\) Exchange", plan_of(name), re.MULTILINE)) == 1
+
+
+@pytest.fixture
+def passes_over(spark, monkeypatch):
+    """Run a query, and tell for each of its feeds how often a row was read at most."""
+    reads = spark.sparkContext.accumulator(Counter(), AddingAccumulatorParam(Counter()))
+
+    def note(feed, row):
+        reads.add(Counter([(feed, row)]))
+        return True
+
+    def read(feed, spark, data_dir):
+        noted = F.udf(note, "boolean").asNondeterministic()(F.lit(feed.name), "_metadata.row_index")
+        return with_ts(spark.read.parquet(feed.path(data_dir)).where(noted))
+
+    def run(name, data_dir):
+        monkeypatch.setattr(Feed, "read", read)
+        assert QUERIES[name](spark, data_dir).toArrow().num_rows
+        return {feed: times for (feed, _), times in reversed(reads.value.most_common())}
+
+    return run
+
+
+@pytest.mark.parametrize("name", ["purchase_funnel", "event_lateness_profile", "login_alert_summary"])
+def test_sources_are_scanned_twice_at_most_even_if_keys_are_cut(passes_over, awkward_data, tiny_pieces, name):
+    assert set(passes_over(name, awkward_data).values()) in ({1}, {2}, {1, 2})

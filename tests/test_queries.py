@@ -30,11 +30,13 @@ SQL = {
     logins.login_fail_pairs: logins_sql.FAIL_PAIRS,
     logins.login_fail_pairs_job: logins_sql.PAIR_ALERTS,
     logins.login_fail_streaks: logins_sql.FAIL_STREAKS,
+    logins.login_rule_backtest: logins_sql.BURST_RULE_SCORES,
     logins.password_spray_ips: logins_sql.PASSWORD_SPRAYS,
     logins.stream_buys_after_login_alert: logins_sql.BUYS_AFTER_ALERTS,
     logins.stream_ip_fail_bursts: logins_sql.ADDRESS_FAIL_BURSTS,
     logins.stream_success_after_failures: logins_sql.SUCCESS_AFTER_FAILURES,
     orders.open_order_backlog: orders_sql.OPEN_ORDER_BACKLOG,
+    orders.order_notices_job: orders_sql.ORDER_NOTICES,
     orders.order_outcomes: orders_sql.ORDER_OUTCOMES,
     orders.order_timeout_job: orders_sql.ROUTED_ORDERS,
     orders.orders_timed_out: orders_sql.TIMED_OUT_ORDERS,
@@ -52,6 +54,7 @@ SQL = {
     shop.hot_items_restatement: shop_sql.RESTATED_HOT_ITEMS,
     shop.item_view_counts_upsert: shop_sql.MERGED_HOURLY_VIEW_COUNTS,
     shop.item_window_counts: shop_sql.ITEM_WINDOW_COUNTS,
+    shop.items_bought_together: shop_sql.CROSS_SELLING_RULES,
     shop.next_viewed_items: shop_sql.NEXT_VIEWED_ITEMS,
     shop.purchase_funnel: shop_sql.PURCHASE_FUNNEL,
     shop.stream_abandoned_carts: shop_sql.ABANDONED_CARTS,
@@ -87,6 +90,11 @@ def test_matches_sql_on_awkward_rows(spark, awkward_data, tiny_pieces, query):
     assert_rows(query(spark, awkward_data), expected)
 
 
-@pytest.mark.parametrize("name", QUERIES)
+def test_every_rule_is_scored_even_without_logins(spark, empty_data):
+    expected = [(within, least, 0, 0, 0, 0, 0, None, None) for within in (2, 10, 60, 600) for least in (2, 3, 5, 10)]
+    assert_rows(logins.login_rule_backtest(spark, empty_data), expected)
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name != "login_rule_backtest"])
 def test_empty_feeds_give_no_rows(spark, empty_data, name):
     assert_rows(QUERIES[name](spark, empty_data), [])

@@ -1,44 +1,91 @@
-"""A large recording is replayed in micro-batches, waiting just as long as its files require."""
+"""Every recording is replayed in order, in several micro-batches, waiting just as long as its rows require."""
 
 from __future__ import annotations
 
+import json
+import random
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 
+from tests import brute_force
 from tests.awkward import awkward_feeds
-from tests.support import assert_rows, deliver, run_sql, split
-from tidewatch.plans.logins import queries as logins
-from tidewatch.plans.logins.sql import BURST_ALERTS
-from tidewatch.plans.shop import queries as shop
-from tidewatch.plans.shop.sql import HOT_ITEM_REPORTS_FROM_MESSAGES
+from tests.support import FEEDS, assert_rows, deliver, run_sql, split
+from tests.test_queries import SQL
+from tidewatch.cli import QUERIES
+from tidewatch.functions.times import LAST_SECOND
+from tidewatch.plans.web.sql import EXACT_WINDOW_VISITORS
 from tidewatch.session import temporary_settings
-from tidewatch.sources.feeds import BEHAVIOR_LINES, LOGINS
+from tidewatch.sources.feeds import LOGINS
 from tidewatch.sources.lines import SHOP_LINE
-from tidewatch.streaming.replay import BATCH_BYTES_SETTING, Recording, replay_run
+from tidewatch.streaming.replay import BATCH_BYTES_SETTING, MIN_BATCHES_SETTING, Recording
+
+REPLAYS_WITH_STATE = [
+    "hot_items_job",
+    "login_fail_bursts_job",
+    "login_fail_pairs_job",
+    "order_timeout_job",
+    "stream_abandoned_carts",
+    "stream_approx_window_visitors",
+    "stream_buys_after_login_alert",
+    "stream_category_window_metrics",
+    "stream_hot_items_late_rows",
+    "stream_ip_fail_bursts",
+    "stream_login_bursts_late_rows",
+    "stream_order_outcomes_late_rows",
+    "stream_order_timeout_rate",
+    "stream_success_after_failures",
+    "stream_url_spikes",
+    "stream_visits",
+]
+
+
+@pytest.fixture(scope="module")
+def shuffled_data(tmp_path_factory):
+    """The awkward feeds, each dealt at random into three files."""
+    folder, feeds = tmp_path_factory.mktemp("shuffled"), awkward_feeds()
+    for feed in FEEDS:
+        for part in split(random.Random(0).sample(feeds[feed.name], len(feeds[feed.name])), 3):
+            deliver(Path(feed.path(folder)), feed, part)
+    return str(folder)
 
 
-@pytest.fixture(autouse=True)
-def one_file_per_batch(spark):
-    with temporary_settings(spark, {BATCH_BYTES_SETTING: "1"}):
-        yield
+def watermarks_of(results) -> list[int]:
+    """The watermark, in epoch seconds, of the micro-batch that wrote each file of a replay's results."""
+    seconds = []
+    for file in results.inputFiles():
+        run, _, inside = urlparse(file).path.partition("/output/")
+        query, _, number = Path(inside).parent.name.removeprefix("load=").split("-")
+        logged = Path(run, "checkpoint/queries", query, "offsets", number).read_text().splitlines()[1]
+        seconds.append(json.loads(logged)["batchWatermarkMs"] // 1000)
+    return seconds
 
 
-def test_lateness_is_measured_from_the_files(spark, tmp_path):
-    for seconds in ([100, 110], [500, 520], [470, 530], [1000]):
-        deliver(tmp_path, None, [f"1,2,3,pv,{second}" for second in seconds])
-    _, settings = replay_run(spark, "test", Recording(str(tmp_path), SHOP_LINE, text=True))
-    assert (settings.lateness, settings.bytes_per_batch) == (61, 1)
+@pytest.mark.parametrize("name", REPLAYS_WITH_STATE)
+def test_shuffled_files_lose_no_row_and_are_released_before_the_end(spark, shuffled_data, awkward_data, name):
+    with temporary_settings(spark, {MIN_BATCHES_SETTING: "3"}):
+        results = QUERIES[name](spark, shuffled_data)
+    assert min(watermarks_of(results)) < LAST_SECOND // 2
+    if name == "stream_login_bursts_late_rows":
+        assert_rows(results, brute_force.bursts_on_arrival(awkward_feeds()["logins"]))
+    elif name == "stream_approx_window_visitors":
+        assert_rows(results.withColumnRenamed("est_visitors", "visitors"), run_sql(awkward_data, EXACT_WINDOW_VISITORS))
+    else:
+        assert_rows(results, run_sql(awkward_data, SQL[QUERIES[name]]))
 
 
-@pytest.mark.parametrize("file_order", [(0, 1, 2, 3), (2, 0, 3, 1)], ids=["in-order", "shuffled"])
-def test_no_row_is_lost_in_any_file_order(spark, tmp_path, stored_data, file_order):
-    whole = stored_data / "sf0.01"
-    parts = split([tuple(row.values()) for row in run_sql(whole, "FROM logins ORDER BY seq").to_pylist()], 4)
-    for number in file_order:
-        deliver(tmp_path / "logins.parquet", LOGINS, parts[number])
-    assert_rows(logins.login_fail_bursts_job(spark, str(tmp_path)), run_sql(whole, BURST_ALERTS))
+def test_lateness_is_that_of_the_arrival_order_not_of_the_stored_files(spark, tmp_path):
+    rows = [(seq, 1, None, "fail", 1000 + 10 * seq - 60 * (seq % 2)) for seq in range(400)]
+    for part in (rows[1::2], rows[::2]):
+        deliver(tmp_path, LOGINS, part)
+    staged = Recording(str(tmp_path), LOGINS).stage(spark)
+    assert len(staged.batches) == 2 and 30 < staged.lateness <= 51
 
 
-def test_raw_lines_that_span_all_event_times(spark, tmp_path, awkward_data):
-    for part in split(awkward_feeds()["behavior_lines"], 3):
-        deliver(tmp_path / "behavior_lines.parquet", BEHAVIOR_LINES, part)
-    assert_rows(shop.hot_items_job(spark, str(tmp_path)), run_sql(awkward_data, HOT_ITEM_REPORTS_FROM_MESSAGES))
+def test_lines_without_arrival_numbers_are_put_in_time_order_and_bounded_batches(spark, tmp_path):
+    deliver(tmp_path, None, [f"1,2,3,pv,{second}" for second in range(9999, 8999, -1)] + ["not a message"])
+    with temporary_settings(spark, {BATCH_BYTES_SETTING: "3000"}):
+        staged = Recording(str(tmp_path), layout=SHOP_LINE).stage(spark)
+    assert (len(staged.batches), staged.lateness) == (5, 1) and staged.bytes_per_batch <= 3000
+    assert spark.read.text(staged.path).count() == 1001

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tests import brute_force
 from tests.awkward import awkward_feeds
-from tests.support import assert_rows, deliver, run_sql, split, write_feeds
+from tests.support import assert_rows, deliver, run_sql, split, unreadable, write_feeds
 from tidewatch.functions.times import HOUR
 from tidewatch.plans.logins import detectors, incidents
 from tidewatch.plans.logins import jobs as login_jobs
@@ -20,7 +20,7 @@ from tidewatch.plans.logins import sql as login_sql
 from tidewatch.plans.orders import jobs as order_jobs
 from tidewatch.plans.orders import sql as order_sql
 from tidewatch.plans.shop import jobs as shop_jobs
-from tidewatch.plans.shop import rankings, shoppers
+from tidewatch.plans.shop import categories, rankings, shoppers
 from tidewatch.plans.shop import sql as shop_sql
 from tidewatch.plans.web import jobs as web_jobs
 from tidewatch.plans.web import sql as web_sql
@@ -28,7 +28,7 @@ from tidewatch.plans.web import traffic
 from tidewatch.session import temporary_settings
 from tidewatch.sinks.tables import Table
 from tidewatch.sources.feeds import ACCESS_LOG, CLICKSTREAM, LOGINS, ORDER_EVENTS
-from tidewatch.streaming.job import StreamJob, StreamSettings, Until
+from tidewatch.streaming.job import STREAM_DEFAULTS, StreamJob, StreamSettings, Until
 
 FEEDS = awkward_feeds(seed=2)
 
@@ -59,6 +59,9 @@ def job_of(analysis, feed):
     return job
 
 
+measure_categories = job_of(categories.category_window_metrics, CLICKSTREAM)
+
+
 @pytest.mark.parametrize(
     ("job", "feed", "sql", "lateness"),
     [
@@ -69,6 +72,7 @@ def job_of(analysis, feed):
             (order_jobs.route_orders, ORDER_EVENTS, order_sql.ROUTED_ORDERS, 6 * LATENESS),
             (order_jobs.watch_timeout_rate, ORDER_EVENTS, order_sql.TIMEOUT_RATES, 6 * LATENESS),
             (order_jobs.track_order_status, ORDER_EVENTS, order_sql.ORDER_STATUSES, 0),
+            (order_jobs.announce_orders, ORDER_EVENTS, order_sql.ORDER_NOTICES, 0),
             (order_jobs.decide_orders_as_they_arrive, ORDER_EVENTS, order_sql.OUTCOMES_ON_ARRIVAL, 0),
             (shop_jobs.rank_items_as_they_arrive, CLICKSTREAM, shop_sql.HOT_ITEMS_ON_ARRIVAL, 0),
             (job_of(detectors.address_fail_bursts, LOGINS), LOGINS, login_sql.ADDRESS_FAIL_BURSTS, LATENESS),
@@ -76,6 +80,7 @@ def job_of(analysis, feed):
             (job_of(rankings.hot_items_by_viewers, CLICKSTREAM), CLICKSTREAM, shop_sql.HOT_ITEMS_BY_VIEWERS, LATENESS),
             (job_of(rankings.trending_items, CLICKSTREAM), CLICKSTREAM, shop_sql.TRENDING_ITEMS, LATENESS),
             (job_of(shoppers.abandoned_carts, CLICKSTREAM), CLICKSTREAM, shop_sql.ABANDONED_CARTS, LATENESS),
+            (measure_categories, CLICKSTREAM, shop_sql.CATEGORY_WINDOW_METRICS, LATENESS),
             (job_of(traffic.visits, ACCESS_LOG), ACCESS_LOG, web_sql.VISITS, LATENESS),
             (job_of(traffic.url_spikes, ACCESS_LOG), ACCESS_LOG, web_sql.URL_SPIKES, LATENESS),
         ]
@@ -164,6 +169,52 @@ def test_order_whose_payment_comes_beyond_the_lateness_still_gets_one_outcome(ru
     assert_rows(run(order_jobs.route_orders, Until.END_OF_INPUT).read(), [(1, 1, "timeout", 0, 900)])
 
 
+def test_notices_are_written_with_their_trigger_and_match_a_row_by_row_walk(run, tmp_path):
+    expected = brute_force.order_notices(FEEDS["order_events"])
+    assert any(corrects for *_, corrects in expected)
+    for part in split(FEEDS["order_events"], 5):
+        deliver(tmp_path / "source", ORDER_EVENTS, part)
+        so_far = [notice for notice in expected if notice[3] is not None and notice[3] <= part[-1][0]]
+        assert_rows(run(order_jobs.announce_orders).read(), so_far)
+    for _ in range(2):
+        assert_rows(run(order_jobs.announce_orders, Until.END_OF_INPUT).read(), expected)
+
+
+def test_events_that_come_days_late_still_settle_their_orders(run, tmp_path):
+    events = [(1, "create", 3590), (2, "pay", 7205), (3, "modify", 100 * HOUR), (1, "pay", 3610), (2, "create", 7190)]
+    for seq, event in enumerate(events):
+        deliver(tmp_path / "source", ORDER_EVENTS, [(seq, *event)])
+    notices = run(order_jobs.announce_orders, bytes_per_batch=1).read()
+    assert_rows(notices, [(0, 1, "timeout", 1, False), (0, 1, "success", 3, True), (4, 2, "success", 4, False)])
+
+
+@pytest.mark.parametrize("job", [order_jobs.decide_orders_as_they_arrive, order_jobs.announce_orders])
+def test_files_out_of_sequence_are_an_error_not_a_shorter_result(run, tmp_path, job):
+    deliver(tmp_path / "source", ORDER_EVENTS, [(3, 2, "create", 5000), (4, 2, "pay", 5010)])
+    deliver(tmp_path / "source", ORDER_EVENTS, [(1, 1, "create", 0), (2, 1, "pay", 10)])
+    with pytest.raises(StreamingQueryException, match="seq 1 came after seq 4"):
+        run(job, Until.END_OF_INPUT, bytes_per_batch=1)
+
+
+def test_waiting_state_is_one_row_per_url_and_pane(spark, run, tmp_path):
+    requests = [("10.0.0.1", "-", HOUR + second, "GET", url) for second in range(50) for url in ("/a", "/b", "/b")]
+    deliver(tmp_path / "source", ACCESS_LOG, requests)
+    assert_rows(run(job_of(traffic.hot_urls, ACCESS_LOG), lateness=60).read(), [])
+    with temporary_settings(spark, STREAM_DEFAULTS):
+        assert spark.read.format("statestore").load(f"{tmp_path}/checkpoint/queries/results").count() == 2 * 10
+
+
+def test_released_rows_are_not_read_again_once_their_windows_have_closed(run, tmp_path):
+    job = job_of(traffic.hot_urls, ACCESS_LOG)
+    deliver(tmp_path / "source", ACCESS_LOG, [("10.0.0.1", "-", second, "GET", "/") for second in (0, HOUR)])
+    run(job)
+    first_release = list((tmp_path / "checkpoint/tables").rglob("*.parquet"))
+    deliver(tmp_path / "source", ACCESS_LOG, [("10.0.0.1", "-", 2 * HOUR, "GET", "/")])
+    run(job)
+    with unreadable(first_release):
+        assert run(job, Until.END_OF_INPUT).read().count() == 3 * 120
+
+
 def test_status_follows_the_clock_and_late_events(run, tmp_path):
     steps = [
         ([(1, "pay", 500), (1, "pay", 5000)], "no_create"),
@@ -202,10 +253,10 @@ def test_url_reports_appear_window_by_window(run, tmp_path):
 def test_crash_between_two_outputs_loses_and_repeats_nothing(run, tmp_path, monkeypatch):
     write = Table.write
 
-    def crash_at_timeouts(table, rows, load):
+    def crash_at_timeouts(table, rows, load, **options):
         if table.location.path.endswith("timed_out"):
             raise OSError("simulated outage")
-        write(table, rows, load)
+        write(table, rows, load, **options)
 
     deliver(tmp_path / "source", ORDER_EVENTS, FEEDS["order_events"])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="outage"):
@@ -245,9 +296,9 @@ def test_stop_before_all_input_is_read_does_not_declare_it_complete(spark, run,
 def test_released_rows_are_recomputed_when_their_cache_is_lost(spark, run, tmp_path, monkeypatch):
     write = Table.write
 
-    def write_after_losing_the_cache(table, rows, load):
+    def write_after_losing_the_cache(table, rows, load, **options):
         spark.catalog.clearCache()
-        write(table, rows, load)
+        write(table, rows, load, **options)
 
     monkeypatch.setattr(Table, "write", write_after_losing_the_cache)
     for part in split(FEEDS["logins"], 2):

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, unreadable
 from tidewatch.locations import Location
+from tidewatch.plans.orders.status import OrderStatusTable
 from tidewatch.plans.shop.rankings import hot_items
 from tidewatch.plans.shop.updates import HourlyViewCounts, PublishedRanking
-from tidewatch.sinks.tables import KeyedTable, Table
-from tidewatch.sources.feeds import CLICKSTREAM
+from tidewatch.sinks.tables import KeyedTable, Parts, Table
+from tidewatch.sources.feeds import CLICKSTREAM, ORDER_EVENTS
 
 SCHEMA = "id int, name string"
 OLD_CLICKS = [(1, 1, 10, 1, "pv", 0), (2, 1, 10, 1, "pv", 5), (3, 1, 20, 1, "pv", 9), (4, 1, 20, 1, "pv", 90_000)]
@@ -61,16 +63,31 @@ def test_load_name_cannot_leave_the_table(spark, tmp_path):
         Table(spark, str(tmp_path), SCHEMA).write(frame(spark, SCHEMA, []), "../other")
 
 
-def test_upsert_keeps_the_newest_row_of_each_key_across_snapshots(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "snapshot_every", 9)
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, key=["id"])
-    table.write(frame(spark, SCHEMA, [(2, "never changed")]), "first")
-    for number in range(10):
-        table.write(frame(spark, SCHEMA, [(number % 2, f"v{number}")]), f"load{number}")
-    table.write(frame(spark, SCHEMA, [(2, "repeated")]), "first")
-    assert_rows(table.read(), [(0, "v8"), (1, "v9"), (2, "never changed")])
-    assert_rows(table.lookup(frame(spark, "id int", [(1,), (5,)])), [(1, "v9")])
-    assert_rows(table.stored_rows().select("version").distinct(), [(9,), (10,), (11,), (12,)])
+def test_upsert_keeps_the_newest_row_of_each_key_and_compacts_only_busy_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "compact_after", 8)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], Parts("ten", F.floor(F.col("id") / 10)))
+    table.write(frame(spark, SCHEMA, [(2, "never changed"), (12, "elsewhere")]), "first")
+    with unreadable(tmp_path.glob("*/*/ten=1/*.parquet")):
+        for number in range(10):
+            table.write(frame(spark, SCHEMA, [(number % 2, f"v{number}")]), f"load{number}")
+        table.write(frame(spark, SCHEMA, [(2, "repeated")]), "first")
+        assert_rows(table.lookup(frame(spark, "id int", [(1,), (5,), (25,)])), [(1, "v9")])
+    assert_rows(table.read(), [(0, "v8"), (1, "v9"), (2, "never changed"), (12, "elsewhere")])
+    assert_rows(table.stored_rows(["0"]).select("version").distinct(), [(9,), (10,), (11,), (12,)])
+
+
+def test_an_order_event_reads_only_its_own_bucket_and_survives_an_interruption(spark, tmp_path, monkeypatch):
+    statuses = OrderStatusTable(spark, str(tmp_path))
+    statuses.apply(frame(spark, ORDER_EVENTS, [(order, order << 20, "create", 0) for order in range(40)]), "old")
+    payment = frame(spark, ORDER_EVENTS, [(50, 7 << 20, "pay", 60)])
+    (own,) = statuses.table.parts.of(payment)
+    with unreadable(file for file in tmp_path.glob("statuses/**/*.parquet") if f"bucket={own}" not in str(file)):
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="outage"):
+            fail_to_publish(patch, "/open/version")
+            statuses.apply(payment, "new")
+        statuses.apply(payment, "new")
+    statuses.apply(frame(spark, ORDER_EVENTS, [(51, 0, "modify", 900)]), "later")
+    assert_rows(statuses.read().groupBy("status", "pays").count(), [("success", 1, 1), ("timeout", 0, 39)])
 
 
 def test_view_counts_merge_once_even_if_interrupted(spark, tmp_path, monkeypatch):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,6 +35,9 @@ class Location:
         entries = self._files.listStatus(self._hadoop_path) if self.exists() else ()
         return [entry.getPath().getName() for entry in entries]
 
+    def set_modified(self, epoch_seconds: int) -> None:
+        self._files.setTimes(self._hadoop_path, 1000 * epoch_seconds, -1)
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._hadoop_path)
 
@@ -49,6 +53,12 @@ class Location:
         finally:
             stream.close()
 
+    def remember(self, first_value: str | int | None) -> str | int | None:
+        """The value in this JSON file, which is created with ``first_value`` if it is not there yet."""
+        if not self.exists():
+            self.write_text(json.dumps(first_value))
+        return json.loads(self.read_text())
+
     def write_text(self, text: str) -> None:
         self.write_bytes(text.encode())
 

@@ -96,16 +96,20 @@ def hop_counts(edges: DataFrame, start: object) -> DataFrame:
     edges = stored(edges.select("src", "dst", F.lit(1).alias("hops")), "edges")
     nodes = stored(_nodes(edges), "nodes")
     staying = nodes.select("node", F.col("node").alias("dst"), F.lit(0))
-    depth, hops, follows, target = F.col("depth"), F.col("hops"), same_key("node", "src"), F.col("dst").alias("node")
+    depth, hops, target = F.col("depth"), F.col("hops"), F.col("dst").alias("node")
+    # Only a node whose depth has just changed has news for its neighbours.
+    changed = ~depth.eqNullSafe(F.col("before"))
+    follows = same_key("node", "src") & (changed | (hops == 0))
     fewest, before = F.min(depth + hops).alias("depth"), F.min(F.when(hops == 0, depth)).alias("before")
 
     reached = nodes.where(F.col("node") == start).withColumn("depth", F.lit(0))
     while True:
-        steps = edges.union(staying)
+        # Halving gives settled nodes new edges, so every node takes part in the first step of a pass.
+        steps, reached = edges.union(staying), reached.withColumn("before", F.lit(None).cast("int"))
         for _ in range(STEPS_PER_PASS):
             reached = reached.join(steps, follows).groupBy(target).agg(fewest, before)
         reached = stored(reached, "reached")
-        if reached.where(~depth.eqNullSafe(F.col("before"))).isEmpty():
+        if reached.where(changed).isEmpty():
             return nodes.join(reached, "node", "left").drop("before")
         edges = stored(_halve_chains(edges, start), "edges")
 

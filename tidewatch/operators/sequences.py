@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions.times import shifted
-from tidewatch.operators.timeline import OWN, PIECE, Timeline, with_context, without_heavy_copies
+from tidewatch.operators.timeline import OWN, PIECE, Timeline, with_context
 from tidewatch.streaming.slices import Rows, by_slice
 
 
@@ -52,7 +52,7 @@ def moves(events: DataFrame, timeline: Timeline, value: str, gap: int) -> DataFr
     needed = events.select(*dict.fromkeys([*timeline.key, *timeline.order, value]))
     any_two = {"before": F.lit(True), "after": F.lit(True)}
     return (
-        consecutive(without_heavy_copies(needed), timeline, any_two, gap, inclusive=True)
+        consecutive(needed.distinct(), timeline, any_two, gap, inclusive=True)
         .select(*timeline.key, F.col(f"before.{value}").alias("src"), F.col(f"after.{value}").alias("dst"))
         .where(F.col("src") != F.col("dst"))
     )

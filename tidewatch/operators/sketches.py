@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.operators.windows import Windows
-from tidewatch.streaming.slices import Rows, by_slice
+from tidewatch.streaming.slices import Rows, when_complete
 
 # HyperLogLog sketches have 2**13 registers: 8 KB at most, and a standard error of about 1.2%.
 SKETCH_BITS = 13
@@ -46,7 +46,7 @@ def estimated_distinct(events: DataFrame, value: str, windows: Windows) -> Rows:
         .agg(F.count("*").alias("cnt"), distinct_sketch(value).alias("sketch"))
         .select(F.window_time("pane").alias("ts"), "cnt", "sketch")
     )
-    estimates = by_slice(panes, merge, "ts", windows.size - windows.slide, default_step=windows.slide)
+    estimates = when_complete(panes, merge, "ts", windows.size - windows.slide, default_step=windows.slide)
     return estimates.select("window_end", "cnt", F.hll_sketch_estimate("sketch").alias("estimate"))
 
 

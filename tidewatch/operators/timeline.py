@@ -6,7 +6,8 @@ about the others (their nearest rows, or a running total) is computed from the h
 to it. Results are exactly those of the uncut window, and the events are still shuffled only once.
 
 Choosing the cuts takes one narrow scan, which runs when an operator is called. It decides only where the
-work is divided: every row takes part in the result.
+work is divided: every row takes part in the result. If a key is cut, what its pieces need takes another
+scan, so an analysis that chains several of these operators stores its narrow input first.
 """
 
 from __future__ import annotations
@@ -36,7 +37,8 @@ HOT_DRAWS = 3
 class Timeline:
     """Which rows belong together (``key``) and how they are ordered (``order``); none of these may be null.
 
-    A DataFrame has no arrival order, so events of the same instant need a tie-breaking column.
+    A DataFrame has no arrival order, so events of the same instant need a tie-breaking column. Rows that
+    are equal in both cannot be cut apart, so merge copies first in a feed that can have many.
     """
 
     key: tuple[str, ...]
@@ -52,16 +54,9 @@ class Timeline:
         return Window.partitionBy(*self.key, *also_by).orderBy(*map(direction, self.order))
 
 
-def without_heavy_copies(rows: DataFrame) -> DataFrame:
-    """Add ``copies``, the number of equal rows that a row stands for, merging them only if that is needed.
-
-    Equal rows cannot be cut apart. If any row is repeated often enough to fill several pieces, all equal
-    rows are merged; otherwise that shuffle is saved and every row stands for itself.
-    """
-    drawn = rows.sample(1 / _piece_rows(rows), seed=0).groupBy(*rows.columns).agg(F.count("*").alias("draws"))
-    if drawn.where(F.col("draws") >= HOT_DRAWS).count():
-        return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    return rows.withColumn("copies", F.lit(1).cast("bigint"))
+def piece_rows(rows: DataFrame) -> int:
+    """The number of rows that one task should sort for one key."""
+    return int(rows.sparkSession.conf.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
 
 
 def with_context(events: DataFrame, timeline: Timeline, kind: Column, depth: int = 1) -> DataFrame:
@@ -96,6 +91,11 @@ def running_max(events: DataFrame, timeline: Timeline, value: Column, name: str)
     return _running(events, timeline, value, name, F.max, F.greatest)
 
 
+def running_min(events: DataFrame, timeline: Timeline, value: Column, name: str) -> DataFrame:
+    """Add ``name``: the least ``value`` of the timeline up to and including the row's position."""
+    return _running(events, timeline, value, name, F.min, F.least)
+
+
 def running_sum(events: DataFrame, timeline: Timeline, value: Column, name: str) -> DataFrame:
     """Add ``name``: the sum of the non-null ``value`` up to and including the row's position."""
     return _running(events, timeline, value, name, F.sum, lambda earlier, local: F.zeroifnull(earlier) + local)
@@ -158,7 +158,7 @@ def _cut_points(keyed: DataFrame, timeline: Timeline) -> DataFrame:
     draw = F.xxhash64(*timeline.key, *timeline.order)
     candidate = F.struct(draw.alias("draw"), "_key_hash", F.struct(*timeline.order).alias("position"))
     return (
-        keyed.where(draw <= (2**64 - 1) // _piece_rows(keyed) - 2**63)
+        keyed.where(draw <= (2**64 - 1) // piece_rows(keyed) - 2**63)
         .groupBy(F.pmod(draw, F.lit(MAX_CUTS)))
         .agg(F.min(candidate).alias("cut"))
         .groupBy("cut._key_hash")
@@ -166,7 +166,3 @@ def _cut_points(keyed: DataFrame, timeline: Timeline) -> DataFrame:
         .withColumn(LAST_PIECE, F.size("_cuts"))
         .where(F.col(LAST_PIECE) >= HOT_DRAWS)
     )
-
-
-def _piece_rows(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.times import period, period_start, shifted, slices
 from tidewatch.session import shuffle_width
-from tidewatch.streaming.slices import SLICE, HeldStream, Rows
+from tidewatch.streaming.slices import HeldStream, Rows
 
 # A run's first and last window.
 FIRST = "first_window"
@@ -32,6 +32,7 @@ LEAVES = "_leaves"
 
 # Trailing counts repeat one look-back at the start of each slice, which is this many look-backs long.
 LOOK_BACKS_PER_SLICE = 8
+SLICE = "_slice"
 
 
 @dataclass(frozen=True)
@@ -172,26 +173,30 @@ def _spans(
 ) -> Rows:
     """Count events by ``grouping`` and ``marks``: the numbers of the windows at which their effect changes.
 
-    No event has an effect on windows that end more than ``lasting`` seconds after it.
+    No event has an effect on windows that end more than ``lasting`` seconds after it. A stream keeps one
+    count per group and pane until the pane closes, however many windows that pane lies in.
     """
+    span, cnt = [*grouping, *marks], F.sum("cnt").alias("cnt")
+    marked = events.withColumns({**marks, "cnt": F.col(weight) if weight else F.lit(1)})
+    marked = marked.where(F.col(ENTERS) < F.col(LEAVES))
+    if not events.isStreaming:
+        return marked.groupBy(*span).agg(cnt)
 
-    def counted(rows: DataFrame, *also_by: str) -> DataFrame:
-        return rows.groupBy(*also_by, *grouping, *marks).agg((F.sum(weight) if weight else F.count("*")).alias("cnt"))
+    # The aggregation drops an event whose pane has closed, but it still counts in its open windows. So all
+    # events also pass beside it, and just those that it dropped are picked out when the batch is settled.
+    closed = marked.groupBy(windows.pane("ts"), *span).agg(cnt).select(*span, "cnt", F.lit(0).alias("_pane"))
+    passing = marked.select(*span, "cnt", windows.first_holding("ts"))
 
-    marked = events.withColumns(dict(marks)).where(F.col(ENTERS) < F.col(LEAVES))
-    if not events.isStreaming:
-        return counted(marked)
+    def settle(batch: DataFrame, watermark: int) -> DataFrame:
+        return batch.where(F.col("_pane") <= watermark // windows.slide).groupBy(*span).agg(cnt)
 
-    def hold(step: int, _may_be_late: bool) -> DataFrame:
+    def finish(kept: DataFrame, since: int, until: int) -> DataFrame:
         # A slice stands for the windows that end in it, and marks outside of those move to its edges.
-        # Windows are independent, so a late event may count in the slices that are still open.
-        per_slice = max(step // windows.slide, 1)
-        sliced = marked.withColumn(SLICE, slices("ts", per_slice * windows.slide, lasting - windows.slide))
-        beyond = windows.first_holding(f"{SLICE}.end")
-        clipped = {name: F.least(F.greatest(name, beyond - per_slice), beyond) for name in marks}
-        return counted(sliced.withColumns(clipped), SLICE).drop(SLICE)
-
-    return HeldStream(hold, lambda released: released, default_step=windows.slide)
+        first, beyond = (F.lit(second // windows.slide + 1) for second in (since, until))
+        touching = kept.where((F.col(ENTERS) < beyond) & (F.greatest(*marks) > first))
+        return touching.withColumns({name: F.least(F.greatest(name, first), beyond) for name in marks})
+
+    return HeldStream(closed.union(passing), finish, lasting, windows.slide, settle)
 
 
 def _turnover(spans: DataFrame, key: Sequence[str], value: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Jobs that land the feeds in typed tables, partitioned by the day of the event.
+"""Jobs that land the feeds in typed tables, partitioned by the day or hour of the event.
 
 The checkpoint remembers which files are loaded, so a rerun adds no rows and picks up only new files.
 Whatever cannot be loaded is kept, unchanged, in ``<output>/quarantine``.
@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.functions.nulls import present
-from tidewatch.sinks.tables import KeyedTable, Table, days_of
-from tidewatch.sources.feeds import ACCESS_LOG_LINES, BEHAVIOR_LINES, LOGINS, ORDER_EVENTS, Feed
+from tidewatch.sinks.tables import KeyedTable, Parts, Table
+from tidewatch.sources.feeds import ACCESS_LOG_LINES, BEHAVIOR_LINES, LOGINS, ORDER_EVENTS, Feed, with_ts
 from tidewatch.sources.files import numbered_lines, with_places
 from tidewatch.sources.lines import REQUEST_LINE, SHOP_LINE, LineLayout
 from tidewatch.streaming.job import StreamJob, StreamSettings
@@ -19,6 +19,7 @@ from tidewatch.streaming.job import StreamJob, StreamSettings
 LEDGER_SCHEMA = """
     file_name string, total_lines bigint, valid_lines bigint, first_bad_line bigint, min_ts timestamp, max_ts timestamp
 """
+LEDGER_BUCKETS = 16
 
 
 class InvalidLine(ValueError):
@@ -59,21 +60,19 @@ def land_shop_messages(spark: SparkSession, source: str, output: str, settings:
     """Store each event of the shop's message stream once in ``<output>/events``, however often it is resent.
 
     A copy may come any time later, so a watermark cannot bound what has to be remembered. The table is
-    the memory instead, and a micro-batch is compared only with the days on which its own events fall.
+    the memory instead, and a micro-batch is compared only with the hours in which its own events fall.
     """
     job = StreamJob(spark, settings)
     lines = job.read_feed(BEHAVIOR_LINES, source)
-    events = Table(spark, f"{output}/events", SHOP_LINE.accepted(lines, "seq").schema, daily_by="ts")
+    events = Table(spark, f"{output}/events", SHOP_LINE.accepted(lines, "seq").schema, Parts.hours("ts"))
     quarantine = Table(spark, f"{output}/quarantine", SHOP_LINE.rejected(lines).schema)
     identity = [name for name in events.schema.names if name != "seq"]
 
     def land(batch: DataFrame, load: str) -> None:
-        valid = SHOP_LINE.accepted(batch, "seq")
-        new = valid.groupBy(*identity).agg(F.min("seq").alias("seq"))
-        if events.latest_version():
-            new = new.join(events.read(days_of(valid, "ts")), identity, "left_anti")
-        events.write(new, load)
-        quarantine.write(SHOP_LINE.rejected(batch), load)
+        with SHOP_LINE.sorted_out(batch, "seq") as (valid, invalid):
+            new = valid.groupBy(*identity).agg(F.min("seq").alias("seq"))
+            events.write(new.join(events.read(events.parts.of(valid)), identity, "left_anti"), load, regroup=True)
+            quarantine.write(invalid, load)
 
     job.for_each_input("events", lines, land)
     job.run()
@@ -91,9 +90,10 @@ def load_logs_with_ledger(
     """
     job = StreamJob(spark, settings)
     shape, place = spark.createDataFrame([], ACCESS_LOG_LINES.schema), ("file_name", "line_no")
-    requests = Table(spark, f"{output}/requests", REQUEST_LINE.accepted(shape, *place).schema, daily_by="ts")
+    requests = Table(spark, f"{output}/requests", REQUEST_LINE.accepted(shape, *place).schema, Parts.days("ts"))
     quarantine = Table(spark, f"{output}/quarantine", REQUEST_LINE.rejected(shape).schema)
-    ledger = KeyedTable(spark, f"{output}/ledger", LEDGER_SCHEMA, key=["file_name"])
+    buckets = Parts("bucket", F.pmod(F.xxhash64("file_name"), F.lit(LEDGER_BUCKETS)))
+    ledger = KeyedTable(spark, f"{output}/ledger", LEDGER_SCHEMA, ["file_name"], buckets)
 
     def land(batch: DataFrame, load: str) -> None:
         lines = numbered_lines(batch) if text else batch
@@ -119,7 +119,7 @@ def load_logs_with_ledger(
 
 def _load_text(job: StreamJob, layout: LineLayout, source: str, output: str, name: str, strict: bool) -> Table:
     lines = job.read_lines(source)
-    typed = Table(job.spark, f"{output}/{name}", layout.accepted(lines).schema, daily_by="ts")
+    typed = Table(job.spark, f"{output}/{name}", layout.accepted(lines).schema, Parts.days("ts"))
     quarantine = Table(job.spark, f"{output}/quarantine", layout.rejected(lines).schema)
 
     def land(batch: DataFrame, load: str) -> None:
@@ -135,15 +135,18 @@ def _load_text(job: StreamJob, layout: LineLayout, source: str, output: str, nam
 
 
 def _load_events(job: StreamJob, feed: Feed, key: str, source: str, output: str) -> Table:
-    feed.check(job.spark.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(source).schema)
-    rows = job.read_feed(feed, source)
-    events = Table(job.spark, f"{output}/events", rows.drop("event_time").schema, daily_by="ts")
+    """A file that does not fit the feed's schema fails the job before anything of its micro-batch is written."""
+    typed = with_ts(job.spark.createDataFrame([], feed.schema)).drop("event_time")
+    events = Table(job.spark, f"{output}/events", typed.schema, Parts.days("ts"))
     quarantine = Table(job.spark, f"{output}/quarantine", feed.schema)
 
-    def land(batch: DataFrame, load: str) -> None:
+    def land(files: DataFrame, load: str) -> None:
+        if not (paths := [file.path for file in files.collect()]):
+            return
+        batch = feed.read_checked(job.spark, paths)
         events.write(batch.where(present(key, "ts")), load)
         quarantine.write(batch.where(~present(key, "ts")), load)
 
-    job.for_each_input("events", rows, land)
+    job.for_each_input("events", job.watch_files(source), land)
     job.run()
     return events

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.times import HOUR, MINUTE, seconds_between
 from tidewatch.sources.lines import REQUEST_LINE, SHOP_LINE
-from tidewatch.streaming.clock import counted_with_clock
+from tidewatch.streaming.clock import clocked
 
 CANDIDATE_DELAYS = (0, 2, MINUTE, 15 * MINUTE, HOUR)
 
@@ -29,16 +29,21 @@ def rejected_lines(shop_lines: DataFrame, web_lines: DataFrame) -> DataFrame:
 def lateness_profile(feeds: Mapping[str, DataFrame], delays: Sequence[int] = CANDIDATE_DELAYS) -> DataFrame:
     """For each named feed and candidate delay, the rows that a job waiting that long would find late.
 
-    A row's lateness is how many seconds it lags behind the newest row that had arrived by then.
+    A row's lateness is how many seconds it lags behind the newest row that had arrived by then. A feed
+    may have a column ``copies``, with the number of equal rows that each row stands for.
     """
-    tagged = (rows.select(F.lit(name).alias("feed"), "seq", "ts") for name, rows in feeds.items())
+    once = F.lit(1).cast("bigint").alias("copies")
+    tagged = (
+        rows.select(F.lit(name).alias("feed"), "seq", "ts", "copies" if "copies" in rows.columns else once)
+        for name, rows in feeds.items()
+    )
     lateness, copies = seconds_between("ts", "clock"), F.col("copies")
     by_delay = [
         F.struct(F.lit(delay).alias("delay_seconds"), F.sum(copies * (lateness > delay).cast("int")).alias("late_rows"))
         for delay in delays
     ]
     return (
-        counted_with_clock(reduce(DataFrame.union, tagged), "feed")
+        clocked(reduce(DataFrame.union, tagged), "feed")
         .groupBy("feed")
         .agg(
             F.sum(copies).alias("total_rows"),

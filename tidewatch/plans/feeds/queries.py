@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tidewatch.plans.feeds import jobs, quality
 from tidewatch.session import stored
 from tidewatch.sources.feeds import ACCESS_LOG_LINES, BEHAVIOR_LINES, CLICKSTREAM, LOGINS, ORDER_EVENTS
-from tidewatch.streaming.replay import replay_job
+from tidewatch.sources.lines import SHOP_LINE
+from tidewatch.streaming.clock import with_copies
+from tidewatch.streaming.replay import Recording, replay_job
 
 
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,8 +21,8 @@ def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far out of order each feed arrives, for choosing the allowed lateness of its jobs."""
-    feeds = (CLICKSTREAM, LOGINS, ORDER_EVENTS)
-    return quality.lateness_profile({feed.name: feed.read(spark, data_dir) for feed in feeds})
+    feeds = {feed.name: feed.read(spark, data_dir).select("seq", "ts") for feed in (CLICKSTREAM, LOGINS, ORDER_EVENTS)}
+    return quality.lateness_profile(feeds | {CLICKSTREAM.name: with_copies(feeds[CLICKSTREAM.name])})
 
 
 def event_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +37,7 @@ def event_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_clickstream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed table landed from the shop's message stream, with each event once."""
-    return replay_job(spark, jobs.land_shop_messages, BEHAVIOR_LINES.path(data_dir))
+    return replay_job(spark, jobs.land_shop_messages, Recording.of(BEHAVIOR_LINES, data_dir, SHOP_LINE))
 
 
 def stream_access_log_file_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

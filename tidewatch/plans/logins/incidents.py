@@ -23,11 +23,11 @@ def daily_alert_summary(logins: DataFrame) -> DataFrame:
     def tagged(rows: DataFrame, kind: str, ts: Column) -> DataFrame:
         return rows.select(utc_day(ts).alias("alert_day"), "user_id", F.lit(kind).alias("kind"))
 
-    began = F.timestamp_seconds("first_time")
+    logins, began = stored(attempts(logins), "attempts"), F.timestamp_seconds("first_time")
     alerted = (
         tagged(fail_bursts(logins), "bursts", began)
         .union(tagged(fail_pairs(logins), "pairs", began))
-        .union(tagged(attempts(logins).where(failed()), "failures", F.col("ts")))
+        .union(tagged(logins.where(failed()), "failures", F.col("ts")))
         .groupBy("alert_day", "user_id")
         .agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in ("bursts", "pairs", "failures")))
         .withColumn("alerts", F.col("bursts") + F.col("pairs"))
@@ -63,7 +63,7 @@ def buys_after_alerts(logins: DataFrame, clicks: DataFrame, within: int = HOUR)
         .withColumn("is_buy", F.lit(False))
         .unionByName(purchases.withColumn("is_buy", F.lit(True)), allowMissingColumns=True)
     )
-    return by_slice(both, match, "bought_at", within + TOO_QUICK, looked_back_on=~is_buy, merge_copies=True)
+    return by_slice(both, match, "bought_at", within + TOO_QUICK, merge_copies=True)
 
 
 def alerted_address_traffic(logins: DataFrame, requests: DataFrame, around: int = 10 * MINUTE) -> DataFrame:

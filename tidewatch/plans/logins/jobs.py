@@ -44,7 +44,7 @@ def alert_on_bursts_as_they_arrive(spark: SparkSession, source: str, output: str
     """Detect bursts of failed logins, waiting for no late attempt.
 
     Deadlines expire by the arrival clock. A late failure is not dropped: it joins whatever failures of
-    its account are pending when it arrives. Files must appear in ``seq`` order.
+    its account are pending when it arrives. The job fails if files do not appear in ``seq`` order.
     """
     job = StreamJob(spark, settings)
     arrivals = with_clock(job, job.read_feed(LOGINS, source).drop("event_time"))

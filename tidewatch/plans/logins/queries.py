@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewatch.plans.logins import detectors, incidents, jobs, models
+from tidewatch.plans.logins import backtest, detectors, incidents, jobs, models
 from tidewatch.sources.feeds import ACCESS_LOG, ACCOUNT_REVIEWS, CLICKSTREAM, LOGINS
 from tidewatch.streaming.replay import Recording, replay, replay_job
 
@@ -34,6 +34,11 @@ def login_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return incidents.daily_alert_summary(LOGINS.read(spark, data_dir))
 
 
+def login_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sixteen variants of the burst rule, each with its alerts, precision and recall against the reviewed accounts."""
+    return backtest.burst_rule_scores(LOGINS.read(spark, data_dir), ACCOUNT_REVIEWS.read(spark, data_dir))
+
+
 def alerted_ip_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each alerted address requested within ten minutes of its alerts."""
     return incidents.alerted_address_traffic(LOGINS.read(spark, data_dir), ACCESS_LOG.read(spark, data_dir))
@@ -46,17 +51,17 @@ def login_attack_rings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def login_fail_bursts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that the burst job writes from the login stream."""
-    return replay_job(spark, jobs.alert_on_fail_bursts, Recording(LOGINS.path(data_dir)))
+    return replay_job(spark, jobs.alert_on_fail_bursts, Recording.of(LOGINS, data_dir))
 
 
 def login_fail_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that the job for back-to-back failures writes from the login stream."""
-    return replay_job(spark, jobs.alert_on_fail_pairs, Recording(LOGINS.path(data_dir)))
+    return replay_job(spark, jobs.alert_on_fail_pairs, Recording.of(LOGINS, data_dir))
 
 
 def stream_login_bursts_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streamed bursts when a late failure joins the failures that are pending as it arrives."""
-    return replay_job(spark, jobs.alert_on_bursts_as_they_arrive, LOGINS.path(data_dir))
+    return replay_job(spark, jobs.alert_on_bursts_as_they_arrive, Recording.of(LOGINS, data_dir))
 
 
 def stream_ip_fail_bursts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,3 +94,21 @@ nearby AS (
 SELECT ip, alerts, coalesce(requests, 0) AS requests, coalesce(urls, 0) AS urls
 FROM (SELECT ip, count(*) AS alerts FROM raised GROUP BY ip) LEFT JOIN nearby USING (ip)
 """
+
+_BURSTS_BY_DEADLINE = " UNION ALL ".join(
+    f"SELECT {within} AS waited, user_id, failures FROM {_bursts('user_id', within, 2)}" for within in (2, 10, 60, 600)
+)
+
+BURST_RULE_SCORES = f"""
+SELECT within_seconds, min_failures, count(user_id) AS alerts, count(DISTINCT user_id) AS accounts,
+       count(DISTINCT user_id) FILTER (abused = 1) AS caught,
+       count(DISTINCT user_id) FILTER (abused = 0) AS false_alarms,
+       all_abused - caught AS missed, caught / nullif(caught + false_alarms, 0) AS alert_precision,
+       caught / nullif(all_abused, 0) AS alert_recall
+FROM (SELECT unnest([2, 10, 60, 600]) AS within_seconds)
+CROSS JOIN (SELECT unnest([2, 3, 5, 10]) AS min_failures)
+CROSS JOIN (SELECT count(*) AS all_abused FROM account_reviews WHERE abused = 1)
+LEFT JOIN (FROM ({_BURSTS_BY_DEADLINE}) LEFT JOIN account_reviews USING (user_id))
+  ON waited = within_seconds AND failures >= min_failures
+GROUP BY within_seconds, min_failures, all_abused
+"""

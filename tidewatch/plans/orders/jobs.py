@@ -7,13 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewatch.plans.orders.notices import OrderNotices
 from tidewatch.plans.orders.payments import PAYMENT_LIMIT, SUCCESS, TIMEOUT, order_outcomes, timeout_rates
 from tidewatch.plans.orders.status import OrderStatusTable
 from tidewatch.session import cached
 from tidewatch.sinks.tables import Table
 from tidewatch.sources.feeds import ORDER_EVENTS
 from tidewatch.streaming.clock import with_clock
-from tidewatch.streaming.job import StreamJob, StreamSettings
+from tidewatch.streaming.job import StreamJob, StreamSettings, Until
 
 OUTCOME_SCHEMA = "create_seq bigint, order_id bigint, outcome string, created_at timestamp, deadline timestamp"
 
@@ -53,6 +54,20 @@ def route_orders(spark: SparkSession, source: str, output: str, settings: Stream
     return tables
 
 
+def announce_orders(spark: SparkSession, source: str, output: str, settings: StreamSettings) -> Table:
+    """Log each order's outcome in the micro-batch that shows it, and a correction if a late payment overturns it.
+
+    Nothing is waited for and no event is too late. The job fails if files do not appear in ``seq`` order.
+    """
+    job = StreamJob(spark, settings)
+    notices = OrderNotices(job, output)
+    job.for_each_input("notices", job.read_feed(ORDER_EVENTS, source), notices.announce)
+    job.run()
+    if settings.until is Until.END_OF_INPUT:
+        notices.close("end-of-input")
+    return notices.log
+
+
 def track_order_status(spark: SparkSession, source: str, output: str, settings: StreamSettings) -> OrderStatusTable:
     """Keep a table with each order's current payment status up to date. No event is too late for it."""
     job = StreamJob(spark, settings)
@@ -79,7 +94,7 @@ def decide_orders_as_they_arrive(spark: SparkSession, source: str, output: str,
     """Label orders paid or timed out, waiting for no late event.
 
     An event older than any that arrived before it is dropped, so a late payment turns a success into a
-    timeout. Files must appear in ``seq`` order.
+    timeout. The job fails if files do not appear in ``seq`` order.
     """
     job = StreamJob(spark, settings)
     arrivals = with_clock(job, job.read_feed(ORDER_EVENTS, source).drop("event_time"))

@@ -36,19 +36,24 @@ def approx_pay_wait_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_timeout_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both outputs of the job that separates paid from timed-out orders on the order stream."""
-    return replay_job(spark, jobs.route_orders, Recording(ORDER_EVENTS.path(data_dir)))
+    return replay_job(spark, jobs.route_orders, Recording.of(ORDER_EVENTS, data_dir))
+
+
+def order_notices_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of outcomes and corrections that the notice job writes from the order stream."""
+    return replay_job(spark, jobs.announce_orders, Recording.of(ORDER_EVENTS, data_dir))
 
 
 def stream_order_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of each order's payment status, as kept from the order stream."""
-    return replay_job(spark, jobs.track_order_status, ORDER_EVENTS.path(data_dir))
+    return replay_job(spark, jobs.track_order_status, Recording.of(ORDER_EVENTS, data_dir))
 
 
 def stream_order_timeout_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed share of orders that time out, per sliding hour."""
-    return replay_job(spark, jobs.watch_timeout_rate, Recording(ORDER_EVENTS.path(data_dir)))
+    return replay_job(spark, jobs.watch_timeout_rate, Recording.of(ORDER_EVENTS, data_dir))
 
 
 def stream_order_outcomes_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streamed order outcomes when events that arrive behind the stream's clock are dropped."""
-    return replay_job(spark, jobs.decide_orders_as_they_arrive, ORDER_EVENTS.path(data_dir))
+    return replay_job(spark, jobs.decide_orders_as_they_arrive, Recording.of(ORDER_EVENTS, data_dir))

@@ -38,6 +38,21 @@ WITH punctual AS (FROM order_events QUALIFY event_time = max(event_time) OVER (O
 SELECT create_seq, order_id, outcome FROM creations
 """
 
+ORDER_NOTICES = f"""
+WITH {CREATIONS},
+firsts AS (
+    SELECT create_seq, order_id,
+           (SELECT min(greatest(seq, create_seq)) FROM steps
+            WHERE steps.order_id = made.order_id AND event_type = 'pay' AND steps.place > made.place
+              AND event_time < create_time + 900) AS paid_at,
+           (SELECT min(greatest(seq, create_seq)) FROM steps WHERE event_time >= create_time + 900) AS expired_at
+    FROM creations AS made)
+SELECT create_seq, order_id, 'timeout' AS outcome, expired_at AS trigger_seq, false AS corrects
+FROM firsts WHERE paid_at IS NULL OR expired_at < paid_at
+UNION ALL SELECT create_seq, order_id, 'success', paid_at, coalesce(expired_at < paid_at, false)
+FROM firsts WHERE paid_at IS NOT NULL
+"""
+
 TIMED_OUT_ORDERS = f"""
 WITH {CREATIONS}
 SELECT create_seq, order_id, create_time + 900 AS deadline, waited - 900 AS overdue_seconds

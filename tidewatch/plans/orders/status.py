@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewatch.locations import Location
 from tidewatch.plans.orders.payments import PAYMENT_LIMIT, SUCCESS, TIMEOUT, is_create, is_pay, order_steps
-from tidewatch.sinks.tables import KeyedTable
+from tidewatch.session import cached, shuffle_width
+from tidewatch.sinks.tables import KeyedTable, Parts, Table
 
 OPEN = "open"
 NO_CREATE = "no_create"
@@ -16,36 +18,44 @@ SCHEMA = """
     order_id bigint, status string, creates bigint, pays bigint,
     last_event struct<time: bigint, seq: bigint, event_type: string>,
     last_create struct<time: bigint, seq: bigint>,
-    later_pays array<struct<time: bigint, seq: bigint>>,
-    as_of bigint
+    later_pays array<struct<time: bigint, seq: bigint>>
 """
 
+# Orders whose ids differ in only this many low bits share a bucket, so that recent orders lie in few buckets.
+NEIGHBOUR_BITS = 16
+
 
 class OrderStatusTable:
-    """One row per order, following its last creation: ``open``, ``success``, ``timeout`` or ``no_create``."""
+    """One row per order, following its last creation: ``open``, ``success``, ``timeout`` or ``no_create``.
+
+    ``<path>/statuses`` is divided into buckets of orders, one per shuffle partition of the session that first
+    wrote it. ``<path>/open`` lists the deadlines still running after each load. So a load reads and writes
+    only the buckets of its own orders and of those that it lets expire.
+    """
 
     def __init__(self, spark: SparkSession, path: str, within: int = PAYMENT_LIMIT) -> None:
-        self.table = KeyedTable(spark, path, SCHEMA, key=["order_id"])
+        self.deadlines = Table(spark, f"{path}/open", "order_id bigint, deadline bigint")
+        buckets = Location(spark, f"{path}/buckets.json").remember(shuffle_width(spark))
+        bucket = F.pmod(F.xxhash64(F.shiftright("order_id", NEIGHBOUR_BITS)), F.lit(buckets))
+        self.table = KeyedTable(spark, f"{path}/statuses", SCHEMA, ["order_id"], Parts("bucket", bucket))
         self.within = within
 
     def apply(self, order_events: DataFrame, load: str) -> None:
         """Upsert the orders that have new events, and the open ones whose deadline those events pass."""
-        if self.table.has(load):
+        if self.deadlines.has(load):
             return
         steps = order_steps(order_events).withColumn("time", F.unix_seconds("ts"))
-        now = steps.agg(F.max("time")).first()[0]
-        if now is None:
-            return
-        parts = self._summaries(steps)
-        if self.table.latest_version():
-            before = self.table.read_latest_load().agg(F.max("as_of")).first()[0]
-            now = max(now, before)
-            was_open = self.table.stored_rows().where(F.col("status") == OPEN)
-            due = was_open.where(F.col("last_create.time").between(before + 1 - self.within, now - self.within))
-            affected = steps.select("order_id").union(due.select("order_id")).distinct()
-            parts = parts.unionByName(self.table.lookup(affected).select(*parts.columns))
-        decided = {"status": self._status(now), "as_of": F.lit(now).cast("bigint")}
-        self.table.write(self._merged(parts).withColumns(decided), load)
+        with cached(self._summaries(steps)) as news:
+            if (newest := news.agg(F.max("last_event.time")).first()[0]) is None:
+                return
+            now, latest = max(newest, self.deadlines.note().get("now", newest)), self.deadlines.latest_version()
+            running = self.deadlines.read_versions([latest] if latest else [])
+            affected = news.select("order_id").union(running.where(F.col("deadline") <= now).select("order_id"))
+            merged = self._merged(news.unionByName(self.table.lookup(affected).select(*news.columns)))
+            self.table.write(merged.withColumn("status", self._status(now)), load, regroup=True)
+        written = self.table.read_load(load)
+        still_open = written.where(F.col("status") == OPEN).select("order_id", self._deadline())
+        self.deadlines.write(running.join(written, "order_id", "left_anti").union(still_open), load, note={"now": now})
 
     def read(self) -> DataFrame:
         return self.table.read().select(

@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewatch.operators.ranking import most_frequent
 from tidewatch.plans.shop.events import views
 from tidewatch.plans.shop.rankings import SLIDING_HOUR, TOP_ITEMS, hot_item_reports
-from tidewatch.sinks.console import print_reports
+from tidewatch.sinks.console import keep_and_print
 from tidewatch.sinks.tables import Table
 from tidewatch.sources.feeds import BEHAVIOR_LINES, CLICKSTREAM
 from tidewatch.sources.lines import SHOP_LINE
 from tidewatch.sources.topics import open_topic
 from tidewatch.streaming.clock import with_clock
+from tidewatch.streaming.intake import valid_events
 from tidewatch.streaming.job import StreamJob, StreamSettings
+from tidewatch.streaming.slices import Rows
 
 # The topic that carries the shop's messages, and the group as which the ranking consumes it.
 TOPIC = "hotitems"
@@ -32,9 +34,7 @@ def report_hot_items(
     """
     job = StreamJob(spark, settings)
     lines = job.read_lines(source) if text else job.read_feed(BEHAVIOR_LINES, source)
-    clicks = job.watermarked(SHOP_LINE.accepted(lines))
-    reports = job.append("reports", hot_item_reports(clicks), f"{output}/reports")
-    job.append("quarantine", SHOP_LINE.rejected(lines), f"{output}/quarantine")
+    reports = job.append("reports", _reports(job, lines, output), f"{output}/reports")
     job.run()
     return reports
 
@@ -67,16 +67,9 @@ def print_live_hot_items(
     Reports are also kept in ``<output>/reports``, and invalid lines in ``<output>/quarantine``.
     """
     job = StreamJob(spark, settings)
-    lines = open_topic(source, topic).subscribe(job, group)
-    results = hot_item_reports(job.watermarked(SHOP_LINE.accepted(lines)))
+    results = _reports(job, open_topic(source, topic).subscribe(job, group), output)
     reports = Table(spark, f"{output}/reports", results.schema)
-
-    def keep_and_print(batch: DataFrame, load: str) -> None:
-        reports.write(batch, load)
-        print_reports(reports.read_load(load), console)
-
-    job.for_each_result("reports", results, keep_and_print)
-    job.append("quarantine", SHOP_LINE.rejected(lines), f"{output}/quarantine")
+    job.for_each_result("reports", results, keep_and_print(reports, console))
     job.run()
     return reports
 
@@ -85,12 +78,16 @@ def rank_items_as_they_arrive(spark: SparkSession, source: str, output: str, set
     """Rank hot items from typed shop events, waiting for no late view.
 
     A window closes as soon as any event at or after its end arrives. A late view still counts in those
-    of its windows that are open. Files must appear in ``seq`` order.
+    of its windows that are open. The job fails if files do not appear in ``seq`` order.
     """
     job = StreamJob(spark, settings)
-    arrivals = with_clock(job, job.read_feed(CLICKSTREAM, source).select("seq", "item_id", "behavior", "ts"))
-    viewed = views(job.watermarked(arrivals, lateness=0), "item_id")
+    clicks = job.read_feed(CLICKSTREAM, source).select("seq", "item_id", "behavior", "ts")
+    viewed = views(job.watermarked(with_clock(job, clicks, merge_copies=True), lateness=0), "item_id")
     top = most_frequent(viewed, "item_id", SLIDING_HOUR, TOP_ITEMS, weight="copies", clock="clock")
     ranking = job.append("ranking", top, output)
     job.run()
     return ranking
+
+
+def _reports(job: StreamJob, lines: DataFrame, output: str) -> Rows:
+    return hot_item_reports(valid_events(job, lines, SHOP_LINE, f"{output}/quarantine", "item_id", "behavior", "ts"))

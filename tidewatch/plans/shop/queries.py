@@ -81,6 +81,11 @@ def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return shoppers.purchase_funnel(CLICKSTREAM.read(spark, data_dir))
 
 
+def items_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules of the form "who buys these also buys that", with their buyers, confidence and lift."""
+    return shoppers.bought_together(CLICKSTREAM.read(spark, data_dir))
+
+
 def approx_category_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's estimated viewers over seven days, combined from stored daily sketches."""
     return categories.category_reach(stored(categories.daily_audiences(CLICKSTREAM.read(spark, data_dir)), "audiences"))
@@ -104,12 +109,12 @@ def hot_items_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hot_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text reports that the hot-item job writes from the stream of raw shop messages."""
-    return replay_job(spark, jobs.report_hot_items, Recording(BEHAVIOR_LINES.path(data_dir), SHOP_LINE))
+    return replay_job(spark, jobs.report_hot_items, Recording.of(BEHAVIOR_LINES, data_dir, SHOP_LINE))
 
 
 def stream_hot_items_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed hot-item ranking when a late view misses the windows that are already closed."""
-    return replay_job(spark, jobs.rank_items_as_they_arrive, CLICKSTREAM.path(data_dir))
+    return replay_job(spark, jobs.rank_items_as_they_arrive, Recording.of(CLICKSTREAM, data_dir))
 
 
 def stream_category_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

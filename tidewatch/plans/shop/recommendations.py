@@ -26,6 +26,7 @@ def recommend_items(clicks: DataFrame, day: int, n: int = 10, neighbours: int =
     is shorter than ``n`` only if the user has seen nearly the whole catalogue.
     """
     history = views(clicks, "user_id", "item_id").where(F.col("ts") < F.timestamp_seconds(F.lit(day * DAY)))
+    history = stored(history.select("user_id", "item_id", "ts", "seq"), "history")
     seen = stored(history.select("user_id", "item_id").distinct(), "seen")
     items = stored(seen.groupBy("item_id").agg(F.count("*").alias("viewers")), "items")
 

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions.nulls import present
 from tidewatch.functions.times import DAY, HOUR, MINUTE, period_start, shifted, utc_day
+from tidewatch.operators.itemsets import association_rules, frequent_sets
 from tidewatch.operators.ranking import top_n
 from tidewatch.operators.sequences import followed_by, moves, nearest_earlier
 from tidewatch.operators.sessions import sessions
-from tidewatch.operators.timeline import Timeline, without_heavy_copies
+from tidewatch.operators.timeline import Timeline
 from tidewatch.plans.shop.events import BUY, CART, VIEW, did, views
 from tidewatch.session import stored
 from tidewatch.streaming.slices import Rows
@@ -91,10 +94,10 @@ def next_viewed_items(clicks: DataFrame, n: int = 5, gap: int = SESSION_GAP) ->
 
 def purchase_funnel(clicks: DataFrame, within: int = HOUR) -> DataFrame:
     """Per item, the users who viewed it, then carted it, then bought it, each step within the time limit."""
-    steps = _item_events(clicks)
+    steps = stored(_item_events(clicks).where(F.col("behavior").isin(VIEW, CART, BUY)).distinct(), "steps")
 
     def soon_after(earlier: DataFrame, behavior: str) -> DataFrame:
-        both = without_heavy_copies(earlier.union(steps.where(did(behavior))))
+        both = earlier.union(steps.where(did(behavior)))
         matched = nearest_earlier(both, BY_USER_AND_ITEM, did(behavior), {"cause": ~did(behavior)})
         return matched.where(F.col("ts") < shifted("cause.ts", within)).select(*steps.columns)
 
@@ -112,6 +115,18 @@ def purchase_funnel(clicks: DataFrame, within: int = HOUR) -> DataFrame:
     )
 
 
+def bought_together(clicks: DataFrame, min_buyers: int = 2, one_in: int = 10_000) -> DataFrame:
+    """Cross-selling rules: how many of those who ever bought the ``given_items`` also bought ``item_id``.
+
+    There is a rule for each member of each set that ``min_buyers``, and ``one_in`` so many of all buyers, bought.
+    """
+    purchases = clicks.where(did(BUY) & present("user_id", "item_id")).select("user_id", "item_id")
+    contents = stored(purchases.distinct().toDF("basket", "item"), "baskets")
+    buyers = contents.select("basket").distinct().count()
+    rules = association_rules(frequent_sets(contents, max(min_buyers, math.ceil(buyers / one_in))), buyers)
+    return rules.withColumnsRenamed({"given": "given_items", "item": "item_id", "baskets": "buyers"})
+
+
 def abandoned_carts(clicks: DataFrame, within: int = 15 * MINUTE) -> Rows:
     """Items put in a cart and not bought by that user in time, from a table or stream."""
     return (

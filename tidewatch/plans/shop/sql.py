@@ -202,6 +202,26 @@ LEFT JOIN {_top_items("item_views")} AS published USING (window_end, rnk)
 WHERE published.item_id IS DISTINCT FROM restated.item_id OR published.cnt IS DISTINCT FROM restated.cnt
 """
 
+CROSS_SELLING_RULES = """
+WITH RECURSIVE bought AS (
+    SELECT DISTINCT user_id, item_id FROM clickstream
+    WHERE behavior = 'buy' AND user_id IS NOT NULL AND item_id IS NOT NULL),
+shop AS (SELECT count(DISTINCT user_id) AS baskets FROM bought),
+held AS (
+    SELECT user_id, [item_id] AS items FROM bought
+    UNION ALL
+    SELECT user_id, list_append(items, item_id) FROM held JOIN bought USING (user_id)
+    WHERE item_id > items[-1] QUALIFY count(*) OVER (PARTITION BY items, item_id) > 1),
+sets AS (SELECT items, count(*) AS buyers FROM held GROUP BY items),
+members AS (
+    SELECT items, buyers, baskets, unnest(items) AS item_id FROM sets, shop
+    WHERE len(items) > 1 AND 10000 * buyers >= baskets),
+rules AS (SELECT *, [other FOR other IN items IF other <> item_id] AS given_items FROM members)
+SELECT given_items, item_id, rules.buyers, rules.buyers / given.buyers AS confidence,
+       confidence / (single.buyers / baskets) AS lift
+FROM rules JOIN sets AS given ON given.items = given_items JOIN sets AS single ON single.items = [item_id]
+"""
+
 # The exact values behind the estimates.
 ITEMS_WITH_ONE_PERCENT = f"""
 SELECT window_end, item_id, (sum(cnt) OVER (PARTITION BY window_end))::BIGINT AS window_views, cnt

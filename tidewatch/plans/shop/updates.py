@@ -6,6 +6,8 @@ has a name, and applying a name twice changes nothing, so an update that was sto
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from tidewatch.operators.windows import Windows
 from tidewatch.plans.shop.events import views
 from tidewatch.plans.shop.rankings import SLIDING_HOUR, TOP_ITEMS
 from tidewatch.session import cached
-from tidewatch.sinks.tables import LOAD, KeyedTable, Table, days_of
+from tidewatch.sinks.tables import LOAD, KeyedTable, Parts, Table
 
 
 class HourlyViewCounts:
@@ -23,7 +25,7 @@ class HourlyViewCounts:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = "item_id bigint, hour_start timestamp, cnt bigint, added bigint"
-        self.table = KeyedTable(spark, path, schema, key=["item_id", "hour_start"], daily_by="hour_start")
+        self.table = KeyedTable(spark, path, schema, ["item_id", "hour_start"], Parts.days("hour_start"))
 
     def merge(self, clicks: DataFrame, load: str) -> None:
         """Add the views in ``clicks``: update the rows they touch and insert the new ones."""
@@ -35,7 +37,7 @@ class HourlyViewCounts:
             self.table.write(new, load, regroup=True)
             return
         with cached(new):
-            before = self.table.lookup(new, days_of(new, "hour_start")).withColumn("added", F.lit(0))
+            before = self.table.lookup(new).withColumn("added", F.lit(0))
             totals = (F.sum(name).alias(name) for name in ("cnt", "added"))
             self.table.write(new.unionByName(before).groupBy(*self.table.key).agg(*totals), load, regroup=True)
 
@@ -50,9 +52,9 @@ class PublishedRanking:
 
     def __init__(self, spark: SparkSession, path: str, windows: Windows = SLIDING_HOUR, n: int = TOP_ITEMS) -> None:
         self.windows, self.n = windows, n
-        self.panes = Table(spark, f"{path}/pane_counts", "item_id bigint, ts timestamp, views bigint", daily_by="ts")
+        self.panes = Table(spark, f"{path}/pane_counts", "item_id bigint, ts timestamp, views bigint", Parts.days("ts"))
         entry = "window_end timestamp, rnk int, old_item_id bigint, old_cnt bigint, item_id bigint, cnt bigint"
-        self.entries = KeyedTable(spark, f"{path}/ranking", entry, key=["window_end", "rnk"])
+        self.entries = KeyedTable(spark, f"{path}/ranking", entry, ["window_end", "rnk"], Parts.days("window_end"))
 
     def apply(self, clicks: DataFrame, load: str) -> None:
         """Count the views in ``clicks``, rank the windows they fall in again, and upsert what changed."""
@@ -64,16 +66,17 @@ class PublishedRanking:
         overlap = self.windows.overlap
         touched = self._around_panes_of(load, 1, overlap).withColumnRenamed("ts", "window_end")
         needed = self._around_panes_of(load, 1 - overlap, overlap - 1)
-        panes = self.panes.read(days_of(needed, "ts")).join(needed, "ts", "left_semi")
+        panes = self.panes.read(self.panes.parts.of(needed)).join(needed, "ts", "left_semi")
         ranking = most_frequent(panes, "item_id", self.windows, self.n, weight="views")
-        published = self.read().withColumnsRenamed({"item_id": "old_item_id", "cnt": "old_cnt"})
+        published = self.read(self.entries.parts.of(touched))
+        published = published.withColumnsRenamed({"item_id": "old_item_id", "cnt": "old_cnt"})
         unchanged = F.col("item_id").eqNullSafe(F.col("old_item_id")) & F.col("cnt").eqNullSafe(F.col("old_cnt"))
         restated = ranking.join(touched, "window_end", "left_semi").join(published, self.entries.key, "left")
         self.entries.write(restated.where(~unchanged), load)
 
-    def read(self) -> DataFrame:
-        """The ranking as it stands."""
-        return self.entries.read().select("window_end", "rnk", "item_id", "cnt")
+    def read(self, days: Collection[str] | None = None) -> DataFrame:
+        """The ranking as it stands, optionally of the windows that end on some UTC ``days`` only."""
+        return self.entries.read(days).select("window_end", "rnk", "item_id", "cnt")
 
     def changes(self, load: str) -> DataFrame:
         """The entries that ``load`` changed, each with what was published before."""

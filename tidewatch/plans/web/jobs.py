@@ -5,20 +5,25 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from tidewatch.plans.web.traffic import hot_url_reports
+from tidewatch.sinks.console import keep_and_print
 from tidewatch.sinks.tables import Table
 from tidewatch.sources.lines import REQUEST_LINE
+from tidewatch.streaming.intake import valid_events
 from tidewatch.streaming.job import StreamJob, StreamSettings
 
 
-def report_hot_urls(spark: SparkSession, source: str, output: str, settings: StreamSettings) -> Table:
+def report_hot_urls(
+    spark: SparkSession, source: str, output: str, settings: StreamSettings, *, echo: bool = False
+) -> Table:
     """Turn log files into a report of the five most requested URLs of ten minutes, every five seconds.
 
     Reports go to ``<output>/reports`` as their windows close, and invalid lines to ``<output>/quarantine``.
+    With ``echo``, the reports are printed as well.
     """
     job = StreamJob(spark, settings)
-    lines = job.read_lines(source)
-    requests = job.watermarked(REQUEST_LINE.accepted(lines))
-    reports = job.append("reports", hot_url_reports(requests), f"{output}/reports")
-    job.append("quarantine", REQUEST_LINE.rejected(lines), f"{output}/quarantine")
+    requests = valid_events(job, job.read_lines(source), REQUEST_LINE, f"{output}/quarantine", "url", "ts")
+    results = hot_url_reports(requests)
+    reports = Table(spark, f"{output}/reports", results.schema)
+    job.for_each_result("reports", results, keep_and_print(reports) if echo else reports.write)
     job.run()
     return reports

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable
 from typing import TextIO
 
 from pyspark.sql import DataFrame
 
+from tidewatch.sinks.tables import Table
+
 
 def print_rows(rows: DataFrame, title: str, count: int) -> None:
     """Print the first ``count`` rows as a table under a title, or nothing if ``count`` is 0."""
@@ -21,3 +24,13 @@ def print_reports(reports: DataFrame, out: TextIO | None = None) -> None:
     for row in reports.orderBy("window_end").select("report").toLocalIterator():
         out.write(row.report)
     out.flush()
+
+
+def keep_and_print(table: Table, out: TextIO | None = None) -> Callable[[DataFrame, str], None]:
+    """A sink that adds text reports to ``table``, and then prints what it has written."""
+
+    def sink(reports: DataFrame, load: str) -> None:
+        table.write(reports, load)
+        print_reports(table.read_load(load), out)
+
+    return sink

@@ -8,41 +8,59 @@ needs a file system with atomic renames, and one writer per table at a time.
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from bisect import bisect_left
-from collections.abc import Collection, Sequence
-from datetime import date
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, StringType, StructType
+from pyspark.sql.types import StructType
 
-from tidewatch.functions.times import utc_day
+from tidewatch.functions.times import HOUR, period, utc_day
 from tidewatch.locations import Location
 
 VERSION = "version"
 LOAD = "load"
-EVENT_DAY = "event_day"
 
+# Small files beside a load's data, which Parquet readers skip.
+NOTE_FILE = "_note.json"
+VERSIONS_FILE = "_versions.json"
 
-def days_of(rows: DataFrame, ts: Column | str) -> list[date]:
-    """The UTC days on which ``ts`` falls, for reading only those partitions. There are 47,482 at most."""
-    return rows.agg(F.collect_set(utc_day(ts))).first()[0]
 
+@dataclass(frozen=True)
+class Parts:
+    """How each load is divided into folders ``<name>=<value>``. There must be few enough values to list them."""
 
-class Table:
-    """An append-only table. Any Parquet reader can read it, and sees its folder levels as extra columns.
+    name: str
+    value: Column
+
+    @classmethod
+    def days(cls, ts: str) -> Parts:
+        return cls("event_day", utc_day(ts))
+
+    @classmethod
+    def hours(cls, ts: str) -> Parts:
+        """Hours since the epoch."""
+        return cls("event_hour", period(ts, HOUR))
+
+    def of(self, rows: DataFrame) -> list[str]:
+        """The parts that ``rows`` fall in, for reading only those."""
+        return rows.agg(F.collect_set(self.value.cast("string"))).first()[0]
 
-    With ``daily_by``, each load is partitioned by the ``event_day`` of that timestamp column.
-    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, daily_by: str | None = None) -> None:
+class Table:
+    """An append-only table. Any Parquet reader can read it, and sees its folder levels as extra columns."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, parts: Parts | None = None) -> None:
         self.spark = spark
         self.location = Location(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.daily_by = daily_by
-        if reserved := {VERSION, LOAD, EVENT_DAY} & set(self.schema.names):
+        self.parts = parts
+        self._levels = {VERSION: "integer", LOAD: "string"} | ({parts.name: "string"} if parts else {})
+        if reserved := set(self._levels) & set(self.schema.names):
             raise ValueError(f"These column names are reserved: {sorted(reserved)}")
         self.location.make_folder()
 
@@ -56,48 +74,66 @@ class Table:
     def has(self, load: str) -> bool:
         return self._version_of(load) is not None
 
-    def write(self, rows: DataFrame, load: str, *, regroup: bool = False) -> None:
+    def write(self, rows: DataFrame, load: str, *, regroup: bool = False, note: Mapping | None = None) -> None:
         """Add ``rows`` under the name ``load``, unless a load of that name is already there.
 
-        ``regroup`` shuffles the rows by day first, so that rows in no time order do not make tiny files.
+        ``regroup`` shuffles the rows by part first, so that rows in no order do not make tiny files.
+        A ``note`` of a few values appears together with the rows.
         """
         if self.has(load):
             return
         rows = rows.select(*self.schema.names)
         writer = rows.write
-        if self.daily_by:
-            rows = rows.withColumn(EVENT_DAY, utc_day(self.daily_by))
-            writer = (rows.hint("rebalance", EVENT_DAY) if regroup else rows).write.partitionBy(EVENT_DAY)
+        if self.parts:
+            rows = rows.withColumn(self.parts.name, self.parts.value)
+            writer = (rows.hint("rebalance", self.parts.name) if regroup else rows).write.partitionBy(self.parts.name)
         staged = self.location / f"_staging/{uuid.uuid4().hex}"
         writer.parquet((staged / f"{LOAD}={load}").path)
-        version = self.latest_version() + 1
-        (self._attempts(load) / str(version)).make_folder()
-        staged.rename_to(self._folder(version))
+        if note is not None:
+            (staged / NOTE_FILE).write_text(json.dumps(note))
+        self._publish(staged, load, self.latest_version() + 1)
 
-    def read(self, days: Collection[date] | None = None, *, with_load: bool = False) -> DataFrame:
-        """The table's content, optionally of some ``days`` only, or with the ``load`` that wrote each row."""
-        return self._current(self.stored_rows(days)).select(*self.schema.names, *([LOAD] if with_load else []))
+    def note(self, version: int | None = None) -> dict:
+        """The note of a version, by default the latest; empty if there is none."""
+        return self._small_file(self.latest_version() if version is None else version, NOTE_FILE)
+
+    def read(self, parts: Collection[str] | None = None, *, with_load: bool = False) -> DataFrame:
+        """The table's content, optionally of some ``parts`` only, or with the ``load`` that wrote each row."""
+        return self._current(self.stored_rows(parts)).select(*self.schema.names, *([LOAD] if with_load else []))
 
     def read_load(self, load: str) -> DataFrame:
         """The rows that one load wrote."""
         if (version := self._version_of(load)) is None:
             raise KeyError(f"{self.location.path} has no load named {load!r}")
-        return self._read_version(version)
+        return self.read_versions([version])
 
-    def read_latest_load(self) -> DataFrame:
-        """The rows that the most recent load wrote."""
-        return self._read_version(self.latest_version())
+    def read_versions(self, versions: Collection[int]) -> DataFrame:
+        """The rows that some versions wrote."""
+        return self._scan([self._folder(version) for version in versions]).select(*self.schema.names)
 
-    def stored_rows(self, days: Collection[date] | None = None) -> DataFrame:
+    def stored_rows(self, parts: Collection[str] | None = None) -> DataFrame:
         """The rows of all loads in use, with their ``version`` and ``load``."""
-        schema = StructType(list(self.schema)).add(VERSION, IntegerType()).add(LOAD, StringType())
-        reader = self.spark.read.schema(schema.add(EVENT_DAY, DateType()) if self.daily_by else schema)
-        rows = reader.option("basePath", self.location.path).parquet(*self._folders_in_use())
-        return rows if days is None else rows.where(F.col(EVENT_DAY).isin(list(days)))
+        rows = self._scan([self.location])
+        return rows if parts is None else rows.where(F.col(self.parts.name).isin(list(parts)))
+
+    def _scan(self, folders: Sequence[Location]) -> DataFrame:
+        schema = StructType(list(self.schema))
+        for name, data_type in self._levels.items():
+            schema.add(name, data_type)
+        reader = self.spark.read.schema(schema).option("basePath", self.location.path)
+        return reader.parquet(*(folder.path for folder in folders))
+
+    def _publish(self, staged: Location, load: str, version: int) -> None:
+        (self._attempts(load) / str(version)).make_folder()
+        staged.rename_to(self._folder(version))
 
     def _folder(self, version: int) -> Location:
         return self.location / f"{VERSION}={version}"
 
+    def _small_file(self, version: int, name: str) -> dict:
+        file = self._folder(version) / name
+        return json.loads(file.read_text()) if file.exists() else {}
+
     def _attempts(self, load: str) -> Location:
         """Where a load notes the version that it is about to take, so that it can be found again directly."""
         if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", load):
@@ -108,47 +144,54 @@ class Table:
         attempted = map(int, self._attempts(load).names())
         return next((version for version in attempted if (self._folder(version) / f"{LOAD}={load}").exists()), None)
 
-    def _read_version(self, version: int) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self._folder(version).path, recursiveFileLookup=True)
-
-    def _folders_in_use(self) -> list[str]:
-        return [self.location.path]
-
     def _current(self, rows: DataFrame) -> DataFrame:
         return rows
 
 
 class KeyedTable(Table):
-    """A table with one row per key, on which :meth:`write` is an upsert.
+    """A table with one row per key, on which :meth:`write` is an upsert. The key must decide a row's part.
 
-    Only changed rows are written, and reading takes each key's newest row. Every ``snapshot_every``-th
-    version is a copy of the whole table, so a reader never merges more versions than that.
+    Only changed rows are written, and reading takes each key's newest row. A part that has been written to
+    ``compact_after`` times is copied into one version. Other parts are neither read nor rewritten for that.
     """
 
-    snapshot_every = 50
+    compact_after = 16
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str], daily_by: str | None = None
+        self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str], parts: Parts
     ) -> None:
-        super().__init__(spark, path, schema, daily_by)
+        super().__init__(spark, path, schema, parts)
         self.key = list(key)
 
-    def write(self, rows: DataFrame, load: str, *, regroup: bool = False) -> None:
-        version = self.latest_version() + 1
-        if version % self.snapshot_every == 0 and not self.has(load):
-            super().write(self.read(), f"snapshot-{version}", regroup=True)
-        super().write(rows, load, regroup=regroup)
-
-    def lookup(self, keys: DataFrame, days: Collection[date] | None = None) -> DataFrame:
-        """The current rows of the given keys, looked for in some ``days`` only if those are known."""
-        return self._current(self.stored_rows(days).join(keys, self.key, "left_semi")).select(*self.schema.names)
-
-    def _folders_in_use(self) -> list[str]:
-        latest = self.latest_version()
-        if latest < self.snapshot_every:
-            return super()._folders_in_use()
-        versions = range(latest - latest % self.snapshot_every, latest + 1)
-        return [self._folder(version).path for version in versions]
+    def write(self, rows: DataFrame, load: str, *, regroup: bool = False, note: Mapping | None = None) -> None:
+        scattered = [part for part, versions in self._versions_by_part().items() if len(versions) >= self.compact_after]
+        if scattered and not self.has(load):
+            super().write(self.read(scattered), f"compaction-{self.latest_version() + 1}", regroup=True)
+        super().write(rows, load, regroup=regroup, note=note)
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The current rows of the given keys, from the parts that these fall in."""
+        candidates = self.stored_rows(self.parts.of(keys) if self.latest_version() else ())
+        return self._current(candidates.join(keys, self.key, "left_semi")).select(*self.schema.names)
+
+    def stored_rows(self, parts: Collection[str] | None = None) -> DataFrame:
+        by_part = self._versions_by_part()
+        chosen = by_part.keys() if parts is None else by_part.keys() & parts
+        wanted = {f"{version}/{part}": version for part in chosen for version in by_part[part]}
+        rows = self._scan([self._folder(version) for version in set(wanted.values())])
+        return rows.where(F.concat_ws("/", VERSION, self.parts.name).isin(list(wanted)))
+
+    def _versions_by_part(self) -> dict[str, list[int]]:
+        return self._small_file(self.latest_version(), VERSIONS_FILE)
+
+    def _publish(self, staged: Location, load: str, version: int) -> None:
+        by_part = self._versions_by_part()
+        for folder in (staged / f"{LOAD}={load}").names():
+            if part := folder.partition("=")[2]:
+                earlier = [] if load == f"compaction-{version}" else by_part.get(part, [])
+                by_part[part] = [*earlier, version]
+        (staged / VERSIONS_FILE).write_text(json.dumps(by_part))
+        super()._publish(staged, load, version)
 
     def _current(self, rows: DataFrame) -> DataFrame:
         if self.latest_version() < 2:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +32,22 @@ class Feed:
         """The whole stored table, with ``ts`` added where the feed keeps epoch seconds."""
         return with_ts(spark.read.schema(self.schema).parquet(self.path(data_dir)))
 
-    def check(self, found: StructType) -> None:
-        """Raise :class:`SchemaMismatch` unless ``found`` has every declared column with its declared type."""
+    def read_checked(self, spark: SparkSession, files: Sequence[str]) -> DataFrame:
+        """Read Parquet files, after making sure that each one has every declared column with its declared type.
+
+        Executors merge the schemas of all files, which fails if two disagree. A column that only some lack
+        reads as nulls there, so the few files without any value in a column are then checked one by one.
+        """
+        patterns = {file: re.sub(r"([][{}*?\\])", r"\\\1", file) for file in files}
+        self._check(spark.read.option("mergeSchema", "true").parquet(*patterns.values()).schema, self.name)
+        rows = spark.read.schema(self.schema).parquet(*patterns.values())
+        fewest_values = F.least(*map(F.count, self.schema.names)).alias("fewest")
+        filled = rows.groupBy("_metadata.file_path").agg(fewest_values).where("fewest > 0").collect()
+        for file in sorted(patterns.keys() - {unquote(row.file_path) for row in filled}):
+            self._check(spark.read.parquet(patterns[file]).schema, file)
+        return with_ts(rows)
+
+    def _check(self, found: StructType, origin: str) -> None:
         types = {field.name: field.dataType.simpleString() for field in found}
         problems = [
             f"{field.name} must be {field.dataType.simpleString()} but is {types.get(field.name, 'missing')}"
@@ -38,7 +55,7 @@ class Feed:
             if types.get(field.name) != field.dataType.simpleString()
         ]
         if problems:
-            raise SchemaMismatch(f"{self.name}: {'; '.join(problems)}")
+            raise SchemaMismatch(f"{origin}: {'; '.join(problems)}")
 
 
 def with_ts(rows: DataFrame) -> DataFrame:

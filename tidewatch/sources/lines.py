@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -10,13 +11,14 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.fields import integer, log_time, split_fields
 from tidewatch.functions.times import instant
+from tidewatch.session import cached
 
 
 @dataclass(frozen=True)
 class LineLayout:
     """A headerless, unquoted line of at least ``field_count`` fields. Further fields are ignored.
 
-    Both methods take a table or stream with the column ``line``, and every line is in exactly one result.
+    The methods take a table or stream with the column ``line``. Every line is either accepted or rejected.
     """
 
     separator: str
@@ -26,14 +28,24 @@ class LineLayout:
 
     def accepted(self, lines: DataFrame, *keep: str) -> DataFrame:
         """The typed fields of the valid lines, followed by the columns in ``keep``."""
-        return self._parsed(lines).where(F.isnull("reason")).select("_typed.*", *keep)
+        return _valid(self._parsed(lines), *keep)
 
     def rejected(self, lines: DataFrame) -> DataFrame:
         """The rows of the invalid lines, unchanged, with a ``reason``.
 
         That is the first that applies of ``empty``, ``too_few_fields``, ``bad_number`` and ``bad_time``.
         """
-        return self._parsed(lines).where(F.isnotnull("reason")).select(*lines.columns, "reason")
+        return _invalid(self._parsed(lines))
+
+    @contextmanager
+    def sorted_out(self, lines: DataFrame, *keep: str) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """The accepted and the rejected lines of a table, from one reading, for the length of a ``with`` block."""
+        with cached(self._parsed(lines)) as parsed:
+            yield _valid(parsed, *keep), _invalid(parsed)
+
+    def timed(self, lines: DataFrame) -> DataFrame:
+        """All rows, with the ``ts`` of those whose line is valid."""
+        return self._parsed(lines).select(*lines.columns, F.when(F.isnull("reason"), F.col("_typed.ts")).alias("ts"))
 
     def _parsed(self, lines: DataFrame) -> DataFrame:
         typed = self.read_fields([F.get("_fields", index) for index in range(self.field_count)])
@@ -45,9 +57,18 @@ class LineLayout:
             lines.withColumn("_fields", _evaluated_once(split_fields(F.col("line"), self.separator)))
             .withColumn("_typed", _evaluated_once(F.struct(*(value.alias(name) for name, value in typed.items()))))
             .withColumn("reason", reason.when(F.isnull("_typed.ts"), "bad_time"))
+            .drop("_fields")
         )
 
 
+def _valid(parsed: DataFrame, *keep: str) -> DataFrame:
+    return parsed.where(F.isnull("reason")).select("_typed.*", *keep)
+
+
+def _invalid(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.isnotnull("reason")).drop("_typed")
+
+
 def _evaluated_once(value: Column) -> Column:
     """Keep later filters from inlining ``value``, which would parse each line once per condition."""
     return F.explode(F.array(value))

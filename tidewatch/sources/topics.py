@@ -12,6 +12,12 @@ from tidewatch.streaming.job import StreamJob
 
 KAFKA_SCHEME = "kafka://"
 
+# Session settings that begin with this, such as spark.tidewatch.kafka.security.protocol, go to the Kafka client.
+CLIENT_SETTINGS = "spark.tidewatch.kafka."
+
+# Kafka limits a micro-batch by messages. A limit in bytes is converted at about the size of a shop message.
+MESSAGE_BYTES = 64
+
 # The columns that Spark's Kafka connector reads and writes.
 MESSAGE_SCHEMA = "topic string, key binary, value binary"
 
@@ -34,20 +40,24 @@ class KafkaTopic:
 
     def publish(self, lines: DataFrame, load: str) -> None:
         """Send the lines. Kafka cannot tell that a ``load`` is repeated, so delivery is at least once."""
-        keyless_messages(lines, self.name).write.format("kafka").option("kafka.bootstrap.servers", self.servers).save()
+        keyless_messages(lines, self.name).write.save(format="kafka", **self.client_options(lines.sparkSession))
+
+    def client_options(self, spark: SparkSession) -> dict[str, str]:
+        """The brokers, and the client settings of the session. Credentials thus stay off the command line."""
+        given = {name: value for name, value in spark.conf.getAll.items() if name.startswith(CLIENT_SETTINGS)}
+        options = {f"kafka.{name.removeprefix(CLIENT_SETTINGS)}": value for name, value in given.items()}
+        return options | {"kafka.bootstrap.servers": self.servers}
 
-    def consumer_options(self, group: str) -> dict[str, str]:
-        """Spark keeps the offsets in the job's checkpoint, and names each query's consumer after ``group``."""
-        return {
-            "kafka.bootstrap.servers": self.servers,
-            "subscribe": self.name,
-            "groupIdPrefix": group,
-            "startingOffsets": "latest",
-        }
+    def consumer_options(self, job: StreamJob, group: str) -> dict[str, str]:
+        """The job consumes as ``group``, which no other job may use at the same time. Offsets are in its checkpoint."""
+        options = {"subscribe": self.name, "kafka.group.id": group, "startingOffsets": "latest"}
+        if (most_bytes := job.settings.bytes_per_batch) is not None:
+            options["maxOffsetsPerTrigger"] = str(max(most_bytes // MESSAGE_BYTES, 1))
+        return self.client_options(job.spark) | options
 
     def subscribe(self, job: StreamJob, group: str) -> DataFrame:
         """Stream the ``line`` of each message sent since the job first ran, with its partition and offset."""
-        messages = job.spark.readStream.format("kafka").options(**self.consumer_options(group)).load()
+        messages = job.spark.readStream.format("kafka").options(**self.consumer_options(job, group)).load()
         return messages.select("partition", "offset", F.col("value").cast("string").alias("line"))
 
 

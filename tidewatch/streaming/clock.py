@@ -7,40 +7,75 @@ property of the feed alone, so rules built on it give the same result on every r
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import asdict, dataclass
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
-from tidewatch.operators.timeline import Timeline, running_max, without_heavy_copies
+from tidewatch.operators.timeline import Timeline, piece_rows, running_max
+from tidewatch.session import cached, stored
 from tidewatch.streaming.job import StreamJob
 
 
-def counted_with_clock(events: DataFrame, *feed_columns: str) -> DataFrame:
-    """The rows of a table that have a time, each with its ``clock`` and the ``copies`` that it stands for.
+class OutOfSequence(ValueError):
+    """A job that goes by arrival order got rows from before some that it has already processed."""
+
+
+@dataclass(frozen=True)
+class Progress:
+    """How far a feed has been read: its greatest ``seq``, and its ``clock`` in epoch microseconds."""
+
+    seq: int = -(2**63)
+    clock: int = -1
+
+    def after(self, batch: DataFrame) -> Progress | None:
+        """The progress once these rows are read too; None if there are none. They must not go back in ``seq``."""
+        first, last, clock = batch.agg(F.min("seq"), F.max("seq"), F.unix_micros(F.max("ts"))).first()
+        if first is None:
+            return None
+        if first < self.seq:
+            raise OutOfSequence(f"seq {first} came after seq {self.seq}. Files must appear in seq order.")
+        return Progress(last, max(clock, self.clock))
 
-    If the table holds several feeds, ``feed_columns`` tell them apart and each gets a clock of its own.
+
+def clocked(events: DataFrame, *feed_columns: str) -> DataFrame:
+    """The rows of a table that have a time, each with its ``clock``.
+
+    Rows are sorted in stretches of consecutive ``seq``, each of which starts from the greatest time of those
+    before it. If the table holds several feeds, ``feed_columns`` tell them apart and each gets its own clock.
     """
-    timed = without_heavy_copies(events.where(F.isnotnull("ts")))
-    return running_max(timed, Timeline(feed_columns, order=("seq",)), F.col("ts"), "clock")
+    stretch = F.call_function("div", F.col("seq"), F.lit(piece_rows(events)))
+    timed, key = events.where(F.isnotnull("ts")).withColumn("_stretch", stretch), [*feed_columns, "_stretch"]
+    newest = timed.groupBy(*key).agg(F.array(F.lit(None), F.max("ts")).alias("times"))
+    edges = stored(newest.select(*key, F.posexplode("times").alias("is_end", "ts")), "stretches")
+    carried = running_max(edges, Timeline(feed_columns, ("_stretch", "is_end")), F.col("ts"), "_carried")
+    clock = F.greatest("_carried", F.max("ts").over(Window.partitionBy(*key).orderBy("seq")))
+    at_start = carried.where("is_end = 0").select(*key, "_carried")
+    return timed.join(at_start, key).select(*events.columns, clock.alias("clock"))
+
+
+def with_copies(rows: DataFrame) -> DataFrame:
+    """Merge equal rows, which no order can cut apart, into one with their number as ``copies``."""
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
-def with_clock(job: StreamJob, events: DataFrame) -> DataFrame:
-    """:func:`counted_with_clock` for a stream whose micro-batches come in ``seq`` order.
+def with_clock(job: StreamJob, events: DataFrame, *, merge_copies: bool = False) -> DataFrame:
+    """:func:`clocked` for a stream, which fails with :class:`OutOfSequence` unless it comes in ``seq`` order.
 
     One query stamps the rows into a table of the job, carrying the clock from load to load; the
-    returned stream follows that table.
+    returned stream follows that table. A feed whose ``seq`` can repeat should ``merge_copies``.
     """
-    added = [StructField("copies", LongType()), StructField("clock", TimestampType())]
-    stamped = job.inner_table("arrivals", StructType([*events.schema, *added]))
+    shape = (with_copies(events) if merge_copies else events).withColumn("clock", F.col("ts"))
+    stamped = job.inner_table("arrivals", shape.schema)
 
     def stamp(batch: DataFrame, load: str) -> None:
-        if batch.isEmpty():
+        if stamped.has(load):
             return
-        rows = counted_with_clock(batch)
-        if stamped.latest_version():
-            carried = stamped.read_latest_load().agg(F.unix_micros(F.max("clock"))).first()[0]
-            rows = rows.withColumn("clock", F.greatest("clock", F.timestamp_micros(F.lit(carried))))
-        stamped.write(rows, load)
+        before = Progress(**stamped.note())
+        with cached(with_copies(batch) if merge_copies else batch) as rows:
+            if progress := before.after(rows):
+                clock = F.greatest("clock", F.timestamp_micros(F.lit(before.clock)))
+                stamped.write(clocked(rows).withColumn("clock", clock), load, note=asdict(progress))
 
     job.for_each_input("arrivals", events.where(F.isnotnull("ts")), stamp)
     return job.follow(stamped)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
+from bisect import bisect_right
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -19,16 +20,13 @@ from tidewatch.functions.times import LAST_SECOND
 from tidewatch.locations import Location
 from tidewatch.session import cached, shuffle_width, temporary_settings
 from tidewatch.sinks.console import print_rows
-from tidewatch.sinks.tables import Table
+from tidewatch.sinks.tables import Parts, Table
 from tidewatch.sources.feeds import Feed, with_ts
 from tidewatch.sources.files import file_stream
 from tidewatch.streaming.slices import HeldStream, Rows
 
 logger = logging.getLogger(__name__)
 
-# With this lateness no event is ever late, and nothing is released before the end of input.
-UNLIMITED_LATENESS = LAST_SECOND
-
 # The time of the row that marks the end of input: later than any event plus any allowed lateness.
 END_OF_TIME = 4 * LAST_SECOND
 
@@ -43,6 +41,9 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# The columns of Spark's source of whole files.
+FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 # A sink receives the rows of one micro-batch and a name that stays the same if the batch is replayed.
 Sink = Callable[[DataFrame, str], None]
 
@@ -64,9 +65,9 @@ class StreamSettings:
 
     ``checkpoint``: the folder, shared by all executors, from which the job resumes.
     ``lateness``: how many seconds an event may lag behind the newest one and still be sure to count.
-    ``release_every``: the seconds of event time whose results are released together. By default every
-    window is released on its own; a backfill is cheaper with a wide step. Fixed for a checkpoint.
-    ``bytes_per_batch``: the most input to take into one micro-batch, in whole files; by default all.
+    ``release_every``: the seconds of event time whose results are released together. By default a
+    window is released as soon as it closes; a wider step looks back less often. Fixed for a checkpoint.
+    ``bytes_per_batch``: the most input to take into one micro-batch, in whole files or messages; by default all.
     ``trigger_seconds``: how often a job that runs until stopped looks for new input.
     ``show_rows``: how many rows of each micro-batch to print as well.
     """
@@ -80,17 +81,19 @@ class StreamSettings:
     show_rows: int = 0
 
     def __post_init__(self) -> None:
-        if not 0 <= self.lateness <= UNLIMITED_LATENESS:
-            raise ValueError(f"The lateness must be between 0 and {UNLIMITED_LATENESS} seconds.")
+        if not 0 <= self.lateness <= LAST_SECOND:
+            raise ValueError(f"The lateness must be between 0 and {LAST_SECOND} seconds.")
         if self.release_every is not None and self.release_every < 1:
             raise ValueError("The release step must be at least one second.")
 
 
 @dataclass(frozen=True)
 class _Output:
+    """A streaming query. ``deliver`` gets each micro-batch with its number."""
+
     name: str
     stream: DataFrame
-    sink: Sink
+    deliver: Callable[[DataFrame, int], None]
 
 
 class StreamJob:
@@ -103,33 +106,26 @@ class StreamJob:
         self._id = self.remembered("id", uuid.uuid4().hex[:12])
         if self.remembered("release_every", settings.release_every) != settings.release_every:
             raise ValueError("The release step cannot change once a checkpoint exists.")
-        self._may_be_late = self.remembered("may_be_late", settings.lateness < UNLIMITED_LATENESS)
-        if settings.lateness < UNLIMITED_LATENESS and not self._may_be_late:
-            raise ValueError("A job that began with unlimited lateness has to keep it.")
-        self._end_markers = self._home / "end_of_input"
-        self._end_markers.make_folder()
-        ended = bool(self._end_markers.names())
-        if ended and settings.until is not Until.END_OF_INPUT:
+        if settings.until is not Until.END_OF_INPUT and (self._home / "ended.json").exists():
             raise ValueError("This job's input was declared complete. Use a new checkpoint for further input.")
-        # The end marker must not overtake input that is still waiting for its turn.
-        self._bytes_per_batch = None if ended else settings.bytes_per_batch
         self._watermarks = 0
         self._stages: list[list[_Output]] = [[]]
 
     def remembered(self, name: str, first_value: str | int | None) -> str | int | None:
         """The value that was given for ``name`` when this checkpoint first saw it."""
-        stored = self._home / f"{name}.json"
-        if not stored.exists():
-            stored.write_text(json.dumps(first_value))
-        return json.loads(stored.read_text())
+        return (self._home / f"{name}.json").remember(first_value)
 
     def read_files(self, path: str, file_format: str, schema: StructType | str) -> DataFrame:
-        return file_stream(self.spark, path, file_format, schema, self._bytes_per_batch)
+        return file_stream(self.spark, path, file_format, schema, self.settings.bytes_per_batch)
 
     def read_feed(self, feed: Feed, path: str) -> DataFrame:
         """Stream Parquet files with the feed's declared schema."""
         return with_ts(self.read_files(path, "parquet", feed.schema))
 
+    def watch_files(self, path: str) -> DataFrame:
+        """Stream the ``path`` of each new file, without opening it."""
+        return self.read_files(path, "binaryFile", FILE_SCHEMA).select("path")
+
     def read_text(self, path: str) -> DataFrame:
         return self.read_files(path, "text", "value string")
 
@@ -144,7 +140,9 @@ class StreamJob:
         job's setting for a stream whose disorder is known.
         """
         self._watermarks += 1
-        marker = file_stream(self.spark, self._end_markers.path, "json", "ts timestamp")
+        markers = self._end_markers(len(self._stages) - 1)
+        markers.make_folder()
+        marker = file_stream(self.spark, markers.path, "json", "ts timestamp")
         return (
             events.unionByName(marker, allowMissingColumns=True)
             .withWatermark("ts", f"{self.settings.lateness if lateness is None else lateness} seconds")
@@ -156,31 +154,34 @@ class StreamJob:
     def for_each_input(self, name: str, rows: DataFrame, sink: Sink) -> None:
         """Hand every micro-batch of a stream without state to ``sink``, which must tolerate a replay."""
 
-        def deliver(batch: DataFrame, load: str) -> None:
-            sink(batch, load)
-            print_rows(batch, load, self.settings.show_rows)
+        def deliver(batch: DataFrame, number: int) -> None:
+            self._hand_over(batch, sink, self._load(name, number))
 
         self._stages[-1].append(_Output(name, rows, deliver))
 
     def for_each_result(self, name: str, results: Rows, sink: Sink) -> None:
         """Hand the results of every micro-batch that released something to ``sink``, which must tolerate a replay."""
         is_held = isinstance(results, HeldStream)
-        stream = results
-        if is_held:
-            stream = results.hold(self.settings.release_every or results.default_step, self._may_be_late)
+        kept = self.inner_table(f"{name}-released", results.nothing_kept.schema) if is_held else None
         # Spark turns adaptive execution off for queries with state, but sinks run table jobs that rely on it.
         adaptive = {"spark.sql.adaptive.enabled": self.spark.conf.get("spark.sql.adaptive.enabled")}
 
-        def deliver(released: DataFrame, load: str) -> None:
-            # Counting runs the whole batch once, which commits its state even if the sink has nothing to do.
-            with cached(released), temporary_settings(released.sparkSession, adaptive):
-                if released.count():
-                    finished = results.finish(released) if is_held else released
-                    sink(finished, load)
-                    print_rows(finished, load, self.settings.show_rows)
+        def deliver(batch: DataFrame, number: int) -> None:
+            load = self._load(name, number)
+            before, now = self._watermark(name, number - 1), self._watermark(name, number)
+            released = results.settle(batch, before) if is_held else batch
+            with temporary_settings(batch.sparkSession, adaptive), cached(released):
+                # Counting runs the whole batch once, which commits its state even if the sink has nothing to do.
+                has_rows = released.count() > 0
+                if has_rows and is_held:
+                    kept.write(released, load, note={"watermark": now})
+                elif has_rows:
+                    self._hand_over(released, sink, load)
+            if is_held and (finished := self._finish(results, kept, before, now)) is not None:
+                self._hand_over(finished, sink, load)
 
         # This merges nothing, but hides how a batch is partitioned and sorted, which would defeat its cache.
-        self._stages[-1].append(_Output(name, stream.coalesce(2**31 - 1), deliver))
+        self._stages[-1].append(_Output(name, (results.held if is_held else results).coalesce(2**31 - 1), deliver))
 
     def append(self, name: str, results: Rows, path: str) -> Table:
         """Append each result exactly once to the table at ``path``."""
@@ -188,74 +189,98 @@ class StreamJob:
         self.for_each_result(name, results, table.write)
         return table
 
-    def inner_table(self, name: str, schema: StructType | str) -> Table:
+    def inner_table(self, name: str, schema: StructType | str, parts: Parts | None = None) -> Table:
         """A table inside the checkpoint, for passing rows from one query of this job to the next."""
-        return Table(self.spark, (self._home / "tables" / name).path, schema)
+        return Table(self.spark, (self._home / "tables" / name).path, schema, parts)
 
     def follow(self, table: Table) -> DataFrame:
-        """Stream what the outputs declared so far write to ``table``, a whole load at a time."""
+        """Stream what the outputs declared so far write to ``table``. They wait until each load is taken."""
         self._stages.append([])
         return file_stream(self.spark, table.location.path, "parquet", table.schema)
 
     def run(self) -> None:
         """Run for as long as the settings say. If one query fails, the others stop and its error is raised."""
-        if self.settings.until is Until.STOPPED:
-            self._watch([output for stage in self._stages for output in stage])
-        elif self.settings.until is Until.END_OF_INPUT and self._watermarks:
-            self._close()
-        else:
-            for stage in self._stages:
-                self._catch_up(stage)
-
-    def _watch(self, outputs: Sequence[_Output]) -> None:
-        with self._running(outputs, processingTime=f"{self.settings.trigger_seconds} seconds") as queries:
-            while not any(query.awaitTermination(1) for query in queries):
-                pass
-
-    def _catch_up(self, outputs: Sequence[_Output]) -> None:
-        with self._running(outputs, availableNow=True) as queries:
-            while not all([query.awaitTermination(1) for query in queries]):
-                pass
-
-    def _close(self) -> None:
-        """Send a row from the end of time after the input, which moves the watermark past everything."""
-        *earlier, last = self._stages
-        if self._bytes_per_batch is not None:
-            for stage in self._stages:
-                self._drain(stage)
-        # Each attempt needs a marker of its own, as a resumed query releases nothing until it gets input.
-        (self._end_markers / f"{uuid.uuid4().hex}.json").write_text(json.dumps({"ts": END_OF_TIME}))
-        for stage in earlier:
-            self._drain(stage)
-        self._catch_up(last)
-
-    def _drain(self, outputs: Sequence[_Output]) -> None:
-        """Like :meth:`_catch_up`, but never mistakes a query that was stopped for one that is done."""
-        with self._running(outputs, processingTime="0 seconds") as queries:
-            for query in queries:
-                query.processAllAvailable()
-                if not query.isActive:
-                    raise RuntimeError(f"{query.name} was stopped before the end of its input. Run the job again.")
+        until = self.settings.until
+        with self._running() as stages:
+            queries = [query for stage in stages for query in stage]
+            if until is Until.STOPPED:
+                while not any(query.awaitTermination(1) for query in queries):
+                    pass
+            elif until is Until.CAUGHT_UP:
+                while not all([query.awaitTermination(1) for query in stages[0]]):
+                    pass
+                _drain(queries[len(stages[0]) :])
+            else:
+                self._close(stages)
+
+    def _close(self, stages: Sequence[Sequence[StreamingQuery]]) -> None:
+        """Stage by stage, send a row from the end of time after the input. It moves the watermark past everything."""
+        for number, queries in enumerate(stages):
+            _drain(queries)
+            self.remembered("ended", True)
+            # Each attempt needs a marker of its own, as a resumed query releases nothing until it gets input.
+            (self._end_markers(number) / f"{uuid.uuid4().hex}.json").write_text(json.dumps({"ts": END_OF_TIME}))
+            _drain(queries)
+
+    def _end_markers(self, stage: int) -> Location:
+        return self._home / "end_of_input" / str(stage)
+
+    def _load(self, name: str, number: int) -> str:
+        return f"{name}-{self._id}-{number}"
+
+    def _hand_over(self, rows: DataFrame, sink: Sink, load: str) -> None:
+        sink(rows, load)
+        print_rows(rows, load, self.settings.show_rows)
+
+    def _watermark(self, name: str, number: int) -> int:
+        """The epoch second of a micro-batch's watermark. Spark logs it beforehand, so a replay sees the same."""
+        if number < 0:
+            return 0
+        _version, metadata, *_ = (self._home / f"queries/{name}/offsets/{number}").read_text().splitlines()
+        return json.loads(metadata)["batchWatermarkMs"] // 1000
+
+    def _finish(self, results: HeldStream, kept: Table, before: int, now: int) -> DataFrame | None:
+        """The results of the slice that lies between two watermarks; None if it cannot have any."""
+        step = self.settings.release_every or results.default_step
+        since, until = before - before % step, now - now % step
+        if since == until:
+            return None
+        versions = range(1, kept.latest_version() + 1)
+        too_old = bisect_right(versions, since - results.look_back, key=lambda version: kept.note(version)["watermark"])
+        return results.finish(kept.read_versions(versions[too_old:]), since, until) if versions[too_old:] else None
 
     @contextmanager
-    def _running(self, outputs: Sequence[_Output], **trigger: str | bool) -> Iterator[list[StreamingQuery]]:
-        queries: list[StreamingQuery] = []
+    def _running(self) -> Iterator[list[list[StreamingQuery]]]:
+        """Start the queries of all stages, the last first so that each stage can wait for the next."""
+        stages: list[list[StreamingQuery]] = []
         try:
             with temporary_settings(self.spark, self._unset_defaults()):
-                for output in outputs:
-                    queries.append(self._writer(output).trigger(**trigger).start())
-            yield queries
+                for outputs in reversed(self._stages):
+                    followers, trigger = stages[0] if stages else [], self._trigger(outputs is self._stages[0])
+                    stages.insert(0, [])
+                    for output in outputs:
+                        stages[0].append(self._writer(output, followers).trigger(**trigger).start())
+            yield stages
         finally:
-            for query in queries:
+            for query in (query for stage in stages for query in stage):
                 query.stop()
                 _warn_of_late_rows(query)
 
-    def _writer(self, output: _Output) -> DataStreamWriter:
-        name = f"{output.name}-{self._id}"
+    def _trigger(self, reads_source: bool) -> dict[str, str | bool]:
+        until = self.settings.until
+        if until is Until.STOPPED:
+            return {"processingTime": f"{self.settings.trigger_seconds if reads_source else 1} seconds"}
+        return {"availableNow": True} if until is Until.CAUGHT_UP and reads_source else {"processingTime": "0 seconds"}
+
+    def _writer(self, output: _Output, followers: Sequence[StreamingQuery]) -> DataStreamWriter:
+        def deliver(batch: DataFrame, number: int) -> None:
+            output.deliver(batch, number)
+            _drain(followers)
+
         return (
-            output.stream.writeStream.queryName(name)
+            output.stream.writeStream.queryName(f"{output.name}-{self._id}")
             .option("checkpointLocation", (self._home / "queries" / output.name).path)
-            .foreachBatch(lambda batch, number: output.sink(batch, f"{name}-{number}"))
+            .foreachBatch(deliver)
         )
 
     def _unset_defaults(self) -> dict[str, str]:
@@ -263,7 +288,15 @@ class StreamJob:
         return {name: value for name, value in defaults.items() if self.spark.conf.get(name, None) is None}
 
 
+def _drain(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all input is processed, without mistaking a query that was stopped for one that is done."""
+    for query in queries:
+        query.processAllAvailable()
+        if not query.isActive:
+            raise RuntimeError(f"{query.name} was stopped before the end of its input. Run the job again.")
+
+
 def _warn_of_late_rows(query: StreamingQuery) -> None:
     operators = (operator for progress in query.recentProgress for operator in progress.stateOperators)
     if any(operator.numRowsDroppedByWatermark for operator in operators):
-        logger.warning("%s: some events came later than the allowed lateness and were not counted.", query.name)
+        logger.warning("%s: some events came later than the allowed lateness and missed some results.", query.name)

@@ -1,62 +1,124 @@
-"""Replaying stored files through a streaming job, to backfill it or to try a rule on history."""
+"""Replaying stored files through a streaming job, to backfill it or to try a rule on history.
+
+Stored files can be in any order and of any size. A replay first rewrites them in the order of arrival, and
+then runs the job as it is deployed, over several micro-batches of bounded size, with just the lateness that
+loses no row. So state is released along the way, for a small table exactly as for a large one.
+"""
 
 from __future__ import annotations
 
+import math
+import re
+import time
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.functions.times import HOUR, seconds_between
+from tidewatch.functions.times import LAST_SECOND, MICROS
 from tidewatch.locations import Location
-from tidewatch.operators.timeline import Timeline, running_max
 from tidewatch.session import shuffle_width, work_folder
 from tidewatch.sinks.tables import Table
 from tidewatch.sources.feeds import Feed, with_ts
+from tidewatch.sources.files import file_stream
 from tidewatch.sources.lines import LineLayout
-from tidewatch.streaming.job import UNLIMITED_LATENESS, StreamJob, StreamSettings, Until
+from tidewatch.streaming.job import StreamJob, StreamSettings, Until
 from tidewatch.streaming.slices import Rows
 
-# Session setting: the bytes of input per micro-batch. By default it grows with the number of partitions.
+# Session setting: the most bytes of input per micro-batch. By default it grows with the number of partitions.
 BATCH_BYTES_SETTING = "spark.tidewatch.replayBatchBytes"
-BATCH_BYTES_PER_PARTITION = 128 * 2**20
+BATCH_BYTES_PER_PARTITION = 64 * 2**20
+
+# Session setting: the fewest micro-batches that a recording is cut into.
+MIN_BATCHES_SETTING = "spark.tidewatch.replayMinBatches"
+DEFAULT_MIN_BATCHES = 2
+
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+
+
+@dataclass(frozen=True)
+class Staged:
+    """A folder of files in the order of arrival, their ``batches``, and the settings with which to stream them."""
 
-# Nobody waits for the single results of a replay, and wide slices need few copies of their rows.
-RELEASE_STEP = 12 * HOUR
+    path: str
+    batches: list[list[str]]
+    bytes_per_batch: int
+    lateness: int
 
 
 @dataclass(frozen=True)
 class Recording:
-    """Stored input: Parquet files, or else ``text`` files. Raw lines need their ``layout``."""
+    """Stored input: Parquet files of a ``feed``, or else text files. Raw lines need their ``layout``."""
 
     path: str
+    feed: Feed | None = None
     layout: LineLayout | None = None
-    text: bool = False
 
-    def disorder(self, spark: SparkSession) -> int:
-        """The most seconds by which a row can lag when the files are streamed, wherever batches are cut."""
+    @classmethod
+    def of(cls, feed: Feed, data_dir: str, layout: LineLayout | None = None) -> Recording:
+        return cls(feed.path(data_dir), feed, layout)
+
+    def batch_count(self, spark: SparkSession) -> int:
+        """The number of micro-batches that keeps each within the session's limit."""
+        fewest = int(spark.conf.get(MIN_BATCHES_SETTING, str(DEFAULT_MIN_BATCHES)))
+        return max(math.ceil(Location(spark, self.path).size() / _most_bytes(spark)), fewest)
+
+    def stage(self, spark: SparkSession, count: int | None = None) -> Staged:
+        """Copy the rows into files for ``count`` batches. A file holds a range of ``seq``, or else of time.
+
+        Raw lines always go by time, since one with a stray date would make a job wait for years.
+        """
+        count = count or self.batch_count(spark)
+        folder = Location(spark, work_folder(spark, "recording"))
+        self._write_in_order(spark, folder.path, count * shuffle_width(spark))
+        names = sorted((name for name in folder.names() if name.startswith("part-")), key=_part_number)
+        files = [folder / name for name in names]
+        for second, file in enumerate(files, int(time.time()) - len(files)):
+            # Spark streams files in the order of their modification times.
+            file.set_modified(second)
+        share = math.ceil(len(files) / count)
+        batches = [files[first : first + share] for first in range(0, len(files), share)]
+        most = max(1, *(sum(file.size() for file in batch) for batch in batches))
+        paths = [[file.path for file in batch] for batch in batches]
+        return Staged(folder.path, paths, most, self._disorder(spark, folder.path))
+
+    def _write_in_order(self, spark: SparkSession, path: str, files: int) -> None:
+        rows, columns = self._read(spark, self.path), self.feed.schema.names if self.feed else ["line"]
+        by_arrival = "seq" in columns and not self.layout
+        rows, order = (rows, ["seq"]) if by_arrival else (self._timed(rows), ["ts", F.xxhash64(*columns)])
+        # Copies of one row differ in where they are stored, which lets them spread over several files.
+        ranges = rows.repartitionByRange(files, *order, "_file").select(*columns)
+        if self.feed:
+            ranges.write.parquet(path)
+        else:
+            # A text reader drops a byte order mark from the first line of a file, so such lines go last.
+            ranges.sortWithinPartitions(F.col("line").startswith(BYTE_ORDER_MARK)).write.text(path)
+
+    def _disorder(self, spark: SparkSession, path: str) -> int:
+        """The most seconds by which a row lags behind the files before its own. One row per file is collected."""
+        files = self._timed(self._read(spark, path)).where(F.isnotnull("ts")).groupBy("_file")
+        spans = files.agg(F.unix_micros(F.min("ts")), F.unix_micros(F.max("ts"))).collect()
+        clock = lag = 0
+        for _, oldest, newest in sorted(spans, key=lambda span: _part_number(span["_file"])):
+            lag, clock = max(lag, clock - oldest), max(clock, newest)
+        return min(lag // MICROS + 1, LAST_SECOND)
+
+    def _read(self, spark: SparkSession, path: str) -> DataFrame:
         reader = spark.read.option("recursiveFileLookup", "true")
-        rows = reader.text(self.path) if self.text else reader.parquet(self.path)
-        rows = rows.withColumn("written", F.col("_metadata.file_modification_time")).withColumnRenamed("value", "line")
-        timed = self.layout.accepted(rows, "written") if self.layout else with_ts(rows)
-        files = timed.groupBy("written").agg(F.min("ts").alias("oldest"), F.max("ts").alias("newest"))
-        clocked = running_max(files, Timeline(key=(), order=("written",)), F.col("newest"), "clock")
-        return clocked.agg(F.max(seconds_between("oldest", "clock"))).first()[0] or 0
+        rows = reader.schema(self.feed.schema).parquet(path) if self.feed else reader.schema("line string").text(path)
+        return rows.withColumn("_file", F.col("_metadata.file_name"))
 
+    def _timed(self, rows: DataFrame) -> DataFrame:
+        return self.layout.timed(rows) if self.layout else with_ts(rows)
 
-def replay_run(spark: SparkSession, label: str, *recordings: Recording) -> tuple[str, StreamSettings]:
-    """A new output folder, and settings for one pass over complete input that lose no row.
 
-    Large ``recordings`` are taken in micro-batches, with just the lateness that their files need, so that
-    state is released along the way. Other input is one micro-batch, in which no row can be late.
-    """
+def replay_run(spark: SparkSession, label: str, *inputs: Staged) -> tuple[str, StreamSettings]:
+    """A new output folder, and settings for one pass over complete input in bounded batches."""
     folder = work_folder(spark, label)
-    settings = StreamSettings(f"{folder}/checkpoint", UNLIMITED_LATENESS, Until.END_OF_INPUT, RELEASE_STEP)
-    batch_bytes = int(spark.conf.get(BATCH_BYTES_SETTING, str(BATCH_BYTES_PER_PARTITION * shuffle_width(spark))))
-    if any(Location(spark, recording.path).size() > batch_bytes for recording in recordings):
-        lateness = min(max(recording.disorder(spark) for recording in recordings) + 1, UNLIMITED_LATENESS)
-        settings = replace(settings, lateness=lateness, bytes_per_batch=batch_bytes)
+    lateness = max((staged.lateness for staged in inputs), default=0)
+    most = max((staged.bytes_per_batch for staged in inputs), default=_most_bytes(spark))
+    settings = StreamSettings(f"{folder}/checkpoint", lateness, Until.END_OF_INPUT, bytes_per_batch=most)
     return f"{folder}/output", settings
 
 
@@ -65,19 +127,34 @@ def replay_job(
 ) -> DataFrame:
     """Run ``job(spark, source, output, settings)`` to the end of ``source``, and read what it wrote.
 
-    A plain path is taken as one micro-batch. That suits jobs that keep no state, and jobs that go by
-    ``seq``, which the files of a stored table need not follow.
+    A plain path is streamed as it lies. That suits loads, to which the order of arrival does not matter.
     """
-    if isinstance(source, Recording):
-        return job(spark, source.path, *replay_run(spark, job.__name__, source)).read()
-    return job(spark, source, *replay_run(spark, job.__name__)).read()
+    if isinstance(source, str):
+        return job(spark, source, *replay_run(spark, job.__name__)).read()
+    staged = source.stage(spark)
+    return job(spark, staged.path, *replay_run(spark, job.__name__, staged)).read()
 
 
 def replay(spark: SparkSession, data_dir: str, analysis: Callable[..., Rows], *feeds: Feed) -> DataFrame:
     """Stream stored feeds through ``analysis``, which takes one stream per feed, and read its final result."""
-    output, settings = replay_run(spark, analysis.__name__, *(Recording(feed.path(data_dir)) for feed in feeds))
+    recordings = [Recording.of(feed, data_dir) for feed in feeds]
+    # With equally many batches the feeds keep pace, and none waits in the state store for another.
+    count = max(recording.batch_count(spark) for recording in recordings)
+    inputs = [recording.stage(spark, count) for recording in recordings]
+    output, settings = replay_run(spark, analysis.__name__, *inputs)
     job = StreamJob(spark, settings)
-    streams = [job.watermarked(job.read_feed(feed, feed.path(data_dir))) for feed in feeds]
+    streams = [
+        job.watermarked(with_ts(file_stream(spark, staged.path, "parquet", feed.schema, staged.bytes_per_batch)))
+        for feed, staged in zip(feeds, inputs)
+    ]
     results = job.append("results", analysis(*streams), output)
     job.run()
     return results.read()
+
+
+def _most_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(BATCH_BYTES_PER_PARTITION * shuffle_width(spark))))
+
+
+def _part_number(file_name: str) -> int:
+    return int(re.match(r"part-(\d+)", file_name)[1])

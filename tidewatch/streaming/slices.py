@@ -1,9 +1,9 @@
 """Ranking and pattern matching on streams, which Spark only offers for tables.
 
-Event time is divided into slices. A streaming aggregation keeps each slice's rows, and the earlier rows
-that it has to look back on, in the state store until the watermark has passed the slice. It then
-releases them in one micro-batch. Released slices are complete, so the table operator gives their final
-result.
+A streaming aggregation keeps each row, or each count of a key in a pane, in the state store once, until the
+watermark has passed it. Released rows are appended to a table. Whenever the watermark moves on, the table
+operator runs on the slice of time that has just become complete and on the little before it that it has to
+look back on, which gives the slice's final results.
 
 State is keyed by the row rather than by the account or item, so a hot key spreads over all state
 partitions and is never buffered in one place. No row passes through Python.
@@ -18,30 +18,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidewatch.functions.times import shifted, slices
+from tidewatch.functions.times import shifted
 
-SLICE = "_slice"
-
-# Unless a job says otherwise, a pattern's look-back is divided into this many slices. More slices give
-# results sooner after they are certain, and keep more copies of each row.
-SLICES_PER_LOOK_BACK = 8
+# Unless a job says otherwise, a slice is a pattern's look-back divided by this. Shorter slices give results
+# sooner after they are certain, and look back more often.
+SLICES_PER_LOOK_BACK = 30
 
 
 @dataclass(frozen=True)
 class HeldStream:
-    """A streaming result in two parts, which :class:`tidewatch.streaming.job.StreamJob` can write.
+    """A streaming result in parts, which :class:`tidewatch.streaming.job.StreamJob` can write.
 
-    ``hold(step, may_be_late)`` builds the append-mode aggregation that releases complete slices of ``step``
-    seconds, by default ``default_step``. ``finish`` turns one micro-batch of released slices into results.
+    ``held`` is the append-mode aggregation. ``settle(batch, watermark)`` gives what is to be kept of one of
+    its micro-batches, knowing the watermark before it. ``finish(kept, since, until)`` gives the results of a
+    slice from the rows kept for it and for the ``look_back`` seconds before. Slices begin and end at
+    multiples of ``default_step``, and all these times are epoch seconds.
     """
 
-    hold: Callable[[int, bool], DataFrame]
-    finish: Callable[[DataFrame], DataFrame]
+    held: DataFrame
+    finish: Callable[[DataFrame, int, int], DataFrame]
+    look_back: int
     default_step: int
+    settle: Callable[[DataFrame, int], DataFrame] = lambda batch, watermark: batch
 
     def transform(self, step: Callable[..., DataFrame], *args: object) -> HeldStream:
         """Add a step that works on single results or on the results of one window."""
-        return replace(self, finish=lambda released: step(self.finish(released), *args))
+        return replace(self, finish=lambda *of_slice: step(self.finish(*of_slice), *args))
 
     def select(self, *columns: Column | str) -> HeldStream:
         return self.transform(lambda results: results.select(*columns))
@@ -49,10 +51,14 @@ class HeldStream:
     def where(self, condition: Column | str) -> HeldStream:
         return self.transform(lambda results: results.where(condition))
 
+    @property
+    def nothing_kept(self) -> DataFrame:
+        """An empty table with the columns of the rows that are kept."""
+        return self.settle(self.held.sparkSession.createDataFrame([], self.held.schema).limit(0), 0)
+
     @property
     def schema(self) -> StructType:
-        held = self.hold(self.default_step, False)
-        return self.finish(held.sparkSession.createDataFrame([], held.schema).limit(0)).schema
+        return self.finish(self.nothing_kept, 0, 0).schema
 
 
 # What an operator returns: a DataFrame for a table, a HeldStream for a stream.
@@ -65,45 +71,37 @@ def by_slice(
     decided_at: str,
     look_back: int,
     *,
-    looked_back_on: Column | None = None,
     merge_copies: bool = False,
-    default_step: int | None = None,
 ) -> Rows:
     """Apply a table ``analysis`` to a table, or slice by slice to a stream with a watermark on ``ts``.
 
     Each result must follow from the events at its timestamp column ``decided_at`` and in the ``look_back``
-    seconds before. Only events that are ``looked_back_on`` are copied to later slices; by default all
-    are. With ``merge_copies``, rows that are equal in every column are one event. ``default_step`` is
-    the width of a slice where the job names none.
+    seconds before. With ``merge_copies``, rows that are equal in every column are one event. An event
+    that comes too late is left out altogether, so later results never contradict earlier ones.
     """
     if not events.isStreaming:
         return analysis(events.distinct() if merge_copies else events)
+    # The time is rebuilt so that the second is the only grouping column with a watermark.
+    rows = events.withColumns({"_when": F.col("ts"), "ts": shifted("ts", 0)})
+    held = rows.groupBy(F.window("_when", "1 second"), *events.columns).agg(F.count("*").alias("_copies"))
+    if not merge_copies:
+        held = held.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+    step = max(look_back // SLICES_PER_LOOK_BACK, 1)
+    return when_complete(held.select(*events.columns), analysis, decided_at, look_back, step)
+
+
+def when_complete(
+    held: DataFrame, analysis: Callable[[DataFrame], DataFrame], decided_at: str, look_back: int, default_step: int
+) -> Rows:
+    """Like :func:`by_slice`, for rows that an aggregation releases by the time the watermark passes their ``ts``."""
+    if not held.isStreaming:
+        return analysis(held)
+
+    def finish(kept: DataFrame, since: int, until: int) -> DataFrame:
+        return analysis(kept.where(_during("ts", since - look_back, until))).where(_during(decided_at, since, until))
+
+    return HeldStream(held, finish, look_back, default_step)
+
 
-    columns = events.columns
-    ts, start = F.col("ts"), F.col("_start")
-
-    def hold(step: int, may_be_late: bool) -> DataFrame:
-        # The time is rebuilt so that the slice is the only grouping column with a watermark.
-        rows = events.withColumns({"_when": ts, "ts": shifted(ts, 0), "_copies": F.lit(1)})
-        copies = F.sum("_copies").alias("_copies")
-        if may_be_late:
-            # A row first waits in its own slice alone. It is kept only once while the job waits for late rows,
-            # and if it is too late itself no slice sees it, so later results never contradict earlier ones.
-            rows = rows.groupBy(slices("_when", step, 0).alias("_when"), *columns).agg(copies)
-        own_start = shifted(f"{SLICE}.start", look_back)
-        sliced = rows.withColumn(SLICE, slices("_when", step, look_back)).where(ts >= F.col(f"{SLICE}.start"))
-        if looked_back_on is not None:
-            sliced = sliced.where(looked_back_on | (ts >= own_start))
-        held = sliced.groupBy(SLICE, *columns).agg(copies)
-        return held.withColumns({"_start": own_start, "_end": F.col(f"{SLICE}.end")}).drop(SLICE)
-
-    def finish(released: DataFrame) -> DataFrame:
-        # Slices released together form one stretch of time, so only the first one's look-back is needed.
-        stretch = released.agg(F.unix_seconds(F.min(start)), F.unix_seconds(F.max("_end"))).first()
-        since, until = (F.timestamp_seconds(F.lit(second).cast("bigint")) for second in stretch)
-        rows = released.where((ts >= start) | (start == since))
-        if not merge_copies:
-            rows = rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-        return analysis(rows.select(*columns)).where((F.col(decided_at) >= since) & (F.col(decided_at) < until))
-
-    return HeldStream(hold, finish, default_step or max(look_back // SLICES_PER_LOOK_BACK, 1))
+def _during(name: str, since: int, until: int) -> Column:
+    return (F.col(name) >= F.timestamp_seconds(F.lit(since))) & (F.col(name) < F.timestamp_seconds(F.lit(until)))
