@@ -1,8 +1,8 @@
 """Near-duplicate embeddings, found inside the cells of a spherical k-means (Abbas et al., "SemDeDup", 2023).
 
 Every vector lives in the cell of its nearest centre. Two close vectors can still lie on either side of a
-border, so a vector also visits the cells whose border is near. If two vectors are ``d`` apart, one of them
-is within ``d / 2`` of the border between their cells, which tells how far visits have to reach.
+border, so a vector also joins cells whose border is near. If two vectors are ``d`` apart, one of them is within
+``d / 2`` of the border between their cells, so cells beyond that are never needed.
 """
 
 from __future__ import annotations
@@ -24,13 +24,16 @@ from tidewatch.llm.vectors import Vectors, blocked_products, spherical_kmeans, u
 from tidewatch.operators.joins import join_lookup
 from tidewatch.session import stored
 
+ROUNDING = 1e-7
+
 
 def embedding_groups(
     embeddings: DataFrame,
     threshold: float = 0.9,
     *,
-    reach: float = 4.5,
-    cell_rows: int = 256,
+    probes: int = 6,
+    reach: float = 2.0,
+    cell_rows: int = 128,
     sample_rows: int = 65_536,
     block_rows: int = 1024,
     seed: int = 0,
@@ -40,9 +43,10 @@ def embedding_groups(
     Every row comes back as ``vec_id``, ``n_links`` (the other rows linked to it directly), ``component_id``
     (the smallest id it can reach) and ``kept`` (whether that is its own id).
 
-    No pair below the threshold is linked, and none is missed within a cell or between cells whose centres
-    are close. Between unrelated cells, a pair is missed only if it runs across the border ``reach`` times
-    further than a pair at the threshold typically does. An infinite reach misses nothing, at a greater cost.
+    No pair below the threshold is linked, and none is missed that shares a cell. Of the cells that it might
+    need, a vector joins the ``probes`` nearest and all whose border is within ``reach`` times what is typical
+    for a pair at the threshold. On random directions, about one in 10,000 pairs right at the threshold then
+    shares none of 200 cells, and one in 1,000 none of 4,000. An infinite reach misses nothing.
 
     The centres, one per ``cell_rows`` rows, are fitted on at most ``sample_rows`` rows with eight or more for
     each. Equal vectors are compared once, and crowded cells in blocks of ``block_rows``.
@@ -55,17 +59,16 @@ def embedding_groups(
     vectors = Vectors.of(embeddings)
     points = np.unique(unit_rows(vectors.sample(sample_rows, seed)["vector"], vectors.width), axis=0)
     cells = min(math.ceil(vectors.count / cell_rows), math.ceil(len(points) / 8))
-    centres = spherical_kmeans(points, cells, np.random.default_rng(seed))
+    centres = _distinct_centres(spherical_kmeans(points, cells, np.random.default_rng(seed)), threshold)
     margin = math.sqrt(2 - 2 * threshold) / 2
-    widest_spacing = reach * math.sqrt(2 / vectors.width)
+    slack = reach * math.sqrt((1 - threshold) / vectors.width)
 
     digest = F.struct(F.xxhash64("vector").alias("low"), F.xxhash64(F.lit(1), "vector").alias("high"))
     distinct = vectors.usable.groupBy("vector").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
-    placed = _with_cells(distinct, centres, margin, widest_spacing)
+    placed = _with_cells(distinct, centres, margin, probes, slack)
     placed = stored(placed.withColumns({"node": F.monotonically_increasing_id(), "digest": digest}), "placed-vectors")
 
-    members = placed.select("node", "vector", "copies", "cells", F.explode("cells").alias("cell"))
-    members = members.withColumn("visitor", F.col("cell") != F.col("cells")[0])
+    members = placed.drop("first", "digest").withColumns({"cell": F.explode("cells"), "visitor": F.lit(False)})
     compare = partial(_link_blocks, width=vectors.width, threshold=threshold)
     found = stored(compare_in_tiles(members, compare, "src long, dst long, links long", block_rows), "vector-links")
 
@@ -81,45 +84,56 @@ def embedding_groups(
     )
 
 
-def _with_cells(rows: DataFrame, centres: np.ndarray, margin: float, widest_spacing: float) -> DataFrame:
-    """Add ``cells``: the vector's own, then those whose border with it is within ``margin`` of the vector.
+def _distinct_centres(centres: np.ndarray, threshold: float) -> np.ndarray:
+    """Drop centres that are near duplicates of earlier ones. They would only cut a large group into many cells."""
+    twins = [(cosines >= threshold - ROUNDING).argmax(axis=1) for cosines in blocked_products(centres, centres)]
+    return centres[np.concatenate(twins) == np.arange(len(centres))] if twins else centres
+
+
+def _with_cells(rows: DataFrame, centres: np.ndarray, margin: float, probes: int, slack: float) -> DataFrame:
+    """Add the ``cells`` that each vector joins.
 
-    That distance is the difference of its cosines with the two centres, divided by their spacing.
+    Its distance from the border between its own cell and another is the gap between its cosines with the two
+    centres, divided by their spacing. That must be within ``margin``, and the gap small or within ``slack``.
     """
     shared = rows.sparkSession.sparkContext.broadcast(centres)
 
     def place(batches: Batches) -> Batches:
-        centres = shared.value
+        centres, last_probe = shared.value, min(probes, len(shared.value)) - 1
         for batch in batches:
             cells = []
             for cosines in blocked_products(unit_rows(batch["vector"], centres.shape[1]), centres):
-                homes = cosines.argmax(axis=1)
-                spacing = np.sqrt(np.clip(2 - 2 * centres[homes] @ centres.T, 0, widest_spacing**2))
-                is_near = cosines.max(axis=1, keepdims=True) - cosines <= margin * spacing + 1e-7
-                is_near[np.arange(len(homes)), homes] = False
-                cells += [[home, *np.flatnonzero(near).tolist()] for home, near in zip(homes.tolist(), is_near)]
+                gaps = cosines.max(axis=1, keepdims=True) - cosines
+                spacing = np.sqrt(np.maximum(2 - 2 * centres[cosines.argmax(axis=1)] @ centres.T, 0))
+                widest = np.maximum(np.partition(gaps, last_probe, axis=1)[:, [last_probe]], slack)
+                cells += map(np.flatnonzero, gaps <= np.minimum(margin * spacing, widest) + ROUNDING)
             yield batch.append_column("cells", pa.array(cells, pa.list_(pa.int32())))
 
     return map_batches(rows, place, StructType([*rows.schema, StructField("cells", ArrayType(IntegerType()))]))
 
 
-def _link_blocks(residents: pa.Table, others: pa.Table, width: int, threshold: float) -> pa.Table:
+def _link_blocks(block: pa.Table, others: pa.Table, width: int, threshold: float) -> pa.Table:
     """Each linked node as ``src``, with its root within the two blocks as ``dst`` and the rows it ``links`` to."""
-    linked = unit_rows(residents["vector"], width) @ unit_rows(others["vector"], width).T >= threshold
-    if others is residents:
-        both, (one, other) = residents, np.nonzero(np.triu(linked, 1))
+    linked = unit_rows(block["vector"], width) @ unit_rows(others["vector"], width).T >= threshold
+    if others is block:
+        both, (one, other) = block, np.nonzero(np.triu(linked, 1))
     else:
-        both, (one, other) = pa.concat_tables([residents, others]), np.nonzero(linked)
-        is_new = ~_met_in_lower_cell(residents, others, one, other)
-        one, other = one[is_new], other[is_new] + len(residents)
+        both, (one, other) = pa.concat_tables([block, others]), np.nonzero(linked)
+        other = other + len(block)
+    is_new = ~_share_a_lower_cell(both, one, other)
+    one, other = one[is_new], other[is_new]
     nodes, copies = both["node"].to_numpy(), both["copies"].to_numpy()
     links = np.bincount(one, copies[other], len(both)) + np.bincount(other, copies[one], len(both))
     roots = nodes[local_roots(len(both), one, other)]
     return pa.table({"src": nodes, "dst": roots, "links": links.astype(np.int64)}).filter(links > 0)
 
 
-def _met_in_lower_cell(residents: pa.Table, others: pa.Table, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """Two vectors that visit each other's cells meet twice. Only the meeting in the lower cell counts."""
-    homes = np.asarray(pc.list_element(others["cells"], 0))[other]
-    visits = np.asarray(pc.list_parent_indices(residents["cells"])) << 32 | pc.list_flatten(residents["cells"])
-    return (homes < others["cell"].to_numpy()[other]) & np.isin(one << 32 | homes, visits)
+def _share_a_lower_cell(rows: pa.Table, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Two vectors meet in every cell that both have joined. Only the meeting in the lowest one counts."""
+    is_linked = np.bincount(np.concatenate([one, other]), minlength=len(rows)) > 0
+    linked, place = rows.filter(is_linked).combine_chunks(), np.cumsum(is_linked) - 1
+    owners, cells = pc.list_parent_indices(linked["cells"]).to_numpy(), pc.list_flatten(linked["cells"]).to_numpy()
+    distinct, columns = np.unique(cells, return_inverse=True)
+    joined = np.zeros((len(linked), len(distinct)), np.float32)
+    joined[owners, columns] = cells < linked["cell"].to_numpy()[owners]
+    return (joined @ joined.T)[place[one], place[other]] > 0
