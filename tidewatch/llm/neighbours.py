@@ -26,7 +26,7 @@ from tidewatch.llm.kmeans_tree import KMeansTree
 from tidewatch.llm.tasks import Batches, map_batches
 from tidewatch.llm.tiles import compare_in_tiles
 from tidewatch.llm.vectors import PRODUCT_ENTRIES, Vectors, unit_rows
-from tidewatch.session import stored
+from tidewatch.session import shuffle_width, stored
 
 MATCH_COLUMNS = "query long, query_id long, vec_id long, leaf int, score double"
 ROUTE_COLUMN = "stops array<struct<cell: long, leaves: array<int>>>"
@@ -141,7 +141,9 @@ class TreeIndex:
         node = F.xxhash64("vec_id", "vector")
         rows = self.rows.withColumn("node", node)
         residents = map_batches(rows, settle, f"{rows.schema.toDDL()}, cell long").withColumn("visitor", F.lit(False))
-        asking = Vectors.of(queries, width).usable.distinct().withColumn("node", node)
+        # Routing is much work on few bytes, for which Spark would choose too few tasks.
+        spread = Vectors.of(queries, width).usable.repartition(shuffle_width(queries.sparkSession), "vec_id")
+        asking = spread.distinct().withColumn("node", node)
         routes = map_batches(asking, route, f"{asking.schema.toDDL()}, {ROUTE_COLUMN}")
         visitors = stored(routes, "routes").select(*asking.columns, F.inline("stops"), F.lit(True).alias("visitor"))
         members = residents.unionByName(visitors, allowMissingColumns=True)
