@@ -26,6 +26,9 @@ from tidewatch.session import shuffle_width, stored
 # The longest period, which bounds the number of weighted sources and the schedule that is broadcast.
 MOST_PARTS = 10_000
 
+# Appending to an array copies it, so the period is filled in pages of this many slots.
+PAGE_SLOTS = 100
+
 # A source is ranked in this many hash ranges per shuffle partition, so a hot one spreads over all tasks.
 RANGES_PER_PARTITION = 8
 
@@ -182,6 +185,7 @@ def _deadline(block: Column, quota: Column, period: int) -> Column:
 def _one_period(spark: SparkSession, quotas: list[int]) -> DataFrame:
     """The ``slot`` of each ``turn`` of each ``lane`` in the first period. Equal deadlines go to the lower lane."""
     period, quota_of = sum(quotas), F.lit(quotas)
+    no_turns = F.array().cast("array<struct<due: long, lane: int, turn: int>>")
 
     def fill(state: Column, slot: Column) -> Column:
         def claim(block: Column, lane: Column) -> Column:
@@ -195,9 +199,13 @@ def _one_period(spark: SparkSession, quotas: list[int]) -> DataFrame:
 
         return let(F.array_min(F.transform(state["served"], claim)), serve)
 
-    no_turns = F.array().cast("array<struct<due: long, lane: int, turn: int>>")
+    def fill_page(state: Column, first: Column) -> Column:
+        slots = F.sequence(first, F.least(first + PAGE_SLOTS, F.lit(period)) - 1)
+        page = F.aggregate(slots, state.withField("order", no_turns), fill)
+        return let(page, lambda filled: filled.withField("order", F.concat(state["order"], filled["order"])))
+
     start = F.struct(F.array_repeat(F.lit(0), len(quotas)).alias("served"), no_turns.alias("order"))
-    slots = F.slice(F.sequence(F.col("id"), F.col("id") + period), 1, period)
-    order = F.aggregate(slots, start, fill)["order"]
+    pages = F.array_remove(F.sequence(F.col("id"), F.lit(period), F.lit(PAGE_SLOTS)), period)
+    order = F.aggregate(pages, start, fill_page)["order"]
     turns = spark.range(1, numPartitions=1).select(F.posexplode(order).alias("slot", "block"))
     return turns.select("block.lane", "block.turn", "slot")
