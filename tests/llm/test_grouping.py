@@ -17,7 +17,8 @@ from tidewatch.llm.tiles import compare_in_tiles
 
 
 @pytest.mark.parametrize("among_residents", [True, False])
-def test_a_crowded_cell_is_split_and_no_pair_is_lost_or_repeated(spark, among_residents):
+@pytest.mark.parametrize("step_rows", [5, 1000])
+def test_a_crowded_cell_is_split_and_no_pair_is_lost_or_repeated(spark, among_residents, step_rows):
     members = [(node, 0 if node < 150 else node % 7, node % 3 == 0) for node in range(200)]
     members += [(200, 8, True), (201, 9, False)]
 
@@ -28,7 +29,8 @@ def test_a_crowded_cell_is_split_and_no_pair_is_lost_or_repeated(spark, among_re
         return pa.table([pa.array(column, pa.int64()) for column in columns], ["low", "high", "rows"])
 
     rows = table(spark, "node long, cell int, visitor boolean", members)
-    found = compare_in_tiles(rows, all_pairs, "low long, high long, rows long", 16, among_residents=among_residents)
+    options = {"among_residents": among_residents, "step_rows": step_rows}
+    found = compare_in_tiles(rows, all_pairs, "low long, high long, rows long", 16, **options)
     expected = [
         (one[0], other[0])
         for one, other in combinations(members, 2)

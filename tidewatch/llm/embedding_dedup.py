@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 from tidewatch.llm.components import local_roots, with_leader, with_root
 from tidewatch.llm.tasks import Batches, map_batches
 from tidewatch.llm.tiles import compare_in_tiles
-from tidewatch.llm.vectors import Vectors, blocked_products, spherical_kmeans, unit_rows
+from tidewatch.llm.vectors import Vectors, block_rows_for, blocked_products, spherical_kmeans, unit_rows
 from tidewatch.operators.joins import join_lookup
 from tidewatch.session import stored
 
@@ -35,7 +35,7 @@ def embedding_groups(
     reach: float = 2.0,
     cell_rows: int = 128,
     sample_rows: int = 65_536,
-    block_rows: int = 1024,
+    block_rows: int | None = None,
     seed: int = 0,
 ) -> DataFrame:
     """Link the rows (``vec_id``, ``embedding``) whose cosine is at least ``threshold``, and keep one per group.
@@ -49,7 +49,8 @@ def embedding_groups(
     shares none of 200 cells, and one in 1,000 none of 4,000. An infinite reach misses nothing.
 
     The centres, one per ``cell_rows`` rows, are fitted on at most ``sample_rows`` rows with eight or more for
-    each. Equal vectors are compared once, and crowded cells in blocks of ``block_rows``.
+    each. So cells grow beyond a million rows unless the sample does. Equal vectors are compared once, and
+    crowded cells in blocks of ``block_rows``, by default a little more than an average cell.
 
     A row without an id, or whose vector is null, zero, not finite or of an unusual width, links with nothing
     and is kept. Repeated rows link with each other and share their result. No rows give no rows.
@@ -69,6 +70,7 @@ def embedding_groups(
     placed = stored(placed.withColumns({"node": F.monotonically_increasing_id(), "digest": digest}), "placed-vectors")
 
     members = placed.drop("first", "digest").withColumns({"cell": F.explode("cells"), "visitor": F.lit(False)})
+    block_rows = block_rows or block_rows_for(1.3 * probes * vectors.count / max(len(centres), 1), vectors.width)
     compare = partial(_link_blocks, width=vectors.width, threshold=threshold)
     found = stored(compare_in_tiles(members, compare, "src long, dst long, links long", block_rows), "vector-links")
 

@@ -24,12 +24,12 @@ from pyspark.sql import functions as F
 
 from tidewatch.llm.kmeans_tree import KMeansTree
 from tidewatch.llm.tasks import Batches, map_batches
-from tidewatch.llm.tiles import compare_in_tiles
-from tidewatch.llm.vectors import PRODUCT_ENTRIES, Vectors, unit_rows
+from tidewatch.llm.tiles import STEP_ROWS, compare_in_tiles
+from tidewatch.llm.vectors import PRODUCT_ENTRIES, Vectors, block_rows_for, unit_rows
 from tidewatch.session import shuffle_width, stored
 
 MATCH_COLUMNS = "query long, query_id long, vec_id long, leaf int, score double"
-ROUTE_COLUMN = "stops array<struct<cell: long, leaves: array<int>>>"
+ROUTE_COLUMN = "stops array<struct<first: long, last: long, leaves: array<int>>>"
 
 # A calibration that falls short visits this many times as many leaves.
 WIDENING = 1.2
@@ -66,13 +66,14 @@ class TreeIndex:
         branching: int = 16,
         leaf_points: int = 32,
         sample_rows: int = 65_536,
-        block_rows: int = 1024,
+        block_rows: int | None = None,
         seed: int = 0,
     ) -> TreeIndex:
         """Index every usable row (``vec_id``, ``embedding``) in a tree fitted on at most ``sample_rows`` of them.
 
         A row without an id, or whose vector is null, zero, not finite or of an unusual width, takes no part.
-        Repeated rows count once. A task compares about ``block_rows`` rows with as many queries at a time.
+        Repeated rows count once. A task compares about ``block_rows`` rows with as many queries; by
+        default that gives each shuffle partition a few blocks.
         """
         vectors = Vectors.of(embeddings)
         width = vectors.width
@@ -89,6 +90,7 @@ class TreeIndex:
         sizes = np.zeros(tree.value.leaves, np.int64)
         for leaf, size in rows.groupBy("leaf").count().collect():
             sizes[leaf] = size
+        block_rows = block_rows or block_rows_for(vectors.count / shuffle_width(rows.sparkSession) / 4, width)
         return cls(rows, width, tree, sizes, block_rows)
 
     def calibrate(self, queries: DataFrame, k: int, recall: float, sample_queries: int = 512) -> Calibration:
@@ -96,14 +98,14 @@ class TreeIndex:
 
         The truth comes from comparing at most ``sample_queries`` of the queries with every indexed row.
         """
-        width, block_rows = self.width, self.block_rows
+        width = self.width
         sample = Vectors.of(queries, width).sample(sample_queries, seed=1)
         sample = sample.append_column("node", pa.array(np.arange(len(sample))))
         shared = queries.sparkSession.sparkContext.broadcast(sample)
 
         def compare_with_all(batches: Batches) -> Batches:
             for batch in batches:
-                blocks = (pa.table(batch.slice(start, block_rows)) for start in range(0, len(batch), block_rows))
+                blocks = (pa.table(batch.slice(start, STEP_ROWS)) for start in range(0, len(batch), STEP_ROWS))
                 matches = pa.concat_tables(_nearest(rows, shared.value, width, k) for rows in blocks)
                 yield from _first(matches, k).to_batches()
 
@@ -130,7 +132,8 @@ class TreeIndex:
                 yield batch.append_column("cell", pa.array(places // cell_rows))
 
         def route(batches: Batches) -> Batches:
-            limits, stop = bounds.value.tolist(), pa.struct({"cell": pa.int64(), "leaves": pa.list_(pa.int32())})
+            limits = bounds.value.tolist()
+            stop = pa.struct({"first": pa.int64(), "last": pa.int64(), "leaves": pa.list_(pa.int32())})
             for batch in batches:
                 for start in range(0, len(batch), QUERIES_AT_A_TIME):
                     some = batch.slice(start, QUERIES_AT_A_TIME)
@@ -146,10 +149,11 @@ class TreeIndex:
         asking = spread.distinct().withColumn("node", node)
         routes = map_batches(asking, route, f"{asking.schema.toDDL()}, {ROUTE_COLUMN}")
         visitors = stored(routes, "routes").select(*asking.columns, F.inline("stops"), F.lit(True).alias("visitor"))
+        visitors = visitors.withColumn("cell", F.explode(F.sequence("first", "last"))).drop("first", "last")
         members = residents.unionByName(visitors, allowMissingColumns=True)
         compare = partial(_nearest, width=width, k=k)
-        matches = compare_in_tiles(members, compare, MATCH_COLUMNS, self.block_rows, among_residents=False)
-        return _ranked(matches, k).select("query_id", "rank", "vec_id", "score")
+        found = compare_in_tiles(members, compare, MATCH_COLUMNS, self.block_rows, among_residents=False, order="leaf")
+        return _ranked(found, k).select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 5, recall: float = 0.97) -> DataFrame:
@@ -167,16 +171,18 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 5, re
 
 
 def _stops(best_bins: Iterator[int], visits: int, k: int, bounds: list[int], cell_rows: int) -> list[tuple]:
-    """The cells that a query goes to, each with its leaves there. It goes on while it has too few candidates."""
+    """The runs of cells that a query goes to, with its leaves there. It goes on while it has too few candidates."""
     stops, candidates = defaultdict(list), 0
     for visit, leaf in enumerate(best_bins):
         if visit >= visits and candidates > k:
             break
         start, end = bounds[leaf], bounds[leaf + 1]
         candidates += end - start
-        for cell in range(start // cell_rows, (end - 1) // cell_rows + 1):
-            stops[cell].append(leaf)
-    return list(stops.items())
+        first, last = start // cell_rows, max(end - 1, start) // cell_rows
+        # Only a leaf's outermost cells are shared with other leaves.
+        for run in {(first, first), (first + 1, last - 1), (last, last)}:
+            stops[run].append(leaf)
+    return [(first, last, leaves) for (first, last), leaves in stops.items() if first <= last]
 
 
 def _nearest(rows: pa.Table, queries: pa.Table, width: int, k: int) -> pa.Table:
@@ -210,7 +216,7 @@ def _meetings(rows: pa.Table, queries: pa.Table) -> Iterator[tuple[np.ndarray, n
         return
     homes = rows["leaf"].to_numpy()
     askers, wanted = pc.list_parent_indices(queries["leaves"]).to_numpy(), pc.list_flatten(queries["leaves"]).to_numpy()
-    for leaf in np.unique(wanted):
+    for leaf in np.intersect1d(wanted, homes):
         yield askers[wanted == leaf], np.flatnonzero(homes == leaf)
 
 

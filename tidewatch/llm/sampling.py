@@ -12,8 +12,8 @@ def bounded_sample(rows: DataFrame, count: int, most: int, seed: int = 0) -> Dat
     """At most ``most`` of the ``count`` rows, chosen by a hash of their content and so alike on every run.
 
     Rows that stand no chance are dropped first, so little is sorted however many partitions there are.
-    Where many rows are equal, the sample can be smaller than asked for.
+    Equal rows are drawn once, so with many of them the sample can be smaller than asked for.
     """
     ticket = F.pmod(F.xxhash64(F.lit(seed), *rows.columns), F.lit(TICKETS))
     share = (2 * most + 100) / max(count, 1)
-    return rows.where(ticket < share * TICKETS).orderBy(ticket).limit(most)
+    return rows.where(ticket < share * TICKETS).distinct().orderBy(ticket).limit(most)

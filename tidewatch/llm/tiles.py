@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import chain, combinations_with_replacement, product
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,18 +14,28 @@ from tidewatch.llm.tasks import supply_package
 from tidewatch.operators.joins import join_lookup
 from tidewatch.session import stored
 
-# Takes a block of residents and another block of their cell, which is the very same object on the diagonal.
+# Takes some residents and some other members of their cell. To pair residents among themselves, both are one object.
 Comparison = Callable[[pa.Table, pa.Table], pa.Table]
 
+STEP_ROWS = 1024
+
 
 def compare_in_tiles(
-    members: DataFrame, compare: Comparison, schema: str, block_rows: int, *, among_residents: bool = True
+    members: DataFrame,
+    compare: Comparison,
+    schema: str,
+    block_rows: int,
+    *,
+    among_residents: bool = True,
+    step_rows: int = STEP_ROWS,
+    order: str = "node",
 ) -> DataFrame:
     """Let every resident of a ``cell`` meet each ``visitor`` and, if wanted, each other resident exactly once.
 
     Residents and visitors are dealt into blocks of about ``block_rows`` by a hash of ``node``. A tile is two
     blocks and the unit of the shuffle, so a crowded cell spreads over the cluster. Pairs exist only as
-    matrices inside ``compare``, which should return a few rows per member at most.
+    matrices inside ``compare``, which gets ``step_rows`` of each block at a time, sorted by ``order``, and
+    should return a few rows per member at most.
     """
     visitor = F.col("visitor")
 
@@ -48,13 +59,19 @@ def compare_in_tiles(
         .drop("_partner", "_guests")
     )
 
-    def run(tile: pa.Table) -> pa.Table:
+    def steps(block: pa.Table) -> list[pa.Table]:
+        ordered = block.sort_by(order).combine_chunks()
+        return [ordered.slice(start, step_rows) for start in range(0, len(block), step_rows)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = pa.Table.from_batches(batches)
         is_low = pc.equal(tile["_block"], tile["_low"])
-        residents, others = tile.filter(is_low).combine_chunks(), tile.filter(pc.invert(is_low)).combine_chunks()
-        found = [compare(residents, others)]
+        residents = steps(tile.filter(is_low))
+        meetings = product(residents, steps(tile.filter(pc.invert(is_low))))
         if among_residents and tile["_high"][0] == tile["_homes"][0]:
-            found.append(compare(residents, residents))
-        return pa.concat_tables(found)
+            meetings = chain(meetings, combinations_with_replacement(residents, 2))
+        for one, other in meetings:
+            yield from compare(one, other).to_batches()
 
     supply_package(members.sparkSession)
     return dealt.groupBy("cell", "_low", "_high").applyInArrow(run, schema)

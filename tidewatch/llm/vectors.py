@@ -12,10 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.llm.sampling import bounded_sample
+from tidewatch.llm.tiles import STEP_ROWS
 
 # The most entries of a product matrix that are held at a time.
 PRODUCT_ENTRIES = 2**21
 
+# The most components that the vectors of a block should have together.
+BLOCK_COMPONENTS = 2**22
+
 
 @dataclass(frozen=True)
 class Vectors:
@@ -50,6 +54,11 @@ class Vectors:
         return drawn if len(drawn) else self.usable.orderBy("vec_id", "vector").limit(1).toArrow()
 
 
+def block_rows_for(wanted: float, width: int) -> int:
+    """A block size for tiles near the ``wanted`` one. Larger blocks are shuffled less often, but must fit in memory."""
+    return max(min(int(wanted), BLOCK_COMPONENTS // width), STEP_ROWS)
+
+
 def unit_rows(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """Usable vectors as the rows of a matrix, scaled to length one in double precision."""
     matrix = np.asarray(pc.list_flatten(vectors), np.float64).reshape(-1, width)
