@@ -71,6 +71,8 @@ def main_text(html: str, sigma: float = 1.0) -> str:
 
 def smoothed(values: np.ndarray, sigma: float) -> np.ndarray:
     """The Gaussian-weighted mean around each position."""
+    if sigma <= 0:
+        return values
     radius = int(np.ceil(3 * sigma))
     kernel = np.exp(-0.5 * (np.arange(-radius, radius + 1) / sigma) ** 2)
     return (np.convolve(values, kernel) / np.convolve(np.ones(len(values)), kernel))[radius:-radius]

@@ -58,7 +58,8 @@ def tempered_recipe(docs: DataFrame, exponent: float = 0.5, size: Column | None
     """Weights under which no ``source`` drowns the others, and none has to be repeated.
 
     A source of ``x`` times the average size counts as ``x ** exponent`` times the average if that is less.
-    Sources with under a thousandth of the corpus are pooled, so at most 1,001 sizes are collected.
+    Sources with under a thousandth of the corpus are pooled, so at most 1,001 sizes are collected. Weights
+    are rounded down to ten-thousandths, which leaves out a pool that is smaller still.
     """
     sizes = docs.groupBy(F.col("source").cast("string").alias("source")).agg(F.sum(_amount(size)).alias("size"))
     sizes = stored(sizes, "source-sizes")
