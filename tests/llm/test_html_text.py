@@ -51,10 +51,13 @@ def test_layouts(layout):
         ("<![if x]><![oops]><p>kept</p></div></b>", "kept"),
         (f"<nav>{MENU}</nav><article></article><footer>{OTHER}</footer>", ""),
         (f"<div>{FIRST}</div><div>{SECOND}</div>", f"{FIRST}\n\n{SECOND}"),
+        ("<p>cut off" + "<a " * 50_000, "cut off"),
+        ("<p>cut off" + "<!--" * 50_000, "cut off"),
+        (f"&#{'0' * 5000}65;&#{'9' * 5000};", "A\ufffd"),
         ("<div>" * 5000 + "deep", "deep"),
         (f"<p>{FIRST}" * 5000, "\n\n".join([FIRST] * 5000)),
     ],
-    ids=["references", "inline", "unclosed", "no markup", "broken", "no article", "divisions", "deep", "long"],
+    ids=lambda text: text[:16],
 )
 def test_text_of_blocks(page, text):
     assert main_text(page) == text

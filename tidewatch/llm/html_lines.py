@@ -40,6 +40,7 @@ FURNITURE_WORDS = frozenset(
 # A class that begins like this describes the page's layout or subject, not the element.
 DESCRIPTIVE = re.compile("(category|has|no|tag|with|without)[-_]")
 NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+NUMERIC_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -77,8 +78,10 @@ class Line:
 def read_lines(html: str) -> list[Line]:
     """The visible lines of a page in order. Any input is accepted, and missing end tags are implied."""
     reader = _LineReader()
-    # Browsers read marked sections as comments, while some versions of the parser refuse them.
-    reader.feed(html.removeprefix("﻿").replace("<![", "<! ["))
+    # The parser refuses some marked sections and numbers of thousands of digits, and takes quadratic time over
+    # tags and comments that never end. With these mends it reads them all as browsers do.
+    mended = NUMERIC_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff").replace("<![", "<! ["))
+    reader.feed(f"{mended}<!-- -->")
     reader.close()
     return reader.lines
 
