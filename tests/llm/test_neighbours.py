@@ -55,11 +55,12 @@ def test_calibration_holds_for_other_queries_and_spares_most_leaves(spark):
     assert recall(found, plain_nearest(vectors, 10)) >= 0.9
 
 
-def test_a_crowd_of_copies_is_split_and_ties_go_to_the_smaller_id(spark):
+@pytest.mark.parametrize("max_k", [5, 500])
+def test_a_crowd_of_copies_is_split_and_ties_go_to_the_smaller_id(spark, max_k):
     vectors = np.random.default_rng(2).standard_normal((600, 16)).astype("f4")
     vectors[::3] = vectors[0]
     rows = vectors_table(spark, enumerate(vectors.tolist()))
-    index = TreeIndex.build(rows, block_rows=48)
+    index = TreeIndex.build(rows, max_k=max_k, block_rows=48)
     assert_rows(index.search(rows.where("vec_id % 5 = 0"), 5, len(index.sizes)), plain_nearest(vectors, 5))
 
 

@@ -57,12 +57,14 @@ class TreeIndex:
     tree: Broadcast[KMeansTree]
     sizes: np.ndarray
     block_rows: int
+    max_k: int
 
     @classmethod
     def build(
         cls,
         embeddings: DataFrame,
         *,
+        max_k: int = 100,
         branching: int = 16,
         leaf_points: int = 32,
         sample_rows: int = 65_536,
@@ -74,6 +76,9 @@ class TreeIndex:
         A row without an id, or whose vector is null, zero, not finite or of an unusual width, takes no part.
         Repeated rows count once. A task compares about ``block_rows`` rows with as many queries; by
         default that gives each shuffle partition a few blocks.
+
+        Ties go to the smaller id. So of any number of equal vectors, a search for up to ``max_k`` neighbours can
+        only ever return those with the ``max_k + 1`` smallest ids, and these stand for the rest.
         """
         vectors = Vectors.of(embeddings)
         width = vectors.width
@@ -84,14 +89,16 @@ class TreeIndex:
             for batch in batches:
                 yield batch.append_column("leaf", pa.array(tree.value.leaf_of(unit_rows(batch["vector"], width))))
 
-        distinct = vectors.usable.distinct()
+        equals = Window.partitionBy("vector").orderBy("vec_id")
+        places = {"place": F.dense_rank().over(equals), "repeat": F.row_number().over(equals) - F.rank().over(equals)}
+        distinct = vectors.usable.withColumns(places).where(f"place <= {max_k + 1} AND repeat = 0").drop(*places)
         schema = distinct.withColumn("leaf", F.lit(0)).schema.toNullable()
         rows = stored(map_batches(distinct, file_under_leaves, schema), "tree-index")
         sizes = np.zeros(tree.value.leaves, np.int64)
         for leaf, size in rows.groupBy("leaf").count().collect():
             sizes[leaf] = size
         block_rows = block_rows or block_rows_for(vectors.count / shuffle_width(rows.sparkSession) / 4, width)
-        return cls(rows, width, tree, sizes, block_rows)
+        return cls(rows, width, tree, sizes, block_rows, max_k)
 
     def calibrate(self, queries: DataFrame, k: int, recall: float, sample_queries: int = 512) -> Calibration:
         """Widen the search until it finds the share ``recall`` of the true ``k`` nearest rows.
@@ -122,6 +129,8 @@ class TreeIndex:
 
     def search(self, queries: DataFrame, k: int, visits: int) -> DataFrame:
         """The ``k`` nearest rows in each query's best ``visits`` leaves, as :func:`nearest_neighbours` gives them."""
+        if not 0 < k <= self.max_k:
+            raise ValueError(f"This index finds between 1 and {self.max_k} neighbours.")
         width, tree, cell_rows = self.width, self.tree, max(self.block_rows * 7 // 8, 1)
         bounds = queries.sparkSession.sparkContext.broadcast(np.concatenate([[0], np.cumsum(self.sizes)]))
 
@@ -166,7 +175,7 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 5, re
     On either side, a row without an id or with a null, zero, non-finite or oddly sized vector takes no part,
     and repeated rows count once. If a side has no rows, neither has the result.
     """
-    index = TreeIndex.build(embeddings)
+    index = TreeIndex.build(embeddings, max_k=k)
     return index.search(queries, k, index.calibrate(queries, k, recall).visits)
 
 
