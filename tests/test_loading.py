@@ -7,6 +7,7 @@ from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
 from tests.awkward import LOG_LINES, SHOP_LINES, awkward_feeds
 from tests.support import assert_rows, deliver, frame, run_sql, split, unreadable, write_feeds
@@ -154,13 +155,19 @@ def test_consumer_starts_at_the_newest_message_and_resumes(spark, tmp_path, plac
     assert (printed.count("商品ID=222"), printed.count("商品ID=111")) == (12, 0)
 
 
-def test_one_reader_feeds_printed_reports_and_quarantine(tmp_path, places, quarantine, capsys):
+def test_one_reading_feeds_printed_reports_and_quarantine(tmp_path, places, quarantine, capsys, monkeypatch):
+    stop, rows_read = StreamingQuery.stop, []
+
+    def count_and_stop(query):
+        rows_read.append(sum(progress.numInputRows for progress in query.recentProgress))
+        stop(query)
+
+    monkeypatch.setattr(StreamingQuery, "stop", count_and_stop)
     deliver(tmp_path / "source", None, ["ip - - 1/1/1970:0:0:1 +0000 GET /a", "cut", "ip - - 1/1/1970:0:0:5 + GET /b"])
     (report,) = report_hot_urls(*places, echo=True).read().collect()
     assert capsys.readouterr().out == report.report and "URL=/a 流量=1\n" in report.report
     assert_rows(quarantine().select("line"), [("cut",)])
-    logs = tmp_path.glob("checkpoint/queries/*/sources/*/0")
-    assert sum(str(tmp_path / "source") in log.read_text() for log in logs) == 1
+    assert rows_read == [3]
 
 
 def test_kafka_options_name_the_group_limit_a_batch_and_pass_client_settings(spark, places):

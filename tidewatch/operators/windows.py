@@ -183,20 +183,21 @@ def _spans(
         return marked.groupBy(*span).agg(cnt)
 
     # The aggregation drops an event whose pane has closed, but it still counts in its open windows. So all
-    # events also pass beside it, and just those that it dropped are picked out when the batch is settled.
+    # events also pass beside it, and just those that it dropped are picked out afterwards.
     closed = marked.groupBy(windows.pane("ts"), *span).agg(cnt).select(*span, "cnt", F.lit(0).alias("_pane"))
     passing = marked.select(*span, "cnt", windows.first_holding("ts"))
 
-    def settle(batch: DataFrame, watermark: int) -> DataFrame:
-        return batch.where(F.col("_pane") <= watermark // windows.slide).groupBy(*span).agg(cnt)
+    def is_released(watermark: int) -> Column:
+        return F.col("_pane") <= watermark // windows.slide
 
     def finish(kept: DataFrame, since: int, until: int) -> DataFrame:
         # A slice stands for the windows that end in it, and marks outside of those move to its edges.
         first, beyond = (F.lit(second // windows.slide + 1) for second in (since, until))
         touching = kept.where((F.col(ENTERS) < beyond) & (F.greatest(*marks) > first))
-        return touching.withColumns({name: F.least(F.greatest(name, first), beyond) for name in marks})
+        clipped = touching.withColumns({name: F.least(F.greatest(name, first), beyond) for name in marks})
+        return clipped.groupBy(*span).agg(cnt)
 
-    return HeldStream(closed.union(passing), finish, lasting, windows.slide, settle)
+    return HeldStream(closed.union(passing), finish, lasting, windows.slide, is_released)
 
 
 def _turnover(spans: DataFrame, key: Sequence[str], value: str) -> DataFrame:

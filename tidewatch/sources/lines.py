@@ -43,9 +43,12 @@ class LineLayout:
         with cached(self._parsed(lines)) as parsed:
             yield _valid(parsed, *keep), _invalid(parsed)
 
-    def timed(self, lines: DataFrame) -> DataFrame:
-        """All rows, with the ``ts`` of those whose line is valid."""
-        return self._parsed(lines).select(*lines.columns, F.when(F.isnull("reason"), F.col("_typed.ts")).alias("ts"))
+    def typed_or_rejected(self, lines: DataFrame) -> DataFrame:
+        """Add the typed fields to the valid lines, and to the others the struct ``rejected`` with such a row."""
+        is_valid = F.isnull("reason")
+        rejected = F.when(~is_valid, F.struct(*lines.columns, "reason")).alias("rejected")
+        typed = self._parsed(lines).withColumn("_typed", F.when(is_valid, F.col("_typed")))
+        return typed.select(*lines.columns, "_typed.*", rejected)
 
     def _parsed(self, lines: DataFrame) -> DataFrame:
         typed = self.read_fields([F.get("_fields", index) for index in range(self.field_count)])

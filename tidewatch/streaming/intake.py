@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tidewatch.session import shuffle_width
 from tidewatch.sinks.tables import Table
 from tidewatch.sources.lines import LineLayout
 from tidewatch.streaming.job import StreamJob
@@ -12,16 +14,13 @@ from tidewatch.streaming.job import StreamJob
 def valid_events(job: StreamJob, lines: DataFrame, layout: LineLayout, quarantine: str, *columns: str) -> DataFrame:
     """The ``columns`` of the valid ``lines``, as a stream that drives the job's clock.
 
-    Invalid lines go to the table at ``quarantine``. One query reads and parses the source for both, so a
-    topic has a single consumer.
+    Invalid lines go to the table at ``quarantine``, in the same query as the job's next result. So a topic has
+    a single consumer, and each line is read and parsed once.
     """
-    events = job.inner_table("events", layout.accepted(lines).select(*columns).schema)
-    set_aside = Table(job.spark, quarantine, layout.rejected(lines).schema)
-
-    def sort_out(batch: DataFrame, load: str) -> None:
-        with layout.sorted_out(batch) as (accepted, rejected):
-            set_aside.write(rejected, load)
-            events.write(accepted, load)
-
-    job.for_each_input("intake", lines, sort_out)
-    return job.watermarked(job.follow(events))
+    parsed = layout.typed_or_rejected(lines).select(*columns, "rejected")
+    # All uses of these rows share one shuffle, as no filter or selection can move below an observation of them.
+    counts = (F.count(name).alias(name) for name in parsed.columns)
+    shared = parsed.repartition(shuffle_width(job.spark)).observe("lines", *counts)
+    rejected = shared.where(F.isnotnull("rejected")).select("rejected.*")
+    job.beside_next_result(rejected, Table(job.spark, quarantine, rejected.schema).write)
+    return job.watermarked(shared.drop("rejected"))

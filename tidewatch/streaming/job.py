@@ -44,6 +44,9 @@ STREAM_DEFAULTS = {
 # The columns of Spark's source of whole files.
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+# The column in which the rows of a side output travel beside a result.
+SIDE = "_side"
+
 # A sink receives the rows of one micro-batch and a name that stays the same if the batch is replayed.
 Sink = Callable[[DataFrame, str], None]
 
@@ -109,6 +112,7 @@ class StreamJob:
         if settings.until is not Until.END_OF_INPUT and (self._home / "ended.json").exists():
             raise ValueError("This job's input was declared complete. Use a new checkpoint for further input.")
         self._watermarks = 0
+        self._side: tuple[DataFrame, Sink] | None = None
         self._stages: list[list[_Output]] = [[]]
 
     def remembered(self, name: str, first_value: str | int | None) -> str | int | None:
@@ -159,29 +163,41 @@ class StreamJob:
 
         self._stages[-1].append(_Output(name, rows, deliver))
 
+    def beside_next_result(self, rows: DataFrame, sink: Sink) -> None:
+        """Hand a stream without state to ``sink`` from the query of the next result, so that they share a source."""
+        self._side = rows, sink
+
     def for_each_result(self, name: str, results: Rows, sink: Sink) -> None:
         """Hand the results of every micro-batch that released something to ``sink``, which must tolerate a replay."""
         is_held = isinstance(results, HeldStream)
-        kept = self.inner_table(f"{name}-released", results.nothing_kept.schema) if is_held else None
+        stream = results.held if is_held else results
+        kept = self.inner_table(f"{name}-released", stream.schema) if is_held else None
+        (side_rows, side_sink), self._side = self._side or (None, None), None
+        stream, is_side = stream.withColumn(SIDE, F.lit(None)), F.isnotnull(SIDE)
+        if side_sink:
+            stream = stream.unionByName(side_rows.select(F.struct("*").alias(SIDE)), allowMissingColumns=True)
         # Spark turns adaptive execution off for queries with state, but sinks run table jobs that rely on it.
         adaptive = {"spark.sql.adaptive.enabled": self.spark.conf.get("spark.sql.adaptive.enabled")}
 
         def deliver(batch: DataFrame, number: int) -> None:
             load = self._load(name, number)
             before, now = self._watermark(name, number - 1), self._watermark(name, number)
-            released = results.settle(batch, before) if is_held else batch
-            with temporary_settings(batch.sparkSession, adaptive), cached(released):
-                # Counting runs the whole batch once, which commits its state even if the sink has nothing to do.
-                has_rows = released.count() > 0
-                if has_rows and is_held:
+            wanted = batch.where(is_side | results.is_released(before)) if is_held else batch
+            with temporary_settings(batch.sparkSession, adaptive), cached(wanted):
+                # Counting runs the whole batch once, which commits its state even if no sink has anything to do.
+                side_count, count = wanted.agg(F.count_if(is_side), F.count_if(~is_side)).first()
+                released = wanted.where(~is_side).drop(SIDE)
+                if side_count:
+                    side_sink(wanted.where(is_side).select(f"{SIDE}.*"), load)
+                if count and is_held:
                     kept.write(released, load, note={"watermark": now})
-                elif has_rows:
+                elif count:
                     self._hand_over(released, sink, load)
             if is_held and (finished := self._finish(results, kept, before, now)) is not None:
                 self._hand_over(finished, sink, load)
 
         # This merges nothing, but hides how a batch is partitioned and sorted, which would defeat its cache.
-        self._stages[-1].append(_Output(name, (results.held if is_held else results).coalesce(2**31 - 1), deliver))
+        self._stages[-1].append(_Output(name, stream.coalesce(2**31 - 1), deliver))
 
     def append(self, name: str, results: Rows, path: str) -> Table:
         """Append each result exactly once to the table at ``path``."""

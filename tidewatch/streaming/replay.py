@@ -110,7 +110,7 @@ class Recording:
         return rows.withColumn("_file", F.col("_metadata.file_name"))
 
     def _timed(self, rows: DataFrame) -> DataFrame:
-        return self.layout.timed(rows) if self.layout else with_ts(rows)
+        return self.layout.typed_or_rejected(rows) if self.layout else with_ts(rows)
 
 
 def replay_run(spark: SparkSession, label: str, *inputs: Staged) -> tuple[str, StreamSettings]:

@@ -29,17 +29,17 @@ SLICES_PER_LOOK_BACK = 30
 class HeldStream:
     """A streaming result in parts, which :class:`tidewatch.streaming.job.StreamJob` can write.
 
-    ``held`` is the append-mode aggregation. ``settle(batch, watermark)`` gives what is to be kept of one of
-    its micro-batches, knowing the watermark before it. ``finish(kept, since, until)`` gives the results of a
-    slice from the rows kept for it and for the ``look_back`` seconds before. Slices begin and end at
-    multiples of ``default_step``, and all these times are epoch seconds.
+    ``held`` is the append-mode aggregation. ``is_released(watermark)`` picks the rows of a micro-batch that are
+    to be kept, knowing the watermark before it. ``finish(kept, since, until)`` gives the results of a slice
+    from the rows kept for it and for the ``look_back`` seconds before. Slices begin and end at multiples of
+    ``default_step``, and all these times are epoch seconds.
     """
 
     held: DataFrame
     finish: Callable[[DataFrame, int, int], DataFrame]
     look_back: int
     default_step: int
-    settle: Callable[[DataFrame, int], DataFrame] = lambda batch, watermark: batch
+    is_released: Callable[[int], Column] = lambda watermark: F.lit(True)
 
     def transform(self, step: Callable[..., DataFrame], *args: object) -> HeldStream:
         """Add a step that works on single results or on the results of one window."""
@@ -51,14 +51,9 @@ class HeldStream:
     def where(self, condition: Column | str) -> HeldStream:
         return self.transform(lambda results: results.where(condition))
 
-    @property
-    def nothing_kept(self) -> DataFrame:
-        """An empty table with the columns of the rows that are kept."""
-        return self.settle(self.held.sparkSession.createDataFrame([], self.held.schema).limit(0), 0)
-
     @property
     def schema(self) -> StructType:
-        return self.finish(self.nothing_kept, 0, 0).schema
+        return self.finish(self.held.sparkSession.createDataFrame([], self.held.schema).limit(0), 0, 0).schema
 
 
 # What an operator returns: a DataFrame for a table, a HeldStream for a stream.
