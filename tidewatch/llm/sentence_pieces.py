@@ -13,7 +13,7 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Iterator, Sequence
-from functools import cached_property, lru_cache
+from functools import cached_property, lru_cache, partial
 from pathlib import Path
 
 import ahocorasick
@@ -29,6 +29,9 @@ from tidewatch.llm.word_cache import WordCache
 # What SentencePiece writes for a space.
 SPACE = "▁"
 
+# Texts are cut into words, which are encoded on their own and remembered, before these marks.
+MARKS = f"{SPACE}.,\n"
+
 CACHED_PAIRS = 2**18
 
 # A model is tried on a text made of this many of its first pieces, which include any special ones.
@@ -46,7 +49,6 @@ class PieceModel:
         self._ids = {library.id_to_piece(number): number for number in ordinary}
         self._scores = {piece: library.get_score(number) for piece, number in self._ids.items()}
         self._byte_ids = [library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
-        self._joins_words = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self._ids)
         self._gets_along = lru_cache(CACHED_PAIRS)(self._survives_merging)
         self._words = WordCache(self._encode_words)
 
@@ -65,9 +67,8 @@ class PieceModel:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, without begin and end ids."""
         normal = map(self._library.normalize, texts.to_pylist())
-        if not self._joins_words:
-            # No piece reaches from a word into the spaces after it, so words can be encoded on their own.
-            normal = (text.replace(SPACE, f" {SPACE}").replace(f"{SPACE} ", SPACE) for text in normal)
+        for mark, unattached in self._word_starts.items():
+            normal = map(partial(unattached.sub, f" {mark}"), normal)
         return self._words.ids(pc.split_pattern(pa.array(normal, pa.string()), " "))
 
     def decode(self, sequences: pa.ListArray) -> list[str | None]:
@@ -101,6 +102,13 @@ class PieceModel:
                 position, piece = end, longest[end] if end < len(text) else ""
         return chosen[1:]
 
+    @cached_property
+    def _word_starts(self) -> dict[str, re.Pattern]:
+        """For each mark, where no piece could join it to the letter before. A cut there changes no id."""
+        pairs = {pair for piece in self._ids for pair in zip(piece, piece[1:])}
+        joined = {mark: re.escape("".join(one for one, other in pairs if other == mark)) for mark in MARKS}
+        return {mark: re.compile(f"{re.escape(mark)}(?<![ {joined[mark]}].)", re.DOTALL) for mark in MARKS}
+
     @cached_property
     def _shorter(self) -> dict[str, str]:
         """For each piece of several letters, the longest piece that it begins with, or else its first letter."""

@@ -24,7 +24,7 @@ Batches = Iterator[pa.RecordBatch]
 
 # A chunk holds at most this many texts, and this many bytes besides its first text.
 CHUNK_ROWS = 1024
-CHUNK_BYTES = 4 * 2**20
+CHUNK_BYTES = 2 * 2**20
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -69,6 +69,7 @@ def text_chunks(batches: Iterable[pa.RecordBatch]) -> Batches:
             stop = min(start + CHUNK_ROWS, int(np.searchsorted(ends, ends[start] + CHUNK_BYTES, "right")))
             yield batch.slice(start, stop - start)
             start = stop
+        pa.default_memory_pool().release_unused()
 
 
 def map_texts(
