@@ -77,14 +77,15 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int =
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Exactly one row of each group of :func:`simhash_groups`, one with the smallest id, with all its columns."""
     rooted = group_fingerprints(_fingerprints(docs, shingle_words), max_distance)
-    leaders = rooted.groupBy("root").agg(F.min("first").alias("row"))
+    leaders = rooted.groupBy("root").agg(F.min("first").cast("string").alias("row"))
     repeat = F.row_number().over(Window.partitionBy("row").orderBy("content"))
+    # The window and the join have the same plain key, so they share one shuffle of the texts.
     return (
-        docs.select(_identity().alias("row"), F.struct("*").alias("doc"))
+        docs.select(_identity().cast("string").alias("row"), F.struct("*").alias("doc"))
         .withColumn("content", F.xxhash64(F.col("doc").dropFields("text").cast("string")))
         .withColumn("repeat", repeat)
         .where("repeat = 1")
-        .join(leaders, "row", "left_semi")
+        .join(leaders, "row")
         .select("doc.*")
     )
 
