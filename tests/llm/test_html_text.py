@@ -26,7 +26,7 @@ LAYOUTS = {
     "no hints": f"<div>Site</div><div>{MENU}</div><div>{BODY}</div><div>{MENU}<p>Buy now</p></div><div>© Us</div>",
     "table": f"<table><tr><td>{MENU}<p>Log in</p></td><td>{BODY}</td></tr><tr><td>{MENU}© Us</td></tr></table>",
     "comments": f'<div class="post has-comments">{BODY}</div><div id="comments"><article><p>{OTHER * 5}</article></div>',
-    "inside": f'<main><div id="cookieBox">{OTHER}</div>{BODY}<form><p>{OTHER}</form>{MENU}<footer>x</footer></main>',
+    "inside": f'<main><div id="cookieBox">{OTHER}</div>{BODY}<form><p>{OTHER}</form>{MENU}<footer>x</footer>',
     "wrapped": f'<form><div class="sidebar-layout"><article>{BODY}</article><div>{OTHER}</div></div></form>',
     "unseen": f'<title>x</title><script>"<p>x</p>"</script><!-- x --><p hidden>{OTHER}</p>{BODY}<style>p{{}}</style>',
     "unnamed comments": f"<main><article>{BODY}<article><p>{OTHER}</article></article><article><p>{OTHER * 3}",
@@ -63,6 +63,42 @@ def test_text_of_blocks(page, text):
     assert main_text(page) == text
 
 
+def made_up_page(chance: random.Random) -> tuple[str, str]:
+    """A page of divisions whose names say nothing, with a notice, teasers and comments, and its article."""
+
+    def division(name: str, content: str) -> str:
+        return f'<div class="{name}">{content}</div>'
+
+    def paragraphs(texts: list[str]) -> str:
+        return "".join(f"<p>{text}</p>" for text in texts)
+
+    def words(most: int) -> str:
+        return prose(chance, chance.randint(1, most))
+
+    title, texts = words(8), [prose(chance, 30), *(words(chance.choice([5, 120])) for _ in range(chance.randrange(9)))]
+    bodies = [
+        paragraphs(texts),
+        division("k", paragraphs(texts)),
+        division("k", paragraphs(texts[:2])) + division("k", paragraphs(texts[2:])),
+        "".join(division("k", text) for text in texts),
+    ]
+    comments = (division("c", f"<a href=u>{words(2)}</a>{paragraphs([words(60)])}") for _ in range(chance.randrange(6)))
+    parts = [
+        division("a", f"<a href=/>{words(2)}</a>{MENU}"),
+        division("b", f"{paragraphs([words(30)])}<button>OK</button>"),
+        division("m", f"<h1>{title}</h1>{chance.choice(bodies)}"),
+        division("d", f"<h3>{words(2)}</h3>{''.join(comments)}"),
+        division("e", f"<h3>{words(2)}</h3>{paragraphs([words(25)])}{MENU}"),
+        division("f", words(20)),
+    ]
+    return "".join(parts), "\n\n".join([title, *texts])
+
+
+def test_articles_are_found_without_any_help_from_the_markup():
+    pages = [made_up_page(random.Random(seed)) for seed in range(500)]
+    assert sum(main_text(page) == article for page, article in pages) >= 0.98 * len(pages)
+
+
 def test_any_soup_of_tags_is_accepted():
     chance = random.Random(0)
     parts = "<p> </p> <li> <td> </tr> <table> <a/href> </a> <script> </script> <!-- <![ <? &# < > x <main> <h1>".split()
@@ -87,6 +123,12 @@ def test_query_gives_the_articles_of_the_sample_pages(spark, stored_data):
     assert_rows(page_texts(spark, str(stored_data / "sf0.01")), expected)
 
 
+def test_ratios_alone_find_the_articles_of_the_sample_pages(stored_data):
+    pages = pq.read_table(stored_data / "sf0.01/pages.parquet")["html"].to_pylist()
+    bare = (re.sub("<(/?)(nav|article|footer|div)[^>]*>", r"<\1div>", page) for page in pages)
+    assert sum(main_text(one) == main_text(other) for one, other in zip(pages, bare)) >= 0.98 * len(pages)
+
+
 def test_odd_rows(spark):
     schema = "page_id long, url string, html string, text string"
     rows = [(None, None, "<p>a", "x"), (1, "u", None, "x"), (2, "u", "", "x"), (3, "u", "b", "x"), (3, "u", "b", "x")]

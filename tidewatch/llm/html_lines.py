@@ -56,6 +56,7 @@ class Block:
     is_furniture: bool = False
     is_prose: bool = False
     article: Block | None = None
+    classes: str = ""
     container: Block = field(init=False)
 
     def __post_init__(self) -> None:
@@ -152,7 +153,7 @@ class _LineReader(HTMLParser):
         is_main = tag == "main" or attributes.get("role") == "main"
         is_furniture = not is_main and _is_furniture(tag, attributes)
         is_prose = tag in PROSE or (outer.is_prose and tag in PROSE_GROUPS)
-        block = Block(tag, outer, is_furniture, is_prose, outer.article)
+        block = Block(tag, outer, is_furniture, is_prose, outer.article, attributes.get("class", ""))
         if is_main or tag == "article":
             block.article = block
         if not self._has_met_content and (is_main or (tag == "h1" and block.article)):

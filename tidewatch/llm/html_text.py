@@ -2,8 +2,8 @@
 
 An article is a stretch of much text and few tags. Each line's ratio is smoothed with a Gaussian kernel, so
 that a short line borrows from its neighbours, and the lines are clustered into dense and sparse ones by the
-best threshold. The elements that hold the dense lines are the content regions. Inside them, headings and
-short paragraphs are kept as well, while sparse lines of links or widgets are not.
+best threshold. The element with the most dense text is the content region, with any that continue it. Inside
+them, headings and short paragraphs are kept as well, while sparse lines of links or widgets are not.
 
 Markup helps where a page has it: linked text and the text of menus, adverts and the like do not count
 towards a ratio, and text beside a declared article counts little.
@@ -11,7 +11,8 @@ towards a ratio, and text beside a declared article counts little.
 
 from __future__ import annotations
 
-from collections import defaultdict
+from bisect import bisect_right
+from collections import Counter
 from collections.abc import Sequence
 
 import numpy as np
@@ -24,7 +25,10 @@ from tidewatch.llm.tasks import map_texts
 # What a letter outside the page's declared article or main element counts.
 OUTSIDE_WEIGHT = 0.01
 
-# A region needs this share of the dense text of the strongest one.
+# The dense text of the region right below a top-level heading counts this many times.
+HEADLINE_WEIGHT = 5
+
+# Where elements have no classes to tell them apart, a region needs this share of the strongest one's dense text.
 REGION_SHARE = 0.3
 
 # A line with more of its letters in links than this is navigation, unless it is dense or a heading.
@@ -57,16 +61,23 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     ratios = smoothed(amounts / [max(line.tags, 1) for line in lines], sigma)
     is_dense = (amounts > 0) & (ratios >= min(cluster_threshold(ratios), ratios[amounts > 0].max()))
 
-    regions, dense_lines = _regions(lines), defaultdict(list)
-    for index in np.flatnonzero(is_dense).tolist():
-        dense_lines[regions[index]].append(index)
-    least = REGION_SHARE * max(amounts[indices].sum() for indices in dense_lines.values())
-    content = {region: indices for region, indices in dense_lines.items() if amounts[indices].sum() >= least}
-    return "\n\n".join(
-        line.text
-        for index, (line, dense) in enumerate(zip(lines, map(content.get, regions)))
-        if line is title or (dense and (is_dense[index] or _belongs_to_text(line, dense[0] < index < dense[-1])))
-    )
+    regions, dense = _regions(lines), np.flatnonzero(is_dense).tolist()
+    headlines = _headlines(lines, dense, regions)
+    strengths: Counter[Block] = Counter()
+    for index in dense:
+        strengths[regions[index]] += amounts[index] * (HEADLINE_WEIGHT if regions[index] in headlines else 1)
+    ((best, most),) = strengths.most_common(1)
+    content = {region for region in set(regions) if _continues(best, region, strengths[region] / most)}
+    first, last = (pick(index for index in dense if regions[index] in content) for pick in (min, max))
+
+    def is_kept(index: int) -> bool:
+        is_enclosed = first < index < last
+        if regions[index] in content:
+            return is_dense[index] or _belongs_to_text(lines[index], is_enclosed)
+        return is_enclosed and is_dense[index]
+
+    title = title or headlines.get(regions[first])
+    return "\n\n".join(line.text for index, line in enumerate(lines) if line is title or is_kept(index))
 
 
 def smoothed(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -118,6 +129,24 @@ def _regions(lines: list[Line]) -> list[Block]:
     return [region(line.block) for line in lines]
 
 
+def _headlines(lines: list[Line], dense: list[int], regions: list[Block]) -> dict[Block, Line]:
+    """The regions whose dense text begins within a few lines of a top-level heading, with that heading."""
+    found = {}
+    for index, line in enumerate(lines):
+        if line.block.tag == "h1" and not line.block.is_furniture and not line.linked:
+            after = bisect_right(dense, index)
+            found |= {regions[start]: line for start in dense[after : after + 1] if start - index <= 3}
+    return found
+
+
+def _continues(best: Block, region: Block, share: float) -> bool:
+    """Whether a region is the best one or a further section of it. ``share`` compares their dense text."""
+    if (region.tag, region.classes) != (best.tag, best.classes):
+        return False
+    is_section = best.tag == "section" or (bool(best.classes) and not best.article)
+    return share >= REGION_SHARE or (is_section and region.parent is best.parent)
+
+
 def _belongs_to_text(line: Line, is_enclosed: bool) -> bool:
     """Whether a sparse line of a content region is kept. It ``is_enclosed`` if dense lines lie on both sides."""
     block = line.block
