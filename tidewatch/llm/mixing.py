@@ -86,8 +86,9 @@ def schedule_sources(
     since the weights cannot be kept beyond it; later rows have a slot but are not ``in_mix``.
 
     A source of weight zero gets no slot, and the weight of a source without rows is shared among the others.
-    A source is shuffled by a hash of ``doc_id``; rows with equal or null ids all get places of their own. A
-    size that is null or below one counts as one. Texts are not read. No rows give no rows.
+    A source is shuffled, and spread over tasks, by a hash of ``doc_id``. Rows with equal or null ids all get
+    places of their own, but next to each other and in one task. A size that is null or below one counts as
+    one. Texts are not read. No rows give no rows.
     """
     ranges = RANGES_PER_PARTITION * shuffle_width(docs.sparkSession)
     rows = docs.select(
@@ -160,8 +161,9 @@ def with_position(mix: DataFrame) -> DataFrame:
     except AnalysisException:
         return with_position(stored(mix, "mix"))
     rows = mix.select(F.struct("*").alias("doc"), place["file_path"].alias("file"), place["row_index"].alias("row"))
-    earlier = F.sum("count").over(Window.orderBy(F.length("file"), "file")) - F.col("count")
-    files = stored(rows.groupBy("file").count().select("file", earlier.alias("earlier")), "mix-files")
+    lengths = rows.groupBy("file").agg((F.max("row") + 1).alias("rows"))
+    earlier = F.sum("rows").over(Window.orderBy(F.length("file"), "file")) - F.col("rows")
+    files = stored(lengths.select("file", earlier.alias("earlier")), "mix-files")
     numbered = F.col("doc").withField("position", F.col("earlier") + F.col("row"))
     return rows.join(files, "file").select(numbered.alias("doc")).select("doc.*")
 
