@@ -11,7 +11,7 @@ import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import pairwise
+from itertools import compress, pairwise
 from pathlib import Path
 from typing import Literal
 
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tidewatch.llm.plain_words import WORDS_PER_CALL, PlainWords
 from tidewatch.llm.tasks import Batches, map_batches, text_chunks, whole_text
 from tidewatch.llm.word_cache import ID_BYTES, WordCache
 from tidewatch.session import shuffle_width
@@ -29,7 +30,6 @@ from tidewatch.session import shuffle_width
 DOCUMENT_COLUMNS = "doc_id long, offset long, n_tokens long, ids array<int>"
 SHARD_COLUMNS = "shard int, shard_tokens long, shard_start long"
 
-WORDS_PER_CALL = 256
 DIVIDER = "^"
 
 
@@ -92,11 +92,23 @@ class TextEncoder:
     def _words(self) -> WordCache:
         return WordCache(self._encode_words)
 
+    @cached_property
+    def _plain(self) -> PlainWords | None:
+        return PlainWords.of(self._tokenizer)
+
     def _encode_text(self, text: str) -> list[int]:
         # Only the batch call can leave out the offsets, which take a third of the time.
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+        if self._plain is None:
+            return self._encode_with_dividers(words)
+        is_plain = self._plain.accepts(words)
+        plain = self._plain.encode(list(compress(words, is_plain)))
+        others = self._encode_with_dividers([word for word, accepted in zip(words, is_plain) if not accepted])
+        return map(next, [plain if accepted else others for accepted in is_plain])
+
+    def _encode_with_dividers(self, words: list[str]) -> Iterator[bytes]:
         """Encode many words as one text with dividers, or one by one where a word looks like a divider."""
         divider, *rest_of_divider = self._encode_text(DIVIDER) or [-1]
         for first in range(0, len(words), WORDS_PER_CALL):
