@@ -33,6 +33,13 @@ LAYOUTS = {
     "title apart": "<main>" + BODY.replace("</h1>", "</h1><article>"),
     "named header": "<article>" + BODY.replace("<h1>Title</h1>", '<div class="post-header"><h1>Title</h1>By us</div>'),
     "own header": "<article>" + BODY.replace("<h1>Title</h1>", "<header><h1>Title</h1><p>By us</p></header>"),
+    "all in a form": f'<form><div class="menu">{MENU}</div><div>{BODY}</div><div class="sidebar">{OTHER}</div></form>',
+    "named wrapper": f'<div class="header"><h1>Site</h1></div><div class="page sidebar-right"><div>{BODY}</div></div>',
+    "long comments": f'<div>{BODY}</div><div id="comments"><h1>Comments</h1><p>{OTHER * 9}</div>',
+    "headed comments": f"<main>{BODY}<section><h2>12 Comments</h2><div><p>{OTHER}</div></section></main>",
+    "labelled": f'<main>{BODY}<div aria-label="Advertisement"><p>Buy</div><div itemprop="comment"><p>{OTHER}</div>',
+    "wordy label": f'<main><div aria-label="How to share a cookie">{BODY}</div></main>',
+    "inline adverts": f'<article>{BODY}</p><ins class="ad">Buy now</ins><span class="advert">Sale</span></article>',
 }
 
 
@@ -47,6 +54,10 @@ def test_layouts(layout):
         ("<p> a &amp;amp; b&nbsp;&#x1F600;\n\t&lt;c&gt; </p>", "a &amp; b 😀 <c>"),
         ("<p>in<b>line</b> and<br>broken, <a href=x>linked</a> too", "inline and broken, linked too"),
         ("<p><b>open<p>on", "open\n\non"),
+        ("<p>one<span hidden>unseen<p hidden>unseen<p>two", "one\n\ntwo"),
+        ("<p>one<noscript><p>unseen</p></noscript> two", "one two"),
+        ('<pre>x = 1 <span class="comment"># why</span></pre>', "x = 1 # why"),
+        (f"<main><p>{FIRST}<h2>Comments</h2><p>{SECOND}", f"{FIRST}\n\nComments\n\n{SECOND}"),
         ("just text", "just text"),
         ("<![if x]><![oops]><p>kept</p></div></b>", "kept"),
         (f"<nav>{MENU}</nav><article></article><footer>{OTHER}</footer>", ""),

@@ -30,11 +30,16 @@ ENDED_BY = {
 }
 
 # Words in a class, id or role by which sites commonly mark what surrounds an article.
-FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog footer header masthead menu modal nav navbar
-    navigation newsletter notice notices pagination popup promo related replies reply share sharing sidebar social
-    sponsor sponsored subscribe toolbar widget""".split()
+ADVERT_WORDS = frozenset("ad ads adsbygoogle advert advertisement advertising adverts promo sponsor sponsored".split())
+FURNITURE_WORDS = ADVERT_WORDS | set(
+    """alert banner breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie
+    cookies copyright dialog footer header masthead menu modal nav navbar navigation newsletter notice notices
+    pagination popup related replies reply share sharing sidebar social subscribe toolbar widget""".split()
+)
+
+# Headings that open the readers' part of a page.
+COMMENTS_HEADING = re.compile(
+    r"(readers?'? )?comments( \(\d+\))?|\d+ (comments?|repl(y|ies)|responses?)|leave a (comment|reply)", re.IGNORECASE
 )
 
 # A class that begins like this describes the page's layout or subject, not the element.
@@ -49,6 +54,7 @@ class Block:
     """A block element. ``article`` is the nearest one around it, or itself, that claims to hold the content.
 
     ``container`` is the nearest one that gathers paragraphs: a division or the like, or a table cell around it.
+    ``first_line`` is the number of lines before the block.
     """
 
     tag: str
@@ -57,6 +63,7 @@ class Block:
     is_prose: bool = False
     article: Block | None = None
     classes: str = ""
+    first_line: int = 0
     container: Block = field(init=False)
 
     def __post_init__(self) -> None:
@@ -109,7 +116,7 @@ class _LineReader(HTMLParser):
         self._has_met_content = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if not self._stack[-1].is_unread:
+        if not self._stack[-1].is_unread or self._is_hidden_within_paragraph():
             while tag in ENDED_BY.get(self._stack[-1].block.tag, ()):
                 self._close(self._stack[-1].block.tag)
         outer, attributes = self._stack[-1], {name: value or "" for name, value in attrs}
@@ -118,7 +125,7 @@ class _LineReader(HTMLParser):
         if tag == "br":
             self.handle_data(" ")
         elif tag not in VOID:
-            is_unread = tag in UNREAD or "hidden" in attributes or bool(INVISIBLE.search(attributes.get("style", "")))
+            is_unread = _is_unread(tag, attributes)
             is_link = tag == "a" and "href" in attributes
             self._stack.append(_OpenElement(tag, block, outer.is_unread or is_unread, outer.is_link or is_link))
             self._open[tag] += 1
@@ -140,6 +147,8 @@ class _LineReader(HTMLParser):
     def close(self) -> None:
         super().close()
         self._end_line()
+        if not self._has_met_content:
+            _clear_wrappers(self._around_most_text())
         for block in self._blocks:
             outer = block.parent
             # An article's own header is furniture, except for its title.
@@ -147,13 +156,32 @@ class _LineReader(HTMLParser):
                 outer = outer if outer is outer.article else outer.parent
             block.is_furniture |= outer.is_furniture
 
+    def _is_hidden_within_paragraph(self) -> bool:
+        """Whether all that hides the text here ends with the open paragraph."""
+        return self._stack[-1].block.tag == "p" and not any(self._open[tag] for tag in UNREAD)
+
+    def _around_most_text(self) -> Block | None:
+        """The innermost block with a top-level heading and over half of the page's other unlinked text."""
+        letters: Counter[Block] = Counter()
+        headed = {line.block for line in self.lines if line.block.tag == "h1" and not _opens_comments(line.text)}
+        for line in self.lines:
+            letters[line.block] += 0 if line.block in headed else len(line.text) * (1 - line.linked)
+        half = letters.total() / 2
+        for block in reversed(self._blocks):
+            if block in headed:
+                if letters[block] > half:
+                    return block
+                headed.add(block.parent)
+            letters[block.parent] += letters[block]
+        return None
+
     def _begin_block(self, tag: str, attributes: dict[str, str]) -> Block:
         self._end_line()
         outer = self._stack[-1].block
         is_main = tag == "main" or attributes.get("role") == "main"
         is_furniture = not is_main and _is_furniture(tag, attributes)
         is_prose = tag in PROSE or (outer.is_prose and tag in PROSE_GROUPS)
-        block = Block(tag, outer, is_furniture, is_prose, outer.article, attributes.get("class", ""))
+        block = Block(tag, outer, is_furniture, is_prose, outer.article, attributes.get("class", ""), len(self.lines))
         if is_main or tag == "article":
             block.article = block
         if not self._has_met_content and (is_main or (tag == "h1" and block.article)):
@@ -177,17 +205,43 @@ class _LineReader(HTMLParser):
     def _end_line(self) -> None:
         if words := "".join(self._texts).split():
             linked = self._linked_letters / sum(map(len, words))
-            self.lines.append(Line(" ".join(words), self._tags, linked, self._stack[-1].block))
+            text, block = " ".join(words), self._stack[-1].block
+            if block.tag in HEADINGS and _heads_a_later_section(block) and _opens_comments(text):
+                block.parent.is_furniture = True
+            self.lines.append(Line(text, self._tags, linked, block))
             self._tags = 0
         self._texts, self._linked_letters = [], 0
 
 
+def _opens_comments(heading: str) -> bool:
+    return bool(COMMENTS_HEADING.fullmatch(heading))
+
+
+def _heads_a_later_section(heading: Block) -> bool:
+    """Whether a subheading is the first line of a division or section, but not of the page."""
+    section = heading.parent
+    is_section = section.tag in ("div", "section") and section is not section.article
+    return is_section and heading.tag != "h1" and heading.first_line == section.first_line > 0
+
+
+def _is_unread(tag: str, attributes: dict[str, str]) -> bool:
+    """Of inline elements only adverts are told by name: a span called ``comment`` is mostly one in program code."""
+    if tag in UNREAD or "hidden" in attributes or INVISIBLE.search(attributes.get("style", "")):
+        return True
+    return tag in ("ins", "span") and not ADVERT_WORDS.isdisjoint(_name_words(attributes))
+
+
 def _is_furniture(tag: str, attributes: dict[str, str]) -> bool:
     if tag in FURNITURE or not attributes or tag in HEADINGS or tag in ("html", "body"):
         return tag in FURNITURE
-    names = " ".join(attributes.get(attribute, "") for attribute in ("class", "id", "role")).split()
-    words = (word.lower() for name in names if not DESCRIPTIVE.match(name) for word in NAME_WORD.findall(name))
-    return not FURNITURE_WORDS.isdisjoint(words)
+    return not FURNITURE_WORDS.isdisjoint(_name_words(attributes))
+
+
+def _name_words(attributes: dict[str, str]) -> list[str]:
+    """What an element is called. A label is free text, so it counts only as a whole."""
+    names = " ".join(attributes.get(attribute, "") for attribute in ("class", "id", "itemprop", "role")).split()
+    words = (word for name in names if not DESCRIPTIVE.match(name) for word in NAME_WORD.findall(name))
+    return [word.lower() for word in (*words, attributes.get("aria-label", ""))]
 
 
 def _clear_wrappers(block: Block | None) -> None:
