@@ -63,9 +63,10 @@ def _related_items(history: DataFrame, items: DataFrame, neighbours: int) -> Dat
 def _popular_items(seen: DataFrame, items: DataFrame, n: int) -> DataFrame:
     """Base scores for each user's most popular items, deep enough to hold ``n`` that they have not seen.
 
-    A user who has seen ``k`` items needs the first ``k + n``, so this is linear in the history.
+    A user who has seen ``k`` items needs the first ``k + n``, so this is linear in the history. All users
+    ask for the very first ranks, which would be hot keys in a shuffle, so the first ``RANKS_PER_ROW`` are broadcast.
     """
-    popularity = rank_all(items, [], "item_id", "viewers")
+    popularity = stored(rank_all(items, [], "item_id", "viewers"), "popularity")
     depth, offset = F.col("seen") + n, F.col("offset")
     wanted = (
         seen.groupBy("user_id")
@@ -74,8 +75,10 @@ def _popular_items(seen: DataFrame, items: DataFrame, n: int) -> DataFrame:
         .repartition("user_id", "offset")
         .withColumn("rnk", F.explode(F.sequence(offset + 1, F.least(offset + RANKS_PER_ROW, depth)).cast("array<int>")))
     )
+    leading = wanted.where(offset == 0).join(F.broadcast(popularity.where(F.col("rnk") <= RANKS_PER_ROW)), "rnk")
+    further = join_lookup(wanted.where(offset > 0), popularity, ["rnk"])
     weight = F.sqrt("seen") * F.col("viewers") / max(seen.count(), 1)
-    return join_lookup(wanted, popularity, ["rnk"]).select("user_id", "item_id", _score(weight))
+    return leading.unionByName(further).select("user_id", "item_id", _score(weight))
 
 
 def _score(weight: Column) -> Column:
