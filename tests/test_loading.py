@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import os
 from dataclasses import replace
 
 import pytest
@@ -12,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tests.awkward import LOG_LINES, SHOP_LINES, awkward_feeds
 from tests.support import assert_rows, deliver, frame, run_sql, split, unreadable, write_feeds
 from tidewatch.cli import JOBS, QUERIES, main
+from tidewatch.functions.times import DAY
 from tidewatch.plans.feeds import jobs, sql
 from tidewatch.plans.shop.jobs import CONSUMER_GROUP, TOPIC, print_live_hot_items, publish_lines
 from tidewatch.plans.web.jobs import report_hot_urls
@@ -50,6 +52,17 @@ def test_every_line_is_loaded_or_quarantined_once(spark, tmp_path, places, quara
     assert_rows(quarantine().select("line", "reason"), layout.rejected(delivered))
 
 
+@pytest.mark.parametrize(("remember_days", "loaded"), [(None, [10, 100, 50, 99]), (2, [10, 100, 99])])
+def test_old_files_are_ignored_only_on_request_and_never_read_twice(tmp_path, places, remember_days, loaded):
+    *locations, settings = places
+    for days in ([10, 100], [50, 99]):
+        for day in days:
+            deliver(tmp_path / "source", None, [f"{day},2,3,pv,4"])
+            os.utime(max((tmp_path / "source").iterdir()), (day * DAY, day * DAY))
+        events = jobs.load_shop_files(*locations, replace(settings, remember_days=remember_days))
+    assert_rows(events.read().select("user_id"), [(day,) for day in loaded])
+
+
 def test_strict_load_fails_before_writing(tmp_path, places):
     deliver(tmp_path / "source", None, ["1,2,3,pv,4"])
     events = jobs.load_shop_files(*places, strict=True)

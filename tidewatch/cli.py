@@ -54,6 +54,7 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
         bytes_per_batch=arguments.bytes_per_batch,
         trigger_seconds=arguments.trigger_seconds,
         show_rows=arguments.show_rows,
+        remember_days=arguments.remember_days,
     )
     job = JOBS[arguments.name]
     options = {name: getattr(arguments, name) for name in _options(job)}
@@ -85,6 +86,7 @@ def _parser() -> argparse.ArgumentParser:
         add("--bytes-per-batch", type=int, metavar="BYTES", help="most input to take into one micro-batch")
         add("--trigger-seconds", type=int, default=5, metavar="SECONDS", help="pause between looks at the input")
         add("--show-rows", type=int, default=0, metavar="N", help="also print N results of every micro-batch")
+        add("--remember-days", type=int, metavar="DAYS", help="forget and ignore files this much older than the newest")
         for name, default in _options(job).items():
             add(f"--{name}", **({"action": "store_true"} if default is False else {"default": default}))
 

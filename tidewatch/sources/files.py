@@ -10,15 +10,23 @@ from tidewatch.locations import Location
 from tidewatch.operators.timeline import Timeline, running_sum
 
 # Spark would skip a file that is a week older than the newest one it has seen. A late file is still data.
-OLDEST_FILE = "36500d"
+ALL_DAYS = 36_500
 
 
 def file_stream(
-    spark: SparkSession, path: str, file_format: str, schema: StructType | str, bytes_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    file_format: str,
+    schema: StructType | str,
+    bytes_per_batch: int | None = None,
+    remember_days: int | None = None,
 ) -> DataFrame:
-    """Stream the files under ``path`` in the order in which they appeared. ``path`` may also be one file."""
+    """Stream the files under ``path`` in the order in which they appeared. ``path`` may also be one file.
+
+    The stream keeps the name of every file in memory, or of those at most ``remember_days`` older than the newest.
+    """
     reader = spark.readStream.format(file_format).schema(schema)
-    reader = reader.options(recursiveFileLookup="true", maxFileAge=OLDEST_FILE)
+    reader = reader.options(recursiveFileLookup="true", maxFileAge=f"{remember_days or ALL_DAYS}d")
     if bytes_per_batch is not None:
         reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     location = Location(spark, path)

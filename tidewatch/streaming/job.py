@@ -73,6 +73,8 @@ class StreamSettings:
     ``bytes_per_batch``: the most input to take into one micro-batch, in whole files or messages; by default all.
     ``trigger_seconds``: how often a job that runs until stopped looks for new input.
     ``show_rows``: how many rows of each micro-batch to print as well.
+    ``remember_days``: bounds the file names that a long-running job keeps in memory. A file that turns up with a
+    modification time more than this many days before that of the newest one is not read. By default all are.
     """
 
     checkpoint: str
@@ -82,12 +84,15 @@ class StreamSettings:
     bytes_per_batch: int | None = None
     trigger_seconds: int = 5
     show_rows: int = 0
+    remember_days: int | None = None
 
     def __post_init__(self) -> None:
         if not 0 <= self.lateness <= LAST_SECOND:
             raise ValueError(f"The lateness must be between 0 and {LAST_SECOND} seconds.")
         if self.release_every is not None and self.release_every < 1:
             raise ValueError("The release step must be at least one second.")
+        if self.remember_days is not None and self.remember_days < 1:
+            raise ValueError("Files must be remembered for at least one day.")
 
 
 @dataclass(frozen=True)
@@ -120,7 +125,8 @@ class StreamJob:
         return (self._home / f"{name}.json").remember(first_value)
 
     def read_files(self, path: str, file_format: str, schema: StructType | str) -> DataFrame:
-        return file_stream(self.spark, path, file_format, schema, self.settings.bytes_per_batch)
+        settings = self.settings
+        return file_stream(self.spark, path, file_format, schema, settings.bytes_per_batch, settings.remember_days)
 
     def read_feed(self, feed: Feed, path: str) -> DataFrame:
         """Stream Parquet files with the feed's declared schema."""
