@@ -7,11 +7,9 @@ from the folder that the environment variable TOKENIZER_DIR names, unless anothe
 from __future__ import annotations
 
 import os
-import zlib
 from collections.abc import Sequence
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,13 +76,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write all documents as token files, and read back each one's position, length and checksum."""
-
-    def checksums(sequences: pa.Array) -> pa.Array:
-        return pa.array([zlib.crc32(ids.values.to_numpy().astype("<u4")) for ids in sequences], pa.int64())
-
     encoder = TextEncoder(tokenizer_file(WORD_TOKENIZER, tokenizer_dir), drops_spacing=True)
     files = write_token_files(read_table(spark, data_dir, "documents"), work_folder(spark, "tokens"), encoder, end_id=2)
-    return files.documents().withColumn("ids_crc32", F.arrow_udf(checksums, "long")("ids")).drop("ids")
+    return files.checksums()
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

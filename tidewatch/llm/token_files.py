@@ -8,6 +8,7 @@ Row groups and pages are kept small, and Parquet's page index records the ids an
 from __future__ import annotations
 
 import os
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -25,13 +26,19 @@ from tokenizers import Tokenizer
 from tidewatch.llm.plain_words import WORDS_PER_CALL, PlainWords
 from tidewatch.llm.tasks import Batches, map_batches, text_chunks, whole_text
 from tidewatch.llm.word_cache import ID_BYTES, WordCache
-from tidewatch.session import shuffle_width
+from tidewatch.session import shuffle_width, stored, temporary_settings
 
 DOCUMENT_COLUMNS = "doc_id long, offset long, n_tokens long, ids array<int>"
 SHARD_COLUMNS = "shard int, shard_tokens long, shard_start long"
 
 DIVIDER = "^"
 
+# Spark sizes its batches for flat rows. At a thousand ids to a row, small ones are read several times sooner.
+SMALL_BATCHES = {
+    "spark.sql.parquet.columnarReaderBatchSize": "64",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
+}
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -135,6 +142,20 @@ class TokenFiles:
         """
         return self._positioned(self._tokens())
 
+    def checksums(self) -> DataFrame:
+        """Read all ids once, now: :meth:`documents` with ``ids_crc32``, their CRC as little-endian 32-bit integers."""
+
+        def digest(batches: Batches) -> Batches:
+            for batch in batches:
+                ids, bounds = batch["ids"].values.to_numpy().astype("<u4"), batch["ids"].offsets.to_numpy().tolist()
+                sums = pa.array([zlib.crc32(ids[start:end]) for start, end in pairwise(bounds)], pa.int64())
+                yield batch.drop_columns("ids").append_column("ids_crc32", sums)
+
+        tokens = self._tokens()
+        with temporary_settings(self.spark, SMALL_BATCHES):
+            sums = stored(map_batches(tokens, digest, f"{tokens.drop('ids').schema.toDDL()}, ids_crc32 long"), "crcs")
+        return self._positioned(sums, "ids_crc32")
+
     def between(self, start: int, end: int) -> DataFrame:
         """The ids at positions from ``start`` up to ``end`` of the whole stream, as :meth:`documents` cut to fit."""
         since, until = start - F.col("shard_start"), end - F.col("shard_start")
@@ -159,9 +180,9 @@ class TokenFiles:
     def _shards(self) -> DataFrame:
         return self.spark.read.schema(SHARD_COLUMNS).parquet(f"{self.path}/shards")
 
-    def _positioned(self, tokens: DataFrame) -> DataFrame:
+    def _positioned(self, tokens: DataFrame, content: str = "ids") -> DataFrame:
         start = (F.col("shard_start") + F.col("offset")).alias("start")
-        return tokens.join(self._shards(), "shard").select("doc_id", start, "n_tokens", "ids")
+        return tokens.join(self._shards(), "shard").select("doc_id", start, "n_tokens", content)
 
 
 def write_token_files(
