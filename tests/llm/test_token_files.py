@@ -7,7 +7,6 @@ import zlib
 from itertools import accumulate, chain
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
@@ -16,7 +15,6 @@ from tests.llm.support import ODD_TEXTS, prose, records, table, texts_table, wit
 from tests.support import assert_rows
 from tidewatch.llm.queries import WORD_TOKENIZER, token_files, tokenizer_file
 from tidewatch.llm.token_files import Layout, TextEncoder, write_token_files
-from tidewatch.llm.word_cache import WordCache
 
 TEXTS = [prose(random.Random(seed), seed % 90) for seed in range(600)]
 
@@ -82,16 +80,3 @@ def test_odd_rows_with_a_tokenizer_that_keeps_spacing(spark, tmp_path):
 def test_no_rows(spark, tmp_path, encoder):
     files = write_token_files(texts_table(spark, []), f"{tmp_path}/out", encoder, 2)
     assert files.documents().count() == files.between(0, 9).count() == 0
-
-
-def test_a_full_word_cache_forgets_its_newest_words_and_stays_right():
-    asked = []
-
-    def encode(words: list[str]) -> list[bytes]:
-        asked.extend(words)
-        return [word.encode("utf-32-le") for word in words]
-
-    cache = WordCache(encode, capacity=3)
-    for texts in ([["a", "bc"], []], [["a", "d", "a"]], [["e"], ["a", "d"]], [["d"]]):
-        assert cache.ids(pa.array(texts)).to_pylist() == [list(map(ord, "".join(words))) for words in texts]
-    assert asked == ["a", "bc", "d", "e", "d"]

@@ -10,38 +10,81 @@ import pyarrow.compute as pc
 
 ID_BYTES = 4
 
-# Together these keep a cache near 100 MB. Other words are encoded whenever they turn up.
-CACHED_WORDS = 650_000
-LONGEST_CACHED_WORD = 32
+# Together these keep a cache near 50 MB. Other words are encoded whenever they turn up.
+CACHED_WORDS = 1_000_000
+CACHED_WORD_BYTES = 48
+
+# Adding words copies the cache, which only pays if there are enough of them.
+COPIES_PER_NEW_WORD = 100
+
+HASH_FACTORS = np.random.default_rng(0).integers(0, 2**64, CACHED_WORD_BYTES // 4, np.uint64)
 
 
 class WordCache:
-    """Remembers what ``encode`` gives for words: for each, its ids packed as 32-bit integers."""
+    """Remembers what ``encode`` gives for words: for each, its ids packed as 32-bit integers.
+
+    Words and ids lie in Arrow arrays, oldest first, so a known word never becomes a Python object. It is found
+    through a sorted array of hashes, and then compared in full.
+    """
 
     def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], capacity: int = CACHED_WORDS) -> None:
         self._encode = encode
         self._capacity = capacity
-        self._known: dict[str, bytes] = {}
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+        self._hashes, self._places = np.empty(0, np.uint64), np.empty(0, np.int32)
 
     def ids(self, texts: pa.ListArray) -> pa.ListArray:
         """For each list of words, the ids of all its words in order."""
         words = pc.dictionary_encode(texts.flatten())
-        packed = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        bounds = _bounds(np.fromiter(map(len, packed), np.int32, len(packed)) // ID_BYTES)
-        by_word = pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(packed), np.int32)).take(words.indices)
+        by_word = self._look_up(words.dictionary.cast(pa.string())).take(words.indices)
         return pa.ListArray.from_arrays(by_word.offsets.take(_bounds(texts.value_lengths())), by_word.values)
 
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        packed = list(map(self._known.get, words))
-        missing = [index for index, ids in enumerate(packed) if ids is None]
-        # Frequent words are met early, so the newest entries are the ones to make room.
-        for _ in range(min(len(self._known) + len(missing) - self._capacity, len(self._known))):
-            self._known.popitem()
-        for index, ids in zip(missing, self._encode([words[index] for index in missing]), strict=True):
-            packed[index] = ids
-            if len(words[index]) <= LONGEST_CACHED_WORD:
-                self._known[words[index]] = ids
-        return packed
+    def _look_up(self, words: pa.StringArray) -> pa.ListArray:
+        short = np.flatnonzero(pc.binary_length(words).to_numpy() <= CACHED_WORD_BYTES)
+        hashes = _hashes(words.take(short))
+        order = np.argsort(hashes)
+        short, hashes = short[order], hashes[order]
+        places = self._find(words.take(short), hashes)
+        is_new = places < 0
+        known = short[~is_new]
+        missing = np.delete(np.arange(len(words)), known)
+        rows = np.empty(len(words), np.int64)
+        rows[np.concatenate([known, missing])] = np.arange(len(words))
+        ids = pa.concat_arrays([self._ids.take(places[~is_new]), self._encoded(words.take(missing))]).take(rows)
+        new = short[is_new][: self._capacity]
+        if len(new) * COPIES_PER_NEW_WORD > len(self._words):
+            self._remember(words.take(new), ids.take(new), hashes[is_new][: self._capacity])
+        return ids
+
+    def _find(self, words: pa.StringArray, hashes: np.ndarray) -> np.ndarray:
+        """Where each word is kept, or -1."""
+        if not len(self._words):
+            return np.full(len(words), -1)
+        places = self._places.take(np.searchsorted(self._hashes, hashes), mode="clip")
+        return np.where(pc.equal(self._words.take(places), words), places, -1)
+
+    def _encoded(self, words: pa.StringArray) -> pa.ListArray:
+        packed = list(self._encode(words.to_numpy(zero_copy_only=False).tolist()))
+        bounds = _bounds(np.fromiter(map(len, packed), np.int32, len(words)) // ID_BYTES)
+        return pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(packed), np.int32))
+
+    def _remember(self, words: pa.StringArray, ids: pa.ListArray, hashes: np.ndarray) -> None:
+        """Add words that are sorted by hash. Frequent words are met early, so the newest entries make room."""
+        kept = min(len(self._words), self._capacity - len(words))
+        if kept < len(self._words):
+            stays = self._places < kept
+            self._hashes, self._places = self._hashes[stays], self._places[stays]
+        before = np.searchsorted(self._hashes, hashes)
+        self._hashes = np.insert(self._hashes, before, hashes)
+        self._places = np.insert(self._places, before, kept + np.arange(len(words)))
+        self._words = pa.concat_arrays([self._words[:kept], words])
+        self._ids = pa.concat_arrays([self._ids[:kept], ids])
+
+
+def _hashes(words: pa.StringArray) -> np.ndarray:
+    """A multilinear hash of each word, which must be short enough for the cache."""
+    *_, padded = pc.ascii_rpad(words, CACHED_WORD_BYTES).buffers()
+    return np.ndarray((len(words), len(HASH_FACTORS)), np.uint32, padded) @ HASH_FACTORS
 
 
 def _bounds(lengths: np.ndarray | pa.Array) -> np.ndarray:
