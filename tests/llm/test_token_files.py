@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.support import ODD_TEXTS, prose, records, table, texts_table, with_clashing_columns
 from tests.support import assert_rows
+from tidewatch.llm.mixing import Recipe, schedule_sources
 from tidewatch.llm.queries import WORD_TOKENIZER, token_files, tokenizer_file
 from tidewatch.llm.token_files import Layout, TextEncoder, write_token_files
 
@@ -67,6 +68,17 @@ def test_selective_reads(spark, tmp_path, encoder, capsys):
     assert "EqualTo(doc_id,345)" in plan and "ids:array" not in plan
 
 
+def test_a_mix_keeps_its_interleaving(spark, tmp_path, encoder):
+    rows = [(row, text, "web" if row < 400 else "books") for row, text in enumerate(TEXTS)]
+    docs = table(spark, "doc_id long, text string, source string", rows)
+    mix = schedule_sources(docs, Recipe({"web": 2, "books": 1})).where("in_mix")
+    files = write_token_files(mix, f"{tmp_path}/out", encoder, 2, shards=3, order_by=["position"])
+    order = [row["doc_id"] for row in records(mix.orderBy("position"))]
+    written = records(files.documents().orderBy("start"))
+    assert [row["doc_id"] for row in written] == order != sorted(order)
+    assert [row["ids"] for row in written] == plain_ids([TEXTS[row] for row in order])
+
+
 def test_odd_rows_with_a_tokenizer_that_keeps_spacing(spark, tmp_path):
     name = "byte_bpe_50k.json"
     rows = [(None, " no  id"), (1, None), (4, "twice \n"), (4, "twice \n"), (7, "")]
@@ -79,4 +91,4 @@ def test_odd_rows_with_a_tokenizer_that_keeps_spacing(spark, tmp_path):
 
 def test_no_rows(spark, tmp_path, encoder):
     files = write_token_files(texts_table(spark, []), f"{tmp_path}/out", encoder, 2)
-    assert files.documents().count() == files.between(0, 9).count() == 0
+    assert files.documents().count() == files.between(0, 9).count() == files.checksums().count() == 0

@@ -1,7 +1,7 @@
 """Token ids as Parquet list columns, laid out so that a reader can fetch a few documents or only their sizes.
 
-A folder of token files holds two tables. ``tokens`` has one file per shard, in ascending ``doc_id`` order
-within and across files. ``shards`` has one row per file, which says where in the stream of all ids it begins.
+A folder of token files holds two tables. ``tokens`` has one file per shard, sorted within and across files,
+by default by ``doc_id``. ``shards`` has one row per file, which says where in the stream of all ids it begins.
 Row groups and pages are kept small, and Parquet's page index records the ids and offsets on each page.
 """
 
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import compress, pairwise
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tidewatch.llm.plain_words import WORDS_PER_CALL, PlainWords
-from tidewatch.llm.tasks import Batches, map_batches, text_chunks, whole_text
+from tidewatch.llm.tasks import Batches, map_batches, named, text_chunks, whole_text
 from tidewatch.llm.word_cache import ID_BYTES, WordCache
 from tidewatch.session import shuffle_width, stored, temporary_settings
 
@@ -138,7 +138,8 @@ class TokenFiles:
     def documents(self) -> DataFrame:
         """``doc_id``, ``start`` (the ids of all documents before it), ``n_tokens`` and ``ids``.
 
-        A filter on ``doc_id`` reads only the pages concerned, and a selection without ``ids`` reads no token.
+        A selection without ``ids`` reads no token. Where the files are sorted by ``doc_id``, a filter on it
+        reads only the pages concerned.
         """
         return self._positioned(self._tokens())
 
@@ -186,9 +187,18 @@ class TokenFiles:
 
 
 def write_token_files(
-    docs: DataFrame, path: str, encoder: TextEncoder, end_id: int, layout: Layout = Layout(), shards: int | None = None
+    docs: DataFrame,
+    path: str,
+    encoder: TextEncoder,
+    end_id: int,
+    layout: Layout = Layout(),
+    shards: int | None = None,
+    order_by: Sequence[str] = (),
 ) -> TokenFiles:
-    """Encode every ``text``, append ``end_id``, and write the ids in ``doc_id`` order to a new folder.
+    """Encode every ``text``, append ``end_id``, and write the ids to a new folder.
+
+    Documents are sorted by the columns ``order_by``, nulls first, and then by ``doc_id``. Name ``position``
+    to keep the interleaving of a mix.
 
     There are at most ``shards`` files, by default one per shuffle partition. A null or empty text is the end
     id alone. Rows without an id come first, rows that share an id are ordered by a hash of their text, and
@@ -209,11 +219,14 @@ def write_token_files(
             yield pa.record_batch(columns, ["doc_id", "offset", "n_tokens", "ids"])
             written += bounds[-1]
 
+    keys = {f"key{index}": named(name) for index, name in enumerate(order_by)}
+    keys["doc_id"] = F.col("doc_id").cast("long")
     # A row's copies differ in their place in the input, so they can be spread over several shards.
     ordered = (
-        docs.select(whole_text().alias("text"), F.col("doc_id").cast("long"), F.spark_partition_id().alias("origin"))
-        .repartitionByRange(shards or shuffle_width(spark), "doc_id", F.xxhash64("text"), "origin")
-        .sortWithinPartitions("doc_id", F.xxhash64("text"))
+        docs.select(whole_text(), *keys.values(), F.spark_partition_id())
+        .toDF("text", *keys, "origin")
+        .repartitionByRange(shards or shuffle_width(spark), *keys, F.xxhash64("text"), "origin")
+        .sortWithinPartitions(*keys, F.xxhash64("text"))
     )
     tokens = map_batches(ordered, encode_shard, DOCUMENT_COLUMNS).withColumn("shard", F.spark_partition_id())
     tokens.write.options(**layout.options()).parquet(f"{path}/tokens")
