@@ -74,7 +74,28 @@ def test_weights_can_count_tokens(spark):
 def test_tempering_cuts_a_hot_source_and_a_tiny_one_does_not_end_the_mix(spark):
     docs = corpus(spark, {"hot": 3200, "a": 400, "b": 398, "tiny": 1, None: 1})
     kept = Counter(row["source"] for row in records(mix_sources(docs, tempered_recipe(docs))))
-    assert kept["hot"] == pytest.approx(math.sqrt(3200 * 1000), rel=0.02) and min(kept["a"], kept["b"]) >= 392
+    assert kept["hot"] == pytest.approx(math.sqrt(3200 * 4000 / 5), rel=0.02)
+    assert [kept[source] for source in ("a", "b", "tiny", None)] == [400, 398, 1, 1]
+
+
+def test_each_of_many_small_sources_has_its_own_weight_and_deadlines(spark):
+    docs = corpus(spark, {"hot": 8000} | {f"small{number}": 8 for number in range(2000)})
+    rows = records(schedule_sources(docs, tempered_recipe(docs)))
+    small, mix = [row for row in rows if row["source"] != "hot"], [row for row in rows if row["in_mix"]]
+    assert all(row["in_mix"] and row["block"] < 2 for row in small)
+    assert all(row["target_weight"] == pytest.approx(0.981 / 2000, rel=1e-3) for row in small)
+    assert 1 - len(small) / len(mix) == pytest.approx(0.019, abs=1e-3)
+    assert all(row["release"] <= row["slot"] < row["deadline"] for row in rows)
+    assert sorted(row["position"] for row in mix) == list(range(len(mix)))
+
+
+@pytest.mark.parametrize("page_slots", [1, 7, 130])
+def test_pages_filled_side_by_side_equal_one_pass(spark, monkeypatch, page_slots):
+    monkeypatch.setattr("tidewatch.llm.mixing.PAGE_SLOTS", (page_slots, page_slots))
+    blocks = dict(zip("abcdefghijklmn", [1, 1, 1, 2, 2, 3, 5, 5, 5, 11, 29, 29, 64, 173]))
+    docs = corpus(spark, blocks)
+    mix = mix_sources(docs, tempered_recipe(docs, exponent=1), block_size=1)
+    assert [row["source"] for row in records(mix)] == plain_schedule(blocks, blocks)
 
 
 def test_odd_rows(spark):

@@ -6,7 +6,8 @@ Every slot takes the released block with the earliest deadline. Then, after any
 is less than one block away from its share.
 
 With weights in whole parts the schedule repeats after as many slots as there are parts. So one period is
-worked out, and every block finds its slot by arithmetic. Everything here is built from SQL functions.
+worked out, in pages that are filled side by side, and every block finds its slot by a join to it. Everything
+here is built from SQL functions.
 """
 
 from __future__ import annotations
@@ -17,17 +18,21 @@ from dataclasses import dataclass
 from itertools import chain
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.llm.spans import let
+from tidewatch.operators.joins import join_lookup
 from tidewatch.session import shuffle_width, stored
 
-# The longest period, which bounds the number of weighted sources and the schedule that is broadcast.
+# The most parts that a written recipe may have, since its sources become literals of the plan. More are refused.
 MOST_PARTS = 10_000
 
-# Appending to an array copies it, so the period is filled in pages of this many slots.
-PAGE_SLOTS = 100
+# A page of the period has as many slots as there are sources, within these bounds. No result depends on them.
+PAGE_SLOTS = (1_000, 100_000)
+
+# Appending to an array copies it, so a page is filled in runs of this many slots.
+RUN_SLOTS = 100
 
 # A source is ranked in this many hash ranges per shuffle partition, so a hot one spreads over all tasks.
 RANGES_PER_PARTITION = 8
@@ -53,29 +58,43 @@ class Recipe:
         lanes = F.create_map(*map(F.lit, entries)).cast("map<string, int>")
         return F.coalesce(F.try_element_at(lanes, source.cast("string")), F.lit(len(self.parts)))
 
+    def shares(self, supply: DataFrame, block_size: int) -> DataFrame:
+        """Add to each ``lane`` its ``quota`` of slots per period. Each is a ``team`` of its own."""
+        return supply.withColumns({"quota": F.lit(self.quotas())[F.col("lane")].cast("long"), "team": F.col("lane")})
+
+
+@dataclass(frozen=True)
+class TableRecipe:
+    """A table with the ``amount`` of each ``source`` that the mix takes. Null is a source; unlisted ones get none."""
+
+    amounts: DataFrame
+
+    def lane(self, source: Column) -> Column:
+        return F.coalesce(F.concat(F.lit("="), source.cast("string")), F.lit(""))
+
+    def shares(self, supply: DataFrame, block_size: int) -> DataFrame:
+        """Add to each ``lane`` the blocks that its amount needs as its ``quota``. Equal quotas form a ``team``."""
+        quota = _blocks(F.col("amount"), block_size)
+        quotas = self.amounts.select(self.lane(F.col("source")).alias("lane"), quota.alias("quota"))
+        return supply.join(quotas, "lane").withColumn("team", F.col("quota"))
+
 
-def tempered_recipe(docs: DataFrame, exponent: float = 0.5, size: Column | None = None) -> Recipe:
+def tempered_recipe(docs: DataFrame, exponent: float = 0.5, size: Column | None = None) -> TableRecipe:
     """Weights under which no ``source`` drowns the others, and none has to be repeated.
 
     A source of ``x`` times the average size counts as ``x ** exponent`` times the average if that is less.
-    Sources with under a thousandth of the corpus are pooled, so at most 1,001 sizes are collected. Weights
-    are rounded down to ten-thousandths, which leaves out a pool that is smaller still.
+    Its weight is its share of the blocks that these amounts need, where a short block takes a slot like any
+    other. So all sources reach their amounts together, and one of at most the average size is kept whole.
     """
     sizes = docs.groupBy(F.col("source").cast("string").alias("source")).agg(F.sum(_amount(size)).alias("size"))
     sizes = stored(sizes, "source-sizes")
-    total = sizes.agg(F.sum("size")).first()[0]
-    if not total:
-        return Recipe({}, rest=1)
-    pooled = dict(sizes.groupBy(F.when(F.col("size") >= total / 1000, F.col("source"))).sum("size").collect())
-    relative = {source: amount * len(pooled) / total for source, amount in pooled.items()}
-    weights = {source: min(x, x**exponent) for source, x in relative.items()}
-    parts = {source: math.floor(MOST_PARTS * weight / sum(weights.values())) for source, weight in weights.items()}
-    rest = parts.pop(None, 0)
-    return Recipe(parts, rest)
+    average = sizes.agg(F.avg("size")).first()[0] or 1
+    amount = F.least("size", F.ceil(F.pow(F.col("size") / average, exponent) * average))
+    return TableRecipe(sizes.select("source", amount.alias("amount")))
 
 
 def schedule_sources(
-    docs: DataFrame, recipe: Recipe, block_size: int = 4, size: Column | None = None, seed: int = 0
+    docs: DataFrame, recipe: Recipe | TableRecipe, block_size: int = 4, size: Column | None = None, seed: int = 0
 ) -> DataFrame:
     """Add to every row its place in the mix of its ``source`` with the others.
 
@@ -102,22 +121,23 @@ def schedule_sources(
     earlier = F.sum(amount).over(Window.partitionBy("lane").orderBy("range")) - amount
     totals = stored(totals.withColumn("earlier", earlier), "source-ranges")
 
-    supply = dict(totals.groupBy("lane").sum("size").collect())
-    quotas = [quota if lane in supply else 0 for lane, quota in enumerate(recipe.quotas())]
-    period = sum(quotas)
-    turns = stored(_one_period(docs.sparkSession, quotas), "mix-period")
+    supply = totals.groupBy("lane").agg(_blocks(F.sum(amount), block_size).alias("blocks"))
+    member = F.row_number().over(Window.partitionBy("team").orderBy("lane")) - 1
+    lanes = stored(recipe.shares(supply, block_size).where("quota > 0").withColumn("member", member), "mix-lanes")
+    teams = stored(lanes.groupBy("team", "quota").agg(F.count("*").alias("members")), "mix-teams")
+    period, sources = (total or 0 for total in lanes.agg(F.sum("quota"), F.count("*")).first())
+    turns = stored(_one_period(teams, period, min(max(sources, PAGE_SLOTS[0]), PAGE_SLOTS[1])), "mix-period")
 
     def with_slot(blocks: DataFrame) -> DataFrame:
-        quota = F.nullif(F.lit(quotas)[F.col("lane")], F.lit(0))
         return (
-            blocks.withColumns({"quota": quota, "turn": F.col("block") % quota})
-            .join(F.broadcast(turns), ["lane", "turn"], "left")
+            join_lookup(blocks, lanes.drop("blocks"), ["lane"], "left")
+            .withColumn("turn", F.col("block") % F.col("quota"))
+            .join(turns, ["team", "member", "turn"], "left")
             .withColumn("slot", _quotient(F.col("block"), F.col("quota")) * period + F.col("slot"))
         )
 
-    first_lacking = F.array(*(F.lit(-(-supply.get(lane, 0) // block_size)).cast("long") for lane in range(len(quotas))))
-    lacking = docs.sparkSession.range(1, numPartitions=1).select(F.posexplode(first_lacking).alias("lane", "block"))
-    end = with_slot(lacking).agg(F.min("slot")).first()[0] or 0
+    first_lacking = lanes.select("lane", F.col("blocks").alias("block"))
+    end = with_slot(first_lacking).agg(F.min("slot")).first()[0] or 0
 
     in_range = Window.partitionBy("lane", "range").orderBy("draw", "size").rowsBetween(Window.unboundedPreceding, 0)
     placed = with_slot(
@@ -143,7 +163,7 @@ def schedule_sources(
 
 
 def mix_sources(
-    docs: DataFrame, recipe: Recipe, block_size: int = 4, size: Column | None = None, seed: int = 0
+    docs: DataFrame, recipe: Recipe | TableRecipe, block_size: int = 4, size: Column | None = None, seed: int = 0
 ) -> DataFrame:
     """The rows that :func:`schedule_sources` puts in the mix, in its order and with their own columns only."""
     packed = docs.select("doc_id", "source", _amount(size).alias("size"), F.struct("*").alias("row"))
@@ -177,38 +197,104 @@ def _quotient(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)
 
 
+def _product(one: Column, other: Column) -> Column:
+    """A product of whole numbers that may exceed 64 bits."""
+    return one.cast("decimal(18, 0)") * other.cast("decimal(18, 0)")
+
+
+def _blocks(amount: Column, block_size: int) -> Column:
+    return _quotient(amount + block_size - 1, F.lit(block_size))
+
+
 def _release(block: Column, quota: Column, period: int) -> Column:
-    return _quotient(block * period, quota)
+    return _quotient(_product(block, F.lit(period)), quota)
 
 
 def _deadline(block: Column, quota: Column, period: int) -> Column:
-    return _quotient((block + 1) * period + quota - 1, quota)
+    return _quotient(_product(block + 1, F.lit(period)) + quota - 1, quota)
 
 
-def _one_period(spark: SparkSession, quotas: list[int]) -> DataFrame:
-    """The ``slot`` of each ``turn`` of each ``lane`` in the first period. Equal deadlines go to the lower lane."""
-    period, quota_of = sum(quotas), F.lit(quotas)
-    no_turns = F.array().cast("array<struct<due: long, lane: int, turn: int>>")
+def _one_period(teams: DataFrame, period: int, page_slots: int) -> DataFrame:
+    """The ``slot`` of each ``turn`` of each ``member`` of each ``team`` in the first period.
 
-    def fill(state: Column, slot: Column) -> Column:
-        def claim(block: Column, lane: Column) -> Column:
-            quota = F.when(quota_of[lane] > 0, quota_of[lane])
-            due = F.struct(_deadline(block, quota, period).alias("due"), lane.alias("lane"), block.alias("turn"))
-            return F.when(_release(block, quota, period) <= slot, due)
+    A page can be filled on its own once it is known which blocks were served before it although they are not
+    due yet. Their number follows from the weights, and a trial takes them to be the most urgent ones. A block
+    is served only while no more urgent one waits, so the slots that have gone to blocks beyond any deadline
+    are the greatest shortage of more urgent blocks so far, and each page's trial finds the greatest within
+    it. Hence the n-th least urgent block served early is exactly the least urgent n-th of all trials so far.
+    """
+    first, quota, members = F.col("first"), F.col("quota"), F.col("members")
+    firsts = F.sequence(F.lit(0).cast("long"), F.lit(max(period - 1, 0)), F.lit(page_slots))
+    width = shuffle_width(teams.sparkSession)
+    pages = (
+        teams.repartition(width, "team")
+        .withColumn("first", F.explode(firsts))
+        .withColumn("turn", _quotient(_product(first, quota), F.lit(period)))
+        .repartition(width, "first")
+    )
+    turn, page = F.col("turn"), Window.partitionBy("first")
+    released = F.when(_release(turn, quota, period) < first, members).otherwise(0)
+    more_urgent = F.sum(released).over(page.orderBy(_deadline(turn, quota, period), "team")) - released
+    spare = first - F.sum(turn * members).over(page) - more_urgent
+    guessed = pages.withColumn("early", F.least(released, F.greatest(spare, F.lit(0))))
+    member = F.explode(F.sequence(F.lit(0), F.col("early") - 1))
+    before = guessed.where("early > 0").select(first, _deadline(turn, quota, period), "team", member)
+    trial = _filled(guessed, period, page_slots).select(first, "due", "team", "member").union(before)
+
+    urgency = F.struct("due", "team", "member")
+    early = (
+        trial.withColumn("first", first + page_slots)
+        .where(F.col("due") > first)
+        .withColumn("nth", F.row_number().over(page.orderBy(urgency.desc())))
+        .select("first", F.max(urgency).over(Window.partitionBy("nth").orderBy("first"))["team"].alias("team"))
+        .groupBy("first", "team")
+        .agg(F.count("*").alias("early"))
+    )
+    known = pages.join(stored(early, "mix-early"), ["first", "team"], "left").fillna(0, "early")
+    return _filled(known.repartition(width, "first"), period, page_slots).select("team", "member", "turn", "slot")
 
-        def serve(winner: Column) -> Column:
-            served = F.transform(state["served"], lambda blocks, lane: blocks + (lane == winner["lane"]).cast("int"))
-            return F.struct(served.alias("served"), F.concat(state["order"], F.array(winner)).alias("order"))
 
-        return let(F.array_min(F.transform(state["served"], claim)), serve)
+def _filled(pages: DataFrame, period: int, page_slots: int) -> DataFrame:
+    """The block in each ``slot`` of each page. Equal deadlines go to the lower team, and then the lower member.
 
-    def fill_page(state: Column, first: Column) -> Column:
-        slots = F.sequence(first, F.least(first + PAGE_SLOTS, F.lit(period)) - 1)
-        page = F.aggregate(slots, state.withField("order", no_turns), fill)
-        return let(page, lambda filled: filled.withField("order", F.concat(state["order"], filled["order"])))
+    At a page's ``first`` slot each team has come to some ``turn``, which ``early`` of its members have had.
+    """
+    no_turns = F.array().cast("array<struct<due: long, team: long, turn: long, member: long>>")
+
+    def claim(team: Column, served: Column) -> Column:
+        quota, members = team["quota"], team["members"]
+        turn = _quotient(served, members)
+        return F.struct(
+            _deadline(turn, quota, period).alias("due"),
+            team["team"].cast("long").alias("team"),
+            turn.alias("turn"),
+            (served % members).alias("member"),
+            _release(turn, quota, period).alias("release"),
+            quota.alias("quota"),
+            members.alias("members"),
+        )
 
-    start = F.struct(F.array_repeat(F.lit(0), len(quotas)).alias("served"), no_turns.alias("order"))
-    pages = F.array_remove(F.sequence(F.col("id"), F.lit(period), F.lit(PAGE_SLOTS)), period)
-    order = F.aggregate(pages, start, fill_page)["order"]
-    turns = spark.range(1, numPartitions=1).select(F.posexplode(order).alias("slot", "block"))
-    return turns.select("block.lane", "block.turn", "slot")
+    def fill(state: Column, slot: Column) -> Column:
+        def serve(winner: Column) -> Column:
+            following = claim(winner, winner["turn"] * winner["members"] + winner["member"] + 1)
+            claims = F.transform(state["claims"], lambda x: F.when(x["team"] == winner["team"], following).otherwise(x))
+            block = F.struct(*(winner[name].alias(name) for name in ("due", "team", "turn", "member")))
+            return F.struct(claims.alias("claims"), F.concat(state["order"], F.array(block)).alias("order"))
+
+        return let(F.array_min(F.filter(state["claims"], lambda x: x["release"] <= slot)), serve)
+
+    def fill_run(state: Column, first: Column) -> Column:
+        slots = F.sequence(first, F.least(first + RUN_SLOTS - 1, last))
+        run = F.aggregate(slots, state.withField("order", no_turns), fill)
+        return let(run, lambda filled: filled.withField("order", F.concat(state["order"], filled["order"])))
+
+    last = F.least(F.col("first") + page_slots, F.lit(period)) - 1
+    opening = claim(F.struct("team", "quota", "members"), F.col("turn") * F.col("members") + F.col("early"))
+    start = F.struct("claims", no_turns.alias("order"))
+    order = F.aggregate(F.sequence("first", last, F.lit(RUN_SLOTS)), start, fill_run)["order"]
+    return (
+        pages.groupBy("first")
+        .agg(F.collect_list(opening).alias("claims"))
+        .select("first", F.posexplode(order).alias("place", "block"))
+        .select("first", "block.*", (F.col("first") + F.col("place")).alias("slot"))
+    )
