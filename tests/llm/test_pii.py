@@ -86,12 +86,28 @@ def test_terms_are_generalised_or_removed_by_how_much_they_reveal(spark):
     far = "and so on " * 5
     texts = [f"Ask Quillon of Ulm, room 417: q@example.org {far}quillon {number}x" for number in range(4)]
     texts += ["Ulm has room 417.", "Ask once o@example.org", "Ask once o@example.org"] + [f"Ask of room {far}"] * 60
-    policy = Policy(reach=30, min_texts=2, broader={"ulm": "a city"})
+    policy = Policy(min_texts=2, broader={"ulm": "a city"})
     changed = [f"Ask [REMOVED] of a city, room [NUMBER]: [EMAIL] {far}[REMOVED] {number}x" for number in range(4)]
     expected = [*changed, texts[4], "Ask once [EMAIL]", "Ask once [EMAIL]", *texts[7:]]
     assert_rows(sanitise(texts_table(spark, texts), policy).select("doc_id", "sanitised"), enumerate(expected))
 
 
+def test_a_term_is_hidden_however_far_it_stands_from_its_entity(spark):
+    far = "and so on " * 30
+    forms = ["{0} " + far + "{1}", "{2} {3}", "{2} " + far + "{3}", "{3} " + far * 2 + "{2}"]
+    texts = [form.format("Quillon", "q@example.org", "Varnek", "v@example.org") for form in forms]
+    expected = [form.format(*["[REMOVED]", "[EMAIL]"] * 2) for form in forms]
+    found = sanitise(texts_table(spark, texts + [far] * 40))
+    assert_rows(found.select("doc_id", "sanitised"), enumerate(expected + [far] * 40))
+
+
+def test_terms_inside_or_attached_to_an_entity_occur_with_it(spark):
+    texts = ["Quillon: quillon@example.org", "ask quillon@example.org", "varnek10.0.0.1"]
+    expected = ["[REMOVED]: [EMAIL]", "ask [EMAIL]", "[REMOVED][IP]"]
+    found = sanitise(texts_table(spark, texts + ["ask"] * 20))
+    assert_rows(found.select("doc_id", "sanitised"), enumerate(expected + ["ask"] * 20))
+
+
 def test_a_long_text_full_of_entities_and_revealing_terms(spark):
     log = "".join(f"name{number} came from 10.0.{number // 250}.{number % 250}\n" for number in range(10_000))
     found = sanitise(texts_table(spark, [log] + ["came from"] * 9)).where("doc_id = 0")

@@ -2,7 +2,7 @@
 
 Patterns find the protected entities: e-mail addresses, IP addresses, card numbers and phone numbers.
 Blanking an address is of little use while a surname that only ever stands beside it remains. So the corpus
-is asked how much each nearby term tells about each entity:
+is asked how much each term of a text tells about each entity in it:
 
     disclosure(entity, term) = PMI(entity; term) / IC(entity) = 1 - log P(entity | term) / log P(entity)
 
@@ -19,7 +19,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.llm.spans import as_set, between, is_in, let, letters_of, matches, replaced
+from tidewatch.llm.spans import as_set, is_in, let, matches, replaced
 from tidewatch.llm.tasks import whole_text
 from tidewatch.operators.joins import join_lookup
 from tidewatch.session import stored
@@ -78,7 +78,8 @@ TELLTALE = "[0-9@]"
 class Policy:
     """Which terms are hidden, and how.
 
-    ``reach``: a term occurs with an entity if it lies within this many code points of it.
+    A term occurs with an entity if they are in the same text, however far apart.
+
     ``min_texts``: the different texts in which they must occur together. One is enough by default, since a
     search of the original corpus for a term that occurs nowhere else leads straight to the entity.
     ``generalise_at``: from this disclosure on, a term gives way to its entry in ``broader`` (keys in lower
@@ -86,7 +87,6 @@ class Policy:
     ``remove_at``: from this disclosure on, it gives way to ``[REMOVED]``.
     """
 
-    reach: int = 100
     min_texts: int = 1
     generalise_at: float = 0.9
     remove_at: float = 1.0
@@ -97,8 +97,8 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Add ``spans`` and ``sanitised``, the ``text`` with those spans replaced, to every row.
 
     Spans have ``start``, ``end``, ``kind`` and ``stand_in``, and are sorted by start and then by kind in the
-    order of ``KINDS``. Entities of different kinds may overlap. A term that reveals an entity which it
-    stands near is hidden throughout that text. A text without an entity is never changed.
+    order of ``KINDS``. Entities of different kinds may overlap. A term that reveals an entity is hidden
+    throughout every text that holds the entity. A text without an entity is never changed.
 
     A null text has no spans and stays null. Results depend on the text alone, so ids may be null or
     repeated, and equal texts get equal results. No rows give no rows.
@@ -149,55 +149,88 @@ def _without_entities() -> Column:
     return replaced(F.col("text"), F.col("entities"), lambda _, length: F.repeat(F.lit(" "), length))
 
 
+def _terms_of(text: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), 0))
+
+
 def _revealing_terms(rows: DataFrame, personal: DataFrame, policy: Policy) -> DataFrame:
-    """For each ``text_hash``, the ``terms`` near its entities that disclose too much, with their ``disclosure``."""
-    mentions = stored(_mentions(personal, policy.reach), "mentions")
-    pairs = mentions.select("text_hash", "copies", "entity", F.explode("nearby").alias("term"))
-    together = (
-        pairs.groupBy("entity", "term")
-        .agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
-        .where(F.col("texts") >= policy.min_texts)
+    """For each ``text_hash``, the ``terms`` that disclose too much of an entity in it, with their ``disclosure``."""
+    texts = stored(_distinct_texts(personal), "personal-terms")
+    copies, text = F.col("copies"), F.col("text")
+    with_term = (
+        rows.select(F.explode(_terms_of(text)).alias("term"), F.lit(1).alias("copies"))
+        .union(texts.select(F.explode("attached"), copies))
+        .groupBy("term")
+        .agg(F.sum(copies).alias("with_term"))
     )
-    with_entity = mentions.groupBy("entity").agg(F.sum("copies").alias("with_entity"))
-    terms = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), 0))
-    with_term = rows.select(F.explode(terms).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
+    terms = texts.select("text_hash", copies, F.explode(F.concat("terms", "attached")).alias("term"))
 
     # One more document than there are keeps the information of an entity in all of them above zero.
-    information = F.log((rows.count() + 1) / F.col("with_entity"))
-    doubt_left = F.log(F.greatest("with_term", "with_both") / F.col("with_both"))
+    documents, threshold = rows.count() + 1, min(policy.generalise_at, policy.remove_at)
+
+    def disclosure(with_both: Column, with_entity: Column) -> Column:
+        return 1 - F.log(F.col("with_term") / with_both) / F.log(documents / with_entity)
+
+    # A pair occurs no more often than the rarer of the two, so one that falls short even then need not be counted.
+    # A term does best with an entity as frequent as itself, or else with the most frequent one.
+    mentions, with_entity = _mentions(texts), F.col("with_entity")
+    at_most = F.least("with_term", F.lit(mentions.agg(F.max(with_entity)).first()[0] or 1))
+    rare = with_term.where(disclosure(at_most, at_most) >= threshold)
+    pairs = (
+        join_lookup(terms, rare, ["term"])
+        .join(mentions, "text_hash")
+        .where(disclosure(F.least("with_term", with_entity), with_entity) >= threshold)
+    )
+    # Few pairs are left of each task's terms, so they are regrouped rather than written as many tiny files.
+    pairs = stored(pairs.hint("rebalance"), "term-pairs")
     revealing = (
-        join_lookup(join_lookup(together, with_entity, ["entity"]), with_term, ["term"])
-        .select("entity", "term", (1 - doubt_left / information).alias("disclosure"))
-        .where(F.col("disclosure") >= min(policy.generalise_at, policy.remove_at))
+        pairs.groupBy("entity", "term", "with_entity", "with_term")
+        .agg(F.sum(copies).alias("with_both"), F.count("*").alias("texts"))
+        .where(F.col("texts") >= policy.min_texts)
+        .select("entity", "term", disclosure(F.col("with_both"), with_entity).alias("disclosure"))
+        .where(F.col("disclosure") >= threshold)
     )
     return (
         join_lookup(pairs, revealing, ["entity", "term"])
+        .groupBy("text_hash", "term")
+        .agg(F.max("disclosure").alias("disclosure"))
         .groupBy("text_hash")
-        .agg(F.collect_set(F.struct("term", "disclosure")).alias("terms"))
+        .agg(F.collect_list(F.struct("term", "disclosure")).alias("terms"))
     )
 
 
-def _mentions(personal: DataFrame, reach: int) -> DataFrame:
-    """One row per distinct text and ``entity`` in it, with the text's ``copies`` and the terms ``nearby``."""
-    entities = F.col("entities")
-    # With a margin, any term that touches the edge of an excerpt has been cut or lies out of reach.
-    margin, inner_term = F.lit(" " * (reach + 1)), F.lit(f"(?s)(?<=.)(?<!{WORD_LETTER}){TERM}(?=.)")
+def _distinct_texts(personal: DataFrame) -> DataFrame:
+    """Each distinct text's ``copies``, ``entities`` and ``terms``, and the terms only ``attached`` to an entity."""
 
-    def mention(letters: Column, span: Column) -> Column:
-        excerpt = between(letters, span["start"], span["end"] + 2 * (reach + 1))
+    def entity(span: Column) -> Column:
         is_number = span["kind"].isin("card", "phone")
-        entity = F.when(is_number, F.array_join(_digits(span["value"]), "")).otherwise(F.lower(span["value"]))
-        return F.struct(entity.alias("entity"), F.regexp_extract_all(F.lower(excerpt), inner_term, 0).alias("nearby"))
+        return F.when(is_number, F.array_join(_digits(span["value"]), "")).otherwise(F.lower(span["value"]))
 
-    padded = letters_of(F.concat(margin, _without_entities(), margin))
-    mentions = let(padded, lambda letters: F.transform(entities, lambda span: mention(letters, span)))
     return (
         personal.groupBy("text_hash")
-        .agg(F.count("*").alias("copies"), F.first("text").alias("text"), F.first(entities).alias("entities"))
-        .select("text_hash", "copies", F.inline(mentions))
-        .groupBy("text_hash", "copies", "entity")
-        .agg(F.array_distinct(F.flatten(F.collect_list("nearby"))).alias("nearby"))
+        .agg(F.count("*").alias("copies"), F.first("text").alias("text"), F.first("entities").alias("entities"))
+        .withColumn("terms", _terms_of(F.col("text")))
+        .withColumn("attached", F.array_except(_terms_of(_without_entities()), "terms"))
+        .withColumn("entities", F.array_distinct(F.transform("entities", entity)))
+        .drop("text")
+    )
+
+
+def _mentions(texts: DataFrame) -> DataFrame:
+    """One row per ``text_hash`` and ``entity`` in it, with the number of documents ``with_entity``.
+
+    Entities that occur in just the same texts have the same scores, so one stands for them all. A log with
+    thousands of addresses of its own thus pairs each of its terms with one.
+    """
+    mentions = texts.select("text_hash", "copies", F.explode("entities").alias("entity"))
+    same_texts = F.struct(*(F.bit_xor(F.xxhash64(F.lit(salt), "text_hash")) for salt in range(2)))
+    chosen = (
+        mentions.groupBy("entity")
+        .agg(F.sum("copies").alias("with_entity"), same_texts.alias("texts"))
+        .groupBy("texts", "with_entity")
+        .agg(F.min("entity").alias("entity"))
     )
+    return stored(join_lookup(mentions, chosen, ["entity"]).select("text_hash", "entity", "with_entity"), "mentions")
 
 
 def _term_spans(terms: Column, policy: Policy) -> Column:
