@@ -89,6 +89,16 @@ def test_each_of_many_small_sources_has_its_own_weight_and_deadlines(spark):
     assert sorted(row["position"] for row in mix) == list(range(len(mix)))
 
 
+@pytest.mark.parametrize("rare", [{"rare": 2, None: 1}, {"rare": 7}])
+def test_rare_sources_of_a_large_corpus_are_kept_whole(spark, rare):
+    sizes = {f"large{number}": 2000 for number in range(20)} | rare
+    docs = corpus(spark, sizes)
+    kept = Counter(row["source"] for row in records(mix_sources(docs, tempered_recipe(docs))))
+    assert {source: kept.pop(source, 0) for source in rare} == rare
+    tempered = math.sqrt(2000 * sum(sizes.values()) / len(sizes))
+    assert len(kept) == 20 and min(kept.values()) >= tempered
+
+
 @pytest.mark.parametrize("page_slots", [1, 7, 130])
 def test_pages_filled_side_by_side_equal_one_pass(spark, monkeypatch, page_slots):
     monkeypatch.setattr("tidewatch.llm.mixing.PAGE_SLOTS", (page_slots, page_slots))
