@@ -74,6 +74,24 @@ def test_text_of_blocks(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize("paragraphs", [1, 4, 40])
+@pytest.mark.parametrize(
+    "layout",
+    ["{}", f"<div>{{}}</div><div><p>{OTHER}</div>", f"{{}}<div><h3>Elsewhere</h3><p>{OTHER}</div>"],
+    ids=["alone", "wrapped", "teaser"],
+)
+def test_a_lead_and_a_body_of_different_classes_are_both_kept(layout, paragraphs):
+    article = f'<h1>Title</h1><div class="lead"><p>{FIRST}</div><div class="body">{f"<p>{SECOND}" * paragraphs}</div>'
+    assert main_text(layout.format(article)) == "\n\n".join(["Title", FIRST, *[SECOND] * paragraphs])
+
+
+@pytest.mark.parametrize("gap", ['<div class="ad">Buy now</div>', '<div><a href="/print">Print</a></div>'])
+def test_a_body_may_follow_its_lead_after_a_gap_and_a_heading(gap):
+    body = f'<div class="body"><h2>More</h2>{f"<p>{SECOND}" * 4}</div>'
+    blocks = main_text(f'<h1>Title</h1><div class="lead"><p>{FIRST}</div>{gap}{body}').split("\n\n")
+    assert blocks == ["Title", FIRST, "More", *[SECOND] * 4]
+
+
 def made_up_page(chance: random.Random) -> tuple[str, str]:
     """A page of divisions whose names say nothing, with a notice, teasers and comments, and its article."""
 

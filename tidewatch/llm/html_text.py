@@ -68,6 +68,7 @@ def main_text(html: str, sigma: float = 1.0) -> str:
         strengths[regions[index]] += amounts[index] * (HEADLINE_WEIGHT if regions[index] in headlines else 1)
     ((best, most),) = strengths.most_common(1)
     content = {region for region in set(regions) if _continues(best, region, strengths[region] / most)}
+    content |= _adjoining(lines, {index: amounts[index] for index in dense}, regions, content, headlines)
     first, last = (pick(index for index in dense if regions[index] in content) for pick in (min, max))
 
     def is_kept(index: int) -> bool:
@@ -147,6 +148,63 @@ def _continues(best: Block, region: Block, share: float) -> bool:
     return share >= REGION_SHARE or (is_section and region.parent is best.parent)
 
 
+def _adjoining(
+    lines: list[Line], dense: dict[int, float], regions: list[Block], content: set[Block], headlines: dict[Block, Line]
+) -> set[Block]:
+    """The regions, of any class, whose ``dense`` text leads from the headline to the ``content`` or continues it.
+
+    A declared article has its own bounds. Any other ends with the element that holds it and its headline.
+    Comments and teasers open with a heading or links, so beyond those a region must outweigh the text so far,
+    as a body does its lead.
+    """
+    if any(region.article for region in content):
+        return set()
+    first, last = (pick(index for index in dense if regions[index] in content) for pick in (min, max))
+    titles = {line.block for line in headlines.values()}
+    start = next((index for index in range(first, -1, -1) if lines[index].block in titles), first)
+    around = _around(lines[start].block, regions[last])
+    inside = {around: True, None: False}
+
+    def is_inside(block: Block) -> bool:
+        path = []
+        while block not in inside:
+            path.append(block)
+            block = block.parent
+        inside.update(dict.fromkeys(path, inside[block]))
+        return inside[block]
+
+    sizes: Counter[Block] = Counter()
+    for index, amount in dense.items():
+        sizes[regions[index]] += amount
+    found = content | {regions[index] for index in dense if start < index < first}
+    so_far, is_apart = sum(sizes[region] for region in found), False
+    for index in range(last + 1, len(lines)):
+        line, region = lines[index], regions[index]
+        if not is_inside(line.block):
+            break
+        if line.block.is_furniture or region in found:
+            continue
+        if line.linked > MOST_LINKED or line.block.tag in HEADINGS:
+            is_apart = True
+        elif index in dense:
+            if is_apart and sizes[region] <= so_far:
+                break
+            found.add(region)
+            so_far, is_apart = so_far + sizes[region], False
+    return found
+
+
+def _around(one: Block, other: Block) -> Block:
+    """The innermost block that is or holds both."""
+    outer = set()
+    while one:
+        outer.add(one)
+        one = one.parent
+    while other not in outer:
+        other = other.parent
+    return other
+
+
 def _belongs_to_text(line: Line, is_enclosed: bool) -> bool:
     """Whether a sparse line of a content region is kept. It ``is_enclosed`` if dense lines lie on both sides."""
     block = line.block
