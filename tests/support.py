@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -76,6 +77,23 @@ def unreadable(files: Iterable[Path]) -> Iterator[None]:
             file.write_bytes(content)
 
 
+@contextmanager
+def finished_stages(spark: SparkSession) -> Iterator[list]:
+    """A list that holds, after the ``with`` block, Spark's record of each stage that ran in it."""
+    context, stages, group = spark.sparkContext, [], uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    known = filter(None, map(tracker.getStageInfo, ids))
+    stages += [store.lastStageAttempt(stage.stageId) for stage in known if stage.numCompletedTasks]
+    assert stages
+
+
 def split(rows: Sequence, parts: int) -> list[Sequence]:
     return [rows[len(rows) * part // parts : len(rows) * (part + 1) // parts] for part in range(parts)]
 

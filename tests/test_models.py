@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter, defaultdict
 from itertools import islice
 
@@ -10,12 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import area_under_roc
-from tests.support import assert_rows, frame, plain_rows, run_sql
+from tests.support import assert_rows, finished_stages, frame, plain_rows, run_sql
 from tidewatch.functions.times import DAY, HOUR
+from tidewatch.operators.timeline import PIECE_ROWS_SETTING
 from tidewatch.plans.logins.models import account_abuse_scores, address_anomaly_scores
 from tidewatch.plans.logins.queries import account_abuse_model, ip_anomaly_scores
 from tidewatch.plans.shop import models, queries
 from tidewatch.plans.shop.recommendations import recommend_items
+from tidewatch.session import TASK_ROWS_SETTING, temporary_settings
 from tidewatch.sources.feeds import ACCESS_LOG, ACCOUNT_REVIEWS, CLICKSTREAM, LOGINS
 
 two_cutoffs = pytest.mark.parametrize("days_back", [0, 2])
@@ -120,6 +123,25 @@ def test_user_who_has_seen_nearly_everything_gets_what_is_left(spark):
     assert {item for user, _, item in rows if user == 2} == {2497, 2498, 2499}
 
 
+def test_recommendation_tasks_stay_small_in_a_narrow_session_and_with_a_crawler(spark):
+    rng = random.Random(5)
+    seen = [(user, rng.randrange(1500)) for user in range(1, 200) for _ in range(15)]
+    seen += [(0, item) for item in range(1400)]
+    clicks = frame(spark, CLICKSTREAM, [(seq, user, item, 1, "pv", seq) for seq, (user, item) in enumerate(seen)])
+    task_rows = 1_000
+    settings = {TASK_ROWS_SETTING: str(task_rows), PIECE_ROWS_SETTING: "50"}
+    with temporary_settings(spark, settings), finished_stages(spark) as stages:
+        rows = plain_rows(recommend_items(clicks, day=1))
+
+    store = spark.sparkContext._jsc.sc().statusStore()
+    for stage in stages:
+        tasks = store.taskList(stage.stageId(), stage.attemptId(), stage.numTasks())
+        for index in range(tasks.size()):
+            assert tasks.apply(index).taskMetrics().get().shuffleReadMetrics().recordsRead() <= 3 * task_rows
+    assert len(rows) == 2_000
+    assert_rows(recommend_items(clicks, day=1), rows)
+
+
 @pytest.mark.parametrize("predict", [models.purchase_propensity, models.category_views_forecast, recommend_items])
 def test_predictions_do_not_see_their_day(spark, small, predict):
     clicks = CLICKSTREAM.read(spark, small)

@@ -9,9 +9,10 @@ from tidewatch.functions.times import DAY
 from tidewatch.operators.joins import join_lookup
 from tidewatch.operators.ranking import rank_all, top_n
 from tidewatch.operators.sequences import moves
+from tidewatch.operators.timeline import piece_rows
 from tidewatch.plans.shop.events import views
 from tidewatch.plans.shop.shoppers import BY_USER, SESSION_GAP
-from tidewatch.session import stored
+from tidewatch.session import sized_for, stored, tasks_for
 
 # An item is treated as having this many more viewers, so that a few viewers' habits count for less.
 SHRINKAGE = 10
@@ -27,20 +28,37 @@ def recommend_items(clicks: DataFrame, day: int, n: int = 10, neighbours: int =
     """
     history = views(clicks, "user_id", "item_id").where(F.col("ts") < F.timestamp_seconds(F.lit(day * DAY)))
     history = stored(history.select("user_id", "item_id", "ts", "seq"), "history")
-    seen = stored(history.select("user_id", "item_id").distinct(), "seen")
-    items = stored(seen.groupBy("item_id").agg(F.count("*").alias("viewers")), "items")
+    with sized_for(clicks.sparkSession, history.count()):
+        seen = stored(history.select("user_id", "item_id").distinct(), "seen")
+        items = stored(seen.groupBy("item_id").agg(F.count("*").alias("viewers")), "items")
+        pieces = F.ceil(F.count("*") / piece_rows(seen)).alias("pieces")
+        users = stored(seen.groupBy("user_id").agg(F.count("*").alias("seen"), pieces), "users")
+        hot_users = stored(users.where(F.col("pieces") > 1).drop("seen"), "hot-users")
+        voters, pairs = join_lookup(seen, hot_users, ["user_id"], "left"), seen.count()
 
-    related = _related_items(history, items, neighbours)
-    votes = join_lookup(seen, related, ["item_id"]).select("user_id", F.inline("related"))
-    vetoes = seen.withColumn("score", F.lit(-1))
+        related = _related_items(history, items, neighbours)
+        votes = join_lookup(voters, related, ["item_id"]).select("user_id", "pieces", F.inline("related"))
+        vetoes = voters.withColumn("score", F.lit(-1))
+        votes = votes.unionByName(_popular_items(users, items, pairs, n)).unionByName(vetoes)
+        most_votes = pairs * (neighbours + 2) + users.count() * n
+        return stored(_best_unseen(votes, most_votes, n), "recommendations")
+
+
+def _best_unseen(votes: DataFrame, most_votes: int, n: int) -> DataFrame:
+    """Each user's ``n`` items with the highest sum of votes, leaving out those with a negative vote.
+
+    Few votes meet before the shuffle, so they are summed only after it, in as many tasks as their number needs.
+    A user's items are dealt into ``pieces`` (null: one), and only the best of each piece are shuffled again.
+    """
     scores = (
-        votes.unionByName(_popular_items(seen, items, n))
-        .unionByName(vetoes)
-        .groupBy("user_id", "item_id")
+        votes.withColumn("piece", F.pmod(F.xxhash64("item_id"), F.coalesce("pieces", F.lit(1))))
+        .repartition(tasks_for(votes.sparkSession, most_votes), "user_id", "piece")
+        .groupBy("user_id", "piece", "item_id")
         .agg(F.sum("score").alias("score"), F.min("score").alias("lowest"))
         .where(F.col("lowest") >= 0)
     )
-    return top_n(scores, ["user_id"], "item_id", "score", n).select("user_id", "rnk", "item_id")
+    finalists = top_n(scores, ["user_id", "piece"], "item_id", "score", n).select("user_id", "item_id", "score")
+    return top_n(finalists, ["user_id"], "item_id", "score", n).select("user_id", "rnk", "item_id")
 
 
 def _related_items(history: DataFrame, items: DataFrame, neighbours: int) -> DataFrame:
@@ -60,7 +78,7 @@ def _related_items(history: DataFrame, items: DataFrame, neighbours: int) -> Dat
     return closest.groupBy("item_id").agg(F.collect_list(vote).alias("related"))
 
 
-def _popular_items(seen: DataFrame, items: DataFrame, n: int) -> DataFrame:
+def _popular_items(users: DataFrame, items: DataFrame, pairs: int, n: int) -> DataFrame:
     """Base scores for each user's most popular items, deep enough to hold ``n`` that they have not seen.
 
     A user who has seen ``k`` items needs the first ``k + n``, so this is linear in the history. All users
@@ -69,16 +87,14 @@ def _popular_items(seen: DataFrame, items: DataFrame, n: int) -> DataFrame:
     popularity = stored(rank_all(items, [], "item_id", "viewers"), "popularity")
     depth, offset = F.col("seen") + n, F.col("offset")
     wanted = (
-        seen.groupBy("user_id")
-        .agg(F.count("*").alias("seen"))
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), depth - 1, F.lit(RANKS_PER_ROW))))
+        users.withColumn("offset", F.explode(F.sequence(F.lit(0), depth - 1, F.lit(RANKS_PER_ROW))))
         .repartition("user_id", "offset")
         .withColumn("rnk", F.explode(F.sequence(offset + 1, F.least(offset + RANKS_PER_ROW, depth)).cast("array<int>")))
     )
     leading = wanted.where(offset == 0).join(F.broadcast(popularity.where(F.col("rnk") <= RANKS_PER_ROW)), "rnk")
     further = join_lookup(wanted.where(offset > 0), popularity, ["rnk"])
-    weight = F.sqrt("seen") * F.col("viewers") / max(seen.count(), 1)
-    return leading.unionByName(further).select("user_id", "item_id", _score(weight))
+    weight = F.sqrt("seen") * F.col("viewers") / max(pairs, 1)
+    return leading.unionByName(further).select("user_id", "pieces", "item_id", _score(weight))
 
 
 def _score(weight: Column) -> Column:

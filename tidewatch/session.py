@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -17,6 +18,10 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Session setting: the narrow rows that one task should sort or group. It affects speed and memory, never results.
+TASK_ROWS_SETTING = "spark.tidewatch.taskRows"
+DEFAULT_TASK_ROWS = 1_000_000
+
 
 def build_session(app_name: str = "tidewatch", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. Results are the same in any other session."""
@@ -42,6 +47,12 @@ def shuffle_width(spark: SparkSession) -> int:
     return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """The number of tasks among which each gets a bounded share of so many ``rows``; one per core at least."""
+    task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / task_rows))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach: ``spark.checkpoint.dir``.
 
@@ -95,3 +106,23 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def sized_for(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Spread the scans and shuffles that run in a ``with`` block over at least :func:`tasks_for` ``rows`` tasks.
+
+    Spark goes by compressed bytes, which say little about the memory that narrow rows take in a hash table,
+    and it never makes a shuffle wider than the session's setting.
+    """
+    tasks = tasks_for(spark, rows)
+    width = max(tasks, shuffle_width(spark))
+    settings = {
+        "spark.sql.files.minPartitionNum": str(tasks),
+        "spark.sql.shuffle.partitions": str(width),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(width),
+        "spark.sql.adaptive.coalescePartitions.minPartitionNum": str(tasks),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+    }
+    with temporary_settings(spark, settings):
+        yield
