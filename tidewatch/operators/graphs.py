@@ -15,9 +15,14 @@ from tidewatch.session import stored
 # Steps planned as one Spark job, which shuffles the edges once for all of them.
 STEPS_PER_PASS = 12
 
-# The id of an extra node through which the random walker leaves a dead end.
+# The id of an extra node with the constant value 1, from which the random walker's jumps flow to every node.
 JUMP = -1
 
+# Minor nodes are bypassed in up to this many passes, while there are this many of them per edge.
+# Beyond that a pass costs more than it saves. The nodes that are left take part in the iteration.
+BYPASS_PASSES = 3
+BYPASS_SHARE = 0.02
+
 # Relative changes this small are rounding errors, which no further step would remove.
 FLOAT_NOISE = 1e-12
 
@@ -55,36 +60,26 @@ def random_walk_scores(edges: DataFrame, damping: float = 0.85, tolerance: float
     With probability ``damping`` the walker leaves along an edge chosen by ``weight``; otherwise, and
     where there is none, it jumps to any node. Every score has a relative error below ``tolerance``.
 
-    The scores are proportional to the solution of ``x = 1 + damping * (what flows in from x)``, which
-    needs no global sum between steps.
+    The scores are proportional to the solution of ``x = 1 + damping * (what flows in from x)``. Nodes with few
+    edges, the long tail of a site, are first substituted out of these equations, which is exact. That leaves
+    fewer rows to shuffle in each step, and fewer steps. Their values follow from their predecessors' at the end.
     """
     edges = stored(edges.select("src", "dst", "weight"), "edges")
     nodes = stored(_nodes(edges).withColumn("id", F.monotonically_increasing_id()), "nodes")
-    flows = stored(_walk_probabilities(edges, nodes), "flows")
-    x, follows = F.col("x"), same_key("src", "id")
-    target, inflow = F.col("dst").alias("id"), damping * F.col("p") * x
-    updated = (1 + F.sum(inflow)).alias("x")
+    flows = stored(_walk_flows(edges, nodes, damping), "flows")
+    bypassed = []
+    for _ in range(BYPASS_PASSES):
+        minor = stored(_minor_nodes(flows), "minor")
+        if minor.count() < BYPASS_SHARE * flows.count():
+            break
+        flows, ways_in = _bypass(flows, minor)
+        bypassed.append(ways_in)
 
-    def advance(values: DataFrame) -> DataFrame:
-        for _ in range(STEPS_PER_PASS):
-            values = values.join(flows, follows).groupBy(target).agg(updated)
-        return values
-
-    def is_settled(values: DataFrame) -> bool:
-        """If one more step moves no value by more than e, each is within a factor 1 +- e of its limit."""
-        changes = values.select("id", (1 - x).alias("x")).union(values.join(flows, follows).select(target, inflow))
-        moved = F.abs(F.sum(x)) > tolerance / 2 + FLOAT_NOISE * F.max(F.abs(x))
-        return not changes.groupBy("id").agg(moved.alias("moved")).where("moved").count()
-
-    # Loops that the walker cannot leave fill up slowest, at the known rate `damping`. Extrapolating once
-    # settles them (Haveliwala et al., "Computing PageRank using Power Extrapolation", 2003).
-    mean = 1 / (1 - damping)
-    values = advance(flows.where(F.col("src") == JUMP).select(target, F.lit(mean).alias("x")))
-    values = stored(values.withColumn("x", mean + (x - mean) / (1 - damping**STEPS_PER_PASS)), "walk")
-    while not is_settled(values):
-        values = stored(advance(values), "walk")
-    total = values.where(F.col("id") != JUMP).agg(F.sum(x)).first()[0]
-    return nodes.join(values, "id").select("node", (x / F.lit(total)).alias("score"))
+    values = _settled_values(flows, tolerance / 2)
+    for ways_in in reversed(bypassed):
+        values = values.union(stored(_step(values, ways_in), "walk"))
+    total = values.where(F.col("id") != JUMP).agg(F.sum("x")).first()[0]
+    return nodes.join(values, "id").select("node", (F.col("x") / F.lit(total)).alias("score"))
 
 
 def hop_counts(edges: DataFrame, start: object) -> DataFrame:
@@ -136,20 +131,76 @@ def _nodes(edges: DataFrame) -> DataFrame:
     return edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
 
 
-def _walk_probabilities(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The probability ``p`` of each step between ids. Dead ends lead to ``JUMP``, which leads everywhere."""
+def _walk_flows(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """The walk as equations between ids: the value of ``dst`` is the sum of ``p`` times the value of ``src``."""
+    leaving = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("leaving"))
+    sources = nodes.join(leaving, "node").withColumnRenamed("node", "src")
     arriving = join_lookup(edges, nodes.select(F.col("node").alias("dst"), F.col("id").alias("dst_id")), ["dst"])
-    real = join_lookup(arriving, nodes.withColumnRenamed("node", "src"), ["src"]).select("id", "dst_id", "weight")
-    dead_ends = nodes.join(edges.select(F.col("src").alias("node")).distinct(), "node", "left_anti")
-    jump, one = F.lit(JUMP).cast("bigint"), F.lit(1)
-    steps = (
-        real.union(dead_ends.select("id", jump, one))
-        .union(nodes.select(jump, "id", one))
-        .union(nodes.sparkSession.range(1).select(jump, jump, one))
-    )
-    leaving = steps.groupBy("id").agg(F.sum("weight").alias("leaving"))
-    p = F.col("weight") / F.col("leaving")
-    return join_lookup(steps, leaving, ["id"]).select("id", "dst_id", p).toDF("src", "dst", "p")
+    real = join_lookup(arriving, sources, ["src"]).select("id", "dst_id", damping * F.col("weight") / F.col("leaving"))
+    everywhere = nodes.select("id").union(nodes.sparkSession.range(JUMP, JUMP + 1, numPartitions=1))
+    return real.union(everywhere.select(F.lit(JUMP).cast("bigint"), "id", F.lit(1.0))).toDF("src", "dst", "p")
+
+
+def _minor_nodes(flows: DataFrame) -> DataFrame:
+    """Nodes that can be bypassed without adding edges, no two of them adjacent, each with its own ``loop``."""
+    src, dst, is_loop, leaves = F.col("src"), F.col("dst"), F.col("is_loop"), F.col("end") == 0
+    real = flows.where(src != JUMP)
+    ends = real.select(F.posexplode(F.array(src, dst)).alias("end", "id"), (src == dst).alias("is_loop"), "p")
+    ins, outs = F.count_if(~is_loop & ~leaves), F.count_if(~is_loop & leaves)
+    loop = F.zeroifnull(F.sum(F.when(is_loop & leaves, F.col("p")))).alias("loop")
+    candidates = ends.groupBy("id").agg((ins * outs <= ins + outs).alias("few"), loop).where("few").drop("few")
+    candidates = stored(candidates, "candidates")
+    # Precedence goes by hash, since ids that rise along a chain would let only its first node through.
+    ordered = F.when(F.xxhash64(src) < F.xxhash64(dst), F.array(src, dst)).otherwise(F.array(dst, src))
+    neighbours = real.where(src != dst).select(ordered[0].alias("id"), ordered[1].alias("later"))
+    waiting = join_lookup(neighbours, candidates, ["id"], "left_semi").select(F.col("later").alias("id")).distinct()
+    return candidates.join(waiting, "id", "left_anti")
+
+
+def _bypass(flows: DataFrame, minor: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The flows that give the other nodes the same values without ``minor``, and those that give ``minor`` theirs."""
+    p, from_minor, to_minor = F.col("p"), F.isnotnull("src_loop"), F.isnotnull("dst_loop")
+    for end in ("src", "dst"):
+        flows = join_lookup(flows, minor.toDF(end, f"{end}_loop"), [end], "left")
+    flows = stored(flows, "marked")
+    ways_in = flows.where(to_minor & ~from_minor).select("src", "dst", (p / (1 - F.col("dst_loop"))).alias("p"))
+    ways_out = flows.where(from_minor & ~to_minor).select(F.col("src").alias("via"), "dst", p.alias("onward"))
+    detours = ways_in.withColumnRenamed("dst", "via").join(ways_out, "via").select("src", "dst", p * F.col("onward"))
+    others = flows.where(~from_minor & ~to_minor).select("src", "dst", "p")
+    return stored(others.union(detours).groupBy("src", "dst").agg(F.sum(p).alias("p")), "flows"), ways_in
+
+
+def _step(values: DataFrame, flows: DataFrame) -> DataFrame:
+    inflow = F.sum(F.col("p") * F.col("x")).alias("x")
+    return values.join(flows, same_key("src", "id")).groupBy(F.col("dst").alias("id")).agg(inflow)
+
+
+def _settled_values(flows: DataFrame, error: float) -> DataFrame:
+    """Each ``id`` with its value ``x``, within a factor 1 +- ``error`` of the solution.
+
+    That holds once one more step would move no value by more than ``error`` times what it gets from ``JUMP``.
+    """
+    x, p, is_real, jumps = F.col("x"), F.col("p"), F.col("id") != JUMP, F.col("src") == JUMP
+    moved = F.abs("change") > error * F.col("fed") + FLOAT_NOISE * F.col("size")
+    values = stored(flows.where(jumps).select("dst", "p").toDF("id", "x"), "walk")
+    while True:
+        inflows = values.join(flows, same_key("src", "id")).select("dst", p * x, F.when(jumps, p))
+        unsettled, missing, fed = (
+            values.select("id", (-x).alias("x"), F.lit(0.0).alias("fed"))
+            .union(inflows)
+            .where(is_real)
+            .groupBy("id")
+            .agg(F.sum(x).alias("change"), F.sum("fed").alias("fed"), F.max(F.greatest(-x, F.lit(0.0))).alias("size"))
+            .agg(F.count_if(moved), F.sum("change"), F.sum("fed"))
+            .first()
+        )
+        if not unsettled:
+            return values
+        # The total fills up slowest. Scaling the values so that as much drains away as is fed in settles it.
+        values = values.withColumn("x", F.when(is_real, x * (fed / (fed - missing))).otherwise(x))
+        for _ in range(STEPS_PER_PASS):
+            values = _step(values, flows)
+        values = stored(values, "walk")
 
 
 def _downward(rows: DataFrame, one: Column, other: Column) -> DataFrame:
